@@ -14,7 +14,7 @@ from skilltide.operators.catalog import catalog_mentions, catalog_phrases
 from skilltide.operators.itemsets import baskets, cooccurrence, with_item_totals
 from skilltide.operators.ranking import top_overall, top_per_group
 from skilltide.operators.tagging import dated, with_text, with_week
-from skilltide.operators.trends import GOLD_VALUES, compare_with_previous
+from skilltide.operators.trends import GOLD_VALUES, compare_with_previous, max_week
 from skilltide.scratch import save_and_reload
 
 
@@ -75,11 +75,10 @@ def vocabulary_candidates(
     Asking for several companies keeps out the jargon and the name of a single employer.
     """
     weekly = dated(with_week(postings))
-    last_week = weekly.agg(F.max("ingest_week")).scalar()
     recent, word = F.col("recent"), F.col("word")
     uses = (
         with_text(weekly)
-        .withColumn("recent", weeks_between("ingest_week", last_week) < recent_weeks)
+        .withColumn("recent", weeks_between("ingest_week", max_week(weekly)) < recent_weeks)
         .select(
             recent,
             F.when(recent, F.col("company")).alias("company"),

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import weeks_between
+from skilltide.functions.text import normalized
 from skilltide.operators.ranking import top_per_group
 from skilltide.operators.tagging import dated, explode_skills, explode_skills_and_total
+from skilltide.operators.trends import max_week
 from skilltide.scratch import checkpoint
 
 
@@ -63,12 +65,29 @@ def biggest_movers(tagged: DataFrame, k: int = 3) -> DataFrame:
     movers = checkpoint(top_per_group(changes.where(delta != 0), ["ingest_week", "skill"], [F.abs(delta).desc(), "company"], k))
 
     # Everything rises in the first week and falls in the one after the last; neither is a movement.
-    inside = (week > movers.agg(F.min(week)).scalar()) & (week < movers.agg(F.max(week)).scalar())
+    inside = (week > movers.agg(F.min(week)).scalar()) & (week < max_week(movers))
     return movers.where(inside & F.col("skill").isNotNull()).select(
         "ingest_week", "skill", "rank", "company", "job_count", "prev_week_count", "delta"
     )
 
 
+def name_variants(postings: DataFrame) -> DataFrame:
+    """The spellings that differ from a company's most used one only in case or white space.
+
+    The other reports count each of them as a company of its own; this is the table to merge them by.
+    """
+    name = normalized(F.regexp_replace("company", r"[\s\u00a0]+", " "))
+    spellings = postings.groupBy("company").agg(F.count("*").alias("n_postings")).withColumn("name", name)
+    most_used_first = Window.partitionBy("name").orderBy(F.desc("n_postings"), "company")
+    resolved = spellings.where(F.col("name").isNotNull()).select(
+        "company",
+        F.first("company").over(most_used_first).alias("usual_spelling"),
+        "n_postings",
+        F.sum("n_postings").over(Window.partitionBy("name")).alias("company_postings"),
+    )
+    return resolved.where(F.col("company") != F.col("usual_spelling"))
+
+
 def approx_hiring_companies(tagged: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct companies per week and skill, and to date, from HyperLogLog sketches.
 

@@ -11,7 +11,7 @@ from skilltide.functions.dates import first_reported_week, posting_day, utc_day,
 from skilltide.operators.calendar import with_empty_weeks
 from skilltide.operators.dedupe import copy_order, with_copy_facts, with_id
 from skilltide.operators.ranking import newest_per_key
-from skilltide.operators.tagging import dated, explode_skills, with_skills, with_week
+from skilltide.operators.tagging import dated, explode_skills, explode_skills_and_total, with_skills, with_week
 from skilltide.scratch import checkpoint
 
 
@@ -39,16 +39,10 @@ def churn(landed: DataFrame) -> DataFrame:
 
 def durations(landed: DataFrame, skills: Sequence[str], closed_after_days: int = 14) -> DataFrame:
     """Per skill, how many days its postings stayed listed. Only those no longer seen have a known duration."""
-    last_fetch_day = landed.agg(utc_day(F.max("fetched_at"))).scalar()
-    last_day, closed = utc_day("fetched_at"), F.col("closed")
-    postings = with_skills(with_copy_facts(landed), skills).select(
-        "skills",
-        F.datediff(last_day, utc_day("first_fetched_at")).alias("days"),
-        (F.datediff(last_fetch_day, last_day) > closed_after_days).alias("closed"),
-    )
+    closed = F.col("closed")
     closed_days = F.when(closed, F.col("days"))
     return (
-        explode_skills(postings)
+        _days_listed(landed, skills, closed_after_days)
         .groupBy("skill")
         .agg(
             F.count_if(~closed).alias("n_open"),
@@ -59,6 +53,51 @@ def durations(landed: DataFrame, skills: Sequence[str], closed_after_days: int =
     )
 
 
+def survival(landed: DataFrame, skills: Sequence[str], closed_after_days: int = 14) -> DataFrame:
+    """Per skill, the share of postings that stay listed for more than so many ``days`` (Kaplan-Meier).
+
+    A mean over the closed postings leaves out just those that are hardest to fill. Here an open
+    posting counts for as long as it has been seen.
+    """
+    n_closed, at_risk = F.col("n_closed"), F.col("n_at_risk")
+    histogram = (
+        _days_listed(landed, skills, closed_after_days)
+        .groupBy("skill", "days")
+        .agg(F.count("*").alias("n"), F.count_if("closed").alias("n_closed"))
+    )
+    skill = Window.partitionBy("skill")
+    curve = histogram.withColumn("n_at_risk", F.sum("n").over(skill.orderBy(F.desc("days")))).where(n_closed > 0)
+    still_listed = F.product(1 - n_closed / at_risk).over(skill.orderBy("days"))
+    return curve.select("skill", "days", at_risk, n_closed, still_listed.alias("still_listed"))
+
+
+def nowcast(landed: DataFrame, skills: Sequence[str], settled_after_days: int = 56) -> DataFrame:
+    """What the counts of the most recent weeks should come to once their late postings are in.
+
+    The weeks that began ``settled_after_days`` or more before the last landing show which share
+    of a week's postings has usually landed by a given day. That is a recent week's ``completeness``.
+    """
+    week, age, n = F.col("ingest_week"), F.col("age"), F.col("n")
+    today = landed.agg(utc_day(F.max("landed_at"))).scalar()
+    landed_at_age = F.datediff(utc_day("first_landed_at"), week)
+    postings = dated(with_week(with_skills(with_copy_facts(landed), skills)))
+    arrivals = checkpoint(
+        explode_skills_and_total(postings)
+        .groupBy(week, "skill", F.greatest(landed_at_age, F.lit(0)).alias("landed_at_age"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("age", F.datediff(today, week))
+    )
+
+    settled = arrivals.where(F.col("skill").isNull() & (age >= settled_after_days))
+    ages = F.explode(F.sequence(F.lit(0), F.lit(settled_after_days - 1))).alias("age")
+    share_landed = F.sum(F.when(F.col("landed_at_age") <= age, n).otherwise(0)) / F.sum(n)
+    curve = settled.select("landed_at_age", n, ages).groupBy(age).agg(share_landed.alias("completeness"))
+
+    counts = arrivals.where(F.col("skill").isNotNull()).groupBy(week, "skill", age).agg(F.sum(n).alias("job_count"))
+    expected = F.try_divide("job_count", "completeness").alias("expected_count")
+    return counts.join(curve, "age").select(week, "skill", "job_count", "completeness", expected)
+
+
 def arrival_delays(landed: DataFrame) -> DataFrame:
     """Per week, the days from publication to first landing, and the postings that missed the week's report."""
     postings = with_copy_facts(landed).withColumn("day", posting_day("date"))
@@ -113,3 +152,15 @@ def restatements(landed: DataFrame, skills: Sequence[str]) -> DataFrame:
     )
     reported, final = F.col("reported_count"), F.col("final_count")
     return counts.where(reported + final > 0).withColumn("revision", final - reported)
+
+
+def _days_listed(landed: DataFrame, skills: Sequence[str], closed_after_days: int) -> DataFrame:
+    """``(skill, days, closed)`` per posting and skill. Closed means unseen for more than ``closed_after_days``."""
+    last_fetch_day = landed.agg(utc_day(F.max("fetched_at"))).scalar()
+    last_day = utc_day("fetched_at")
+    postings = with_skills(with_copy_facts(landed), skills).select(
+        "skills",
+        F.datediff(last_day, utc_day("first_fetched_at")).alias("days"),
+        (F.datediff(last_fetch_day, last_day) > closed_after_days).alias("closed"),
+    )
+    return explode_skills(postings)

@@ -10,7 +10,7 @@ from skilltide.functions.json_text import document_objects, field_types
 from skilltide.functions.keys import key_time
 from skilltide.operators import feed
 from skilltide.operators.calendar import with_empty_weeks
-from skilltide.operators.records import is_blank
+from skilltide.operators.records import is_blank, lines_of
 from skilltide.schemas import POSTING_FIELDS
 from skilltide.scratch import checkpoint
 
@@ -51,7 +51,7 @@ def file_audit(files: DataFrame) -> DataFrame:
 
     The ``verdict`` is empty, ok, multiline (only a whole read recovers it) or damaged.
     """
-    lines = F.filter(F.split("body", r"\r\n|\r|\n"), lambda line: ~is_blank(line))
+    lines = F.filter(lines_of(F.col("body")), lambda line: ~is_blank(line))
     # The number of records in each line that is not blank, and null for a bad one.
     measured = files.withColumn("per_line", F.transform(lines, lambda line: F.array_size(document_objects(line))))
     per_line, line_records, bad_lines = F.col("per_line"), F.col("line_records"), F.col("bad_lines")

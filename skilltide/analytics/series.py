@@ -37,6 +37,31 @@ def shares(calendar: DataFrame) -> DataFrame:
     )
 
 
+def significant_moves(calendar: DataFrame, threshold: float = 2.576) -> DataFrame:
+    """The week-over-week changes in a skill's share that chance explains badly, by a two-proportion z-test.
+
+    The largest deltas mostly follow the size of the feed. ``expected_count`` is what the skill
+    would have had at last week's share. The default threshold is the two-sided 1% level.
+    """
+    count, total = F.col("job_count"), F.col("n_postings")
+    count_before, total_before = F.col("prev_week_count"), F.col("total_before")
+    weeks = calendar.withColumns(
+        {"prev_week_count": F.lag(count).over(in_time_order()), "total_before": F.lag(total).over(in_time_order())}
+    ).where((total > 0) & (total_before > 0))
+
+    pooled = (count + count_before) / (total + total_before)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / total + 1 / total_before))
+    scored = weeks.select(
+        "ingest_week",
+        "skill",
+        count,
+        count_before,
+        (count_before / total_before * total).alias("expected_count"),
+        F.try_divide(count / total - count_before / total_before, error).alias("z_score"),
+    )
+    return scored.where(F.abs("z_score") >= threshold)
+
+
 def streaks(calendar: DataFrame, min_weeks: int = 3) -> DataFrame:
     """The runs of ``min_weeks`` or more weeks in which a skill's count kept rising or kept falling."""
     weeks = in_time_order()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skilltide.vocabulary import UNSPECIFIED, LabelRule
+from skilltide.vocabulary import MAX_ENTRIES, TOO_MANY_ENTRIES, UNSPECIFIED, LabelRule
 
 # What may not touch a whole token. Unlike \b, this also suits terms that end in a symbol (c++, c#).
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
@@ -34,36 +34,40 @@ def string_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
-def has_token(text: Column, phrase: str | Column) -> Column:
-    """Whether ``phrase`` occurs in ``text`` with no letter, number or underscore next to it."""
+def token_pattern(phrase: str | Column) -> Column:
+    """A regular expression for ``phrase`` with no letter, number or underscore next to it."""
     if isinstance(phrase, str):
-        pattern = F.lit(_WHOLE_TOKEN % (re.escape(phrase), re.escape(phrase)))
-    else:
-        pattern = F.format_string(_WHOLE_TOKEN, _escape(phrase), _escape(phrase))
+        return F.lit(_WHOLE_TOKEN % (re.escape(phrase), re.escape(phrase)))
+    return F.format_string(_WHOLE_TOKEN, _escape(phrase), _escape(phrase))
+
+
+def has_token(text: Column, phrase: str | Column) -> Column:
+    """Whether ``phrase`` occurs in ``text`` as a whole token."""
     # The plain search is several times cheaper and rules out most rows.
-    return text.contains(phrase) & F.regexp(text, pattern)
+    return F.contains(text, F.lit(phrase)) & F.regexp(text, token_pattern(phrase))
+
+
+def terms_where(terms: Iterable[str], holds: Callable[[str], Column]) -> Column:
+    """The distinct lower-case ``terms`` for which the condition ``holds``, in code-point order; never null."""
+    absent = F.lit(_ABSENT)
+    found = [F.nvl(F.when(holds(term), term), absent) for term in sorted(set(terms))]
+    if len(found) > MAX_ENTRIES:
+        raise ValueError(TOO_MANY_ENTRIES)
+    # array_remove keeps the stage in generated code, where filter and array_compact would not.
+    return F.array_remove(F.array(absent, *found), absent)
 
 
 def find_terms(text: Column, terms: Iterable[str], whole_tokens: bool = False) -> Column:
-    """The distinct ``terms`` that occur in lower-case ``text``, in code-point order; never null.
+    """The ``terms`` that occur in lower-case ``text``, as :func:`terms_where` lists them.
 
     Pass ``text`` as a named column, not as an expression, since it is searched once per term.
     """
-    absent = F.lit(_ABSENT)
-    found = [
-        F.when(has_token(text, term) if whole_tokens else text.contains(term), term).otherwise(absent)
-        for term in sorted(set(terms))
-    ]
-    # array_remove keeps the stage in generated code, where filter and array_compact would not.
-    return F.array_remove(F.array(absent, *found), absent)
+    return terms_where(terms, lambda term: has_token(text, term) if whole_tokens else F.contains(text, F.lit(term)))
 
 
 def first_label(text: Column, rules: Iterable[LabelRule], default: str = UNSPECIFIED) -> Column:
     """The label of the first rule whose phrase occurs anywhere in lower-case ``text``."""
-    case = F.when(F.lit(False), default)
-    for rule in rules:
-        case = case.when(has_token(text, rule.phrase), rule.label)
-    return case.otherwise(default)
+    return F.coalesce(*(F.when(has_token(text, rule.phrase), rule.label) for rule in rules), F.lit(default))
 
 
 def words(text: Column, pattern: str = f"{WORD_CHARACTER}+") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skilltide.analytics.history import posting_versions
+from skilltide.operators.dedupe import with_posting_text
 from skilltide.operators.reviews import draw_for_review
 from skilltide.scratch import save_and_reload
 from skilltide.sources.lake import Lake
@@ -22,5 +23,5 @@ def write_labelling_batch(lake: Lake, postings: DataFrame, reviews: DataFrame, p
     # The draw is made on ids alone; the text is fetched for the few that were drawn.
     drawn = save_and_reload(draw_for_review(postings, reviews, per_week, seed))
     table = lake.table("labelling_batch")
-    table.overwrite(drawn.join(postings.select("id", "position", "description"), "id"))
+    table.overwrite(with_posting_text(drawn, postings))
     return table.read()

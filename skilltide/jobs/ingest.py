@@ -25,14 +25,16 @@ def land_fetches(lake: Lake, fetches: DataFrame, prefix: str = DEFAULT_PREFIX) -
     write_snapshots(lake, feed.snapshots(checked, prefix))
 
     n_kept = feed.n_postings().cast("bigint")
-    calls = checked.select(
-        *feed.FETCH_ORDER,
-        raw_key("fetched_at", prefix).alias("raw_key"),
-        "problem",
-        n_kept.alias("n_kept"),
-        (F.array_size("elements") - n_kept).alias("n_dropped"),
-    ).distinct()
-    landed = feed.snapshots(checked, prefix).select("fetch_id", F.lit("landed").alias("outcome"))
+    calls = checkpoint(
+        checked.select(
+            *feed.FETCH_ORDER,
+            raw_key("fetched_at", prefix).alias("raw_key"),
+            "problem",
+            n_kept.alias("n_kept"),
+            (F.array_size("elements") - n_kept).alias("n_dropped"),
+        ).distinct()
+    )
+    landed = feed.last_per_key(calls).select("fetch_id", F.lit("landed").alias("outcome"))
     not_landed = F.when(F.col("problem").isNull(), "replaced").otherwise("rejected")
     log = lake.table("ingest_log")
     log.overwrite(calls.join(landed, "fetch_id", "left").withColumn("outcome", F.coalesce("outcome", not_landed)))

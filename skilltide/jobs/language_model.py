@@ -19,6 +19,7 @@ from skilltide.functions.dates import week_label
 from skilltide.functions.text import fingerprint, normalized_tags, string_array
 from skilltide.jobs.report import prepare_report
 from skilltide.operators import report
+from skilltide.operators.dedupe import with_posting_text
 from skilltide.operators.ranking import top_overall
 from skilltide.operators.tagging import with_skills
 from skilltide.operators.trends import latest_week
@@ -64,14 +65,14 @@ def with_answers(lake: Lake, requests: DataFrame, model: Model | None, max_paral
     return keyed.join(table.read(), "prompt_id", "left").drop("prompt_id")
 
 
-def write_narrative(lake: Lake, model: Model | None = None, as_of: dt.date | None = None) -> DataFrame:
+def write_narrative(lake: Lake, model: Model | None = None, template: str | None = None, as_of: dt.date | None = None) -> DataFrame:
     """Put the latest week's report, in Portuguese, into the table ``outbox`` and return it.
 
     The report must go out even if the model does not answer, so the week's digest stands in for
     it; ``writer`` says which of the two it was.
     """
     digest = report.digests(latest_week(lake.gold.read(), as_of), wording=report.PORTUGUESE)
-    written = with_answers(lake, prepare_report(lake, as_of=as_of), model).join(
+    written = with_answers(lake, prepare_report(lake, template, as_of), model).join(
         digest.select(week_label("ingest_week").alias("week_label"), "digest"), "week_label"
     )
     writer = F.when(F.col("answer").isNull(), "digest").otherwise("model")
@@ -102,14 +103,13 @@ def extract_skills(lake: Lake, postings: DataFrame, skills: Sequence[str], model
     """Ask the model for the skills of ``budget`` postings, and store the outcome in ``model_skills``.
 
     The budget goes where the vocabulary is most likely to have missed something: to the postings
-    with the most text per matched skill. ``new_terms`` are the answers outside the vocabulary.
-    The ``status`` is answered, unreadable, or pending for a request that no model has answered yet.
+    with a description and the fewest matched skills. ``new_terms`` are the answers outside the
+    vocabulary. The ``status`` is answered, unreadable, or pending while no model has answered.
     """
-    text = F.concat_ws("\n", "position", "description")
-    scored = with_skills(postings, skills).select("id", "skills", (F.length(text) / (F.size("skills") + 1)).alias("unexplained"))
-    chosen = save_and_reload(top_overall(scored, [F.desc("unexplained"), "id"], budget).where(F.col("unexplained") > 0))
-    prompt = F.concat(F.lit(EXTRACTION_INSTRUCTIONS), text)
-    requests = save_and_reload(chosen.join(postings, "id").select("id", "rank", "skills", prompt.alias("prompt")))
+    candidates = with_skills(postings.where(F.trim("description") != ""), skills).select("id", "skills")
+    chosen = save_and_reload(top_overall(candidates, [F.size("skills"), F.xxhash64("id"), "id"], budget))
+    prompt = F.concat(F.lit(EXTRACTION_INSTRUCTIONS), F.concat_ws("\n", "position", "description"))
+    requests = save_and_reload(with_posting_text(chosen, postings).select("id", "rank", "skills", prompt.alias("prompt")))
 
     # Models like to wrap their JSON in prose or a code fence.
     listed = F.from_json(F.regexp_extract("answer", r"(?s)\[.*\]", 0), "array<string>")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators.dedupe import current_postings
-from skilltide.operators.records import typed_records
+from skilltide.operators.records import documents_or_lines, typed_records
 from skilltide.operators.tagging import enrich
 from skilltide.operators.trends import skill_trends
 from skilltide.sources.lake import Lake
@@ -23,9 +23,14 @@ class LayerMismatch(RuntimeError):
     """The stored layers do not account for the rows that landed."""
 
 
+def raw_records(lake: Lake, multiline: bool = False) -> DataFrame:
+    """Every record in the raw zone. ``multiline`` also recovers pretty-printed files, but cannot split a file."""
+    return typed_records(documents_or_lines(lake.raw.whole_files()) if multiline else lake.raw.lines())
+
+
 def build_bronze(lake: Lake, copies: DataFrame | None = None) -> None:
-    """Store the newest copy of each posting, from the raw zone or from typed ``copies``."""
-    lake.bronze.overwrite(current_postings(typed_records(lake.raw.lines()) if copies is None else copies))
+    """Store the newest copy of each posting, from ``copies`` or else from the raw zone."""
+    lake.bronze.overwrite(current_postings(raw_records(lake) if copies is None else copies))
 
 
 def build_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:

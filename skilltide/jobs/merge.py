@@ -57,11 +57,7 @@ def merge_silver(lake: Lake, copies: DataFrame, vocabulary: Vocabulary = Vocabul
 
 
 def merge_gold(lake: Lake) -> DataFrame:
-    """Bring gold up to date with silver, and return the inserts, updates and deletes that this took.
-
-    Gold remembers the version of silver that it reflects. A run that stopped between the two
-    tables is therefore made good by the next, and nothing is ever counted twice.
-    """
+    """Bring gold up to date with silver, and return the inserts, updates and deletes that this took."""
     target = _gold_for_current_silver(lake)
     stored = lake.gold.read() if lake.gold.exists() else target.limit(0)
     changes = checkpoint(gold_changes(stored, target))
@@ -75,9 +71,7 @@ def _planned(copies: DataFrame, table: Table) -> DataFrame:
 
 
 def _gold_for_current_silver(lake: Lake) -> DataFrame:
-    last = lake.gold.latest()
-    added = None if last is None or last.basis is None else lake.silver.changes_since(last.basis)
-    if added is None:
+    difference = lake.silver.unseen_by(lake.gold)
+    if difference is None:
         return skill_trends(lake.silver.read())
-    removed = lake.silver.read(last.basis).join(added.select("id"), "id", "left_semi")
-    return compare_with_previous(adjust_counts(lake.gold.read(), added, removed))
+    return compare_with_previous(adjust_counts(lake.gold.read(), difference.added, difference.removed))

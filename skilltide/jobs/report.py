@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.prompts import REPORT_TEMPLATE
 from skilltide.operators import report
 from skilltide.operators.trends import latest_week
+from skilltide.sources.files import StoragePath
 from skilltide.sources.lake import Lake
 
 
@@ -31,10 +32,13 @@ def write_digests(lake: Lake, gold: DataFrame, wording: report.Wording = report.
 
 
 def prompt_from_file(spark: SparkSession, path: str, week: str | None = None, template: str | None = None) -> DataFrame:
-    """Fill a prompt from a UTF-8 JSON file of trend rows, which may span lines; one row per file."""
-    requests = spark.read.text(path, wholetext=True).select(
-        F.col("value").alias("body"),
+    """Fill a prompt from one UTF-8 JSON file of trend rows, which may span lines; null if it holds none."""
+    if not StoragePath(spark, path).is_file():
+        raise FileNotFoundError(f"{path} is not a file.")
+    # Aggregating gives a row even for an empty file, which the reader passes over.
+    request = spark.read.text(path, wholetext=True).agg(
+        F.first("value").alias("body"),
         F.lit(week).cast("string").alias("week_label"),
         F.lit(template).cast("string").alias("template"),
     )
-    return report.prompts_from_requests(requests, REPORT_TEMPLATE)
+    return report.prompts_from_requests(request, REPORT_TEMPLATE)

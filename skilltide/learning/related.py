@@ -1,9 +1,10 @@
 """Words that are used like a known skill: its aliases and its neighbours.
 
-A word is described by the words just before and after it, weighted by positive pointwise mutual
-information, and compared by cosine (Levy, Goldberg and Dagan, 2015). Unlike a trained embedding
-this is only counting and joining, gives the same answer on every run and needs no table of all
-words in one place. Words are compared with the skills only, never with each other.
+A word is described by the company it keeps: the words just before and after it, and the skills
+named in the same postings. Two such distributions are compared by the Bhattacharyya coefficient,
+the cosine of their square roots. Unlike a trained embedding this is only counting and joining,
+gives the same answer on every run and needs no table of all words in one place. Words are
+compared with the skills only, never with each other.
 """
 
 from __future__ import annotations
@@ -20,55 +21,45 @@ from skilltide.operators.ranking import top_per_group
 from skilltide.operators.tagging import with_text
 from skilltide.scratch import save_and_reload
 
-# Flattens the context frequencies, without which the rarest contexts would dominate.
-_SMOOTHING = 0.75
+_BEFORE, _AFTER, _TOGETHER = 0, 1, 2
 
 
 def related_terms(postings: DataFrame, skills: Sequence[str], k: int = 10, min_uses: int = 5) -> DataFrame:
     """For each skill, the ``k`` most similar words that occur ``min_uses`` times, and whether they are ``known``."""
-    vectors = save_and_reload(_word_vectors(save_and_reload(_context_counts(postings, skills)), min_uses))
-    is_known = F.array_contains(string_array(skills), F.col("word"))
-    targets = save_and_reload(vectors.where(is_known).select(F.col("word").alias("skill"), "context", F.col("value").alias("pull")))
+    word, n = F.col("word"), F.col("n")
+    counts = save_and_reload(_context_counts(postings, skills))
+    totals = counts.groupBy(word).agg(
+        F.sum(n).alias("total"), F.sum(F.when(F.col("side") == _BEFORE, n)).alias("n_uses")
+    )
+    vectors = counts.join(save_and_reload(totals.where(F.col("n_uses") >= min_uses)), "word").select(
+        word, "n_uses", "side", "neighbour", F.sqrt(n / F.col("total")).alias("value")
+    )
+    is_known = F.array_contains(string_array(skills), word)
+    targets = vectors.where(is_known).select(word.alias("skill"), "side", "neighbour", F.col("value").alias("pull"))
     similar = (
-        vectors.join(targets, "context")
-        .where(F.col("word") != F.col("skill"))
-        .groupBy("skill", "word", "n_uses")
+        vectors.join(save_and_reload(targets), ["side", "neighbour"])
+        .where(word != F.col("skill"))
+        .groupBy("skill", word, "n_uses")
         .agg(F.round(F.sum(F.col("value") * F.col("pull")), 6).alias("similarity"))
     )
-    closest = top_per_group(similar, ["skill"], [F.desc("similarity"), "word"], k)
-    return closest.select("skill", "rank", F.col("word").alias("term"), "similarity", "n_uses", is_known.alias("known"))
+    closest = top_per_group(similar, ["skill"], [F.desc("similarity"), word], k)
+    return closest.select("skill", "rank", word.alias("term"), "similarity", "n_uses", is_known.alias("known"))
 
 
 def _context_counts(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
-    """``(word, context, n)``, where a context is a neighbour and the side that it stands on."""
-    split_by_token = [re.escape(skill) + f"(?!{WORD_CHARACTER})" for skill in skills if re.search(r"\w[^\w.+#]+\w", skill)]
-    in_order = with_text(postings).select(words(without_markup(F.col("text")), "|".join([*split_by_token, TOKEN])).alias("tokens"))
-    neighbours = (
-        in_order.select("tokens", F.posexplode_outer("tokens").alias("place", "right"))
-        .where(F.col("place") > 0)
-        .groupBy(F.get("tokens", F.col("place") - 1).alias("left"), "right")
-        .agg(F.count("*").alias("n"))
-    )
-    sides = F.array(
-        F.struct(F.col("left").alias("word"), F.concat(F.lit("_ "), "right").alias("context")),
-        F.struct(F.col("right").alias("word"), F.concat("left", F.lit(" _")).alias("context")),
+    """``(word, side, neighbour, n)``. The edge of a text counts as an empty neighbour."""
+    # A term such as ci/cd would be cut in two unless it is asked for by name.
+    compound = [f"{re.escape(term)}(?!{WORD_CHARACTER})" for term in skills if re.search(r"\w[^\w.+#]+\w", term)]
+    tokens = words(without_markup(F.col("text")), "|".join([*compound, TOKEN]))
+    texts = with_text(postings).select(tokens.alias("tokens"))
+    uses = texts.withColumn("skills", F.array_intersect("tokens", string_array(skills))).select(
+        "*", F.posexplode_outer("tokens").alias("place", "word")
     )
-    return neighbours.select(F.inline(sides), "n")
-
-
-def _word_vectors(counts: DataFrame, min_uses: int) -> DataFrame:
-    """``(word, n_uses, context, value)``: a unit vector for each word that is used often enough."""
-    n = F.col("n")
-    contexts = save_and_reload(counts.groupBy("context").agg(F.pow(F.sum(n), _SMOOTHING).alias("mass")))
-    # Each use of a word in running text has two neighbours.
-    uses = counts.groupBy("word").agg(F.sum(n).alias("n_contexts")).withColumn("n_uses", F.ceil(F.col("n_contexts") / 2))
-    frequent = save_and_reload(uses.where(F.col("n_uses") >= min_uses))
-    information = F.log(n / F.col("n_contexts") / (F.col("mass") / contexts.agg(F.sum("mass")).scalar()))
-    weighted = (
-        counts.join(frequent, "word")
-        .join(contexts, "context")
-        .select("word", "n_uses", "context", information.alias("value"))
-        .where(F.col("value") > 0)
+    adjacent = [F.coalesce(F.get("tokens", F.col("place") + step), F.lit("")) for step in (-1, 1)]
+    contexts = uses.select("word", F.posexplode(F.concat(F.array(*adjacent), "skills")).alias("slot", "neighbour"))
+    sided = contexts.withColumn("side", F.least("slot", F.lit(_TOGETHER)))
+    return (
+        sided.where(F.col("word").isNotNull() & ((F.col("side") <= _AFTER) | (F.col("neighbour") != F.col("word"))))
+        .groupBy("word", "side", "neighbour")
+        .agg(F.count("*").alias("n"))
     )
-    lengths = save_and_reload(weighted.groupBy("word").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length")))
-    return weighted.join(lengths, "word").select("word", "n_uses", "context", (F.col("value") / F.col("length")).alias("value"))

@@ -33,11 +33,11 @@ def role_clusters(tagged: DataFrame, skills: Sequence[str], k: int = 8, seed: in
         encoder = CountVectorizerModel.from_vocabulary(list(skills), inputCol="items", outputCol="features")
         vectors = encoder.transform(laid_out)
         model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=1e-3, predictionCol="cluster").fit(vectors)
-        clusters = _without_empty_clusters(save_and_reload(model.transform(vectors).select("items", "weight", "cluster")), k)
+        clusters = without_empty_clusters(save_and_reload(model.transform(vectors).select("items", "weight", "cluster")), k)
     return postings.join(clusters, "items").select("id", F.size("items").alias("n_skills"), "cluster")
 
 
-def _without_empty_clusters(assigned: DataFrame, k: int) -> DataFrame:
+def without_empty_clusters(assigned: DataFrame, k: int) -> DataFrame:
     """Give each cluster that k-means left empty a skill set of its own, taken from the largest."""
     while True:
         sizes = dict(assigned.groupBy("cluster").count().collect())

@@ -102,10 +102,15 @@ def _aliases(examples: DataFrame) -> DataFrame:
 def _mentions(tokenized: DataFrame, cues: DataFrame) -> DataFrame:
     """Each occurrence of a cue, with four ``contexts``: either neighbour, alone and together with the cue."""
     first, last = F.col("first"), F.col("last")
-    before = F.concat_ws("", F.get("tokens", first - 1), F.get("gaps", first))
-    after = F.concat_ws("", F.get("gaps", last + 1), F.get("tokens", last + 1))
+    neighbours = {
+        "before": F.concat_ws("", F.get("tokens", first - 1), F.get("gaps", first)),
+        "after": F.concat_ws("", F.get("gaps", last + 1), F.get("tokens", last + 1)),
+    }
 
     def around(middle: Column) -> list[Column]:
-        return [F.concat(before, F.lit("["), middle, F.lit("]")), F.concat(F.lit("["), middle, F.lit("]"), after)]
+        slot = F.concat(F.lit("["), middle, F.lit("]"))
+        return [F.concat("before", slot), F.concat(slot, "after")]
 
-    return _spans(tokenized).join(cues, "cue").withColumn("contexts", F.array(*around(F.lit("")), *around(F.col("cue"))))
+    # The neighbours are picked out first, so that the join never has to carry the whole text.
+    spans = _spans(tokenized).withColumns(neighbours).drop("tokens", "gaps")
+    return spans.join(cues, "cue").withColumn("contexts", F.array(*around(F.lit("")), *around(F.col("cue"))))

@@ -11,6 +11,8 @@ from skilltide.operators.ranking import newest_per_key
 # record_id; records read from the raw zone carry their file and their place in it.
 _PROVENANCE = ("fetched_at", "record_id", "path", "place_in_file")
 
+_MAX_LISTED_IDS = 5000
+
 
 def copy_order(rows: DataFrame) -> list[str]:
     """The columns of ``rows`` that say which of two copies is the newer."""
@@ -30,6 +32,15 @@ def current_postings(copies: DataFrame) -> DataFrame:
     return newest_per_key(with_id(copies), ["id"], copy_order(copies)).drop("place_in_file", "landed_at")
 
 
+def with_posting_text(chosen: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add the title and description to the ``chosen`` ids, which are read twice and so should be stored."""
+    ids = [row.id for row in chosen.select("id").take(_MAX_LISTED_IDS + 1)]
+    if len(ids) <= _MAX_LISTED_IDS:
+        # Unlike a join, a filter reaches the scan, so the other postings' text goes no further.
+        postings = postings.where(F.col("id").isin(ids))
+    return chosen.join(postings.select("id", "position", "description"), "id")
+
+
 def with_copy_facts(landed: DataFrame) -> DataFrame:
     """:func:`current_postings` plus ``n_copies``, ``first_fetched_at`` and ``first_landed_at``."""
     facts = (

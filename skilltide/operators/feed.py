@@ -23,14 +23,14 @@ def check_fetches(fetches: DataFrame, strict: bool = False) -> DataFrame:
     that came with a good status but cannot be read fails the job.
     """
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    objects = F.when(answered, array_objects(F.col("payload")))
+    objects = array_objects(F.col("payload"))
+    if strict:
+        complaint = F.format_string("The payload of fetch %d is not one JSON array.", "fetch_id")
+        objects = F.coalesce(objects, F.raise_error(complaint))
     postings = F.transform(objects, lambda element: F.when(has_key(element, "id"), element))
     # Coming out of a generator, the payload is parsed once whatever filters are applied later.
-    parsed = fetches.withColumn("elements", F.explode(F.array(postings)))
-    unreadable = F.lit(UNREADABLE)
-    if strict:
-        unreadable = F.raise_error(F.format_string("The payload of fetch %d is not one JSON array.", "fetch_id"))
-    return parsed.withColumn("problem", F.when(~answered, HTTP_FAILED).when(F.col("elements").isNull(), unreadable))
+    parsed = fetches.withColumn("elements", F.explode(F.array(F.when(answered, postings))))
+    return parsed.withColumn("problem", F.when(~answered, HTTP_FAILED).when(F.col("elements").isNull(), UNREADABLE))
 
 
 def n_postings() -> Column:
@@ -62,12 +62,16 @@ def split_payloads(fetches: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def last_per_key(keyed: DataFrame) -> DataFrame:
+    """The last accepted fetch for each ``raw_key``. Keys have no fractions of a second, so fetches can share one."""
+    return newest_per_key(keyed.where(F.col("problem").isNull()), ["raw_key"], FETCH_ORDER)
+
+
 def snapshots(checked: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The file to store under each ``raw_key``: the postings of the last accepted fetch of that second."""
-    files = checked.where(F.col("problem").isNull()).select(
-        raw_key("fetched_at", prefix).alias("raw_key"),
+    """The ``body`` to store under each ``raw_key``: its fetch's postings as one JSON array."""
+    return last_per_key(checked.withColumn("raw_key", raw_key("fetched_at", prefix))).select(
+        "raw_key",
         *FETCH_ORDER,
         n_postings().cast("bigint").alias("n_kept"),
         F.concat(F.lit("["), F.array_join("elements", ","), F.lit("]")).alias("body"),
     )
-    return newest_per_key(files, ["raw_key"], FETCH_ORDER)

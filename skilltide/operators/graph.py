@@ -1,10 +1,12 @@
-"""Graph algorithms as iterated joins. No step holds a whole component or a node's neighbours."""
+"""Graph algorithms as iterated joins. No step needs a whole component or all of a node's edges in one task."""
 
 from __future__ import annotations
 
-import math
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from skilltide.scratch import checkpoint, save_and_reload
 # PageRank is written out and tested for convergence after this many steps.
 _STEPS_PER_TEST = 5
 
+# A task holds about this many edges at a time.
+_CHUNK_ROWS = 1_000_000
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each ``(a, b)`` edge as it is and turned around, with its other columns."""
@@ -26,16 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each level merges every node into the best-placed of itself and its neighbours, until no edge
     is left. Placing the nodes by a hash shrinks even a long path by a constant factor per level
     (randomised contraction; Bögeholz, Brand and Todor, 2020). A placing is kept for two levels,
-    which collapses a star of any size, and the first is by name, which settles most small groups.
+    which collapses a star of any size. Before each level the tasks turn the edges that they hold
+    into stars, which saves most of the levels.
     """
     merges: list[DataFrame] = []
-    remaining = save_and_reload(edges.select("a", "b"))
-    for level in count():
-        merges.append(save_and_reload(_best_neighbours(remaining, seed=level // 2)))
-        merged = _rename(_rename(remaining, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
-        remaining = save_and_reload(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if remaining.isEmpty():
-            break
+    remaining = save_and_reload(_local_stars(edges))
+    while not merges or not remaining.isEmpty():
+        merges.append(save_and_reload(_best_neighbours(remaining, seed=len(merges) // 2)))
+        merged = _rename(_rename(remaining, "a", merges[-1]), "b", merges[-1])
+        remaining = save_and_reload(_local_stars(merged.where(F.col("a") != F.col("b"))))
 
     # A group that has no edges left keeps its name, and later levels only use names that still have some.
     labels = merges.pop()
@@ -70,29 +74,28 @@ def ancestors(tree: DataFrame) -> DataFrame:
     return reach
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``(node, degree, score)``: weighted PageRank over undirected ``(a, b, weight)`` edges.
 
     A node without edges passes its score evenly to all nodes. That only rescales the result, so
     such nodes stay out of the iteration and the scores are brought to a sum of 1 at the end.
+    The error shrinks by at least ``damping`` in each step, and ends below about ``tolerance``, relatively.
     """
     links = both_directions(edges)
     totals = save_and_reload(links.groupBy("a").agg(F.sum("weight").alias("total"), F.count("*").alias("degree")))
     shares = save_and_reload(links.join(totals, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share")))
 
-    def step(scores: DataFrame) -> DataFrame:
-        received = shares.join(scores, "a").groupBy(F.col("b").alias("a"))
-        return received.agg((1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
+    target, score = F.col("b").alias("a"), (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    still_moving = F.abs(F.col("score") / F.col("earlier") - 1) > tolerance
 
     # Every component starts with the total that it will end with, which removes the slowest error.
     scores = totals.select("a", F.lit(1 / (1 - damping)).alias("score"))
-    for _ in range(math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping) / _STEPS_PER_TEST)):
-        earlier = scores
+    while True:
+        earlier = scores.toDF("a", "earlier")
         for _ in range(_STEPS_PER_TEST):
-            scores = step(scores)
+            scores = shares.join(scores, "a").groupBy(target).agg(score)
         scores = save_and_reload(scores)
-        movement = F.abs(F.col("score") / F.col("earlier") - 1)
-        if (scores.join(earlier.toDF("a", "earlier"), "a").agg(F.max(movement)).first()[0] or 0) < tolerance:
+        if scores.join(earlier, "a").where(still_moving).isEmpty():
             break
 
     linked = scores.join(totals, "a").select(F.col("a").alias("node"), "degree", "score")
@@ -100,7 +103,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     return everyone.withColumn("score", F.col("score") / everyone.agg(F.sum("score")).scalar())
 
 
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Edges with the same components: each node tied to the least that it reaches in its own chunk of edges."""
+    chunk_rows = _CHUNK_ROWS
+
+    def stars(chunk: pa.Table) -> pa.RecordBatch:
+        nodes = pc.unique(pa.chunked_array(chunk["a"].chunks + chunk["b"].chunks)).sort()
+        a, b = (pc.index_in(chunk[end], nodes).to_numpy() for end in ("a", "b"))
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.record_batch({"a": nodes, "b": nodes.take(root)})
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_rows:
+                yield stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield stars(pa.Table.from_batches(held))
+
+    distinct = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return distinct.mapInArrow(by_chunk, distinct.schema)
+
+
 def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``target``. Seed 0 places the nodes by name, under which a star's centre comes first."""
+
     def placing(node: str) -> Column:
         return F.struct((F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)).alias("place"), F.col(node).alias("node"))
 

@@ -19,6 +19,18 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def lines_of(body: Column) -> Column:
+    """The lines of a file's text, as Spark's line reader would cut them."""
+    return F.split(body, r"\r\n|\r|\n")
+
+
+def documents_or_lines(files: DataFrame) -> DataFrame:
+    """The lines of ``(path, body)`` files, where a file that is one JSON document counts as a single line."""
+    body = F.col("body")
+    lines = F.when(document_objects(body).isNotNull(), F.array(body)).otherwise(lines_of(body))
+    return files.select("path", F.lit(0).alias("split_start"), F.explode(lines).alias("line"))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """One row per record, with its ``record_json``, and one per ``bad_line``.
 

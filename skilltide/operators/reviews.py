@@ -35,7 +35,8 @@ def draw_for_review(postings: DataFrame, reviews: DataFrame, per_week: int = 10,
 
     The draw takes the ids with the smallest hashes, so it depends on the seed and the ids alone.
     """
-    eligible = save_and_reload(with_week(postings).select("id", "ingest_week").join(reviews.select("id"), "id", "left_anti"))
+    unreviewed = with_week(postings).join(reviews.select("id").distinct(), "id", "left_anti")
+    eligible = save_and_reload(unreviewed.select("id", "ingest_week"))
     drawn = top_per_group(eligible, ["ingest_week"], [F.xxhash64(F.lit(seed), "id"), "id"], per_week)
     sizes = eligible.groupBy(F.col("ingest_week").alias("stratum")).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_week))

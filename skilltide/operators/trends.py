@@ -44,6 +44,11 @@ def skill_trends(tagged: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
     return compare_with_previous(weekly_counts(tagged, segments), [*segments, "skill"])
 
 
+def max_week(rows: DataFrame) -> Column:
+    """The greatest week in ``rows``, or null if there is none, as a subquery that any plan can use."""
+    return rows.agg(F.max("ingest_week")).scalar()
+
+
 def latest_week(gold: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
     """The rows of the table's greatest week; with ``as_of``, of the greatest that ended before that day."""
     rows = dated(gold)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.jobs import compaction, ingest
-from skilltide.operators.records import typed_records
+from skilltide.jobs import compaction, ingest, layers
 from skilltide.plans import views
 from skilltide.sources.inputs import Inputs
 from skilltide.sources.lake import Lake
@@ -24,7 +23,7 @@ def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the raw files in the declared schema, with the file and the fetch that it came from."""
-    return typed_records(views.restored_lake(Inputs(spark, data_dir)).raw.lines()).drop("place_in_file")
+    return layers.raw_records(views.restored_lake(Inputs(spark, data_dir))).drop("place_in_file")
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,18 @@ def listing_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.durations(inputs.read("raw_postings"), inputs.skills)
 
 
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each skill's postings that is still listed after so many days, open postings included."""
+    inputs = Inputs(spark, data_dir)
+    return listings.survival(inputs.read("raw_postings"), inputs.skills)
+
+
+def demand_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last eight weeks' skill counts should come to once their late postings have landed."""
+    inputs = Inputs(spark, data_dir)
+    return listings.nowcast(inputs.read("raw_postings"), inputs.skills)
+
+
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long postings take to land, and how many miss their week's Monday report."""
     return listings.arrival_delays(Inputs(spark, data_dir).read("raw_postings"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.analytics import extraction, quality, tags
+from skilltide.analytics import employers, extraction, quality, tags
 from skilltide.jobs.archives import write_labelling_batch
 from skilltide.operators.tagging import explode_skills, with_skills, with_week
 from skilltide.plans import views
@@ -32,6 +32,11 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.record_profile(Inputs(spark, data_dir).read("raw_postings"))
 
 
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one company into several, each with the usual spelling to merge it into."""
+    return employers.name_variants(views.postings(Inputs(spark, data_dir)))
+
+
 def token_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's skills when only whole tokens count, so that "django" does not give "go"."""
     inputs = Inputs(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.sources.inputs import Inputs
 from skilltide.sources.lake import Lake
-from skilltide.streaming import layers, monitors, sessions
+from skilltide.streaming import demand, layers, monitors, sessions
 from skilltide.vocabulary import Vocabulary
 
 
@@ -39,7 +39,7 @@ def stream_skill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct postings listed for each skill over a sliding four weeks."""
     inputs = Inputs(spark, data_dir)
-    return monitors.sliding_demand(Lake.scratch(spark), inputs.stream("raw_postings"), inputs.skills).read()
+    return demand.sliding_demand(Lake.scratch(spark), inputs.stream("raw_postings"), inputs.skills).read()
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def skill_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.shares(views.calendar(Inputs(spark, data_dir)))
 
 
+def significant_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly moves of a skill that neither the size of the feed nor chance explains."""
+    return series.significant_moves(views.calendar(Inputs(spark, data_dir)))
+
+
 def skill_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more weeks in which a skill kept rising or kept falling."""
     return series.streaks(views.calendar(Inputs(spark, data_dir)))

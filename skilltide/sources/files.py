@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,15 +12,19 @@ class StoragePath:
     """A file or folder on any file system that the session is set up for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._java = spark.sparkContext._jvm
-        plain = getattr(self._java, "org.apache.hadoop.fs.Path")(path)
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        plain = self._hadoop_path(path)
         self._system = plain.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(plain)
 
     def __str__(self) -> str:
         return self._path.toString()
 
+    def __truediv__(self, name: str) -> StoragePath:
+        child = copy.copy(self)
+        child._path = self._hadoop_path(self._path, name)
+        return child
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

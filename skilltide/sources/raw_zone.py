@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from skilltide.sources.files import StoragePath
 
-# Listing fans out over the folders this far down, which for dated keys are the months.
-_FAN_OUT_DEPTH = 4
+# The names that Spark passes over when it reads a folder.
 _HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
 
 
@@ -70,34 +69,30 @@ class RawZone:
         return filled.select("path", body.alias("body")).unionByName(empty)
 
     def listing(self) -> DataFrame:
-        """``(path, size)`` for every file. The tasks list the folders in parallel."""
-        uri = self._arrow_uri()
+        """``(path, size)`` for every file. One task opens the top folders, and all tasks list what is below them."""
+        uri, n_tasks = self._arrow_uri(), self.spark.sparkContext.defaultParallelism
         schema = "name string, is_file boolean, size bigint"
 
-        def descend(levels: int, recursive: bool):
-            def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                system, base = fs.FileSystem.from_uri(uri)
-
-                def inside(folder: str) -> list[dict]:
-                    found = system.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-                    return [
-                        {"name": item.path[len(base) :].lstrip("/"), "is_file": item.is_file, "size": item.size}
-                        for item in found
-                    ]
+        def opened(entries: list[dict], recursive: bool) -> list[dict]:
+            system, base = fs.FileSystem.from_uri(uri)
+            folders = [f"{base}/{entry['name']}".rstrip("/") for entry in entries if not entry["is_file"]]
+            found = (item for folder in folders for item in system.get_file_info(fs.FileSelector(folder, recursive=recursive)))
+            inside = [{"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size} for item in found]
+            return [entry for entry in entries if entry["is_file"]] + inside
 
-                for batch in batches:
-                    entries = batch.to_pylist()
-                    for _ in range(levels):
-                        entries = [e for entry in entries for e in ([entry] if entry["is_file"] else inside(entry["name"]))]
-                    yield pa.RecordBatch.from_pylist(entries, batch.schema)
+        def open_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                entries = batch.to_pylist()
+                while 0 < sum(not entry["is_file"] for entry in entries) < 4 * n_tasks:
+                    entries = opened(entries, recursive=False)
+                yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
-            return expand
+        def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(opened(batch.to_pylist(), recursive=True), batch.schema)
 
         root = self.spark.range(1, numPartitions=1).selectExpr("'' AS name", "false AS is_file", "id AS size")
-        branches = root.mapInArrow(descend(_FAN_OUT_DEPTH, recursive=False), schema)
-        entries = branches.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(
-            descend(1, recursive=True), schema
-        )
+        entries = root.mapInArrow(open_top, schema).repartition(n_tasks).mapInArrow(open_all, schema)
         files = entries.where(F.col("is_file") & ~F.col("name").rlike(_HIDDEN))
         return files.select(_unescape(F.col("name")).alias("path"), "size")
 

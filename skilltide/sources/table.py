@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -39,11 +40,18 @@ class Commit(NamedTuple):
 
     version: int
     kind: str
-    path: str
+    folder: StoragePath
     schema: T.StructType
     basis: int | None
 
 
+class Difference(NamedTuple):
+    """The rows that upserts brought into a table, and the rows that those replaced."""
+
+    added: DataFrame
+    removed: DataFrame
+
+
 class Table:
     """A Parquet table under ``path``. With a ``key`` it also takes upserts."""
 
@@ -62,20 +70,29 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at ``version``."""
         whole, changes = self._parts(version)
-        rows = self.spark.read.schema(whole.schema).parquet(whole.path)
+        rows = self.spark.read.schema(whole.schema).parquet(str(whole.folder))
         if changes:
             # An anti-join leaves the bulk of the table unshuffled for as long as the changes are small.
             replaced = self._scan(changes).select(*self.key)
             rows = rows.join(replaced, self.key, "left_anti").unionByName(self._last_per_key(changes))
         return rows.select(*whole.schema.names)
 
-    def changes_since(self, version: int) -> DataFrame | None:
-        """The current rows of the keys upserted after ``version``; None if it was overwritten since."""
-        later = list(takewhile(lambda commit: commit.version > version, self._history()))
+    def unseen_by(self, derived: Table) -> Difference | None:
+        """What has changed here since ``derived`` was written; None if it has to be computed afresh.
+
+        A derived table records its ``basis`` in the same commit as its rows. A run that stopped
+        between the two tables is therefore made good by the next, and nothing is applied twice.
+        """
+        last = derived.latest()
+        if last is None or last.basis is None:
+            return None
+        later = list(takewhile(lambda commit: commit.version > last.basis, self._history()))
         if any(commit.kind == "snapshot" for commit in later):
             return None
         changes = [commit for commit in later if commit.kind == "changes"]
-        return self._last_per_key(changes) if changes else self.read().limit(0)
+        before = self.read(last.basis)
+        added = self._last_per_key(changes) if changes else before.limit(0)
+        return Difference(added, before.join(added.select(*self.key), self.key, "left_semi"))
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), basis: int | None = None) -> None:
         """Replace the table. ``rows`` may be computed from the table itself."""
@@ -98,26 +115,29 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders that the current rows no longer depend on, for a retention policy to expire."""
         whole, _ = self._parts(None)
-        return [f"{self.path}/{name}" for version, _, name in self._folders() if version < whole.version]
+        return [str(self._root / name) for version, _, name in self._folders() if version < whole.version]
+
+    @cached_property
+    def _root(self) -> StoragePath:
+        return StoragePath(self.spark, self.path)
 
     def _commit(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), basis: int | None = None) -> None:
         version = max((number for number, _, _ in self._folders()), default=0) + 1
-        path = f"{self.path}/{version:08d}-{kind}"
+        folder = self._root / f"{version:08d}-{kind}"
         stored = rows.withColumn(_VERSION, F.lit(version)) if kind == "changes" else rows
-        stored.write.partitionBy(*partition_by).parquet(path)
-        marker = json.dumps({"schema": rows.schema.jsonValue(), "basis": basis})
-        StoragePath(self.spark, f"{path}/{_MARKER}").create_text(marker)
+        stored.write.partitionBy(*partition_by).parquet(str(folder))
+        (folder / _MARKER).create_text(json.dumps({"schema": rows.schema.jsonValue(), "basis": basis}))
 
     def _folders(self) -> list[tuple[int, str, str]]:
-        matches = map(_FOLDER_NAME.fullmatch, StoragePath(self.spark, self.path).children())
+        matches = map(_FOLDER_NAME.fullmatch, self._root.children())
         return sorted(((int(match[1]), match[2], match[0]) for match in matches if match), reverse=True)
 
     def _history(self) -> Iterator[Commit]:
         for version, kind, name in self._folders():
-            marker = StoragePath(self.spark, f"{self.path}/{name}/{_MARKER}")
-            if marker.exists():
-                facts = json.loads(marker.read_text())
-                yield Commit(version, kind, f"{self.path}/{name}", T.StructType.fromJson(facts["schema"]), facts["basis"])
+            folder = self._root / name
+            if (folder / _MARKER).exists():
+                facts = json.loads((folder / _MARKER).read_text())
+                yield Commit(version, kind, folder, T.StructType.fromJson(facts["schema"]), facts["basis"])
 
     def _parts(self, version: int | None) -> tuple[Commit, list[Commit]]:
         changes = []
@@ -130,7 +150,7 @@ class Table:
 
     def _scan(self, changes: list[Commit]) -> DataFrame:
         schema = T.StructType([*changes[0].schema.fields, T.StructField(_VERSION, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(*(commit.path for commit in changes))
+        return self.spark.read.schema(schema).parquet(*(str(commit.folder) for commit in changes))
 
     def _last_per_key(self, changes: list[Commit]) -> DataFrame:
         rows = self._scan(changes)
@@ -143,5 +163,5 @@ class Table:
         whole, changes = self._parts(None)
         if len(changes) >= COMPACT_AT_FOLDERS:
             return True
-        changed_bytes = sum(StoragePath(self.spark, commit.path).size() for commit in changes)
-        return len(changes) > 1 and changed_bytes > COMPACT_AT_SHARE * StoragePath(self.spark, whole.path).size()
+        changed_bytes = sum(commit.folder.size() for commit in changes)
+        return len(changes) > 1 and changed_bytes > COMPACT_AT_SHARE * whole.folder.size()

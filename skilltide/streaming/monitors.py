@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.functions.dates import SECONDS_PER_HOUR, mondays, utc_day, utc_week
+from skilltide.functions.dates import SECONDS_PER_HOUR, utc_day
 from skilltide.operators.dedupe import with_id
 from skilltide.operators.tagging import explode_skills, with_skills
 from skilltide.sources.lake import Lake
@@ -26,15 +26,6 @@ def skill_alerts(lake: Lake, copies: DataFrame, skills: Sequence[str]) -> DataFr
     return lake.spark.read.schema(shown.schema).parquet(path)
 
 
-def sliding_demand(lake: Lake, copies: DataFrame, skills: Sequence[str], n_weeks: int = 4) -> Table:
-    """Count the distinct postings listed for each skill in windows of ``n_weeks`` that start every Monday."""
-    week = utc_week("fetched_at")
-    windows = F.explode(mondays(F.date_sub(week, 7 * (n_weeks - 1)), week))
-    listed = explode_skills(with_skills(with_id(copies), skills)).select("id", "skill", windows.alias("window_start"))
-    counts = first_sightings(listed, listed.columns).groupBy("window_start", "skill").agg(F.count("*").alias("n_listed"))
-    return _keep_stored(counts, lake, "sliding_demand")
-
-
 def landing_monitor(lake: Lake, copies: DataFrame, late_after_hours: int = 24) -> Table:
     """Per fetch day: rows, distinct records, those without an id and those that landed late."""
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
@@ -55,11 +46,7 @@ def landing_monitor(lake: Lake, copies: DataFrame, late_after_hours: int = 24) -
         F.count_if("late").alias("n_late"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return _keep_stored(counts, lake, "landing_monitor")
-
-
-def _keep_stored(counts: DataFrame, lake: Lake, name: str) -> Table:
-    """Replace a table with the complete ``counts`` after each batch. Their size follows the calendar."""
-    table = lake.table(name)
-    drain_batches(counts, lake, name, table.overwrite, mode="complete")
+    # The complete counts are one row per day, so each batch simply replaces the table.
+    table = lake.table("landing_monitor")
+    drain_batches(counts, lake, "landing_monitor", table.overwrite, mode="complete")
     return table

@@ -13,6 +13,7 @@ ATTRIBUTES = ("seniority", "work_mode")
 # Terms and rules are compiled into the plan and each costs one pass over the text. Longer lists
 # belong in a skill catalog, which is matched by a join and may be of any size.
 MAX_ENTRIES = 1000
+TOO_MANY_ENTRIES = f"More than {MAX_ENTRIES} entries: match them as a catalog (skilltide.operators.catalog)."
 
 
 class LabelRule(NamedTuple):
@@ -74,5 +75,5 @@ def load_rules(rules: DataFrame) -> tuple[LabelRule, ...]:
 def _settings(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_ENTRIES + 1)
     if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"More than {MAX_ENTRIES} entries: match them as a catalog (skilltide.operators.catalog).")
+        raise ValueError(TOO_MANY_ENTRIES)
     return rows

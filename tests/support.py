@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -51,6 +53,43 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: T.StructType = sche
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def strict_json(text: str | None):
+    """The value of ``text``, or None if it is not exactly one JSON value."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(text or "", parse_constant=refuse)
+    except ValueError:
+        return None
+
+
+def postings_in(fetch: Row) -> dict[int, dict] | None:
+    """A response's postings by their place in the payload, or None if it is to be rejected."""
+    elements = strict_json(fetch.payload)
+    if fetch.http_status is None or fetch.http_status >= 400 or not isinstance(elements, list):
+        return None
+    return {place: item for place, item in enumerate(elements) if isinstance(item, dict) and "id" in item}
+
+
+def files_in(folder: str) -> dict[str, str]:
+    root = Path(folder.removeprefix("file:"))
+    return {str(path.relative_to(root)): path.read_bytes().decode() for path in root.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the test session otherwise leaves at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each input table that the folder has."""
     db = duckdb.connect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skilltide.plans import named_queries
@@ -14,22 +16,38 @@ STATED = sorted(name for name, query in QUERIES.items() if statement_of(query))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    write_empty_tables(folder)
-    return str(folder)
+def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = tmp_path_factory.mktemp("empty")
+    write_empty_tables(empty_dir)
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The selected queries, started side by side, since one small query leaves most cores idle."""
+
+    def run(name: str, tables: str) -> tuple[list[str], list]:
+        rows = QUERIES[name](spark, folders[tables])
+        return rows.columns, rows.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_does(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = connect(data_dir).sql(statement_of(QUERIES[name]))
-    actual = QUERIES[name](spark, data_dir)
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+def test_query_returns_what_its_statement_does(runs, folders, name, tables):
+    expected = connect(folders[tables]).sql(statement_of(QUERIES[name]))
+    columns, rows = runs[name, tables].result()
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
+    assert rows or tables == "empty"
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
-def test_query_without_a_statement_gives_no_rows_for_no_input(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_without_a_statement_gives_no_rows_for_no_input(runs, name, tables):
+    _, rows = runs[name, tables].result()
+    assert rows == []
