@@ -36,7 +36,9 @@ def family_rollup(postings: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("id", "skill_id")
         .agg(F.bool_or(F.col("member") == F.col("skill_id")).alias("own"))
     )
-    demand = reached.groupBy("skill_id").agg(F.count_if("own").alias("own_postings"), F.count("*").alias("family_postings"))
+    demand = reached.groupBy("skill_id").agg(
+        F.count_if("own").alias("own_postings"), F.count("*").alias("family_postings")
+    )
     sizes = family.groupBy("skill_id").agg(F.count("*").alias("n_members"))
     return catalog.select("skill_id", "name").join(sizes, "skill_id").join(demand, "skill_id", "left").fillna(0)
 
@@ -100,5 +102,7 @@ def vocabulary_candidates(
 
 
 def _mentioned_together(postings: DataFrame, catalog: DataFrame) -> DataFrame:
-    per_posting = catalog_mentions(postings, catalog).groupBy("id").agg(F.sort_array(F.collect_list("skill_id")).alias("entries"))
+    per_posting = (
+        catalog_mentions(postings, catalog).groupBy("id").agg(F.sort_array(F.collect_list("skill_id")).alias("entries"))
+    )
     return save_and_reload(cooccurrence(baskets(per_posting, "entries")))

@@ -36,7 +36,9 @@ def breakdown(tagged: DataFrame) -> DataFrame:
     is a row of its own and only level and mode are cubed.
     """
     per_company = (
-        explode_skills_and_total(tagged).groupBy("skill", "seniority", "work_mode", "company").agg(F.count("*").alias("n"))
+        explode_skills_and_total(tagged)
+        .groupBy("skill", "seniority", "work_mode", "company")
+        .agg(F.count("*").alias("n"))
     )
     levels = [["skill", "seniority", "work_mode"], ["skill", "seniority"], ["skill", "work_mode"], ["skill"]]
     return per_company.groupingSets(levels, "skill", "seniority", "work_mode").agg(

@@ -29,7 +29,11 @@ def top_employers(tagged: DataFrame, k: int = 10) -> DataFrame:
     # The total travels as one more row, so that it meets only the leaders of its skill.
     leaders = top_per_group(counts, ["skill", "is_total"], [n_postings.desc(), "company"], k)
     total = F.max(F.when(is_total, n_postings)).over(Window.partitionBy("skill"))
-    return leaders.withColumn("share", n_postings / total).where(~is_total).select("skill", "rank", "company", n_postings, "share")
+    return (
+        leaders.withColumn("share", n_postings / total)
+        .where(~is_total)
+        .select("skill", "rank", "company", n_postings, "share")
+    )
 
 
 def skill_adoption(tagged: DataFrame) -> DataFrame:
@@ -37,7 +41,11 @@ def skill_adoption(tagged: DataFrame) -> DataFrame:
     spans = (
         explode_skills_and_total(dated(tagged).where(F.col("company") != ""))
         .groupBy("company", "skill")
-        .agg(F.count("*").alias("n_postings"), F.min("ingest_week").alias("first_week"), F.max("ingest_week").alias("last_week"))
+        .agg(
+            F.count("*").alias("n_postings"),
+            F.min("ingest_week").alias("first_week"),
+            F.max("ingest_week").alias("last_week"),
+        )
     )
     company = Window.partitionBy("company")
     margins = {
@@ -54,7 +62,8 @@ def biggest_movers(tagged: DataFrame, k: int = 3) -> DataFrame:
 
     # A posting counts in its own week and again, as the previous count, in the week after.
     sides = F.array(
-        F.struct(week, F.lit(True).alias("current")), F.struct(F.date_add(week, 7).alias("ingest_week"), F.lit(False).alias("current"))
+        F.struct(week, F.lit(True).alias("current")),
+        F.struct(F.date_add(week, 7).alias("ingest_week"), F.lit(False).alias("current")),
     )
     changes = (
         mentions.select("skill", "company", F.inline(sides))
@@ -62,7 +71,9 @@ def biggest_movers(tagged: DataFrame, k: int = 3) -> DataFrame:
         .agg(F.count_if("current").alias("job_count"), F.count_if(~F.col("current")).alias("prev_week_count"))
         .withColumn("delta", F.col("job_count") - F.col("prev_week_count"))
     )
-    movers = checkpoint(top_per_group(changes.where(delta != 0), ["ingest_week", "skill"], [F.abs(delta).desc(), "company"], k))
+    movers = checkpoint(
+        top_per_group(changes.where(delta != 0), ["ingest_week", "skill"], [F.abs(delta).desc(), "company"], k)
+    )
 
     # Everything rises in the first week and falls in the one after the last; neither is a movement.
     inside = (week > movers.agg(F.min(week)).scalar()) & (week < max_week(movers))

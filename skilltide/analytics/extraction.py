@@ -46,7 +46,11 @@ def rule_conflicts(postings: DataFrame, rules: Sequence[LabelRule]) -> DataFrame
     return (
         matches.select("id", "matches", F.posexplode_outer("matches").alias("place", "match"))
         .where(F.col("place") > 0)
-        .groupBy(attributes[chosen].alias("attribute"), labels[chosen].alias("chosen"), labels[F.col("match")].alias("overruled"))
+        .groupBy(
+            attributes[chosen].alias("attribute"),
+            labels[chosen].alias("chosen"),
+            labels[F.col("match")].alias("overruled"),
+        )
         .agg(F.count("*").alias("n_postings"), F.min("id").alias("example_id"))
     )
 
@@ -78,5 +82,9 @@ def count_differences(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     old = old_gold.select("ingest_week", "skill", F.col("job_count").alias("old"), zero.alias("new"))
     new = new_gold.select("ingest_week", "skill", zero, "job_count")
-    counts = old.union(new).groupBy("ingest_week", "skill").agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count"))
+    counts = (
+        old.union(new)
+        .groupBy("ingest_week", "skill")
+        .agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count"))
+    )
     return counts.withColumn("removed", F.col("old_count") - F.col("new_count"))

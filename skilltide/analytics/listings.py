@@ -109,7 +109,9 @@ def arrival_delays(landed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.count_if(first_reported_week("first_landed_at") > week).alias("n_missed"))
     )
     in_week = Window.partitionBy("ingest_week")
-    running = histogram.withColumns({"reached": F.sum("n").over(in_week.orderBy("days")), "total": F.sum("n").over(in_week)})
+    running = histogram.withColumns(
+        {"reached": F.sum("n").over(in_week.orderBy("days")), "total": F.sum("n").over(in_week)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("days")))

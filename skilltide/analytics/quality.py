@@ -41,7 +41,11 @@ def schema_drift(fetches: DataFrame) -> DataFrame:
         feed.posting_objects(fetches)
         .select("fetched_at", F.inline(field_types(F.col("record_json"))))
         .groupBy("field", "json_type")
-        .agg(F.count("*").alias("n_records"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
         .withColumn("declared", F.col("field").isin(*POSTING_FIELDS))
     )
 
@@ -56,10 +60,11 @@ def file_audit(files: DataFrame) -> DataFrame:
     measured = files.withColumn("per_line", F.transform(lines, lambda line: F.array_size(document_objects(line))))
     per_line, line_records, bad_lines = F.col("per_line"), F.col("line_records"), F.col("bad_lines")
     whole = F.when(F.size(per_line) == 1, per_line[0]).otherwise(F.array_size(document_objects(F.col("body"))))
+    in_lines = F.aggregate(F.array_compact(per_line), F.lit(0).cast("bigint"), lambda total, n: total + n)
     counted = measured.select(
         "path",
         key_time(F.col("path")).alias("fetched_at"),
-        F.aggregate(F.array_compact(per_line), F.lit(0).cast("bigint"), lambda total, n: total + n).alias("line_records"),
+        in_lines.alias("line_records"),
         F.size(F.filter(per_line, lambda n: n.isNull())).cast("bigint").alias("bad_lines"),
         whole.cast("bigint").alias("whole_records"),
     )
@@ -86,7 +91,10 @@ def record_profile(landed: DataFrame) -> DataFrame:
     }
     # The checks are made before the shuffle, so only their outcomes travel.
     records = landed.groupBy(
-        "record_id", "id", utc_week("fetched_at").alias("fetch_week"), *(check.alias(name) for name, check in checks.items())
+        "record_id",
+        "id",
+        utc_week("fetched_at").alias("fetch_week"),
+        *(check.alias(name) for name, check in checks.items()),
     ).agg(F.count("*").alias("n_rows"))
     return records.groupBy("fetch_week").agg(
         F.sum("n_rows").alias("n_rows"),

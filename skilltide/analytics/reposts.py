@@ -23,10 +23,15 @@ def adjusted_counts(tagged: DataFrame) -> DataFrame:
     originals = top_per_group(postings.where(opening.isNotNull()), ["opening"], ["ingest_week", "id"], 1)
 
     # Every posting of an opening counts as a repost, and its original then takes one back.
-    tallies = postings.select("ingest_week", "skills", F.lit(1).alias("n"), opening.isNotNull().cast("int").alias("reposts")).union(
+    is_repost = opening.isNotNull().cast("int").alias("reposts")
+    tallies = postings.select("ingest_week", "skills", F.lit(1).alias("n"), is_repost).union(
         originals.select("ingest_week", "skills", F.lit(0), F.lit(-1))
     )
-    counts = explode_skills(tallies).groupBy("ingest_week", "skill").agg(F.sum("n").alias("job_count"), F.sum("reposts").alias("n_reposts"))
+    counts = (
+        explode_skills(tallies)
+        .groupBy("ingest_week", "skill")
+        .agg(F.sum("n").alias("job_count"), F.sum("reposts").alias("n_reposts"))
+    )
     return counts.withColumn("adjusted_count", F.col("job_count") - F.col("n_reposts"))
 
 

@@ -13,7 +13,8 @@ from skilltide.operators.tagging import dated, explode_skills
 def pay_quartiles(tagged: DataFrame) -> DataFrame:
     """The exact quartiles of pay for each skill and seniority level."""
     quartiles = {"pay_p25": 0.25, "pay_median": 0.5, "pay_p75": 0.75}
-    return exact_quantiles(_paid_skills(tagged), ["skill", "seniority"], "pay", quartiles).withColumnRenamed("n", "n_postings")
+    groups = exact_quantiles(_paid_skills(tagged), ["skill", "seniority"], "pay", quartiles)
+    return groups.withColumnRenamed("n", "n_postings")
 
 
 def approx_weekly_pay(tagged: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -22,7 +23,10 @@ def approx_weekly_pay(tagged: DataFrame, accuracy: int = 1000) -> DataFrame:
     weekly = (
         _paid_skills(dated(tagged))
         .groupBy("ingest_week", "skill")
-        .agg(F.count("*").alias("n_postings"), F.percentile_approx("pay", list(quantiles.values()), accuracy).alias("range"))
+        .agg(
+            F.count("*").alias("n_postings"),
+            F.percentile_approx("pay", list(quantiles.values()), accuracy).alias("range"),
+        )
     )
     return weekly.withColumns({name: F.col("range")[place] for place, name in enumerate(quantiles)}).drop("range")
 

@@ -23,7 +23,8 @@ def in_time_order() -> WindowSpec:
 
 def with_age(calendar: DataFrame) -> DataFrame:
     """Add ``age``: the number of weeks before the calendar's last."""
-    return calendar.withColumn("age", weeks_between("ingest_week", F.max("ingest_week").over(Window.partitionBy("skill"))))
+    last_week = F.max("ingest_week").over(Window.partitionBy("skill"))
+    return calendar.withColumn("age", weeks_between("ingest_week", last_week))
 
 
 def shares(calendar: DataFrame) -> DataFrame:
@@ -104,7 +105,11 @@ def spikes(calendar: DataFrame, lookback: int = 8, threshold: float = 3) -> Data
     limit = Fraction(str(threshold)) ** 2 * Fraction(lookback, lookback - 1)
     z_score = excess.cast("double") / lookback / F.sqrt(variance.cast("double") / scale)
     return history.where(excess * excess * limit.denominator >= variance * limit.numerator).select(
-        "ingest_week", "skill", "job_count", (total.cast("double") / lookback).alias("baseline"), z_score.alias("z_score")
+        "ingest_week",
+        "skill",
+        "job_count",
+        (total.cast("double") / lookback).alias("baseline"),
+        z_score.alias("z_score"),
     )
 
 

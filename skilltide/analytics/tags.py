@@ -19,7 +19,9 @@ def tag_agreement(tagged: DataFrame, skills: Sequence[str]) -> DataFrame:
         tagged.select("skills", normalized_tags(F.col("tags")).alias("tags"))
         .withColumn("skill", F.explode(F.array_union("skills", "tags")))
         .where(F.array_contains(string_array(skills), skill))
-        .select(skill, F.array_contains("skills", skill).alias("in_text"), F.array_contains("tags", skill).alias("in_tags"))
+        .select(
+            skill, F.array_contains("skills", skill).alias("in_text"), F.array_contains("tags", skill).alias("in_tags")
+        )
     )
     unseen = tagged.sparkSession.range(1, numPartitions=1).select(F.explode(string_array(skills)).alias("skill"))
     return (
@@ -46,7 +48,9 @@ def approx_frequent_tags(postings: DataFrame, skills: Sequence[str], min_share:
 
     # One sketch per share of the tags, so that no single task has to merge all partial sketches.
     top = F.call_function("approx_top_k", F.col("tag"), F.lit(n_reported), F.lit(n_tracked))
-    shards = uses.groupBy(F.pmod(F.xxhash64("tag"), F.lit(_SKETCHES))).agg(top.alias("top"), F.count("*").alias("n_uses"))
+    shards = uses.groupBy(F.pmod(F.xxhash64("tag"), F.lit(_SKETCHES))).agg(
+        top.alias("top"), F.count("*").alias("n_uses")
+    )
     merged = shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("n_uses").alias("n_uses"))
     return (
         merged.select("n_uses", F.inline("top").alias("tag", "est_postings"))

@@ -97,7 +97,9 @@ class Commands:
     def weekly(self) -> None:
         """Ingest, rebuild and store the report prompt in one run."""
         args = self.args
-        rows = weekly.run_week(self._lake(), self._fetches(), self._vocabulary(), args.template, args.as_of, args.prefix)
+        rows = weekly.run_week(
+            self._lake(), self._fetches(), self._vocabulary(), args.template, args.as_of, args.prefix
+        )
         _show(rows.orderBy("skill"))
 
     def compact(self) -> None:

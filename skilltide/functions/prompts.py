@@ -28,5 +28,7 @@ def fill_template(template: Column, week: Column, trends_json: Column, default:
     Inserted text is not searched again. The result is null where ``trends_json`` is.
     """
     chosen = F.coalesce(F.nullif(template, F.lit("")), F.lit(default))
-    pieces = F.transform(F.split(chosen, r"\{week\}"), lambda piece: F.replace(piece, F.lit("{trends_json}"), trends_json))
+    pieces = F.transform(
+        F.split(chosen, r"\{week\}"), lambda piece: F.replace(piece, F.lit("{trends_json}"), trends_json)
+    )
     return F.when(trends_json.isNotNull(), F.call_function("array_join", pieces, week))

@@ -18,7 +18,9 @@ def write_history(lake: Lake, landed: DataFrame) -> DataFrame:
     return table.read()
 
 
-def write_labelling_batch(lake: Lake, postings: DataFrame, reviews: DataFrame, per_week: int = 10, seed: int = 0) -> DataFrame:
+def write_labelling_batch(
+    lake: Lake, postings: DataFrame, reviews: DataFrame, per_week: int = 10, seed: int = 0
+) -> DataFrame:
     """Draw unreviewed postings from every week and store them, with their text, in ``labelling_batch``."""
     # The draw is made on ids alone; the text is fetched for the few that were drawn.
     drawn = save_and_reload(draw_for_review(postings, reviews, per_week, seed))

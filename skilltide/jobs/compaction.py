@@ -34,7 +34,9 @@ def compact_raw_zone(lake: Lake) -> DataFrame:
     # Rebalancing gathers a week into few files, yet splits a week that is too large for one task.
     table.overwrite(entries.hint("rebalance", "kind", "fetch_week"), partition_by=["kind", "fetch_week"])
 
-    files = lake.raw.listing().select(utc_week(key_time(F.col("path"))).alias("fetch_week"), F.lit("file").alias("kind"))
+    files = lake.raw.listing().select(
+        utc_week(key_time(F.col("path"))).alias("fetch_week"), F.lit("file").alias("kind")
+    )
     everything = table.read().select("fetch_week", "kind", "id").unionByName(files, allowMissingColumns=True)
     return everything.groupBy("fetch_week").agg(
         F.count_if(kind == "file").alias("n_files"),

@@ -65,7 +65,9 @@ def with_answers(lake: Lake, requests: DataFrame, model: Model | None, max_paral
     return keyed.join(table.read(), "prompt_id", "left").drop("prompt_id")
 
 
-def write_narrative(lake: Lake, model: Model | None = None, template: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+def write_narrative(
+    lake: Lake, model: Model | None = None, template: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
     """Put the latest week's report, in Portuguese, into the table ``outbox`` and return it.
 
     The report must go out even if the model does not answer, so the week's digest stands in for
@@ -76,7 +78,9 @@ def write_narrative(lake: Lake, model: Model | None = None, template: str | None
         digest.select(week_label("ingest_week").alias("week_label"), "digest"), "week_label"
     )
     writer = F.when(F.col("answer").isNull(), "digest").otherwise("model")
-    narrative = save_and_reload(written.select("week_label", writer.alias("writer"), F.coalesce("answer", "digest").alias("text")))
+    narrative = save_and_reload(
+        written.select("week_label", writer.alias("writer"), F.coalesce("answer", "digest").alias("text"))
+    )
     lake.table("outbox", key=["week_label"]).upsert(narrative)
     return narrative
 
@@ -99,7 +103,9 @@ def deliver(lake: Lake, send: Callable[[str], object]) -> int:
     return n_sent
 
 
-def extract_skills(lake: Lake, postings: DataFrame, skills: Sequence[str], model: Model | None = None, budget: int = 200) -> DataFrame:
+def extract_skills(
+    lake: Lake, postings: DataFrame, skills: Sequence[str], model: Model | None = None, budget: int = 200
+) -> DataFrame:
     """Ask the model for the skills of ``budget`` postings, and store the outcome in ``model_skills``.
 
     The budget goes where the vocabulary is most likely to have missed something: to the postings
@@ -109,13 +115,19 @@ def extract_skills(lake: Lake, postings: DataFrame, skills: Sequence[str], model
     candidates = with_skills(postings.where(F.trim("description") != ""), skills).select("id", "skills")
     chosen = save_and_reload(top_overall(candidates, [F.size("skills"), F.xxhash64("id"), "id"], budget))
     prompt = F.concat(F.lit(EXTRACTION_INSTRUCTIONS), F.concat_ws("\n", "position", "description"))
-    requests = save_and_reload(with_posting_text(chosen, postings).select("id", "rank", "skills", prompt.alias("prompt")))
+    requests = save_and_reload(
+        with_posting_text(chosen, postings).select("id", "rank", "skills", prompt.alias("prompt"))
+    )
 
     # Models like to wrap their JSON in prose or a code fence.
     listed = F.from_json(F.regexp_extract("answer", r"(?s)\[.*\]", 0), "array<string>")
     terms = F.when(listed.isNotNull(), F.sort_array(normalized_tags(listed)))
     answered = with_answers(lake, requests, model).withColumn("model_skills", terms)
-    status = F.when(F.col("answer").isNull(), "pending").when(F.col("model_skills").isNull(), "unreadable").otherwise("answered")
+    status = (
+        F.when(F.col("answer").isNull(), "pending")
+        .when(F.col("model_skills").isNull(), "unreadable")
+        .otherwise("answered")
+    )
     table = lake.table("model_skills")
     table.overwrite(
         answered.select(

@@ -43,7 +43,9 @@ def build_gold(lake: Lake) -> None:
     lake.gold.overwrite(skill_trends(lake.silver.read()), basis=lake.silver.latest().version)
 
 
-def rebuild(lake: Lake, vocabulary: Vocabulary = Vocabulary(), start: str = "bronze", copies: DataFrame | None = None) -> None:
+def rebuild(
+    lake: Lake, vocabulary: Vocabulary = Vocabulary(), start: str = "bronze", copies: DataFrame | None = None
+) -> None:
     """Run the stages in order, from ``start``."""
     if start not in STAGES:
         raise ValueError(f"Unknown stage {start!r}; choose from {STAGES}.")

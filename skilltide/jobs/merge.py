@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.operators import trends
 from skilltide.operators.dedupe import copy_order, current_postings
 from skilltide.operators.tagging import enrich
-from skilltide.operators.trends import adjust_counts, apply_gold_changes, compare_with_previous, gold_changes, skill_trends
 from skilltide.scratch import checkpoint, save_and_reload
 from skilltide.sources.lake import Lake
 from skilltide.sources.table import Table
@@ -35,7 +35,9 @@ def with_action(batch: DataFrame, table: Table, version: Sequence[str]) -> DataF
     batch = save_and_reload(batch)
     stored = table.read().join(batch.select(*table.key), table.key, "left_semi")
     compared = batch.join(stored.select(*table.key, F.struct(*version).alias("stored")), table.key, "left")
-    action = F.when(F.col("stored").isNull(), INSERTED).when(F.struct(*version) > F.col("stored"), UPDATED).otherwise(STALE)
+    action = (
+        F.when(F.col("stored").isNull(), INSERTED).when(F.struct(*version) > F.col("stored"), UPDATED).otherwise(STALE)
+    )
     return compared.withColumn("action", action).drop("stored")
 
 
@@ -60,8 +62,8 @@ def merge_gold(lake: Lake) -> DataFrame:
     """Bring gold up to date with silver, and return the inserts, updates and deletes that this took."""
     target = _gold_for_current_silver(lake)
     stored = lake.gold.read() if lake.gold.exists() else target.limit(0)
-    changes = checkpoint(gold_changes(stored, target))
-    lake.gold.overwrite(apply_gold_changes(stored, changes), basis=lake.silver.latest().version)
+    changes = checkpoint(trends.gold_changes(stored, target))
+    lake.gold.overwrite(trends.apply_gold_changes(stored, changes), basis=lake.silver.latest().version)
     return changes
 
 
@@ -73,5 +75,5 @@ def _planned(copies: DataFrame, table: Table) -> DataFrame:
 def _gold_for_current_silver(lake: Lake) -> DataFrame:
     difference = lake.silver.unseen_by(lake.gold)
     if difference is None:
-        return skill_trends(lake.silver.read())
-    return compare_with_previous(adjust_counts(lake.gold.read(), difference.added, difference.removed))
+        return trends.skill_trends(lake.silver.read())
+    return trends.compare_with_previous(trends.adjust_counts(lake.gold.read(), difference.added, difference.removed))

@@ -50,10 +50,14 @@ def predict_label(postings: DataFrame, reviews: DataFrame, attribute: str, max_i
         everyone = model.transform(_featurized(everyone).drop("label"))
         predicted = names[F.col("prediction").cast("int")]
         confidence = F.round(F.array_max(vector_to_array("probability")), 6)
-    return everyone.select("id", "split", predicted.cast("string").alias("predicted"), confidence.cast("double").alias("confidence"))
+    return everyone.select(
+        "id", "split", predicted.cast("string").alias("predicted"), confidence.cast("double").alias("confidence")
+    )
 
 
 def _featurized(postings: DataFrame) -> DataFrame:
     in_order = F.col("tokens")
     terms = F.concat(in_order, pairs(in_order), marked("title", F.slice(in_order, 1, _TITLE_WORDS)))
-    return hashed(with_text(postings).withColumn("tokens", tokens(F.col("text"))).withColumn("terms", terms), N_FEATURES)
+    return hashed(
+        with_text(postings).withColumn("tokens", tokens(F.col("text"))).withColumn("terms", terms), N_FEATURES
+    )

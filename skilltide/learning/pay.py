@@ -35,7 +35,9 @@ def estimate_pay(postings: DataFrame, train_before: dt.datetime, max_iterations:
     pay = F.col("pay")
     split = F.when(pay.isNull(), UNLABELLED).when(F.col("fetched_at") < F.lit(train_before), TRAIN).otherwise(HOLDOUT)
     everyone = postings.withColumn("pay", plausible_pay()).withColumn("split", split)
-    examples = checkpoint(_featurized(everyone.where(F.col("split") == TRAIN)).select(F.log(pay).alias("label"), "features"))
+    examples = checkpoint(
+        _featurized(everyone.where(F.col("split") == TRAIN)).select(F.log(pay).alias("label"), "features")
+    )
     n_examples, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
     if not n_examples:
         return everyone.select("id", "split", pay, F.lit(None).cast("double").alias("estimate"))
@@ -84,7 +86,9 @@ def _solve(products: list[tuple[str, str, int]], log_pay: dict[str, float], pena
 
 def _featurized(postings: DataFrame) -> DataFrame:
     title, body = F.col("title"), F.col("body")
-    worded = postings.withColumns({"title": tokens(search_text(["position"])), "body": tokens(search_text(["description"]))})
+    worded = postings.withColumns(
+        {"title": tokens(search_text(["position"])), "body": tokens(search_text(["description"]))}
+    )
     terms = F.concat(
         marked("title", title),
         body,

@@ -33,7 +33,8 @@ def role_clusters(tagged: DataFrame, skills: Sequence[str], k: int = 8, seed: in
         encoder = CountVectorizerModel.from_vocabulary(list(skills), inputCol="items", outputCol="features")
         vectors = encoder.transform(laid_out)
         model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=1e-3, predictionCol="cluster").fit(vectors)
-        clusters = without_empty_clusters(save_and_reload(model.transform(vectors).select("items", "weight", "cluster")), k)
+        assigned = save_and_reload(model.transform(vectors).select("items", "weight", "cluster"))
+        clusters = without_empty_clusters(assigned, k)
     return postings.join(clusters, "items").select("id", F.size("items").alias("n_skills"), "cluster")
 
 
@@ -46,4 +47,6 @@ def without_empty_clusters(assigned: DataFrame, k: int) -> DataFrame:
             return assigned.drop("weight")
         largest = max(sorted(sizes), key=sizes.get)
         rarest = assigned.where(F.col("cluster") == largest).agg(F.min(F.struct("weight", "items")).items).scalar()
-        assigned = save_and_reload(assigned.withColumn("cluster", F.when(F.col("items") == rarest, empty[0]).otherwise(F.col("cluster"))))
+        assigned = save_and_reload(
+            assigned.withColumn("cluster", F.when(F.col("items") == rarest, empty[0]).otherwise(F.col("cluster")))
+        )

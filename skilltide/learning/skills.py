@@ -43,14 +43,18 @@ def fit(postings: DataFrame, reviews: DataFrame, skills: Sequence[str]) -> Skill
     own_names = postings.sparkSession.range(1, numPartitions=1).select(F.explode(known).alias("cue"))
     cues = save_and_reload(own_names.withColumn("skill", F.col("cue")).union(_aliases(examples)).distinct())
 
-    outcomes = _mentions(examples, cues).select(F.explode("contexts").alias("context"), F.array_contains("label", F.col("skill")).alias("right"))
-    tallies = outcomes.groupBy("context").agg(F.count_if("right").alias("right"), F.count_if(~F.col("right")).alias("wrong"))
+    outcomes = _mentions(examples, cues).select(
+        F.explode("contexts").alias("context"), F.array_contains("label", F.col("skill")).alias("right")
+    )
+    tallies = outcomes.groupBy("context").agg(
+        F.count_if("right").alias("right"), F.count_if(~F.col("right")).alias("wrong")
+    )
     return SkillModel(cues, save_and_reload(tallies.where(F.col("wrong") > F.col("right") + _DOUBT).select("context")))
 
 
 def predict(postings: DataFrame, model: SkillModel) -> DataFrame:
     """``(id, predicted)`` for the postings that ask for at least one skill, sorted."""
-    mentions = _mentions(_tokenized(postings).select("id", "tokens", "gaps"), model.cues).select("id", "skill", "contexts")
+    mentions = _mentions(_tokenized(postings), model.cues).select("id", "skill", "contexts")
     for place in range(4):
         mentions = mentions.join(model.vetoes, F.col("contexts")[place] == F.col("context"), "left_anti")
     return mentions.groupBy("id").agg(F.sort_array(F.collect_set("skill")).alias("predicted"))

@@ -83,7 +83,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """
     links = both_directions(edges)
     totals = save_and_reload(links.groupBy("a").agg(F.sum("weight").alias("total"), F.count("*").alias("degree")))
-    shares = save_and_reload(links.join(totals, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share")))
+    shares = save_and_reload(
+        links.join(totals, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share"))
+    )
 
     target, score = F.col("b").alias("a"), (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
     still_moving = F.abs(F.col("score") / F.col("earlier") - 1) > tolerance

@@ -30,7 +30,10 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
 
     bands = tally.groupBy(*group, "band").agg(F.sum("copies").alias("copies"))
     offsets = bands.select(
-        *group, "band", copies_before(group, "band").alias("offset"), F.sum("copies").over(Window.partitionBy(*group)).alias("n")
+        *group,
+        "band",
+        copies_before(group, "band").alias("offset"),
+        F.sum("copies").over(Window.partitionBy(*group)).alias("n"),
     )
     ranked = tally.join(offsets, [*group, "band"]).withColumn(
         "first", F.col("offset") + copies_before([*group, "band"], value)

@@ -68,7 +68,9 @@ def bronze_upsert(spark: SparkSession, data_dir: str, cut_off: dt.datetime = vie
     layers.build_bronze(lake, earlier)
     actions = merge.merge_bronze(lake, batch)
     merged = lake.bronze.read().join(actions, "id", "left")
-    return merged.select(*POSTING_FIELDS, "record_id", "fetched_at", F.coalesce("action", F.lit("untouched")).alias("action"))
+    return merged.select(
+        *POSTING_FIELDS, "record_id", "fetched_at", F.coalesce("action", F.lit("untouched")).alias("action")
+    )
 
 
 def gold_merge(spark: SparkSession, data_dir: str, cut_off: dt.datetime = views.CUT_OFF) -> DataFrame:

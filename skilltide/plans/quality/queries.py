@@ -71,5 +71,7 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Store a repeatable draw of ten unreviewed postings from every week, as the next batch to label."""
     inputs = Inputs(spark, data_dir)
-    batch = write_labelling_batch(Lake.scratch(spark), views.postings(inputs), inputs.read("posting_reviews"), seed=seed)
+    batch = write_labelling_batch(
+        Lake.scratch(spark), views.postings(inputs), inputs.read("posting_reviews"), seed=seed
+    )
     return batch.select("id", "ingest_week", "stratum_size", "weight")

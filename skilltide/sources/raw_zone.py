@@ -76,8 +76,14 @@ class RawZone:
         def opened(entries: list[dict], recursive: bool) -> list[dict]:
             system, base = fs.FileSystem.from_uri(uri)
             folders = [f"{base}/{entry['name']}".rstrip("/") for entry in entries if not entry["is_file"]]
-            found = (item for folder in folders for item in system.get_file_info(fs.FileSelector(folder, recursive=recursive)))
-            inside = [{"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size} for item in found]
+            found = (
+                item
+                for folder in folders
+                for item in system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+            )
+            inside = [
+                {"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size} for item in found
+            ]
             return [entry for entry in entries if entry["is_file"]] + inside
 
         def open_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

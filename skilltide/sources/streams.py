@@ -16,7 +16,9 @@ def file_stream_options(max_files: int | None = None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **bound}
 
 
-def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+def read_parquet_stream(
+    spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None
+) -> DataFrame:
     """Stream the files in the folder ``path``, or the single file ``path``."""
     if StoragePath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so the file is named by a pattern of its own.

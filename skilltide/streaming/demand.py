@@ -54,6 +54,8 @@ def _count(listings: DataFrame, n_weeks: int) -> DataFrame:
     week = F.col("week")
     previous = F.lag(week).over(Window.partitionBy("id", "skill").orderBy(week))
     first_start = F.greatest(F.date_sub(week, 7 * (n_weeks - 1)), F.date_add(previous, 7))
-    spans = explode_skills(listings).withColumn("first_start", first_start).groupBy("skill", "first_start", week).count()
+    spans = (
+        explode_skills(listings).withColumn("first_start", first_start).groupBy("skill", "first_start", week).count()
+    )
     windows = spans.withColumn("window_start", F.explode(mondays("first_start", week)))
     return windows.groupBy("window_start", "skill").agg(F.sum("count").alias("n_listed"))

@@ -22,7 +22,8 @@ def skill_alerts(lake: Lake, copies: DataFrame, skills: Sequence[str]) -> DataFr
     """
     shown = explode_skills(with_skills(with_id(copies), skills)).select("id", "skill", "record_id")
     path = f"{lake.root}/skill_alerts"
-    drain(first_sightings(shown, ["id", "skill"]).writeStream.format("parquet").option("path", path), lake, "skill_alerts")
+    alerts = first_sightings(shown, ["id", "skill"])
+    drain(alerts.writeStream.format("parquet").option("path", path), lake, "skill_alerts")
     return lake.spark.read.schema(shown.schema).parquet(path)
 
 

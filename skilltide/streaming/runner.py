@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from skilltide.sources.lake import Lake
 
 # Without a watermark the state only grows, so it goes to disk and each batch saves only its changes.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -29,7 +30,9 @@ def drain(writer: DataStreamWriter, lake: Lake, name: str) -> None:
         query.stop()
 
 
-def drain_batches(stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
+def drain_batches(
+    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], None], mode: str = "append"
+) -> None:
     """:func:`drain`, passing each batch to ``handle``, which must be harmless to repeat."""
     drain(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch)), lake, name)
 

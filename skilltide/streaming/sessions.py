@@ -29,7 +29,11 @@ def listing_sessions(lake: Lake, copies: DataFrame, gap_hours: int = 240) -> Tab
     slots = (
         first_sightings(with_id(copies).select("id", "fetched_at"), ["id", "fetched_at"])
         .groupBy("id", (instant - F.pmod(instant, F.lit(gap))).alias("slot"))
-        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("n_sightings"))
+        .agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("n_sightings"),
+        )
     )
     table = lake.table("listing_sessions", key=["id"])
 

@@ -12,19 +12,38 @@ from pathlib import Path
 
 from skilltide.sources.inputs import TABLES
 from skilltide.vocabulary import DEFAULT_RULES
-from tests.support import fetch_row, utc, write_parquet
+from tests.support import fetch_row, landed_row, utc, write_parquet
 
-SKILLS = ["c#", "c++", "ci/cd", "go", "java", "javascript", "node.js", ".net", "o'caml", "rust", "sql", "never used", "açaí"]
+SKILLS = [*"c# c++ ci/cd go java javascript node.js .net o'caml rust sql açaí".split(), "never used"]
 
 _WORDS = [
     *SKILLS[:11],
-    *("django", "trust", "mysql", "c++20", "asp.net", "anode.jsnode.js", "gogo", "go_lang", "égo", "\U0001d400go", "go²"),
-    *("gó", "🚀go🚀", "JAVA", "Node.JS", "nodexjs", "AÇAÍ", "<b>sql</b>", "big data", "big  data", "data lake", "++", "\\E"),
-    *("Senior", "jr.", "lead", "leading", "mid level", "Mid-Level", "remote", "no remote", "HÍBRIDO", "on-site", "in office"),
+    *"django trust mysql c++20 asp.net anode.jsnode.js gogo go_lang égo \U0001d400go go² go\u0301 🚀go🚀".split(),
+    *"JAVA Node.JS nodexjs AÇAÍ <b>sql</b> ++ \\E Senior jr. lead leading Mid-Level remote HÍBRIDO on-site".split(),
+    *("big data", "big  data", "data lake", "mid level", "no remote", "in office"),
+]
+_DATES = [
+    None,
+    "",
+    "soon",
+    "2026-02-30",
+    "0000-01-01",
+    "2026-5-4",
+    "11/05/2026",
+    "2025-12-31T23:30:00-03:00",
+    "2026-05-1",
 ]
-_DATES = [None, "", "soon", "2026-02-30", "0000-01-01", "2026-5-4", "11/05/2026", "2025-12-31T23:30:00-03:00", "2026-05-1"]
 _COMPANIES = [None, "", "Agency", "Agency", "Agency", "agency", " Agency", "Zeta", "Éta", "\U0001d400 Ltd", "Ｚ Ltd"]
-_PAY = [(None, None), (0, 0), (-1, 5), (90_000, 50_000), (40, 60), (2**63 - 2, 2**63 - 1), (50_000, None), *[(50_000, 70_001)] * 3]
+_PAY = [
+    (None, None),
+    (0, 0),
+    (-1, 5),
+    (90_000, 50_000),
+    (40, 60),
+    (2**63 - 2, 2**63 - 1),
+    (50_000, None),
+    *[(50_000, 70_001)] * 3,
+]
 _TAGS = [None, [], [None], ["", " "], ["Go", " go ", "GO"], ["java", "sql"], ["sql", "java"], ["\tgo", "startup"]]
 
 
@@ -59,11 +78,14 @@ def write_empty_tables(folder: Path) -> None:
 
 def _posting(rng: random.Random) -> dict:
     published = dt.date(2026, 3, 2) + dt.timedelta(days=rng.choice([*range(60), *range(75, 125)]))
-    low, high = rng.choice([*_PAY, (rng.randrange(20, 90) * 1000, rng.randrange(90, 200) * 1000)] + [(rng.randrange(20_000, 60_000), 80_000)] * 4)
+    ordinary = (rng.randrange(20_000, 60_000), rng.randrange(60, 200) * 1000)
+    low, high = rng.choice([*_PAY, *[ordinary] * 5])
     return {
         "position": rng.choice([None, "", " ", "Senior Dev", "Dev Jr", "big"]),
         "company": rng.choice(_COMPANIES),
-        "description": rng.choice([None, "", "data go java sql", *[rng.choice([" ", ", ", "\n"]).join(rng.sample(_WORDS, 6))] * 9]),
+        "description": rng.choice(
+            [None, "", "data go java sql", *[rng.choice([" ", ", ", "\n"]).join(rng.sample(_WORDS, 6))] * 9]
+        ),
         "location": rng.choice([None, "", " ", "Lisboa", " LISBOA ", "São Paulo"]),
         "tags": rng.choice(_TAGS),
         "date": rng.choice([rng.choice(_DATES), *[f"{published}T23:30:00-03:00"] * 6]),
@@ -76,20 +98,45 @@ def _landed(rng: random.Random) -> list[dict]:
     rows, latest = [], {}
     for record_id in rng.sample(range(-50, 5000), 1200):
         # One posting holds a third of the rows, with several sightings a day.
-        posting_id = rng.choice(["hot", str(rng.randrange(300)), rng.choice([None, "", "7 ", "07", "É", *map(str, range(300))])])
+        posting_id = rng.choice(
+            ["hot", str(rng.randrange(300)), rng.choice([None, "", "7 ", "07", "É", *map(str, range(300))])]
+        )
         fetched_at = utc("2026-03-02") + dt.timedelta(hours=8 * rng.randrange(380))
-        fields = latest[posting_id] = latest[posting_id] if posting_id in latest and rng.random() < 0.7 else _posting(rng)
+        if posting_id not in latest or rng.random() < 0.3:
+            latest[posting_id] = _posting(rng)
         delay = dt.timedelta(hours=rng.choice([0, 0, 8, 24, 24, 48, 500]), microseconds=rng.choice([0, 0, 1]))
-        row = {"record_id": record_id, "id": posting_id, "fetched_at": fetched_at, "landed_at": fetched_at + delay, **fields}
-        rows += [row] * rng.choice([1, 1, 1, 2, 3])
-    return rows
+        row = {"record_id": record_id, "id": posting_id, "fetched_at": fetched_at, "landed_at": fetched_at + delay}
+        rows += [row | latest[posting_id]] * rng.choice([1, 1, 1, 2, 3])
+    burst = [landed_row(6000 + n, f"burst {n}", "2026-04-08", position="Rust", date="2026-04-07") for n in range(40)]
+    return rows + burst
 
 
 def _objects(rng: random.Random) -> list[dict]:
-    mistyped = [{}, {}, {"salary_min": "5"}, {"salary_max": 1.5}, {"tags": "a,b"}, {"tags": [1, None, ["x"]]}, {"date": 1777000000}]
-    extra = [{}, {"extra": {"id": 1}}, {"extra": True}, {"ID": "7"}, {"extra": "12"}, {"extra": '{"id": 1}'}, {'a"b': []}]
+    mistyped = [
+        {},
+        {},
+        {"salary_min": "5"},
+        {"salary_max": 1.5},
+        {"tags": "a,b"},
+        {"tags": [1, None, ["x"]]},
+        {"date": 1777000000},
+    ]
+    extra = [
+        {},
+        {"extra": {"id": 1}},
+        {"extra": True},
+        {"ID": "7"},
+        {"extra": "12"},
+        {"extra": '{"id": 1}'},
+        {'a"b': []},
+    ]
     return [
-        {"id": rng.choice([None, "", 7, "7", *map(str, range(40))]), **_posting(rng), **rng.choice(mistyped), **rng.choice(extra)}
+        {
+            "id": rng.choice([None, "", 7, "7", *map(str, range(40))]),
+            **_posting(rng),
+            **rng.choice(mistyped),
+            **rng.choice(extra),
+        }
         for _ in range(rng.randrange(1, 12))
     ]
 
@@ -100,12 +147,30 @@ def _fetches(rng: random.Random) -> list[dict]:
         json.dumps(rng.sample(others, 2) + _objects(rng), indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
         for _ in range(24)
     ]
-    broken = [None, "", "null", "<html></html>", '{"id": 1}', good[0][:-9], good[0] + " x", "[][]", "[],[]", "[{'id': 1}]"]
+    broken = [
+        None,
+        "",
+        "null",
+        "<html></html>",
+        '{"id": 1}',
+        good[0][:-9],
+        good[0] + " x",
+        "[][]",
+        "[],[]",
+        "[{'id': 1}]",
+    ]
     payloads = [*good, "[]", " [ ]\n", '[{"legal": "only"}]', *broken]
     rng.shuffle(payloads)
-    days = ["2026-03-01T23:59:59", "2026-03-02T00:00:00", "2026-03-30T02:00:00", *(f"2026-05-{n:02d}T08:00:00" for n in range(1, 20, 2))]
+    days = [
+        "2026-03-01T23:59:59",
+        "2026-03-02T00:00:00",
+        "2026-03-30T02:00:00",
+        *(f"2026-05-{n:02d}T08:00:00" for n in range(1, 20, 2)),
+    ]
     rows = [
-        fetch_row(fetch_id, f"{rng.choice(days)}.{rng.choice([0, 5])}", payload, rng.choice([200] * 8 + [304, 399, 400, None]))
+        fetch_row(
+            fetch_id, f"{rng.choice(days)}.{rng.choice([0, 5])}", payload, rng.choice([200] * 8 + [304, 399, 400, None])
+        )
         for fetch_id, payload in enumerate(payloads)
     ]
     return rows + rows[::4]
@@ -135,7 +200,9 @@ def _files(rng: random.Random) -> list[dict]:
         "../outside.json",
         "/raw//doubled.json",
     ]
-    return [{"path": path, "body": body} for path, body in zip(stamped + odd_names, bodies + [array() for _ in odd_names])]
+    return [
+        {"path": path, "body": body} for path, body in zip(stamped + odd_names, bodies + [array() for _ in odd_names])
+    ]
 
 
 def _reviews(rng: random.Random) -> list[dict]:

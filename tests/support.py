@@ -96,7 +96,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            db.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return db
 
 

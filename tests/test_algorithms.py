@@ -94,7 +94,9 @@ def test_exact_quantiles(spark):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     quantiles = {"least": 0, "low": 0.25, "odd": 0.613, "greatest": 1}
     found = exact_quantiles(spark.createDataFrame(rows, "name string, value double"), ["name"], "value", quantiles)
-    expected = [(name, len(values), *np.quantile(values, list(quantiles.values())).tolist()) for name, values in groups.items()]
+    expected = [
+        (name, len(values), *np.quantile(values, list(quantiles.values())).tolist()) for name, values in groups.items()
+    ]
     assert_same_rows(found, expected)
 
 

@@ -15,7 +15,9 @@ def test_week_of_a_publication_time(spark):
         "2026-08-16T23:30:00-03:00": day("2026-08-10"),
         "2027-01-01": day("2026-12-28"),
         "2024-02-29 junk": day("2024-02-26"),
-        **dict.fromkeys(["2026-02-29", "0000-01-01", "2026", "2026-8-1", " 2026-08-10", "11/08/2026", "soon", "", None]),
+        **dict.fromkeys(
+            ["2026-02-29", "0000-01-01", "2026", "2026-8-1", " 2026-08-10", "11/08/2026", "soon", "", None]
+        ),
     }
     weeks = with_week(frame(spark, [{"date": text} for text in expected], schemas.POSTING))
     assert {row.date: row.ingest_week for row in weeks.collect()} == expected
@@ -35,16 +37,29 @@ def test_keys_are_in_utc_and_give_back_their_second(spark):
     instants = ["2026-08-15T12:30:00.999999", "2018-11-04T00:30:00", "1969-12-31T23:59:59.5"]
     key = raw_key("fetched_at")
     assert _at(spark, instants, key, key_time(key), utc_day("fetched_at")) == [
-        ("raw/jobs/2026/08/15/jobs_20260815T123000Z.json", utc("2026-08-15T12:30:00").replace(tzinfo=None), day("2026-08-15")),
-        ("raw/jobs/2018/11/04/jobs_20181104T003000Z.json", utc("2018-11-04T00:30:00").replace(tzinfo=None), day("2018-11-04")),
-        ("raw/jobs/1969/12/31/jobs_19691231T235959Z.json", utc("1969-12-31T23:59:59").replace(tzinfo=None), day("1969-12-31")),
+        (
+            "raw/jobs/2026/08/15/jobs_20260815T123000Z.json",
+            utc("2026-08-15T12:30:00").replace(tzinfo=None),
+            day("2026-08-15"),
+        ),
+        (
+            "raw/jobs/2018/11/04/jobs_20181104T003000Z.json",
+            utc("2018-11-04T00:30:00").replace(tzinfo=None),
+            day("2018-11-04"),
+        ),
+        (
+            "raw/jobs/1969/12/31/jobs_19691231T235959Z.json",
+            utc("1969-12-31T23:59:59").replace(tzinfo=None),
+            day("1969-12-31"),
+        ),
     ]
 
 
 def test_a_key_without_a_valid_stamp_has_no_time(spark):
     keys = ["manual/upload.json", "jobs_20261301T000000Z.json", "jobs_20260101T250000Z.json", "2026-01-01"]
     keys += ["jobs_20260101T000000Z.json.bak", "jobs_20260101T000000Z.json\n"]
-    assert spark.range(1).select(F.explode(F.lit(keys)).alias("key")).select(F.count(key_time(F.col("key")))).first()[0] == 0
+    times = spark.range(1).select(*(key_time(F.lit(key)) for key in keys)).first()
+    assert set(times) == {None}
 
 
 def test_a_row_that_lands_at_report_time_misses_that_report(spark):

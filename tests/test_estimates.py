@@ -49,7 +49,10 @@ def test_hiring_companies_beyond_what_a_sketch_holds_exactly(spark):
 
 
 def test_salary_quantiles(spark, data_dir):
-    sql = "SELECT ingest_week, skill, list(pay ORDER BY pay) FROM mentions WHERE pay > 0 AND ingest_week IS NOT NULL GROUP BY ALL"
+    sql = """
+        SELECT ingest_week, skill, list(pay ORDER BY pay)
+        FROM mentions WHERE pay > 0 AND ingest_week IS NOT NULL GROUP BY ALL
+    """
     pays = {(week, skill): values for week, skill, values in ask(connect(data_dir), sql)}
     estimates = queries.approx_salary_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.n_postings for row in estimates} == {group: len(values) for group, values in pays.items()}
@@ -113,5 +116,7 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_order_of_rows(spark, lake,
     postings, reviews = views.postings(inputs), inputs.read("posting_reviews")
     batch = write_labelling_batch(lake, postings, reviews, per_week=3)
     assert_same_rows(batch.drop("position", "description"), draw_for_review(postings.orderBy(F.rand(2)), reviews, 3))
-    assert set(batch.select("id").collect()) != set(draw_for_review(postings, reviews, 3, seed=1).select("id").collect())
-    assert batch.select("id", "position", "description").exceptAll(postings.select("id", "position", "description")).isEmpty()
+    redrawn = draw_for_review(postings, reviews, 3, seed=1)
+    assert set(batch.select("id").collect()) != set(redrawn.select("id").collect())
+    text = ["id", "position", "description"]
+    assert batch.select(text).exceptAll(postings.select(text)).isEmpty()

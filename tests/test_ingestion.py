@@ -70,7 +70,11 @@ def test_payload_records_are_the_postings_of_each_response(spark, request, table
 
 
 def test_rejected_responses_are_kept_and_can_fail_the_job(spark, lake, caplog):
-    rows = [fetch_row(1, "2026-01-01", '[{"id": 1'), fetch_row(2, "2026-01-02", "[]", 503), fetch_row(3, "2026-01-03", "[]")]
+    rows = [
+        fetch_row(1, "2026-01-01", '[{"id": 1'),
+        fetch_row(2, "2026-01-02", "[]", 503),
+        fetch_row(3, "2026-01-03", "[]"),
+    ]
     fetches = frame(spark, rows * 2, schemas.FETCH)
     assert ingest.split_payloads(lake, fetches).isEmpty()
     rejected = lake.table("rejected_fetches").read().select("fetch_id", "problem", "payload")
@@ -134,7 +138,8 @@ def test_compaction_keeps_every_record_and_bad_line_and_leaves_the_source(spark,
 
     table = lake.table("raw_compacted")
     stored = table.read().collect()
-    assert Counter((row.path, json.dumps(json.loads(row.record_json))) for row in stored if row.kind == "record") == records
+    kept = [(row.path, json.dumps(json.loads(row.record_json))) for row in stored if row.kind == "record"]
+    assert Counter(kept) == records
     assert Counter((row.path, row.bad_line) for row in stored if row.kind == "bad_line") == bad_lines
     week_folder = Path(str(table.latest().folder).removeprefix("file:")) / "kind=record" / "fetch_week=2026-03-02"
     assert len(list(week_folder.glob("*.parquet"))) == 1

@@ -44,13 +44,17 @@ def test_document_objects(spark):
 def test_a_mistyped_field_is_null_and_the_others_stay(spark):
     record = '{"id": 7, "tags": "a", "salary_min": "5", "salary_max": 1.5, "company": {"a": [1]}, "x": 1, "date": "d"}'
     (posting,) = _apply(spark, [record], lambda body: typed_fields(body, schemas.POSTING)).values()
-    assert {name: value for name, value in posting.asDict().items() if value} == {"id": "7", "company": '{"a":[1]}', "date": "d"}
+    assert {name: value for name, value in posting.asDict().items() if value} == {
+        "id": "7",
+        "company": '{"a":[1]}',
+        "date": "d",
+    }
 
 
 def test_field_types_follow_how_a_value_is_written(spark):
     record = (
-        '{"a": "5", "A": -0, "b": 1.0, "c": 1e3, "d": 123456789012345678901234567890, "e": "true", "f": true, "g": null,'
-        ' "h": ["x"], "i": {"j": 1}, "": "", "k\\"\\\\": "\'", "twice": 1, "twice": "last"}'
+        '{"a": "5", "A": -0, "b": 1.0, "c": 1e3, "d": 123456789012345678901234567890, "e": "true",'
+        ' "f": true, "g": null, "h": ["x"], "i": {"j": 1}, "": "", "k\\"\\\\": "\'", "twice": 1, "twice": "last"}'
     )
     (fields,) = _apply(spark, [record], field_types).values()
     assert sorted(map(tuple, fields)) == sorted(

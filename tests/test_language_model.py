@@ -13,7 +13,10 @@ from tests.support import assert_same_rows, frame, landed_row
 
 @pytest.fixture
 def lake_with_gold(spark, lake):
-    copies = [landed_row(n, str(n), description="rust", date=date) for n, date in enumerate(["2026-08-03", *["2026-08-10"] * 3])]
+    copies = [
+        landed_row(n, str(n), description="rust", date=date)
+        for n, date in enumerate(["2026-08-03", *["2026-08-10"] * 3])
+    ]
     layers.rebuild(lake, copies=frame(spark, copies))
     return lake
 
@@ -57,6 +60,9 @@ def test_extraction_spends_its_budget_where_the_vocabulary_found_least(spark, la
         return extracted.select("id", "status", "matched_skills", "model_skills", "new_terms")
 
     assert {row.status for row in extract(None).collect()} == {"pending"}
-    expected = [("alias", "answered", ["go"], ["go", "kubernetes"], ["kubernetes"]), ("chatty", "unreadable", [], None, None)]
+    expected = [
+        ("alias", "answered", ["go"], ["go", "kubernetes"], ["kubernetes"]),
+        ("chatty", "unreadable", [], None, None),
+    ]
     assert_same_rows(extract(model), expected)
     assert_same_rows(extract(None), expected)

@@ -25,7 +25,9 @@ def test_the_newest_copy_wins_whole(spark):
         landed_row(3, "", company="empty id"),
         landed_row(4, None, company="no id"),
     ]
-    assert_same_rows(current_postings(frame(spark, copies * 2)).select("id", "company"), [("a", None), ("", "empty id")])
+    assert_same_rows(
+        current_postings(frame(spark, copies * 2)).select("id", "company"), [("a", None), ("", "empty id")]
+    )
 
 
 def test_deduplication_ignores_order_and_can_be_repeated(landed):
@@ -65,7 +67,9 @@ def test_layers_that_do_not_add_up_fail(lake, landed):
 
 def test_a_late_older_copy_does_not_replace_a_newer_one(spark, lake):
     stored = [landed_row(1, "edited"), landed_row(2, "late", "2026-01-09"), landed_row(3, "left alone")]
-    batch = frame(spark, [landed_row(4, "edited", "2026-01-06"), landed_row(5, "late", "2026-01-08"), landed_row(6, "new")])
+    batch = frame(
+        spark, [landed_row(4, "edited", "2026-01-06"), landed_row(5, "late", "2026-01-08"), landed_row(6, "new")]
+    )
     layers.build_bronze(lake, frame(spark, stored))
     merged = [("edited", 4), ("late", 2), ("left alone", 3), ("new", 6)]
 
@@ -76,7 +80,10 @@ def test_a_late_older_copy_does_not_replace_a_newer_one(spark, lake):
 
 
 def test_an_edit_moves_its_counts_and_a_second_merge_changes_nothing(spark, lake):
-    copies = [landed_row(1, "a", description="vue", date="2026-01-05"), landed_row(2, "b", description="vue", date=None)]
+    copies = [
+        landed_row(1, "a", description="vue", date="2026-01-05"),
+        landed_row(2, "b", description="vue", date=None),
+    ]
     layers.rebuild(lake, copies=frame(spark, copies))
     edit = frame(spark, [landed_row(3, "b", "2026-01-06", description="rust", date="2026-01-12")])
 

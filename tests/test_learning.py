@@ -18,7 +18,8 @@ from skilltide.sources.inputs import Inputs
 from tests.support import ask, assert_same_rows, connect, day, frame, utc
 
 LATEST_REVIEWS = """
-    SELECT * FROM posting_reviews QUALIFY row_number() OVER (PARTITION BY id ORDER BY reviewed_at DESC, review_id DESC) = 1
+    SELECT * FROM posting_reviews
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY reviewed_at DESC, review_id DESC) = 1
 """
 
 
@@ -40,7 +41,9 @@ def _examples(spark, cases: list[tuple[str, dict | None]]):
     return frame(spark, postings, schemas.POSTING), frame(spark, reviews, schemas.REVIEW)
 
 
-@pytest.mark.parametrize(("query", "attribute"), [(queries.learn_seniority, "seniority"), (queries.learn_work_mode, "work_mode")])
+@pytest.mark.parametrize(
+    ("query", "attribute"), [(queries.learn_seniority, "seniority"), (queries.learn_work_mode, "work_mode")]
+)
 def test_labels_on_held_out_postings(spark, sample_dir, sample_db, query, attribute):
     reviewed = _reviewed(sample_db, attribute)
     rows = query(spark, sample_dir).collect()
@@ -77,7 +80,8 @@ def test_skills_on_held_out_postings_beat_substring_matching(spark, sample_dir,
         pairs = [(set(predicted[key]), set(truth)) for key, (split, truth) in reviewed.items() if split == "holdout"]
         return 2 * sum(len(a & b) for a, b in pairs) / sum(len(a) + len(b) for a, b in pairs)
 
-    assert f1({row.id: row.predicted for row in rows}) >= f1(dict(ask(sample_db, "SELECT id, skills FROM silver"))) + 0.07
+    by_substring = dict(ask(sample_db, "SELECT id, skills FROM silver"))
+    assert f1({row.id: row.predicted for row in rows}) >= f1(by_substring) + 0.07
 
 
 def test_skills_learn_aliases_and_negation_from_training_reviews_only(spark):
@@ -97,19 +101,25 @@ def test_skills_learn_aliases_and_negation_from_training_reviews_only(spark):
 def test_salary_estimates_beat_the_median_on_later_postings(spark, sample_dir, sample_db):
     rows = queries.estimate_salary(spark, sample_dir).collect()
     sql = """
-        SELECT id, CASE WHEN usable IS NULL THEN 'unlabelled' WHEN fetched_at < '2026-06-01' THEN 'train' ELSE 'holdout' END, usable
+        SELECT id,
+            CASE WHEN usable IS NULL THEN 'unlabelled' WHEN fetched_at < '2026-06-01' THEN 'train' ELSE 'holdout' END,
+            usable
         FROM (SELECT *, CASE WHEN pay BETWEEN 10000 AND 1000000 THEN pay END AS usable FROM postings)
     """
     assert_same_rows([row[:3] for row in rows], ask(sample_db, sql))
     assert all(0 < row.estimate < math.inf for row in rows)
-    guess, held_out = median(row.pay for row in rows if row.split == "train"), [row for row in rows if row.split == "holdout"]
-    assert median(abs(r.estimate / r.pay - 1) for r in held_out) <= 0.6 * median(abs(guess / r.pay - 1) for r in held_out)
+    guess = median(row.pay for row in rows if row.split == "train")
+    held_out = [row for row in rows if row.split == "holdout"]
+    error_of_guess = median(abs(guess / row.pay - 1) for row in held_out)
+    assert median(abs(row.estimate / row.pay - 1) for row in held_out) <= 0.6 * error_of_guess
 
 
 def test_later_salaries_change_no_estimate(spark, awkward_dir):
     postings = views.postings(Inputs(spark, awkward_dir))
     is_later = F.col("fetched_at") >= F.lit(views.CUT_OFF)
-    altered = postings.withColumns({name: F.when(is_later, 500_000).otherwise(F.col(name)) for name in ("salary_min", "salary_max")})
+    altered = postings.withColumns(
+        {name: F.when(is_later, 500_000).otherwise(F.col(name)) for name in ("salary_min", "salary_max")}
+    )
     estimates = pay.estimate_pay(postings, views.CUT_OFF).select("id", "estimate")
     assert_same_rows(pay.estimate_pay(altered, views.CUT_OFF).select("id", "estimate"), estimates)
     assert pay.estimate_pay(postings, utc("2000-01-01")).where("estimate IS NOT NULL").isEmpty()
@@ -126,7 +136,9 @@ def test_pay_premiums_are_the_exact_ridge_solution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = ask(connect(data_dir), "SELECT skills, seniority, ln(pay) FROM silver WHERE pay BETWEEN 10000 AND 1000000")
     terms, levels = sorted({term for row in rows for term in row[0]}), sorted({row[1] for row in rows})
-    design = np.array([[*(t in row[0] for t in terms), *(level == row[1] for level in levels), 1] for row in rows], float)
+    design = np.array(
+        [[*(t in row[0] for t in terms), *(level == row[1] for level in levels), 1] for row in rows], float
+    )
     penalties = np.eye(design.shape[1])[:-1]
     targets = [row[2] for row in rows] + [0] * len(penalties)
     coefficients = np.linalg.lstsq(np.vstack([design, penalties]), targets)[0]
@@ -136,7 +148,9 @@ def test_pay_premiums_are_the_exact_ridge_solution(spark, request, tables):
 
 def test_the_forecast_holds_its_own_against_the_recent_mean(spark, sample_dir, sample_db):
     rows = queries.forecast_skill_demand(spark, sample_dir).collect()
-    counts = {(week, skill): n for week, skill, n in ask(sample_db, "SELECT * FROM counts WHERE ingest_week IS NOT NULL")}
+    counts = {
+        (week, skill): n for week, skill, n in ask(sample_db, "SELECT * FROM counts WHERE ingest_week IS NOT NULL")
+    }
     ((last,),) = ask(sample_db, "SELECT max(ingest_week) FROM postings")
     weeks = {offset: last + dt.timedelta(weeks=offset) for offset in range(-7, 5)}
     expected = [
@@ -148,12 +162,21 @@ def test_the_forecast_holds_its_own_against_the_recent_mean(spark, sample_dir, s
 
     backtest = [row for row in rows if row.kind == "backtest"]
     recent_mean = {row.skill: mean(counts.get((weeks[n], row.skill), 0) for n in range(-7, -3)) for row in backtest}
-    assert sum(abs(r.forecast - r.actual) for r in backtest) <= 1.1 * sum(abs(recent_mean[r.skill] - r.actual) for r in backtest)
+    error_of_mean = sum(abs(recent_mean[row.skill] - row.actual) for row in backtest)
+    assert sum(abs(row.forecast - row.actual) for row in backtest) <= 1.1 * error_of_mean
 
 
 def test_the_backtest_cannot_see_its_weeks_and_forecasts_follow_the_trend(spark):
-    series = {"level": [10] * 12, "surge": [10] * 8 + [40, 50, 60, 70], "ending": [90, 80, 70, 60, 50, 30, 10] + [0] * 5}
-    rows = [(day("2026-01-05") + dt.timedelta(weeks=n), name, c) for name, each in series.items() for n, c in enumerate(each)]
+    series = {
+        "level": [10] * 12,
+        "surge": [10] * 8 + [40, 50, 60, 70],
+        "ending": [90, 80, 70, 60, 50, 30, 10] + [0] * 5,
+    }
+    rows = [
+        (day("2026-01-05") + dt.timedelta(weeks=n), name, c)
+        for name, each in series.items()
+        for n, c in enumerate(each)
+    ]
     calendar = spark.createDataFrame(rows, "ingest_week date, skill string, job_count long")
     found = forecast.forecast_demand(calendar).orderBy("ingest_week").collect()
     level, surge, ending = ([row.forecast for row in found if row.skill == name] for name in series)
@@ -197,7 +220,10 @@ def test_a_cluster_left_empty_is_given_a_skill_set(spark):
 
 
 def test_words_used_alike_are_related(spark):
-    templates = {"we deploy on {} daily": ["kubernetes", "k8s"], "<li>pipelines in {}</li> run nightly": ["ci/cd", "jenkins"]}
+    templates = {
+        "we deploy on {} daily": ["kubernetes", "k8s"],
+        "<li>pipelines in {}</li> run nightly": ["ci/cd", "jenkins"],
+    }
     texts = [template.format(term) for template, terms in templates.items() for term in terms for _ in range(5)]
     postings, _ = _examples(spark, [(text, None) for text in [*texts, "we deploy on rareword daily", "", None]])
     found = related.related_terms(postings, ["kubernetes", "ci/cd", "unseen"], k=1)
@@ -206,4 +232,5 @@ def test_words_used_alike_are_related(spark):
 
 def test_related_terms_recover_aliases_that_they_were_never_told(spark, data_root):
     found = {row[:3:2] for row in queries.related_terms(spark, str(data_root / "sf0.1")).collect()}
-    assert len(found & {("kubernetes", "k8s"), ("go", "golang"), ("postgresql", "postgres"), ("node.js", "nodejs")}) >= 3
+    aliases = {("kubernetes", "k8s"), ("go", "golang"), ("postgresql", "postgres"), ("node.js", "nodejs")}
+    assert len(found & aliases) >= 3

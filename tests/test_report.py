@@ -28,13 +28,16 @@ def _expected_request(request) -> tuple:
     typed = [{name: row[name] if type(row.get(name)) is kind else None for name, kind in kinds.items()} for row in rows]
     values = {"{week}": week, "{trends_json}": json.dumps(typed, ensure_ascii=False, separators=(",", ":"))}
     template = request.template or "Trends for {week}: {trends_json}"
-    return week, len(rows), values["{trends_json}"], re.sub(r"\{week\}|\{trends_json\}", lambda m: values[m[0]], template)
+    prompt = re.sub(r"\{week\}|\{trends_json\}", lambda match: values[match[0]], template)
+    return week, len(rows), values["{trends_json}"], prompt
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_prompts_from_ready_made_files(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    expected = {row.request_id: _expected_request(row) for row in Inputs(spark, data_dir).read("report_requests").collect()}
+    expected = {
+        row.request_id: _expected_request(row) for row in Inputs(spark, data_dir).read("report_requests").collect()
+    }
     assert {row[0]: row[1:] for row in queries.report_from_file(spark, data_dir).collect()} == expected
 
 
@@ -53,7 +56,9 @@ def test_a_prompt_from_a_file_that_spans_lines(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_weekly_report_asks_about_the_latest_week(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    gold = ask(connect(data_dir), "SELECT * FROM gold WHERE ingest_week = (SELECT max(ingest_week) FROM gold) ORDER BY skill")
+    gold = ask(
+        connect(data_dir), "SELECT * FROM gold WHERE ingest_week = (SELECT max(ingest_week) FROM gold) ORDER BY skill"
+    )
     (row,) = queries.weekly_report(spark, data_dir).collect()
     assert row.week_label == str(gold[0][0])
     assert json.loads(row.trends_json) == [dict(zip(TRENDS[0], values[1:])) for values in gold]
@@ -82,7 +87,9 @@ def test_digests_name_each_weeks_movers(spark, request, tables):
 
 def test_a_digest_stays_short_however_many_skills_are_new(spark):
     counts = spark.range(500).select(
-        F.lit(day("2026-08-10")).alias("ingest_week"), F.format_string("tool %d", "id").alias("skill"), F.lit(1).alias("job_count")
+        F.lit(day("2026-08-10")).alias("ingest_week"),
+        F.format_string("tool %d", "id").alias("skill"),
+        F.lit(1).alias("job_count"),
     )
     row = report.digests(compare_with_previous(counts), wording=report.PORTUGUESE).first()
     assert len(row.newcomers) == 500 and "e mais 460" in row.digest and len(row.digest.split()) <= 200

@@ -64,7 +64,9 @@ def test_the_text_of_postings_that_were_not_chosen_is_not_shuffled(spark, inputs
 
 def test_a_join_with_a_stored_side_is_broadcast_only_if_small_and_splits_a_hot_key_otherwise(spark):
     number = F.col("id")
-    rows = spark.range(60_000, numPartitions=8).select(F.when(number % 3 < 2, 0).otherwise(number).alias("key"), F.md5(number.cast("string")))
+    rows = spark.range(60_000, numPartitions=8).select(
+        F.when(number % 3 < 2, 0).otherwise(number).alias("key"), F.md5(number.cast("string"))
+    )
     sizes = scratch.save_and_reload(rows.groupBy("key").count())
     assert re.search("BroadcastHashJoin.*BuildRight", plan_of(rows.join(sizes, "key")))
 

@@ -35,7 +35,9 @@ def test_overwrite_may_read_the_table_and_leaves_earlier_reads_valid(spark, tabl
 
 def test_a_failed_write_changes_nothing(spark, table):
     table.overwrite(rows(spark, [1], "kept"))
-    breaks_halfway = spark.range(8, numPartitions=4).select("id", F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("x"))
+    breaks_halfway = spark.range(8, numPartitions=4).select(
+        "id", F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("x")
+    )
     with pytest.raises(PySparkException):
         table.overwrite(breaks_halfway)
     assert_same_rows(table.read(), [(1, "kept")])

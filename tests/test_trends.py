@@ -69,13 +69,17 @@ def test_gold_accounts_for_every_mention(spark, awkward_dir):
 
 
 def _calendar(spark, **counts_by_skill):
-    rows = [(FIRST + dt.timedelta(weeks=n), skill, c) for skill, each in counts_by_skill.items() for n, c in enumerate(each)]
+    rows = [
+        (FIRST + dt.timedelta(weeks=n), skill, c) for skill, each in counts_by_skill.items() for n, c in enumerate(each)
+    ]
     return spark.createDataFrame(rows, COUNTS)
 
 
 def test_a_spike_exactly_on_the_threshold_is_reported_at_any_volume(spark):
     huge = 10**12
-    calendar = _calendar(spark, on=[5] * 8 + [8], below=[5] * 8 + [7], huge=[huge] * 8 + [huge - 3], early=[0] * 7 + [99])
+    calendar = _calendar(
+        spark, on=[5] * 8 + [8], below=[5] * 8 + [7], huge=[huge] * 8 + [huge - 3], early=[0] * 7 + [99]
+    )
     assert_same_rows(series.spikes(calendar).select("skill", "z_score"), [("on", 3.0), ("huge", -3.0)])
 
 
