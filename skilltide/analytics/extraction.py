@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skilltide.functions.text import enclosing_words, has_token, string_array, terms_where, token_pattern
+from skilltide.functions.text import enclosing_words, find_terms, has_substring, terms_where, token_pattern
 from skilltide.operators.reviews import current_reviews
 from skilltide.operators.tagging import explode_skills, with_labels, with_text
-from skilltide.vocabulary import ATTRIBUTES, LabelRule
+from skilltide.vocabulary import ATTRIBUTES, LabelRule, rules_table
 
 
 def substring_false_hits(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     """The words that give a posting a skill that it never names on its own, such as "trust" for rust."""
     text, skill = F.col("text"), F.col("skill")
-    false_hits = terms_where(skills, lambda term: F.contains(text, F.lit(term)) & ~F.regexp(text, token_pattern(term)))
+    false_hits = terms_where(skills, lambda term: has_substring(text, term) & ~F.regexp(text, token_pattern(term)))
     return (
         explode_skills(with_text(postings).withColumn("skills", false_hits))
         .select("id", skill, F.explode(enclosing_words(text, skill)).alias("word"))
@@ -27,30 +27,17 @@ def substring_false_hits(postings: DataFrame, skills: Sequence[str]) -> DataFram
 
 def rule_conflicts(postings: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
     """The labels that match the same posting, so that only the order of the rules decides between them."""
-    text, absent = F.col("text"), F.lit(-1)
-    outcomes = list(dict.fromkeys((rule.attribute, rule.label) for rule in rules))
-
-    def matching(attribute: str) -> Column:
-        """The attribute's matching outcomes, by their place in ``outcomes`` and in order of precedence."""
-        places = [
-            F.nvl(F.when(has_token(text, rule.phrase), outcomes.index((attribute, rule.label))), absent)
-            for rule in rules
-            if rule.attribute == attribute
-        ]
-        return F.array_distinct(F.array_remove(F.array(*places), absent))
-
-    per_attribute = F.array(*map(matching, dict(outcomes))).cast("array<array<int>>")
-    matches = with_text(postings).select("id", F.explode(per_attribute).alias("matches"))
-    attributes, labels = (string_array(outcome[part] for outcome in outcomes) for part in (0, 1))
-    chosen = F.col("matches")[0]
+    found = find_terms(F.col("text"), [rule.phrase for rule in rules], whole_tokens=True)
+    matches = (
+        with_text(postings)
+        .select("id", F.explode(found).alias("phrase"))
+        .join(rules_table(postings.sparkSession, rules), "phrase")
+        .groupBy("id", "attribute")
+        .agg(F.min_by("label", "rule_no").alias("chosen"), F.collect_set("label").alias("labels"))
+    )
     return (
-        matches.select("id", "matches", F.posexplode_outer("matches").alias("place", "match"))
-        .where(F.col("place") > 0)
-        .groupBy(
-            attributes[chosen].alias("attribute"),
-            labels[chosen].alias("chosen"),
-            labels[F.col("match")].alias("overruled"),
-        )
+        matches.withColumn("overruled", F.explode(F.array_remove("labels", F.col("chosen"))))
+        .groupBy("attribute", "chosen", "overruled")
         .agg(F.count("*").alias("n_postings"), F.min("id").alias("example_id"))
     )
 

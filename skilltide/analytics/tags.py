@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.text import normalized_tags, string_array
+from skilltide.vocabulary import skills_table
 
 _SKETCHES = 32
 
@@ -23,9 +24,9 @@ def tag_agreement(tagged: DataFrame, skills: Sequence[str]) -> DataFrame:
             skill, F.array_contains("skills", skill).alias("in_text"), F.array_contains("tags", skill).alias("in_tags")
         )
     )
-    unseen = tagged.sparkSession.range(1, numPartitions=1).select(F.explode(string_array(skills)).alias("skill"))
+    # One empty claim per skill gives a row even to a skill that is never seen.
     return (
-        claims.unionByName(unseen, allowMissingColumns=True)
+        claims.unionByName(skills_table(tagged.sparkSession, skills), allowMissingColumns=True)
         .groupBy("skill")
         .agg(
             F.count_if(in_text & in_tags).alias("n_both"),

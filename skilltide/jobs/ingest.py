@@ -21,7 +21,7 @@ def land_fetches(lake: Lake, fetches: DataFrame, prefix: str = DEFAULT_PREFIX) -
     Snapshots under other keys stay. The ``outcome`` is landed, rejected, or replaced by a later
     fetch of the same second; it is also kept in the table ``ingest_log``.
     """
-    checked = checkpoint(feed.check_fetches(fetches).drop("payload"))
+    checked = checkpoint(feed.check_fetches(fetches))
     write_snapshots(lake, feed.snapshots(checked, prefix))
 
     n_kept = feed.n_postings().cast("bigint")

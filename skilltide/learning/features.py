@@ -1,7 +1,10 @@
-"""Words and word pairs as model features."""
+"""Words and word pairs as model features, and training rows made from them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from skilltide.functions.text import WORD_CHARACTER, words
 # A word, kept whole across the dots and closing symbols of names such as node.js, c# and c++20.
 TOKEN = rf"{WORD_CHARACTER}++(?:\.{WORD_CHARACTER}++)*+[+#]*+{WORD_CHARACTER}*+"
 
+# Every task sends a whole gradient in every iteration, so tasks should not be much smaller.
+_ROWS_PER_TASK = 50_000
+
 
 def without_markup(text: Column) -> Column:
     """Lower-case ``text`` with a space for each HTML tag."""
@@ -37,3 +43,17 @@ def hashed(rows: DataFrame, n_features: int) -> DataFrame:
     """Replace the array ``terms`` by a 0/1 vector ``features``. Hashing needs no pass to build a dictionary."""
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     return hasher.transform(rows).drop("terms")
+
+
+@contextmanager
+def ready_to_fit(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
+    """Cache the ``n_rows`` training rows, in a layout that depends on their unique ``key`` alone.
+
+    Sums of floats and random seeding both depend on the order of the rows, so without this a model
+    would change with the way that its input happens to be split. A lost part is computed again.
+    """
+    laid_out = rows.repartition(n_rows // _ROWS_PER_TASK + 1, key).sortWithinPartitions(key).persist()
+    try:
+        yield laid_out
+    finally:
+        laid_out.unpersist()

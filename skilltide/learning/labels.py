@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.text import string_array
-from skilltide.learning.features import hashed, marked, pairs, tokens
+from skilltide.learning.features import hashed, marked, pairs, ready_to_fit, tokens
 from skilltide.operators.reviews import training_set, with_review
 from skilltide.operators.tagging import with_text
-from skilltide.scratch import checkpoint
 
 N_FEATURES = 1 << 15
 MAX_LABELS = 100
@@ -28,11 +27,11 @@ def predict_label(postings: DataFrame, reviews: DataFrame, attribute: str, max_i
 
     Only reviews that are not held out are used, so the ``holdout`` split measures the model fairly.
     """
-    examples = checkpoint(_featurized(training_set(postings, reviews, attribute)).select("label", "features"))
+    examples = training_set(postings, reviews, attribute)
     counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
     if len(counts) > MAX_LABELS:
         raise ValueError(f"The reviews use more than {MAX_LABELS} different labels for {attribute}.")
-    labels = sorted(counts)
+    labels, n_examples = sorted(counts), sum(counts.values())
     everyone = with_review(postings, reviews, attribute)
 
     if len(labels) < 2:
@@ -41,12 +40,14 @@ def predict_label(postings: DataFrame, reviews: DataFrame, attribute: str, max_i
         names = string_array(labels)
         learner = LogisticRegression(
             family="multinomial",
-            regParam=_PENALTY / sum(counts.values()),
+            regParam=_PENALTY / n_examples,
             standardization=False,
             maxIter=max_iterations,
             rawPredictionCol="",
         )
-        model = learner.fit(examples.withColumn("label", F.array_position(names, F.col("label")) - 1))
+        label_number = (F.array_position(names, F.col("label")) - 1).alias("label")
+        with ready_to_fit(_featurized(examples).select("id", label_number, "features"), "id", n_examples) as rows:
+            model = learner.fit(rows)
         everyone = model.transform(_featurized(everyone).drop("label"))
         predicted = names[F.col("prediction").cast("int")]
         confidence = F.round(F.array_max(vector_to_array("probability")), 6)

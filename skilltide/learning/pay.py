@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.pay import PLAUSIBLE_PAY, plausible_pay
 from skilltide.functions.text import normalized, normalized_tags, search_text
-from skilltide.learning.features import hashed, marked, pairs, tokens
+from skilltide.learning.features import hashed, marked, pairs, ready_to_fit, tokens
 from skilltide.operators.itemsets import cooccurrence
 from skilltide.operators.reviews import HOLDOUT, TRAIN, UNLABELLED
 from skilltide.scratch import checkpoint
@@ -21,7 +21,7 @@ from skilltide.scratch import checkpoint
 N_FEATURES = 1 << 16
 
 # The L2 penalty of the estimator on the summed loss, so that it weighs less as the data grows.
-_PENALTY = 30.0
+_PENALTY = 12.0
 
 _INTERCEPT, _LEVEL, _SKILL = "intercept", "level", "skill"
 
@@ -35,18 +35,16 @@ def estimate_pay(postings: DataFrame, train_before: dt.datetime, max_iterations:
     pay = F.col("pay")
     split = F.when(pay.isNull(), UNLABELLED).when(F.col("fetched_at") < F.lit(train_before), TRAIN).otherwise(HOLDOUT)
     everyone = postings.withColumn("pay", plausible_pay()).withColumn("split", split)
-    examples = checkpoint(
-        _featurized(everyone.where(F.col("split") == TRAIN)).select(F.log(pay).alias("label"), "features")
-    )
-    n_examples, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
+    examples = everyone.where(F.col("split") == TRAIN).withColumn("label", F.log(pay))
+    n_examples = examples.count()
     if not n_examples:
         return everyone.select("id", "split", pay, F.lit(None).cast("double").alias("estimate"))
 
-    # Spark divides the penalty by the spread of the label.
     learner = LinearRegression(
-        regParam=_PENALTY / n_examples * spread, standardization=False, solver="l-bfgs", maxIter=max_iterations
+        regParam=_PENALTY / n_examples, standardization=False, solver="l-bfgs", maxIter=max_iterations
     )
-    scored = learner.fit(examples).transform(_featurized(everyone))
+    with ready_to_fit(_featurized(examples).select("id", "label", "features"), "id", n_examples) as rows:
+        scored = learner.fit(rows).transform(_featurized(everyone))
     lowest, highest = (F.lit(math.log(bound)) for bound in PLAUSIBLE_PAY)
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
     return scored.select("id", "split", pay, F.round(estimate, 2).alias("estimate"))

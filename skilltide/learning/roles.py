@@ -9,12 +9,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.learning.features import ready_to_fit
 from skilltide.operators.itemsets import baskets
 from skilltide.operators.ranking import top_overall
 from skilltide.scratch import checkpoint, save_and_reload
 
-_SETS_PER_TASK = 200_000
-
 
 def role_clusters(tagged: DataFrame, skills: Sequence[str], k: int = 8, seed: int = 7) -> DataFrame:
     """``(id, n_skills, cluster)`` for each posting that has a skill, by k-means over 0/1 skill vectors.
@@ -28,12 +27,10 @@ def role_clusters(tagged: DataFrame, skills: Sequence[str], k: int = 8, seed: in
     if n_sets <= k:
         clusters = top_overall(skill_sets, ["items"], k).select("items", (F.col("rank") - 1).alias("cluster"))
     else:
-        # The seeding samples by position, so the sets are laid out the same way on every run.
-        laid_out = skill_sets.repartition(n_sets // _SETS_PER_TASK + 1, "items").sortWithinPartitions("items")
         encoder = CountVectorizerModel.from_vocabulary(list(skills), inputCol="items", outputCol="features")
-        vectors = encoder.transform(laid_out)
-        model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=1e-3, predictionCol="cluster").fit(vectors)
-        assigned = save_and_reload(model.transform(vectors).select("items", "weight", "cluster"))
+        learner = KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=1e-3, predictionCol="cluster")
+        with ready_to_fit(encoder.transform(skill_sets), "items", n_sets) as vectors:
+            assigned = save_and_reload(learner.fit(vectors).transform(vectors).select("items", "weight", "cluster"))
         clusters = without_empty_clusters(assigned, k)
     return postings.join(clusters, "items").select("id", F.size("items").alias("n_skills"), "cluster")
 

@@ -21,6 +21,7 @@ from skilltide.learning.features import TOKEN
 from skilltide.operators.reviews import training_set, with_review
 from skilltide.operators.tagging import with_text
 from skilltide.scratch import checkpoint, save_and_reload
+from skilltide.vocabulary import skills_table
 
 # A cue or a veto starts out this many counter-examples behind, so that chance does not make one.
 _DOUBT = 2
@@ -40,8 +41,8 @@ def fit(postings: DataFrame, reviews: DataFrame, skills: Sequence[str]) -> Skill
     reviewed = _tokenized(training_set(postings, reviews, "skills"))
     examples = checkpoint(reviewed.select("id", "tokens", "gaps", F.array_intersect("label", known).alias("label")))
 
-    own_names = postings.sparkSession.range(1, numPartitions=1).select(F.explode(known).alias("cue"))
-    cues = save_and_reload(own_names.withColumn("skill", F.col("cue")).union(_aliases(examples)).distinct())
+    own_names = skills_table(postings.sparkSession, skills).select(F.col("skill").alias("cue"), "skill")
+    cues = save_and_reload(own_names.union(_aliases(examples)).distinct())
 
     outcomes = _mentions(examples, cues).select(
         F.explode("contexts").alias("context"), F.array_contains("label", F.col("skill")).alias("right")
@@ -77,7 +78,7 @@ def _spans(tokenized: DataFrame) -> DataFrame:
     """One row per word and per two words: the ``cue`` as written, from token ``first`` to ``last``."""
     first, token = F.col("first"), F.col("token")
     two_words = F.concat(token, F.get("gaps", first + 1), F.get("tokens", first + 1))
-    spans = tokenized.select("*", F.posexplode("tokens").alias("first", "token")).select(
+    spans = tokenized.select("*", F.posexplode_outer("tokens").alias("first", "token")).select(
         "*", F.posexplode(F.array(token, two_words)).alias("extra", "cue")
     )
     return spans.where(F.col("cue").isNotNull()).withColumn("last", first + F.col("extra"))

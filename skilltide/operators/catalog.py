@@ -32,11 +32,11 @@ def catalog_mentions(
     index = catalog_phrases(catalog).withColumn("word", F.coalesce(F.array_max(by_length).word, F.lit("")))
 
     texts = with_text(postings).select("id", *keep, "text")
-    tokens = texts.withColumn("word", F.explode(F.array_append(words(F.col("text")), "")))
+    tokens = texts.withColumn("word", F.explode(F.array_append(F.array_distinct(words(F.col("text"))), "")))
     if fits_broadcast(index, broadcast_limit):
         candidates = tokens.join(F.broadcast(index), "word")
     else:
         # The text is fetched afterwards, so that it is shuffled once and not once per word.
-        candidates = tokens.select("id", "word").distinct().join(index, "word").join(texts, "id")
+        candidates = tokens.select("id", "word").join(index, "word").join(texts, "id")
     confirmed = (F.col("phrase") == F.col("word")) | has_token(F.col("text"), F.col("phrase"))
     return candidates.where(confirmed).select("id", *keep, "skill_id").distinct()

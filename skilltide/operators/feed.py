@@ -15,7 +15,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
 def check_fetches(fetches: DataFrame, strict: bool = False) -> DataFrame:
-    """Add each response's ``problem`` and, where there is none, its ``elements``.
+    """Add each response's ``problem``; where there is none, replace its payload by its ``elements``.
 
     A response is accepted if its status is below 400 and its payload is one JSON array.
     ``elements`` has one entry per array element: the JSON text of a posting, which is any object
@@ -30,7 +30,9 @@ def check_fetches(fetches: DataFrame, strict: bool = False) -> DataFrame:
     postings = F.transform(objects, lambda element: F.when(has_key(element, "id"), element))
     # Coming out of a generator, the payload is parsed once whatever filters are applied later.
     parsed = fetches.withColumn("elements", F.explode(F.array(F.when(answered, postings))))
-    return parsed.withColumn("problem", F.when(~answered, HTTP_FAILED).when(F.col("elements").isNull(), UNREADABLE))
+    rejected = F.col("elements").isNull()
+    problem = F.when(~answered, HTTP_FAILED).when(rejected, UNREADABLE)
+    return parsed.withColumns({"problem": problem, "payload": F.when(rejected, F.col("payload"))})
 
 
 def n_postings() -> Column:

@@ -41,14 +41,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
     numbered = lines.where(~is_blank(line)).select(
         "*", key_time(F.col("path")).alias("fetched_at"), F.monotonically_increasing_id().alias("line_order")
     )
-    # A bad line is given one null entry, so that it comes through as a row.
-    entries = F.coalesce(document_objects(line), F.array(F.lit(None).cast("string")))
-    return numbered.select("*", F.posexplode(entries).alias("element_no", "record_json")).select(
+    # A good line is let go before it is exploded; otherwise it would be copied once per record.
+    parsed = numbered.withColumn("objects", document_objects(line)).withColumn(
+        "bad_line", F.when(F.col("objects").isNull(), line)
+    )
+    entries = F.coalesce("objects", F.array(F.lit(None).cast("string")))
+    return parsed.select("*", F.posexplode(entries).alias("element_no", "record_json")).select(
         "path",
         "fetched_at",
         F.struct("split_start", "line_order", "element_no").alias("place_in_file"),
         "record_json",
-        F.when(F.col("record_json").isNull(), line).alias("bad_line"),
+        "bad_line",
     )
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
 UNSPECIFIED = "unspecified"
 ATTRIBUTES = ("seniority", "work_mode")
@@ -72,6 +74,18 @@ def load_rules(rules: DataFrame) -> tuple[LabelRule, ...]:
     return tuple(LabelRule(row.attribute, row.label, row.phrase) for row in ordered)
 
 
+def skills_table(spark: SparkSession, skills: Iterable[str]) -> DataFrame:
+    """The terms as a table with the column ``skill``."""
+    return spark.createDataFrame(pa.table({"skill": pa.array(list(skills), pa.string())}))
+
+
+def rules_table(spark: SparkSession, rules: Iterable[LabelRule]) -> DataFrame:
+    """The rules as a table, numbered in order of precedence."""
+    rows = [{"rule_no": number, **rule._asdict()} for number, rule in enumerate(rules)]
+    schema = pa.schema({"rule_no": pa.int64(), **dict.fromkeys(LabelRule._fields, pa.string())})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def _settings(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_ENTRIES + 1)
     if len(rows) > MAX_ENTRIES:

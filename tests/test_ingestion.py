@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -108,6 +109,14 @@ def test_the_last_record_of_a_file_wins_even_when_the_file_is_split(spark, lake)
     assert_same_rows(lake.bronze.read().select("id", "salary_min"), [(str(n % 7), n) for n in range(1993, 2000)])
 
 
+def test_a_line_with_very_many_records_is_not_copied_for_each(spark, lake):
+    body = json.dumps([{"id": n, "description": "x" * 200} for n in range(100_000)])
+    lake.raw.write(frame(spark, [{"path": "one_line.json", "body": body}], schemas.ARCHIVED_FILE))
+    started = time.monotonic()
+    assert compaction.compact_raw_zone(lake).select("n_records", "n_ids").first() == (100_000, 100_000)
+    assert time.monotonic() - started < 90
+
+
 def test_pretty_printed_files_are_recovered_on_request(spark, lake):
     bodies = {"pretty.json": json.dumps([{"id": 1}, {"id": 2}], indent=2), "lines.json": '{"id": 3}\n{"id": 4}\n{'}
     lake.raw.write(frame(spark, [{"path": key, "body": body} for key, body in bodies.items()], schemas.ARCHIVED_FILE))

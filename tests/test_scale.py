@@ -34,7 +34,7 @@ def test_the_text_is_read_and_matched_once_inside_the_jvm(spark, sample_dir, nam
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         plan = plan_of(named_queries()[name](spark, sample_dir))
     assert plan.count("FileScan") == 1
-    assert sum("Contains(text" in line and "tensorflow" in line for line in plan.splitlines()) == 1
+    assert sum("THEN tensorflow" in line for line in plan.splitlines()) == 1
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
