@@ -75,7 +75,7 @@ class Commands:
         layers.rebuild(self._lake(), self._vocabulary(), self.args.start, self._copies())
 
     def refresh(self) -> None:
-        """Fold what has landed since the last refresh into silver and gold."""
+        """Fold what has landed since the last refresh into bronze, silver and gold."""
         if self.args.landed:
             copies = read_parquet_stream(self.spark, self.args.landed, schemas.LANDED_POSTING)
             streaming.refresh(self._lake(), copies, self._vocabulary())

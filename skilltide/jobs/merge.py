@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.jobs.layers import build_silver
 from skilltide.operators import trends
 from skilltide.operators.dedupe import copy_order, current_postings
 from skilltide.operators.tagging import enrich
@@ -48,32 +49,36 @@ def winners(planned: DataFrame) -> DataFrame:
 
 def merge_bronze(lake: Lake, copies: DataFrame) -> DataFrame:
     """Upsert ``copies`` into bronze, where an older copy never replaces a newer; return each ``id``'s ``action``."""
-    planned = _planned(copies, lake.bronze)
+    newest = current_postings(copies)
+    planned = with_action(newest, lake.bronze, copy_order(newest))
     lake.bronze.upsert(winners(planned))
     return planned.select("id", "action")
 
 
-def merge_silver(lake: Lake, copies: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> None:
-    """Tag the ``copies`` that are newer than what silver holds, and upsert them."""
-    lake.silver.upsert(enrich(winners(_planned(copies, lake.silver)), vocabulary))
+def merge_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
+    """Tag and upsert the postings that changed in bronze. After a change of vocabulary, rebuild silver instead."""
+    difference = lake.bronze.unseen_by(lake.silver)
+    if difference is None:
+        build_silver(lake, vocabulary)
+    else:
+        lake.silver.upsert(enrich(difference.added, vocabulary), basis=lake.bronze.latest().version)
 
 
 def merge_gold(lake: Lake) -> DataFrame:
     """Bring gold up to date with silver, and return the inserts, updates and deletes that this took."""
-    target = _gold_for_current_silver(lake)
+    difference = lake.silver.unseen_by(lake.gold)
+    if difference is None:
+        target = trends.skill_trends(lake.silver.read())
+    else:
+        target = trends.compare_with_previous(trends.adjust_counts(lake.gold.read(), *difference))
     stored = lake.gold.read() if lake.gold.exists() else target.limit(0)
     changes = checkpoint(trends.gold_changes(stored, target))
     lake.gold.overwrite(trends.apply_gold_changes(stored, changes), basis=lake.silver.latest().version)
     return changes
 
 
-def _planned(copies: DataFrame, table: Table) -> DataFrame:
-    newest = current_postings(copies)
-    return with_action(newest, table, copy_order(newest))
-
-
-def _gold_for_current_silver(lake: Lake) -> DataFrame:
-    difference = lake.silver.unseen_by(lake.gold)
-    if difference is None:
-        return trends.skill_trends(lake.silver.read())
-    return trends.compare_with_previous(trends.adjust_counts(lake.gold.read(), difference.added, difference.removed))
+def merge_layers(lake: Lake, copies: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
+    """Fold ``copies`` into bronze, silver and gold, and return the changes to gold."""
+    merge_bronze(lake, copies)
+    merge_silver(lake, vocabulary)
+    return merge_gold(lake)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skilltide.analytics.extraction import count_differences
 from skilltide.jobs import layers, merge, weekly
 from skilltide.operators.dedupe import with_copy_facts
+from skilltide.operators.tagging import enrich
 from skilltide.plans import views
 from skilltide.schemas import POSTING_FIELDS
 from skilltide.sources.inputs import Inputs
@@ -42,7 +43,7 @@ def silver_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from stored silver: postings per week and skill, each against the count before."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    merge.merge_silver(lake, inputs.read("raw_postings"), Vocabulary(inputs.skills))
+    lake.silver.overwrite(enrich(views.postings(inputs), Vocabulary(inputs.skills)))
     layers.build_gold(lake)
     return lake.gold.read()
 
@@ -78,10 +79,8 @@ def gold_merge(spark: SparkSession, data_dir: str, cut_off: dt.datetime = views.
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     earlier, batch = views.landed_before_and_after(inputs, cut_off)
     vocabulary = Vocabulary(inputs.skills)
-    merge.merge_silver(lake, earlier, vocabulary)
-    layers.build_gold(lake)
-    merge.merge_silver(lake, batch, vocabulary)
-    return merge.merge_gold(lake)
+    layers.rebuild(lake, vocabulary, copies=earlier)
+    return merge.merge_layers(lake, batch, vocabulary)
 
 
 def reextract_skills(spark: SparkSession, data_dir: str) -> DataFrame:

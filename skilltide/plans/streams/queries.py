@@ -24,7 +24,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold arriving copies into silver and gold, and return gold, which equals a full rebuild."""
+    """Fold arriving copies into the stored layers, and return gold, which equals a full rebuild."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     layers.refresh(lake, inputs.stream("raw_postings"), Vocabulary(inputs.skills))
     return lake.gold.read()

@@ -1,20 +1,28 @@
-"""A session for running the jobs from the command line. Library calls use the caller's own."""
+"""A session for running the jobs on their own. Library calls use whichever session the caller has."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Matching text costs far more per byte than reading it, so small partitions are still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # The jobs run many short plans with many expressions; these two take time off building and compiling them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
-def build_session(app_name: str = "skilltide", local_cores: int | None = None) -> SparkSession:
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the cluster that launched us, or on ``local_cores`` local threads."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-    )
+    builder = SparkSession.builder.appName("skilltide").config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -80,6 +80,7 @@ class Table:
     def unseen_by(self, derived: Table) -> Difference | None:
         """What has changed here since ``derived`` was written; None if it has to be computed afresh.
 
+        That is so after an overwrite, or once the version that it was derived from has been expired.
         A derived table records its ``basis`` in the same commit as its rows. A run that stopped
         between the two tables is therefore made good by the next, and nothing is applied twice.
         """
@@ -89,8 +90,11 @@ class Table:
         later = list(takewhile(lambda commit: commit.version > last.basis, self._history()))
         if any(commit.kind == "snapshot" for commit in later):
             return None
+        try:
+            before = self.read(last.basis)
+        except FileNotFoundError:
+            return None
         changes = [commit for commit in later if commit.kind == "changes"]
-        before = self.read(last.basis)
         added = self._last_per_key(changes) if changes else before.limit(0)
         return Difference(added, before.join(added.select(*self.key), self.key, "left_semi"))
 
@@ -98,19 +102,19 @@ class Table:
         """Replace the table. ``rows`` may be computed from the table itself."""
         self._commit(rows, "snapshot", partition_by, basis)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, basis: int | None = None) -> None:
         """Replace all stored rows that share a key with one of ``rows``, and add the others."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on.")
         stored = self.latest()
         if stored is None:
-            self.overwrite(rows)
+            self.overwrite(rows, basis=basis)
             return
         if set(rows.columns) != set(stored.schema.names):
             raise ValueError(f"{self.path} has the columns {stored.schema.names}, not {rows.columns}.")
-        self._commit(rows.select(*stored.schema.names), "changes")
+        self._commit(rows.select(*stored.schema.names), "changes", basis=basis)
         if self._needs_compaction():
-            self._commit(self.read(), "compacted")
+            self._commit(self.read(), "compacted", basis=basis)
 
     def superseded(self) -> list[str]:
         """The folders that the current rows no longer depend on, for a retention policy to expire."""

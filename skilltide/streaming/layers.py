@@ -1,4 +1,4 @@
-"""Keeping the raw zone, silver and gold current as data lands.
+"""Keeping the raw zone and the three layers current as data lands.
 
 A newer copy must be able to replace an older one however late either arrives, which a streaming
 deduplication cannot do. The stored tables are the state instead, and each batch is merged in.
@@ -37,13 +37,18 @@ def land_fetches(lake: Lake, fetches: DataFrame, prefix: str = DEFAULT_PREFIX) -
 
 
 def upsert_silver(lake: Lake, copies: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> None:
-    """Keep silver at one tagged row per posting, from a stream of landed copies."""
-    drain_batches(copies, lake, "upsert_silver", lambda batch: merge.merge_silver(lake, batch, vocabulary))
+    """Keep bronze and silver at one row per posting, from a stream of landed copies."""
+
+    def upsert(batch: DataFrame) -> None:
+        merge.merge_bronze(lake, batch)
+        merge.merge_silver(lake, vocabulary)
+
+    drain_batches(copies, lake, "upsert_silver", upsert)
 
 
 def refresh(lake: Lake, copies: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> None:
-    """Keep silver and gold equal to a full rebuild, from a stream of landed copies."""
-    drain_batches(copies, lake, "refresh", lambda batch: _fold_in(lake, batch, vocabulary))
+    """Keep all three layers equal to a full rebuild, from a stream of landed copies."""
+    drain_batches(copies, lake, "refresh", lambda batch: merge.merge_layers(lake, batch, vocabulary))
 
 
 def refresh_from_raw_zone(lake: Lake, vocabulary: Vocabulary = Vocabulary(), max_files: int | None = None) -> None:
@@ -51,10 +56,8 @@ def refresh_from_raw_zone(lake: Lake, vocabulary: Vocabulary = Vocabulary(), max
 
     Each key is taken in once. After replacing a file that was already taken in, run a rebuild.
     """
-    lines = lake.raw.stream_lines(file_stream_options(max_files))
-    drain_batches(lines, lake, "refresh_from_raw_zone", lambda batch: _fold_in(lake, typed_records(batch), vocabulary))
 
+    def fold_in(lines: DataFrame) -> None:
+        merge.merge_layers(lake, typed_records(lines), vocabulary)
 
-def _fold_in(lake: Lake, copies: DataFrame, vocabulary: Vocabulary) -> None:
-    merge.merge_silver(lake, copies, vocabulary)
-    merge.merge_gold(lake)
+    drain_batches(lake.raw.stream_lines(file_stream_options(max_files)), lake, "refresh_from_raw_zone", fold_in)

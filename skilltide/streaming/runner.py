@@ -31,7 +31,7 @@ def drain(writer: DataStreamWriter, lake: Lake, name: str) -> None:
 
 
 def drain_batches(
-    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], None], mode: str = "append"
+    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], object], mode: str = "append"
 ) -> None:
     """:func:`drain`, passing each batch to ``handle``, which must be harmless to repeat."""
     drain(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch)), lake, name)

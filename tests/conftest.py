@@ -5,8 +5,8 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from skilltide.session import build_session
 from skilltide.sources.lake import Lake
 from tests.awkward import write_awkward_tables
 from tests.support import connect
@@ -17,17 +17,14 @@ def spark(tmp_path_factory):
     # Collected timestamps are in the process's zone. The session's is set far from it on purpose.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

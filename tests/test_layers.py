@@ -87,8 +87,7 @@ def test_an_edit_moves_its_counts_and_a_second_merge_changes_nothing(spark, lake
     layers.rebuild(lake, copies=frame(spark, copies))
     edit = frame(spark, [landed_row(3, "b", "2026-01-06", description="rust", date="2026-01-12")])
 
-    merge.merge_silver(lake, edit)
-    changes = merge.merge_gold(lake)
+    changes = merge.merge_layers(lake, edit)
     assert_same_rows(
         changes,
         [
@@ -100,19 +99,19 @@ def test_an_edit_moves_its_counts_and_a_second_merge_changes_nothing(spark, lake
     gold = lake.gold.read()
     assert_same_rows(gold, skill_trends(lake.silver.read()))
     assert_same_rows(apply_gold_changes(gold, changes), gold)
-    merge.merge_silver(lake, edit)
-    assert merge.merge_gold(lake).isEmpty()
+    assert merge.merge_layers(lake, edit).isEmpty()
     assert_same_rows(lake.gold.read(), gold)
 
 
 def test_gold_catches_up_over_several_merges_and_after_a_rebuild_of_silver(lake, landed):
     parts = [landed.where(F.pmod("record_id", F.lit(3)) == part) for part in range(3)]
     layers.rebuild(lake, copies=parts[0])
-    merge.merge_silver(lake, parts[1])
-    merge.merge_silver(lake, parts[2])
+    for part in parts[1:]:
+        merge.merge_bronze(lake, part)
+        merge.merge_silver(lake)
     merge.merge_gold(lake)
     assert_same_rows(lake.gold.read(), skill_trends(enrich(current_postings(landed))))
 
     layers.build_silver(lake, Vocabulary(("sql",)))
     merge.merge_gold(lake)
-    assert_same_rows(lake.gold.read(), skill_trends(lake.silver.read()))
+    assert_same_rows(lake.gold.read(), skill_trends(enrich(current_postings(landed), Vocabulary(("sql",)))))

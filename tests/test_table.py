@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -90,3 +92,15 @@ def test_a_derived_table_is_told_what_it_has_not_seen(spark, table, tmp_path):
 
     table.overwrite(rows(spark, [5], "fresh"))
     assert table.unseen_by(derived) is None
+
+
+def test_superseded_folders_can_be_expired(spark, table, tmp_path):
+    derived = Table(spark, str(tmp_path / "derived"))
+    table.upsert(rows(spark, [1], "first"))
+    derived.overwrite(table.read(), basis=table.latest().version)
+    table.upsert(rows(spark, [2], "second"))
+    table.upsert(rows(spark, [3], "third"))
+    for folder in table.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_same_rows(table.read(), [(1, "first"), (2, "second"), (3, "third")])
+    assert table.unseen_by(derived) is None
