@@ -29,6 +29,7 @@ from skilltide.sources.lake import Lake
 logger = logging.getLogger(__name__)
 
 Model = Callable[[str], str]
+Send = Callable[[str], object]
 
 EXTRACTION_INSTRUCTIONS = (
     "List the technical skills that the job posting below asks for, by their usual names. "
@@ -85,7 +86,7 @@ def write_narrative(
     return narrative
 
 
-def deliver(lake: Lake, send: Callable[[str], object]) -> int:
+def deliver(lake: Lake, send: Send) -> int:
     """Pass each report in the outbox that has not gone out yet to ``send``, oldest first; return how many.
 
     A report is recorded as delivered after it was sent, so a stop in between sends it twice

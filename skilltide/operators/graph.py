@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from skilltide.scratch import checkpoint, save_and_reload
 
-# PageRank is written out and tested for convergence after this many steps.
-_STEPS_PER_TEST = 5
-
 # A task holds about this many edges at a time.
 _CHUNK_ROWS = 1_000_000
 
@@ -77,32 +74,46 @@ def ancestors(tree: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``(node, degree, score)``: weighted PageRank over undirected ``(a, b, weight)`` edges.
 
-    A node without edges passes its score evenly to all nodes. That only rescales the result, so
-    such nodes stay out of the iteration and the scores are brought to a sum of 1 at the end.
-    The error shrinks by at least ``damping`` in each step, and ends below about ``tolerance``, relatively.
+    With weights W and each node's total weight D, the scores are proportional to ``D x`` where
+    ``(D - damping W) x = 1``. That system is symmetric, so conjugate gradients solve it in about half
+    the steps that passing scores around would take. Each score's relative error is within twice
+    ``tolerance``. A node without edges passes its score evenly to all, which only changes the scale.
     """
     links = both_directions(edges)
-    totals = save_and_reload(links.groupBy("a").agg(F.sum("weight").alias("total"), F.count("*").alias("degree")))
-    shares = save_and_reload(
-        links.join(totals, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share"))
+    totals = links.groupBy("a").agg(F.sum("weight").cast("double").alias("total"), F.count("*").alias("degree"))
+    totals = save_and_reload(totals)
+    matrix = links.select("a", "b", -damping * F.col("weight")).union(totals.select("a", "a", "total"))
+    solution = _solve_for_ones(save_and_reload(matrix.toDF("a", "b", "value")), tolerance)
+
+    linked = solution.join(totals, "a").select(
+        F.col("a").alias("node"), "degree", (F.col("x") * F.col("total")).alias("score")
     )
+    everyone = checkpoint(nodes.select("node").join(linked, "node", "left").fillna({"degree": 0, "score": 1.0}))
+    return everyone.withColumn("score", F.col("score") / everyone.agg(F.sum("score")).scalar())
+
 
-    target, score = F.col("b").alias("a"), (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
-    still_moving = F.abs(F.col("score") / F.col("earlier") - 1) > tolerance
+def _solve_for_ones(matrix: DataFrame, tolerance: float) -> DataFrame:
+    """``(a, x)`` that brings every row of a positive definite ``(a, b, value)`` matrix within ``tolerance`` of 1.
 
-    # Every component starts with the total that it will end with, which removes the slowest error.
-    scores = totals.select("a", F.lit(1 / (1 - damping)).alias("score"))
+    These are conjugate gradients, scaled by the diagonal, with the residual r, the direction p and
+    its image q. The vectors stay distributed; each step is one join and one aggregation.
+    """
+    a, b, value, x, r, p, q = map(F.col, ("a", "b", "value", "x", "r", "p", "q"))
+    diagonal = F.col("diagonal")
+    # A node's own figures reach its group over its diagonal entry.
+    carried = [F.max(F.when(a == b, own)).alias(name) for name, own in dict(diagonal=value, x=x, r=r, p=p).items()]
+    sums = [F.sum(term) for term in (r * r / diagonal, p * q, r * q / diagonal, q * q / diagonal)]
+
+    vectors = matrix.where(a == b).select(b, F.lit(0.0).alias("x"), F.lit(1.0).alias("r"), (1 / value).alias("p"))
     while True:
-        earlier = scores.toDF("a", "earlier")
-        for _ in range(_STEPS_PER_TEST):
-            scores = shares.join(scores, "a").groupBy(target).agg(score)
-        scores = save_and_reload(scores)
-        if scores.join(earlier, "a").where(still_moving).isEmpty():
-            break
-
-    linked = scores.join(totals, "a").select(F.col("a").alias("node"), "degree", "score")
-    everyone = checkpoint(nodes.select("node").join(linked, "node", "left").fillna({"degree": 0, "score": 1.0}))
-    return everyone.withColumn("score", F.col("score") / everyone.agg(F.sum("score")).scalar())
+        step = save_and_reload(matrix.join(vectors, "b").groupBy(a).agg(*carried, F.sum(value * p).alias("q")))
+        worst, rr, pq, rq, qq = step.agg(F.max(F.abs(r)), *sums).first()
+        if worst is None or worst < tolerance:
+            return step.select(a, x)
+        length = rr / pq
+        turn = (rr - 2 * length * rq + length**2 * qq) / rr
+        residual = r - length * q
+        vectors = step.select(a, x + length * p, residual, residual / diagonal + turn * p).toDF("b", "x", "r", "p")
 
 
 def _local_stars(edges: DataFrame) -> DataFrame:

@@ -64,9 +64,15 @@ def report_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.prompts_from_requests(Inputs(spark, data_dir).read("report_requests"))
 
 
-def report_narrative(spark: SparkSession, data_dir: str, model: language_model.Model | None = None) -> DataFrame:
-    """The latest week's report in Portuguese, queued for the chat: by ``model``, or as a digest without one."""
-    return language_model.write_narrative(_lake_with_gold(Inputs(spark, data_dir)), model)
+def report_narrative(
+    spark: SparkSession, data_dir: str, model: language_model.Model | None = None, send: language_model.Send | None = None
+) -> DataFrame:
+    """The latest week's report in Portuguese, by ``model`` or else as a digest; queued, and posted by ``send``."""
+    lake = _lake_with_gold(Inputs(spark, data_dir))
+    narrative = language_model.write_narrative(lake, model)
+    if send is not None:
+        language_model.deliver(lake, send)
+    return narrative
 
 
 def _lake_with_gold(inputs: Inputs) -> Lake:

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     time.tzset()
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

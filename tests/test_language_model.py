@@ -8,7 +8,8 @@ import pytest
 
 from skilltide import schemas
 from skilltide.jobs import language_model, layers
-from tests.support import assert_same_rows, frame, landed_row
+from skilltide.plans.reports.queries import report_narrative
+from tests.support import ask, assert_same_rows, frame, landed_row
 
 
 @pytest.fixture
@@ -48,6 +49,13 @@ def test_the_digest_stands_in_for_a_model_that_fails_and_a_failed_delivery_is_re
     assert language_model.deliver(lake_with_gold, lambda text: None) == 1
 
 
+def test_the_named_query_writes_and_posts_the_latest_week(spark, sample_dir, sample_db):
+    sent = []
+    (narrative,) = report_narrative(spark, sample_dir, send=sent.append).collect()
+    ((last_week,),) = ask(sample_db, "SELECT max(ingest_week) FROM gold")
+    assert sent == [narrative.text] and narrative.week_label == str(last_week) and narrative.writer == "digest"
+
+
 def test_extraction_spends_its_budget_where_the_vocabulary_found_least(spark, lake):
     texts = {"tagged": "go and sql", "alias": "k8s and golang", "chatty": "elixir", "blank": " ", "none": None}
     postings = frame(spark, [{"id": key, "description": text} for key, text in texts.items()], schemas.POSTING)
