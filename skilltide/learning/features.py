@@ -14,8 +14,8 @@ from skilltide.functions.text import WORD_CHARACTER, words
 # A word, kept whole across the dots and closing symbols of names such as node.js, c# and c++20.
 TOKEN = rf"{WORD_CHARACTER}++(?:\.{WORD_CHARACTER}++)*+[+#]*+{WORD_CHARACTER}*+"
 
-# Every task sends a whole gradient in every iteration, so tasks should not be much smaller.
-_ROWS_PER_TASK = 50_000
+# Every task sends a whole gradient in every iteration, so tasks grow once there are enough of them.
+_ROWS_PER_FIRST_TASKS, _FIRST_TASKS, _ROWS_PER_TASK = 8_000, 64, 200_000
 
 
 def without_markup(text: Column) -> Column:
@@ -52,7 +52,8 @@ def ready_to_fit(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
     Sums of floats and random seeding both depend on the order of the rows, so without this a model
     would change with the way that its input happens to be split. A lost part is computed again.
     """
-    laid_out = rows.repartition(n_rows // _ROWS_PER_TASK + 1, key).sortWithinPartitions(key).persist()
+    n_tasks = 1 + max(min(n_rows // _ROWS_PER_FIRST_TASKS, _FIRST_TASKS), n_rows // _ROWS_PER_TASK)
+    laid_out = rows.repartition(n_tasks, key).sortWithinPartitions(key).persist()
     try:
         yield laid_out
     finally:

@@ -65,7 +65,10 @@ def report_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_narrative(
-    spark: SparkSession, data_dir: str, model: language_model.Model | None = None, send: language_model.Send | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: language_model.Model | None = None,
+    send: language_model.Send | None = None,
 ) -> DataFrame:
     """The latest week's report in Portuguese, by ``model`` or else as a digest; queued, and posted by ``send``."""
     lake = _lake_with_gold(Inputs(spark, data_dir))
