@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.llm import bpe, pii
+from skilltide.llm.language_model import fit_language_model, score_texts
 from skilltide.llm.mixing import plan_mix
+from skilltide.llm.prefix_forest import nearest_neighbours
 from skilltide.llm.simhash import near_duplicate_groups
 from skilltide.llm.steps import stored
+from skilltide.llm.substrings import remove_repeats
 from skilltide.llm.texts import word_count
 from skilltide.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, toxicity
 
@@ -47,6 +50,29 @@ def token_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under word counts and under the attention model. Fold 1 is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    fitted = fit_language_model(docs.where(~in_fold(1)))
+    return score_texts(docs, fitted).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(fitted.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_ids",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest of all embeddings, by Euclidean distance, for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, with its offending sentences. Labels of fold 0 are held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -68,6 +94,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(sizes, SOURCE_WEIGHTS, "size").select("row.doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 20 words or more that occurred earlier."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash over 3-word shingles, and its group under links of at most 2 differing bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
