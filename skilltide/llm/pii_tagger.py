@@ -198,6 +198,7 @@ def _gradients(batch: tuple, weights: np.ndarray, transitions: np.ndarray) -> tu
 
     error = ended[first, row] @ follows * potential[first, end - first - 1, row] * ahead[end, row]
     error[np.flatnonzero(label), label[label > 0]] -= 1
+    error[:, 0] = 0
     by_feature = np.zeros_like(weights)
     np.add.at(by_feature, numbers, error[:, None, :])
     return by_feature, np.einsum("tri,trj->ij", ended[:length], starting) * follows - true_transitions
