@@ -7,9 +7,10 @@ from fractions import Fraction
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.functions.text import string_array
 from skilltide.operators.itemsets import baskets, cooccurrence, frequent_itemsets, with_item_totals
 from skilltide.scratch import checkpoint, save_and_reload
 
@@ -41,3 +42,28 @@ def skill_bundles(tagged: DataFrame, min_support: float = 0.01, min_size: int =
         F.col("weight").alias("n_postings"),
         (F.col("weight") / n_postings).alias("support"),
     )
+
+
+def study_plan(tagged: DataFrame) -> DataFrame:
+    """A greedy order in which to learn the skills. A posting is within reach once all of its skills are learned.
+
+    Each step takes the skill that brings the most further postings within reach, then the one that more
+    postings have, then the first by code point. It is one pass over the distinct skill sets, and the
+    driver sees one figure per skill.
+    """
+    skill_sets = save_and_reload(baskets(tagged, "skills")).where(F.size("items") > 0)
+
+    def postings_per_skill(sets: DataFrame, skills: Column) -> dict[str, int]:
+        return dict(sets.select(F.explode(skills).alias("skill"), "weight").groupBy("skill").sum("weight").collect())
+
+    n_postings, steps, n_reached = postings_per_skill(skill_sets, F.col("items")), [], 0
+    unlearned = sorted(n_postings)
+    while unlearned:
+        missing = F.array_intersect("items", string_array(unlearned))
+        gains = postings_per_skill(skill_sets, F.when(F.size(missing) == 1, missing))
+        skill = max(unlearned, key=lambda name: (gains.get(name, 0), n_postings[name]))
+        unlearned.remove(skill)
+        n_reached += gains.get(skill, 0)
+        steps.append((len(steps) + 1, skill, n_postings[skill], gains.get(skill, 0), n_reached))
+    plan = tagged.sparkSession.createDataFrame(steps, "step int, skill string, n_postings long, n_gained long, n_reached long")
+    return plan.withColumn("share", F.col("n_reached") / n_reached)

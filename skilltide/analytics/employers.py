@@ -6,6 +6,8 @@ skill before it ranks or compares anything.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,19 +101,26 @@ def name_variants(postings: DataFrame) -> DataFrame:
     return resolved.where(F.col("company") != F.col("usual_spelling"))
 
 
-def approx_hiring_companies(tagged: DataFrame, precision: int = 14) -> DataFrame:
-    """Distinct companies per week and skill, and to date, from HyperLogLog sketches.
+def company_sketches(tagged: DataFrame, precision: int = 14) -> DataFrame:
+    """``(ingest_week, skill, job_count, sketch)``: HyperLogLog summaries of the hiring companies, to be stored.
 
-    The relative error is about ``1.04 / sqrt(2 ** precision)``. The running figure merges the
-    weekly sketches and never returns to the postings.
+    They combine into any longer period without the postings. The relative error of an estimate is
+    about ``1.04 / sqrt(2 ** precision)``.
     """
     # Hashed first, because the sketch would ignore a company named by the empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("company"), precision)
-    weekly = (
-        explode_skills(dated(tagged).where(F.col("company").isNotNull()))
-        .groupBy("ingest_week", "skill")
-        .agg(F.count("*").alias("job_count"), sketch.alias("sketch"))
-    )
+    mentions = explode_skills(dated(tagged).where(F.col("company").isNotNull()))
+    return mentions.groupBy("ingest_week", "skill").agg(F.count("*").alias("job_count"), sketch.alias("sketch"))
+
+
+def hiring_companies(sketches: DataFrame) -> DataFrame:
+    """About how many companies hired for each skill in each week, and up to it."""
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("skill").orderBy("ingest_week"))
     estimates = {"companies_week": F.hll_sketch_estimate("sketch"), "companies_to_date": F.hll_sketch_estimate(to_date)}
-    return weekly.withColumns(estimates).drop("sketch")
+    return sketches.withColumns(estimates).drop("sketch")
+
+
+def companies_in_period(sketches: DataFrame, first_week: dt.date, last_week: dt.date) -> DataFrame:
+    """About how many companies hired for each skill from ``first_week`` through ``last_week``."""
+    weeks = sketches.where(F.col("ingest_week").between(first_week, last_week))
+    return weeks.groupBy("skill").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("companies"))

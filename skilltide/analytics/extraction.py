@@ -16,7 +16,9 @@ from skilltide.vocabulary import ATTRIBUTES, LabelRule, rules_table
 def substring_false_hits(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     """The words that give a posting a skill that it never names on its own, such as "trust" for rust."""
     text, skill = F.col("text"), F.col("skill")
-    false_hits = terms_where(skills, lambda term: has_substring(text, term) & ~F.regexp(text, token_pattern(term)))
+    false_hits = terms_where(
+        text, skills, lambda searched, term: has_substring(searched, term) & ~F.regexp(searched, token_pattern(term))
+    )
     return (
         explode_skills(with_text(postings).withColumn("skills", false_hits))
         .select("id", skill, F.explode(enclosing_words(text, skill)).alias("word"))

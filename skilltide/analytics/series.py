@@ -6,14 +6,13 @@ has a row for every week. A skill's window is therefore as long as the calendar
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import weeks_between
-from skilltide.operators.ranking import top_overall
-from skilltide.vocabulary import MAX_ENTRIES
 
 
 def in_time_order() -> WindowSpec:
@@ -38,11 +37,12 @@ def shares(calendar: DataFrame) -> DataFrame:
     )
 
 
-def significant_moves(calendar: DataFrame, threshold: float = 2.576) -> DataFrame:
+def significant_moves(calendar: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """The week-over-week changes in a skill's share that chance explains badly, by a two-proportion z-test.
 
     The largest deltas mostly follow the size of the feed. ``expected_count`` is what the skill
-    would have had at last week's share. The default threshold is the two-sided 1% level.
+    would have had at last week's share. Since every skill is tested, some would pass a fixed level
+    by chance, so each week's two-sided p-values are adjusted by the Benjamini-Hochberg rule.
     """
     count, total = F.col("job_count"), F.col("n_postings")
     count_before, total_before = F.col("prev_week_count"), F.col("total_before")
@@ -60,7 +60,22 @@ def significant_moves(calendar: DataFrame, threshold: float = 2.576) -> DataFram
         (count_before / total_before * total).alias("expected_count"),
         F.try_divide(count / total - count_before / total_before, error).alias("z_score"),
     )
-    return scored.where(F.abs("z_score") >= threshold)
+    tested = scored.where(F.col("z_score").isNotNull()).withColumn("p_value", _two_sided_p(F.col("z_score")))
+    week = Window.partitionBy("ingest_week")
+    scaled = F.col("p_value") / F.cume_dist().over(week.orderBy("p_value"))
+    adjusted = F.min("scaled").over(week.orderBy(F.desc("p_value")))
+    moves = tested.withColumn("scaled", scaled).withColumn("adjusted_p_value", adjusted).drop("scaled")
+    return moves.where(F.col("adjusted_p_value") <= false_discovery_rate)
+
+
+def _two_sided_p(z_score: Column) -> Column:
+    """The normal distribution's tails by Laplace's continued fraction, good to nine digits for p below 0.05.
+
+    It converges too slowly near 0, so a z-score within one half counts as one half.
+    """
+    z = F.greatest(F.abs(z_score), F.lit(0.5))
+    fraction = F.aggregate(F.sequence(F.lit(40), F.lit(1)), z, lambda below, step: z + step / below)
+    return math.sqrt(2 / math.pi) * F.exp(-z * z / 2) / fraction
 
 
 def streaks(calendar: DataFrame, min_weeks: int = 3) -> DataFrame:
@@ -124,4 +139,6 @@ def growth(calendar: DataFrame, n_weeks: int = 12) -> DataFrame:
         .groupBy("skill")
         .agg(F.sum("job_count").alias("total"), F.round(slope, 6).alias("slope"))
     )
-    return top_overall(fitted.where(F.col("total") > 0), [F.desc("slope"), "skill"], MAX_ENTRIES)
+    # One row per term of the vocabulary is ranked, however many postings there are.
+    rank = F.row_number().over(Window.orderBy(F.desc("slope"), "skill"))
+    return fitted.where(F.col("total") > 0).withColumn("rank", rank)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.text import normalized_tags, string_array
 from skilltide.vocabulary import skills_table
 
-_SKETCHES = 32
+_MIN_SKETCHES = 32
 
 
 def tag_agreement(tagged: DataFrame, skills: Sequence[str]) -> DataFrame:
@@ -49,7 +49,8 @@ def approx_frequent_tags(postings: DataFrame, skills: Sequence[str], min_share:
 
     # One sketch per share of the tags, so that no single task has to merge all partial sketches.
     top = F.call_function("approx_top_k", F.col("tag"), F.lit(n_reported), F.lit(n_tracked))
-    shards = uses.groupBy(F.pmod(F.xxhash64("tag"), F.lit(_SKETCHES))).agg(
+    n_sketches = max(_MIN_SKETCHES, postings.sparkSession.sparkContext.defaultParallelism)
+    shards = uses.groupBy(F.pmod(F.xxhash64("tag"), F.lit(n_sketches))).agg(
         top.alias("top"), F.count("*").alias("n_uses")
     )
     merged = shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("n_uses").alias("n_uses"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skilltide import schemas
 from skilltide.functions.keys import DEFAULT_PREFIX
-from skilltide.jobs import compaction, ingest, language_model, layers, report, weekly
+from skilltide.jobs import compaction, exchange, ingest, language_model, layers, recovery, report, weekly
 from skilltide.plans import named_queries
 from skilltide.session import build_session
 from skilltide.sources.lake import Lake
@@ -36,6 +36,10 @@ _OPTIONS = {
     "--as-of": {"type": dt.date.fromisoformat, "help": "report on the last week that was over on this day"},
     "--model": {"type": pkgutil.resolve_name, "help": "module:function that answers a prompt"},
     "--send": {"type": pkgutil.resolve_name, "help": "module:function that posts a text to the chat"},
+    "layer": {"choices": layers.STAGES, "help": "the stored layer"},
+    "stage": {"choices": tuple(exchange.NEEDED_COLUMNS), "help": "first stage to run"},
+    "path": {"help": "folder of the plain table, or for an export the folder to put it in"},
+    "--format": {"default": "parquet", "help": "any format that Spark reads and writes (default: %(default)s)"},
     "file": {"help": "JSON file of trend rows"},
     "week": {"nargs": "?", "help": "label of the week (default: current)"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -106,6 +110,18 @@ class Commands:
         """Copy the raw zone's small files into weekly folders."""
         _show(compaction.compact_raw_zone(self._lake()).orderBy("fetch_week"))
 
+    def salvage(self) -> None:
+        """Land the records of cut-off or pretty-printed raw files again, readably."""
+        _show(recovery.salvage_files(self._lake()).groupBy("path").count().orderBy("path"))
+
+    def export(self) -> None:
+        """Write a stored layer as a plain table for other tools, and print its path."""
+        print(exchange.export_layer(self._lake(), self.args.layer, self.args.path, self.args.format))
+
+    def start(self) -> None:
+        """Run a stage and all later ones from a plain table."""
+        exchange.start_from_table(self._lake(), self.args.stage, self.args.path, self.args.format, self._vocabulary())
+
     def prompt(self) -> None:
         """Fill a report prompt from a ready-made trend file."""
         _print_texts(report.prompt_from_file(self.spark, self.args.file, self.args.week, self.args.template), "prompt")
@@ -146,6 +162,9 @@ _COMMANDS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.report: (*_LAKE, *_PROMPT),
     Commands.narrate: (*_LAKE, *_PROMPT, "--model", "--send"),
     Commands.compact: _LAKE,
+    Commands.salvage: _LAKE,
+    Commands.export: ("layer", "path", "--format", *_LAKE),
+    Commands.start: ("stage", "path", "--format", *_LAKE, *_VOCABULARY),
     Commands.prompt: ("file", "week", "--template"),
     Commands.query: ("name", "--data", "--out"),
 }

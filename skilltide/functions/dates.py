@@ -21,6 +21,18 @@ def posting_day(published: str | Column) -> Column:
     return F.when(day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d"), day.try_cast("date"))
 
 
+def epoch_day(published: str | Column) -> Column:
+    """The UTC day of a publication time that is 9 or 10 digits of seconds since 1970, else null."""
+    seconds = F.regexp_extract(published, r"\A[0-9]{9,10}\z", 0).try_cast("long")
+    return utc_day(F.timestamp_seconds(seconds))
+
+
+def day_first_day(published: str | Column) -> Column:
+    """The day that a publication time starts with if that is written ``dd/MM/yyyy``, else null."""
+    parts = [F.regexp_extract(published, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})", number) for number in (3, 2, 1)]
+    return posting_day(F.concat_ws("-", *parts))
+
+
 def week_of(day: str | Column) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")

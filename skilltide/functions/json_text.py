@@ -2,20 +2,23 @@
 
 ``from_json`` alone is too forgiving to validate a payload: it accepts single quotes, stops after
 the first value and returns a string element without its quotes. These expressions close those
-gaps. Integers are carried exactly and other numbers as doubles.
+gaps. It also rewrites every number that is not a plain integer, so those are wrapped in strings
+before the parse and unwrapped after it, and keep the digits that they were written with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skilltide.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_END_MARK = "end of the wrapped document"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# From the last match, past whole strings and plain integers, to the next number of any other form.
+_NEXT_DECIMAL = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+_MAY_HAVE_DECIMAL = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 
 
 def array_objects(text: Column) -> Column:
@@ -23,26 +26,33 @@ def array_objects(text: Column) -> Column:
 
     An entry is the element's JSON text if that is an object, and null if it is anything else.
     """
-    elements = _array_elements(text)
-    # A string that starts with a brace would pass for an object. In the rare text that has one,
-    # a second reading with those strings padded tells the two apart.
-    has_lookalike = text.contains('"{') | text.contains('"\\u007')
-    padded = _array_elements(F.regexp_replace(text, r'"(?=\{|\\u007)', '" '))
-    return F.when(
-        has_lookalike, F.zip_with(elements, padded, lambda element, kind: F.when(kind.startswith("{"), element))
-    ).otherwise(F.transform(elements, lambda element: F.when(element.startswith("{"), element)))
+
+    def objects(elements: Column) -> Column:
+        return F.transform(elements, lambda element: F.when(element.startswith("{"), element))
+
+    def exact_objects(mark: Column) -> Column:
+        # A string that starts with a brace would pass for an object. A reading with those strings padded
+        # tells the two apart; it also validates the text, which the wrapped numbers could not.
+        kinds = objects(_array_elements(F.regexp_replace(text, r'"(?=\{|\\u007)', '" '), mark))
+        elements = _array_elements(_wrapped(text, mark), mark)
+        return F.zip_with(kinds, elements, lambda kind, element: F.when(kind.isNotNull(), _unwrapped(element, mark)))
+
+    needs_care = text.contains('"{') | text.contains('"\\u007') | text.rlike(_MAY_HAVE_DECIMAL)
+    return let(
+        _mark(text), lambda mark: F.when(needs_care, exact_objects(mark)).otherwise(objects(_array_elements(text, mark)))
+    )
 
 
 def only_objects(text: Column) -> Column:
     """The objects of ``text`` if it is exactly one JSON array of nothing but objects, else null."""
-    return _once(array_objects(text), lambda found: F.when(F.forall(found, lambda entry: entry.isNotNull()), found))
+    return let(array_objects(text), lambda found: F.when(F.forall(found, lambda entry: entry.isNotNull()), found))
 
 
 def document_objects(text: Column) -> Column:
     """The objects of ``text`` if it is exactly one JSON object or array of objects, else null."""
     is_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
     as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    return _once(only_objects(as_array), lambda found: F.when(~is_object | (F.size(found) == 1), found))
+    return let(only_objects(as_array), lambda found: F.when(~is_object | (F.size(found) == 1), found))
 
 
 def has_key(json_object: Column, key: str) -> Column:
@@ -52,7 +62,21 @@ def has_key(json_object: Column, key: str) -> Column:
 
 def typed_fields(json_object: Column, schema: T.StructType | str) -> Column:
     """The object as a struct. A mistyped field becomes null, or its JSON text if it is a string field."""
-    return F.from_json(json_object, schema, _STRICT)
+    schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def restored(value: Column, kind: T.DataType, mark: Column) -> Column:
+        if isinstance(kind, T.ArrayType):
+            return F.transform(value, lambda element: restored(element, kind.elementType, mark))
+        return _unwrapped(value, mark) if isinstance(kind, T.StringType) else value
+
+    def exact_fields(mark: Column) -> Column:
+        return let(
+            F.from_json(_wrapped(json_object, mark), schema, _STRICT),
+            lambda row: F.struct(*(restored(row[field.name], field.dataType, mark).alias(field.name) for field in schema)),
+        )
+
+    exact = let(_mark(json_object), exact_fields)
+    return F.when(json_object.rlike(_MAY_HAVE_DECIMAL), exact).otherwise(F.from_json(json_object, schema, _STRICT))
 
 
 def field_types(json_object: Column) -> Column:
@@ -68,7 +92,7 @@ def field_types(json_object: Column) -> Column:
         names = F.reverse(fields.field)
         return F.filter(F.reverse(fields), lambda field, index: F.array_position(names, field.field) == index + 1)
 
-    return _once(F.transform(entries, describe), last_of_each_key)
+    return let(F.transform(entries, describe), last_of_each_key)
 
 
 def _json_type(marked_value: Column) -> Column:
@@ -83,15 +107,25 @@ def _json_type(marked_value: Column) -> Column:
     )
 
 
-def _array_elements(text: Column) -> Column:
-    # The parser reaches the mark as the second item only if the text before it is a single array.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
-    return _once(
-        F.from_json(wrapped, "array<array<string>>", _STRICT),
-        lambda items: F.when((F.size(items) == 2) & (F.get(items, 1) == F.array(F.lit(_END_MARK))), F.get(items, 0)),
-    )
+def _mark(text: Column) -> Column:
+    """A string that ``text`` cannot hold, even if it was written to: its own digest."""
+    return F.sha2(text, 256)
+
+
+def _wrapped(text: Column, mark: Column) -> Column:
+    return F.regexp_replace(text, F.lit(_NEXT_DECIMAL), F.concat(F.lit('$1"#'), mark, F.lit("$2#"), mark, F.lit('"')))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _unwrapped(text: Column, mark: Column) -> Column:
+    """Undo :func:`_wrapped`, within JSON text or in the value of a wrapping string."""
+    tag, quote = F.concat(F.lit("#"), mark), F.lit('"')
+    return F.replace(F.replace(F.replace(text, F.concat(quote, tag)), F.concat(tag, quote)), tag)
+
+
+def _array_elements(text: Column, mark: Column) -> Column:
+    # The parser reaches the mark as the second item only if the text before it is a single array.
+    followed = F.concat(F.lit("["), text, F.lit(',["'), mark, F.lit('"]]'))
+    return let(
+        F.from_json(followed, "array<array<string>>", _STRICT),
+        lambda items: F.when((F.size(items) == 2) & (F.get(items, 1) == F.array(mark)), F.get(items, 0)),
+    )

@@ -9,7 +9,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skilltide.vocabulary import MAX_ENTRIES, TOO_MANY_ENTRIES, UNSPECIFIED, LabelRule
+from skilltide.functions.binding import let
+from skilltide.vocabulary import UNSPECIFIED, LabelRule
+
+# Up to this many terms or rules each become generated code. A longer list is looped over, with the same result.
+MAX_COMPILED = 256
 
 # What may not touch a whole token. Unlike \b, this also suits terms that end in a symbol (c++, c#).
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
@@ -51,16 +55,22 @@ def has_substring(text: Column, phrase: str | Column) -> Column:
 
 def has_token(text: Column, phrase: str | Column) -> Column:
     """Whether ``phrase`` occurs in ``text`` as a whole token."""
-    # The plain search is several times cheaper and rules out most rows.
-    return has_substring(text, phrase) & F.regexp(text, token_pattern(phrase))
-
-
-def terms_where(terms: Iterable[str], holds: Callable[[str], Column]) -> Column:
-    """The distinct lower-case ``terms`` for which the condition ``holds``, in code-point order; never null."""
-    absent = F.lit(_ABSENT)
-    found = [F.nvl(F.when(holds(term), term), absent) for term in sorted(set(terms))]
-    if len(found) > MAX_ENTRIES:
-        raise ValueError(TOO_MANY_ENTRIES)
+    matches = F.regexp(text, token_pattern(phrase))
+    if isinstance(phrase, str):
+        # The plain search is several times cheaper and rules out most rows.
+        return has_substring(text, phrase) & matches
+    # A pattern made from a column is compiled anew for each row. Mostly the first occurrence decides without it.
+    place = F.position(phrase, text)
+    neighbours = F.concat(F.right(F.left(text, place - 1), F.lit(1)), F.substring(text, place + F.length(phrase), 1))
+    return has_substring(text, phrase) & (~neighbours.rlike(WORD_CHARACTER) | matches)
+
+
+def terms_where(text: Column, terms: Iterable[str], holds: Callable[[Column, str | Column], Column]) -> Column:
+    """The distinct lower-case ``terms`` for which ``holds(text, term)``, in code-point order; never null."""
+    terms, absent = sorted(set(terms)), F.lit(_ABSENT)
+    if len(terms) > MAX_COMPILED:
+        return let(text, lambda bound: F.filter(string_array(terms), lambda term: holds(bound, term)))
+    found = [F.nvl(F.when(holds(text, term), term), absent) for term in terms]
     # array_remove keeps the stage in generated code, where filter and array_compact would not.
     return F.array_remove(F.array(absent, *found), absent)
 
@@ -70,12 +80,16 @@ def find_terms(text: Column, terms: Iterable[str], whole_tokens: bool = False) -
 
     Pass ``text`` as a named column, not as an expression, since it is searched once per term.
     """
-    return terms_where(terms, lambda term: (has_token if whole_tokens else has_substring)(text, term))
+    return terms_where(text, terms, has_token if whole_tokens else has_substring)
 
 
-def first_label(text: Column, rules: Iterable[LabelRule], default: str = UNSPECIFIED) -> Column:
+def first_label(text: Column, rules: Sequence[LabelRule], default: str = UNSPECIFIED) -> Column:
     """The label of the first rule whose phrase occurs anywhere in lower-case ``text``."""
-    return F.coalesce(*(F.when(has_token(text, rule.phrase), rule.label) for rule in rules), F.lit(default))
+    if len(rules) <= MAX_COMPILED:
+        return F.coalesce(*(F.when(has_token(text, rule.phrase), rule.label) for rule in rules), F.lit(default))
+    listed = F.from_json(F.lit(json.dumps([rule._asdict() for rule in rules])), "array<struct<label:string,phrase:string>>")
+    matching = let(text, lambda bound: F.filter(listed, lambda rule: has_token(bound, rule.phrase)))
+    return F.coalesce(F.get(matching, 0).label, F.lit(default))
 
 
 def words(text: Column, pattern: str = f"{WORD_CHARACTER}+") -> Column:

@@ -112,8 +112,12 @@ def extract_skills(
     The budget goes where the vocabulary is most likely to have missed something: to the postings
     with a description and the fewest matched skills. ``new_terms`` are the answers outside the
     vocabulary. The ``status`` is answered, unreadable, or pending while no model has answered.
+    Each run moves on past the postings that have an answer, and returns the rows of its own batch.
     """
+    table = lake.table("model_skills", key=["id"])
     candidates = with_skills(postings.where(F.trim("description") != ""), skills).select("id", "skills")
+    if table.exists():
+        candidates = candidates.join(table.read().where(F.col("status") != "pending"), "id", "left_anti")
     chosen = save_and_reload(top_overall(candidates, [F.size("skills"), F.xxhash64("id"), "id"], budget))
     prompt = F.concat(F.lit(EXTRACTION_INSTRUCTIONS), F.concat_ws("\n", "position", "description"))
     requests = save_and_reload(
@@ -129,8 +133,7 @@ def extract_skills(
         .when(F.col("model_skills").isNull(), "unreadable")
         .otherwise("answered")
     )
-    table = lake.table("model_skills")
-    table.overwrite(
+    table.upsert(
         answered.select(
             "id",
             "rank",
@@ -141,4 +144,4 @@ def extract_skills(
             "prompt",
         )
     )
-    return table.read()
+    return table.lookup(chosen)

@@ -35,7 +35,8 @@ def build_bronze(lake: Lake, copies: DataFrame | None = None) -> None:
 
 def build_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
     """Store every bronze posting with its skills, seniority, work mode and week."""
-    lake.silver.overwrite(enrich(lake.bronze.read(), vocabulary), basis=lake.bronze.latest().version)
+    tagged = enrich(lake.bronze.read(), vocabulary)
+    lake.silver.overwrite(tagged, basis=lake.bronze.latest().version, logic=vocabulary.digest())
 
 
 def build_gold(lake: Lake) -> None:

@@ -1,8 +1,9 @@
-"""Folding a batch of newly landed copies into the stored layers, at a cost that follows the batch.
+"""Folding a batch of newly landed copies into the stored layers.
 
-The stored postings are read for their keys only, text is matched only for copies that win, and
-gold is corrected by what came and went instead of being counted again. Every step can be repeated:
-a copy that is already stored is not newer than itself, so it changes nothing.
+Only the buckets of the batch's keys are read, text is matched only for copies that win, and gold is
+corrected by what came and went instead of being counted again. A batch with more keys than there
+are buckets still reads every stored key. Every step can be repeated: a copy that is already stored
+is not newer than itself, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def with_action(batch: DataFrame, table: Table, version: Sequence[str]) -> DataF
         return batch.withColumn("action", F.lit(INSERTED))
     # With the batch's size known, Spark can filter the table by its keys and leave the rest unshuffled.
     batch = save_and_reload(batch)
-    stored = table.read().join(batch.select(*table.key), table.key, "left_semi")
+    stored = table.lookup(batch)
     compared = batch.join(stored.select(*table.key, F.struct(*version).alias("stored")), table.key, "left")
     action = (
         F.when(F.col("stored").isNull(), INSERTED).when(F.struct(*version) > F.col("stored"), UPDATED).otherwise(STALE)
@@ -56,12 +57,12 @@ def merge_bronze(lake: Lake, copies: DataFrame) -> DataFrame:
 
 
 def merge_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
-    """Tag and upsert the postings that changed in bronze. After a change of vocabulary, rebuild silver instead."""
-    difference = lake.bronze.unseen_by(lake.silver)
+    """Tag and upsert the postings that changed in bronze. Silver is rebuilt if it was made with another vocabulary."""
+    difference = lake.bronze.unseen_by(lake.silver, vocabulary.digest())
     if difference is None:
         build_silver(lake, vocabulary)
     else:
-        lake.silver.upsert(enrich(difference.added, vocabulary), basis=lake.bronze.latest().version)
+        lake.silver.upsert(enrich(difference.added, vocabulary), lake.bronze.latest().version, vocabulary.digest())
 
 
 def merge_gold(lake: Lake) -> DataFrame:

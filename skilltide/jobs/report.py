@@ -14,13 +14,15 @@ from skilltide.sources.files import StoragePath
 from skilltide.sources.lake import Lake
 
 
-def prepare_report(lake: Lake, template: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+def prepare_report(
+    lake: Lake, template: str | None = None, as_of: dt.date | None = None, gold: DataFrame | None = None
+) -> DataFrame:
     """Store the prompt for gold's latest week in the table ``report_prompt``, and return it.
 
-    With ``as_of``, a week that was still filling on that day is passed over.
+    With ``as_of``, a week that was still filling on that day is passed over. ``gold`` replaces the stored layer.
     """
-    table = lake.table("report_prompt")
-    table.overwrite(report.prompts(latest_week(lake.gold.read(), as_of), template or REPORT_TEMPLATE))
+    table, gold = lake.table("report_prompt"), lake.gold.read() if gold is None else gold
+    table.overwrite(report.prompts(latest_week(gold, as_of), template or REPORT_TEMPLATE))
     return table.read()
 
 

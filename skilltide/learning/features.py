@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.text import WORD_CHARACTER, words
 
+logger = logging.getLogger(__name__)
+
 # A word, kept whole across the dots and closing symbols of names such as node.js, c# and c++20.
 TOKEN = rf"{WORD_CHARACTER}++(?:\.{WORD_CHARACTER}++)*+[+#]*+{WORD_CHARACTER}*+"
 
@@ -58,3 +61,9 @@ def ready_to_fit(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
         yield laid_out
     finally:
         laid_out.unpersist()
+
+
+def warn_at_limit(what: str, n_iterations: int, max_iterations: int) -> None:
+    """Say so if a fit stopped because it ran out of iterations and not because it reached its tolerance."""
+    if n_iterations >= max_iterations:
+        logger.warning("The model of %s has not converged after %d iterations.", what, n_iterations)

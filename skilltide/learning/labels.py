@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.text import string_array
-from skilltide.learning.features import hashed, marked, pairs, ready_to_fit, tokens
-from skilltide.operators.reviews import training_set, with_review
+from skilltide.learning.features import hashed, marked, pairs, ready_to_fit, tokens, warn_at_limit
+from skilltide.operators.reviews import TRAIN, with_review
 from skilltide.operators.tagging import with_text
+from skilltide.scratch import save_and_reload
 
 N_FEATURES = 1 << 15
-MAX_LABELS = 100
+# The fit stops when its loss improves by less than this share.
+TOLERANCE = 1e-3
 
 # The text starts with the title, whose words say more than the same words further down.
 _TITLE_WORDS = 5
@@ -22,17 +24,16 @@ _TITLE_WORDS = 5
 _PENALTY = 10.0
 
 
-def predict_label(postings: DataFrame, reviews: DataFrame, attribute: str, max_iterations: int = 25) -> DataFrame:
+def predict_label(postings: DataFrame, reviews: DataFrame, attribute: str, max_iterations: int = 200) -> DataFrame:
     """``(id, split, predicted, confidence)`` for every posting; null if no review can be learned from.
 
     Only reviews that are not held out are used, so the ``holdout`` split measures the model fairly.
     """
-    examples = training_set(postings, reviews, attribute)
-    counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"The reviews use more than {MAX_LABELS} different labels for {attribute}.")
+    everyone = _featurized(with_review(postings, reviews, attribute)).select("id", "split", "label", "features")
+    everyone = save_and_reload(everyone)
+    examples = everyone.where(F.col("split") == TRAIN)
+    counts = dict(examples.groupBy("label").count().collect())
     labels, n_examples = sorted(counts), sum(counts.values())
-    everyone = with_review(postings, reviews, attribute)
 
     if len(labels) < 2:
         predicted, confidence = F.lit(labels[0] if labels else None), F.lit(1.0 if labels else None)
@@ -43,12 +44,14 @@ def predict_label(postings: DataFrame, reviews: DataFrame, attribute: str, max_i
             regParam=_PENALTY / n_examples,
             standardization=False,
             maxIter=max_iterations,
+            tol=TOLERANCE,
             rawPredictionCol="",
         )
         label_number = (F.array_position(names, F.col("label")) - 1).alias("label")
-        with ready_to_fit(_featurized(examples).select("id", label_number, "features"), "id", n_examples) as rows:
+        with ready_to_fit(examples.select("id", label_number, "features"), "id", n_examples) as rows:
             model = learner.fit(rows)
-        everyone = model.transform(_featurized(everyone).drop("label"))
+        warn_at_limit(attribute, model.summary.totalIterations, max_iterations)
+        everyone = model.transform(everyone.drop("label"))
         predicted = names[F.col("prediction").cast("int")]
         confidence = F.round(F.array_max(vector_to_array("probability")), 6)
     return everyone.select(

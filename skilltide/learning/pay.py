@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.pay import PLAUSIBLE_PAY, plausible_pay
 from skilltide.functions.text import normalized, normalized_tags, search_text
-from skilltide.learning.features import hashed, marked, pairs, ready_to_fit, tokens
+from skilltide.learning.features import hashed, marked, pairs, ready_to_fit, tokens, warn_at_limit
 from skilltide.operators.itemsets import cooccurrence
+from skilltide.operators.linear import solve
 from skilltide.operators.reviews import HOLDOUT, TRAIN, UNLABELLED
-from skilltide.scratch import checkpoint
+from skilltide.scratch import checkpoint, save_and_reload
 
 N_FEATURES = 1 << 16
+# The fit stops when its loss improves by less than this share.
+TOLERANCE = 1e-3
+# Normal equations with up to this many unknowns are solved on the driver, and larger ones by Spark.
+MAX_DENSE_TRAITS = 500
 
 # The L2 penalty of the estimator on the summed loss, so that it weighs less as the data grows.
 _PENALTY = 12.0
@@ -26,7 +31,7 @@ _PENALTY = 12.0
 _INTERCEPT, _LEVEL, _SKILL = "intercept", "level", "skill"
 
 
-def estimate_pay(postings: DataFrame, train_before: dt.datetime, max_iterations: int = 30) -> DataFrame:
+def estimate_pay(postings: DataFrame, train_before: dt.datetime, max_iterations: int = 200) -> DataFrame:
     """``(id, split, pay, estimate)`` for every posting, from its title, text, company, place and tags.
 
     The model is a ridge regression fitted on the postings with plausible pay that were fetched
@@ -34,20 +39,22 @@ def estimate_pay(postings: DataFrame, train_before: dt.datetime, max_iterations:
     """
     pay = F.col("pay")
     split = F.when(pay.isNull(), UNLABELLED).when(F.col("fetched_at") < F.lit(train_before), TRAIN).otherwise(HOLDOUT)
-    everyone = postings.withColumn("pay", plausible_pay()).withColumn("split", split)
+    everyone = _featurized(postings.withColumn("pay", plausible_pay()).withColumn("split", split))
+    everyone = save_and_reload(everyone.select("id", "split", pay, "features"))
     examples = everyone.where(F.col("split") == TRAIN).withColumn("label", F.log(pay))
     n_examples = examples.count()
     if not n_examples:
         return everyone.select("id", "split", pay, F.lit(None).cast("double").alias("estimate"))
 
     learner = LinearRegression(
-        regParam=_PENALTY / n_examples, standardization=False, solver="l-bfgs", maxIter=max_iterations
+        regParam=_PENALTY / n_examples, standardization=False, solver="l-bfgs", maxIter=max_iterations, tol=TOLERANCE
     )
-    with ready_to_fit(_featurized(examples).select("id", "label", "features"), "id", n_examples) as rows:
-        scored = learner.fit(rows).transform(_featurized(everyone))
+    with ready_to_fit(examples.select("id", "label", "features"), "id", n_examples) as rows:
+        model = learner.fit(rows)
+        warn_at_limit("pay", model.summary.totalIterations, max_iterations)
     lowest, highest = (F.lit(math.log(bound)) for bound in PLAUSIBLE_PAY)
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
-    return scored.select("id", "split", pay, F.round(estimate, 2).alias("estimate"))
+    return model.transform(everyone).select("id", "split", pay, F.round(estimate, 2).alias("estimate"))
 
 
 def skill_premiums(tagged: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -61,25 +68,29 @@ def skill_premiums(tagged: DataFrame, penalty: float = 1.0) -> DataFrame:
     groups = checkpoint(
         paid.groupBy(traits.alias("items")).agg(F.count("*").alias("weight"), F.sum(F.log("pay")).alias("log_pay"))
     )
-    totals = groups.select(F.explode("items").alias("trait"), "weight", "log_pay").groupBy("trait").agg(
-        F.sum("weight").alias("n_postings"), F.sum("log_pay").alias("log_pay")
-    )
-    coefficients = _solve(cooccurrence(groups).collect(), dict(totals.select("trait", "log_pay").collect()), penalty)
-
-    trait = F.col("trait")
-    coefficient = F.from_json(F.lit(json.dumps(coefficients)), "map<string,double>")[trait]
-    return totals.where(trait.startswith(f"{_SKILL}=")).select(
-        F.substr(trait, F.lit(len(_SKILL) + 2)).alias("skill"), "n_postings", F.exp(coefficient).alias("pay_factor")
-    )
-
-
-def _solve(products: list[tuple[str, str, int]], log_pay: dict[str, float], penalty: float) -> dict[str, float]:
-    place = {trait: index for index, trait in enumerate(sorted(log_pay))}
-    gram = np.diag([0.0 if trait == _INTERCEPT else penalty for trait in place])
-    for a, b, n_postings in products:
-        gram[place[a], place[b]] += n_postings
-        gram[place[b], place[a]] = gram[place[a], place[b]]
-    return dict(zip(place, np.linalg.solve(gram, np.array([log_pay[trait] for trait in place])).tolist()))
+    per_trait = groups.select(F.explode("items").alias("a"), "weight", "log_pay").groupBy("a")
+    totals = save_and_reload(per_trait.agg(F.sum("weight").alias("n_postings"), F.sum("log_pay").alias("target")))
+
+    a, b = F.col("a"), F.col("b")
+    ridge = F.when((a == b) & (a != _INTERCEPT), float(penalty)).otherwise(0.0)
+    gram = cooccurrence(groups).select(a, b, (F.col("weight") + ridge).alias("value"))
+    n_traits, largest = totals.agg(F.count("*"), F.max("target")).first()
+    if n_traits <= MAX_DENSE_TRAITS:
+        coefficients = _solve_dense(gram, totals)
+    else:
+        coefficients = solve(gram.union(gram.where(a != b).select(b, a, "value")), totals, 1e-13 * largest)
+    skills = totals.join(coefficients, "a").where(a.startswith(f"{_SKILL}="))
+    return skills.select(F.substr(a, F.lit(len(_SKILL) + 2)).alias("skill"), "n_postings", F.exp("x").alias("pay_factor"))
+
+
+def _solve_dense(upper_half: DataFrame, targets: DataFrame) -> DataFrame:
+    wanted = dict(sorted(targets.select("a", "target").collect()))
+    place = {trait: index for index, trait in enumerate(wanted)}
+    matrix = np.zeros((len(place), len(place)))
+    for a, b, value in upper_half.collect():
+        matrix[place[a], place[b]] = matrix[place[b], place[a]] = value
+    solution = np.linalg.solve(matrix, np.array(list(wanted.values())))
+    return targets.sparkSession.createDataFrame(pa.table({"a": pa.array(list(place), pa.string()), "x": solution}))
 
 
 def _featurized(postings: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.learning.features import ready_to_fit
+from skilltide.learning.features import ready_to_fit, warn_at_limit
 from skilltide.operators.itemsets import baskets
 from skilltide.operators.ranking import top_overall
 from skilltide.scratch import checkpoint, save_and_reload
 
 
-def role_clusters(tagged: DataFrame, skills: Sequence[str], k: int = 8, seed: int = 7) -> DataFrame:
+def role_clusters(
+    tagged: DataFrame, skills: Sequence[str], k: int = 8, seed: int = 7, max_iterations: int = 200
+) -> DataFrame:
     """``(id, n_skills, cluster)`` for each posting that has a skill, by k-means over 0/1 skill vectors.
 
     The model is fitted on the distinct skill sets, each weighted by its postings. That gives the
@@ -28,9 +30,11 @@ def role_clusters(tagged: DataFrame, skills: Sequence[str], k: int = 8, seed: in
         clusters = top_overall(skill_sets, ["items"], k).select("items", (F.col("rank") - 1).alias("cluster"))
     else:
         encoder = CountVectorizerModel.from_vocabulary(list(skills), inputCol="items", outputCol="features")
-        learner = KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=1e-3, predictionCol="cluster")
+        learner = KMeans(k=k, seed=seed, weightCol="weight", maxIter=max_iterations, tol=1e-3, predictionCol="cluster")
         with ready_to_fit(encoder.transform(skill_sets), "items", n_sets) as vectors:
-            assigned = save_and_reload(learner.fit(vectors).transform(vectors).select("items", "weight", "cluster"))
+            model = learner.fit(vectors)
+            assigned = save_and_reload(model.transform(vectors).select("items", "weight", "cluster"))
+        warn_at_limit("role types", model.summary.numIter, max_iterations)
         clusters = without_empty_clusters(assigned, k)
     return postings.join(clusters, "items").select("id", F.size("items").alias("n_skills"), "cluster")
 

@@ -63,6 +63,7 @@ def predict(postings: DataFrame, model: SkillModel) -> DataFrame:
 
 def predict_skills(postings: DataFrame, reviews: DataFrame, skills: Sequence[str]) -> DataFrame:
     """Fit the model and return ``(id, split, predicted)`` for every posting."""
+    postings = save_and_reload(postings.select("id", "position", "description"))
     found = predict(postings, fit(postings, reviews, skills))
     everyone = with_review(postings.select("id"), reviews, "skills").join(found, "id", "left")
     return everyone.select("id", "split", F.coalesce("predicted", string_array([])).alias("predicted"))

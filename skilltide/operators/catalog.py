@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.functions.text import has_token, words
+from skilltide.functions.text import find_terms, has_token, words
 from skilltide.operators.tagging import with_text
 from skilltide.scratch import BROADCAST_LIMIT_BYTES, fits_broadcast
 
@@ -28,15 +28,18 @@ def catalog_mentions(
 ) -> DataFrame:
     """``(id, *keep, skill_id)`` once for each entry that has a phrase in the posting as a whole token."""
     by_length = F.transform(words(F.col("phrase")), lambda word: F.struct(F.length(word), word.alias("word")))
-    # A phrase of symbols alone is filed under the empty word, which every posting is given.
-    index = catalog_phrases(catalog).withColumn("word", F.coalesce(F.array_max(by_length).word, F.lit("")))
+    index = catalog_phrases(catalog).withColumn("longest", F.array_max(by_length).word)
+    # A phrase of symbols alone is filed under its first, which a posting is given only if its text has it.
+    index = index.withColumn("word", F.coalesce("longest", F.substring("phrase", 1, 1)))
+    symbols = [row.word for row in index.where(F.col("longest").isNull()).select("word").distinct().collect()]
 
     texts = with_text(postings).select("id", *keep, "text")
-    tokens = texts.withColumn("word", F.explode(F.array_append(F.array_distinct(words(F.col("text"))), "")))
+    keys = F.concat(F.array_distinct(words(F.col("text"))), find_terms(F.col("text"), symbols))
+    tokens = texts.withColumn("word", F.explode_outer(keys))
     if fits_broadcast(index, broadcast_limit):
         candidates = tokens.join(F.broadcast(index), "word")
     else:
         # The text is fetched afterwards, so that it is shuffled once and not once per word.
         candidates = tokens.select("id", "word").join(index, "word").join(texts, "id")
-    confirmed = (F.col("phrase") == F.col("word")) | has_token(F.col("text"), F.col("phrase"))
+    confirmed = F.col("phrase").eqNullSafe(F.col("longest")) | has_token(F.col("text"), F.col("phrase"))
     return candidates.where(confirmed).select("id", *keep, "skill_id").distinct()

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.operators.linear import solve
 from skilltide.scratch import checkpoint, save_and_reload
 
 # A task holds about this many edges at a time.
@@ -83,7 +84,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     totals = links.groupBy("a").agg(F.sum("weight").cast("double").alias("total"), F.count("*").alias("degree"))
     totals = save_and_reload(totals)
     matrix = links.select("a", "b", -damping * F.col("weight")).union(totals.select("a", "a", "total"))
-    solution = _solve_for_ones(save_and_reload(matrix.toDF("a", "b", "value")), tolerance)
+    solution = solve(matrix.toDF("a", "b", "value"), totals.select("a", F.lit(1.0).alias("target")), tolerance)
 
     linked = solution.join(totals, "a").select(
         F.col("a").alias("node"), "degree", (F.col("x") * F.col("total")).alias("score")
@@ -92,30 +93,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     return everyone.withColumn("score", F.col("score") / everyone.agg(F.sum("score")).scalar())
 
 
-def _solve_for_ones(matrix: DataFrame, tolerance: float) -> DataFrame:
-    """``(a, x)`` that brings every row of a positive definite ``(a, b, value)`` matrix within ``tolerance`` of 1.
-
-    These are conjugate gradients, scaled by the diagonal, with the residual r, the direction p and
-    its image q. The vectors stay distributed; each step is one join and one aggregation.
-    """
-    a, b, value, x, r, p, q = map(F.col, ("a", "b", "value", "x", "r", "p", "q"))
-    diagonal = F.col("diagonal")
-    # A node's own figures reach its group over its diagonal entry.
-    carried = [F.max(F.when(a == b, own)).alias(name) for name, own in dict(diagonal=value, x=x, r=r, p=p).items()]
-    sums = [F.sum(term) for term in (r * r / diagonal, p * q, r * q / diagonal, q * q / diagonal)]
-
-    vectors = matrix.where(a == b).select(b, F.lit(0.0).alias("x"), F.lit(1.0).alias("r"), (1 / value).alias("p"))
-    while True:
-        step = save_and_reload(matrix.join(vectors, "b").groupBy(a).agg(*carried, F.sum(value * p).alias("q")))
-        worst, rr, pq, rq, qq = step.agg(F.max(F.abs(r)), *sums).first()
-        if worst is None or worst < tolerance:
-            return step.select(a, x)
-        length = rr / pq
-        turn = (rr - 2 * length * rq + length**2 * qq) / rr
-        residual = r - length * q
-        vectors = step.select(a, x + length * p, residual, residual / diagonal + turn * p).toDF("b", "x", "r", "p")
-
-
 def _local_stars(edges: DataFrame) -> DataFrame:
     """Edges with the same components: each node tied to the least that it reaches in its own chunk of edges."""
     chunk_rows = _CHUNK_ROWS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.jobs import compaction, ingest, layers
+from skilltide.jobs import compaction, ingest, layers, recovery
 from skilltide.plans import views
 from skilltide.sources.inputs import Inputs
 from skilltide.sources.lake import Lake
@@ -29,3 +29,8 @@ def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the small raw files into weekly folders, and count what each week holds."""
     return compaction.compact_raw_zone(views.restored_lake(Inputs(spark, data_dir)))
+
+
+def salvage_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings in cut-off or pretty-printed raw files, landed again so that the bronze stage reads them."""
+    return recovery.salvage_files(views.restored_lake(Inputs(spark, data_dir)))

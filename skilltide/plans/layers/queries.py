@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.analytics.extraction import count_differences
-from skilltide.jobs import layers, merge, weekly
+from skilltide.jobs import exchange, layers, merge, recovery, weekly
 from skilltide.operators.dedupe import with_copy_facts
 from skilltide.operators.tagging import enrich
 from skilltide.plans import views
 from skilltide.schemas import POSTING_FIELDS
+from skilltide.scratch import new_folder
 from skilltide.sources.inputs import Inputs
 from skilltide.sources.lake import Lake
 from skilltide.vocabulary import Vocabulary
@@ -99,3 +102,21 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = inputs.read("raw_postings")
     layers.rebuild(lake, Vocabulary(inputs.skills), copies=landed)
     return layers.reconcile(lake, landed)
+
+
+def recovered_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each week and skill gains when undated postings are given a week after all."""
+    inputs = Inputs(spark, data_dir)
+    return recovery.recover_weeks(Lake.scratch(spark), inputs.read("raw_postings"), inputs.skills)
+
+
+def export_layers(spark: SparkSession, data_dir: str, formats: Sequence[str] = ("parquet", "orc")) -> DataFrame:
+    """Export the three layers as plain tables in each format, and take control totals from the exports."""
+    inputs, lake, root = Inputs(spark, data_dir), Lake.scratch(spark), new_folder(spark, "export")
+    layers.rebuild(lake, Vocabulary(inputs.skills), copies=inputs.read("raw_postings"))
+
+    def totals(fmt: str, layer: str) -> DataFrame:
+        exported = spark.read.format(fmt).load(exchange.export_layer(lake, layer, root, fmt))
+        return exchange.control_totals(exported).select(F.lit(fmt).alias("format"), F.lit(layer).alias("layer"), "*")
+
+    return reduce(DataFrame.union, [totals(fmt, layer) for fmt in formats for layer in layers.STAGES])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skilltide.analytics import combinations, demand, employers, salaries, tags
 from skilltide.plans import views
 from skilltide.sources.inputs import Inputs
+from skilltide.sources.lake import Lake
 
 
 def demand_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,11 @@ def movement_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.biggest_movers(views.tagged(Inputs(spark, data_dir)))
 
 
-def approx_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many companies hire for each skill, per week and to date."""
-    return employers.approx_hiring_companies(views.tagged(Inputs(spark, data_dir)))
+def approx_hiring_companies(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """About how many companies hire for each skill, per week and to date, from the stored ``company_sketches``."""
+    sketches = (lake or Lake.scratch(spark)).table("company_sketches")
+    sketches.overwrite(employers.company_sketches(views.tagged(Inputs(spark, data_dir))))
+    return employers.hiring_companies(sketches.read())
 
 
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +66,8 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of three to five skills that at least one posting in a hundred asks for."""
     return combinations.skill_bundles(views.tagged(Inputs(spark, data_dir)))
+
+
+def study_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills in the order in which learning each next brings the most further postings within reach."""
+    return combinations.study_plan(views.tagged(Inputs(spark, data_dir)))

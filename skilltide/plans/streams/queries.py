@@ -49,5 +49,4 @@ def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's spells of continuous listing, which end after more than ten days unseen."""
-    table = sessions.listing_sessions(Lake.scratch(spark), Inputs(spark, data_dir).stream("raw_postings"))
-    return table.read().select("id", "first_seen", "last_seen", "n_sightings")
+    return sessions.listing_sessions(Lake.scratch(spark), Inputs(spark, data_dir).stream("raw_postings")).read()

@@ -6,9 +6,12 @@ of no length, so for those two things the tasks go through Arrow's file systems.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +22,8 @@ from skilltide.sources.files import StoragePath
 
 # The names that Spark passes over when it reads a folder.
 _HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
+# The endings from which Spark concludes that a file is compressed.
+_CODEC_ENDING = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 class RawZone:
@@ -69,36 +74,29 @@ class RawZone:
         return filled.select("path", body.alias("body")).unionByName(empty)
 
     def listing(self) -> DataFrame:
-        """``(path, size)`` for every file. One task opens the top folders, and all tasks list what is below them."""
+        """``(path, size)`` for every file. One task opens the top folders, and all tasks list what is below them.
+
+        Files are passed on as each folder is listed; a task holds on only to the folders still to be opened.
+        """
         uri, n_tasks = self._arrow_uri(), self.spark.sparkContext.defaultParallelism
         schema = "name string, is_file boolean, size bigint"
 
-        def opened(entries: list[dict], recursive: bool) -> list[dict]:
+        def opened(batches: Iterator[pa.RecordBatch], enough_folders: float) -> Iterator[pa.RecordBatch]:
             system, base = fs.FileSystem.from_uri(uri)
-            folders = [f"{base}/{entry['name']}".rstrip("/") for entry in entries if not entry["is_file"]]
-            found = (
-                item
-                for folder in folders
-                for item in system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            )
-            inside = [
-                {"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size} for item in found
-            ]
-            return [entry for entry in entries if entry["is_file"]] + inside
-
-        def open_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                entries = batch.to_pylist()
-                while 0 < sum(not entry["is_file"] for entry in entries) < 4 * n_tasks:
-                    entries = opened(entries, recursive=False)
-                yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-        def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist(opened(batch.to_pylist(), recursive=True), batch.schema)
+                yield batch.filter(batch["is_file"])
+                folders = deque(entry for entry in batch.to_pylist() if not entry["is_file"])
+                while 0 < len(folders) < enough_folders:
+                    found = system.get_file_info(fs.FileSelector(f"{base}/{folders.popleft()['name']}".rstrip("/")))
+                    entries = ({"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size} for item in found)
+                    while some := list(islice(entries, 10_000)):
+                        folders.extend(entry for entry in some if not entry["is_file"])
+                        yield pa.RecordBatch.from_pylist([entry for entry in some if entry["is_file"]], batch.schema)
+                yield pa.RecordBatch.from_pylist(list(folders), batch.schema)
 
         root = self.spark.range(1, numPartitions=1).selectExpr("'' AS name", "false AS is_file", "id AS size")
-        entries = root.mapInArrow(open_top, schema).repartition(n_tasks).mapInArrow(open_all, schema)
+        top = root.mapInArrow(lambda batches: opened(batches, 4 * n_tasks), schema)
+        entries = top.repartition(n_tasks).mapInArrow(lambda batches: opened(batches, math.inf), schema)
         files = entries.where(F.col("is_file") & ~F.col("name").rlike(_HIDDEN))
         return files.select(_unescape(F.col("name")).alias("path"), "size")
 
@@ -118,9 +116,12 @@ class RawZone:
 
 
 def _file_name(key: Column) -> Column:
-    """Percent-encode what would hide a file from Spark or lead out of the zone. Dated keys stay as they are."""
+    """Percent-encode what would hide a file from Spark, pass it off as compressed or lead out of the zone.
+
+    Dated keys stay as they are.
+    """
     name = F.replace(F.replace(F.url_encode(key), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    name = F.regexp_replace(name, r"(?<=.)(?<!%2F)%2F(?=.)", "/")
+    name = F.regexp_replace(F.regexp_replace(name, r"(?<=.)(?<!%2F)%2F(?=.)", "/"), _CODEC_ENDING, "%2E$1")
     return F.regexp_replace(F.regexp_replace(name, r"(^|/)\.", "$1%2E"), "(^|/)_", "$1%5F")
 
 

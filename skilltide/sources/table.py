@@ -7,7 +7,9 @@ write goes to a new numbered folder instead, and counts only once its marker fil
     silver/00000002-changes/    rows that replace those with the same key
     silver/00000003-compacted/  the whole table again, with the changes folded in
 
-Nothing is ever deleted, so a DataFrame that was read earlier stays valid. One writer at a time.
+A large table is compacted into hash buckets of its key, so that a lookup reads only the buckets of
+its keys. Nothing is ever deleted, so a DataFrame that was read earlier stays valid. One writer
+at a time.
 """
 
 from __future__ import annotations
@@ -19,30 +21,34 @@ from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skilltide.scratch import save_and_reload
 from skilltide.sources.files import StoragePath
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes|compacted)")
 _MARKER = "_COMMIT.json"
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "bucket_of_key"
 
 # Changes are folded in once they reach this share of the table's bytes, which keeps the cost of
 # rewriting in proportion to what was changed, or once there are too many folders to open quickly.
 COMPACT_AT_SHARE = 0.5
 COMPACT_AT_FOLDERS = 100
+BUCKET_BYTES, MAX_BUCKETS = 32 << 20, 16_384
 
 
 class Commit(NamedTuple):
-    """A finished write. ``basis`` is the version of the table that it was derived from, if given."""
+    """A finished write. If given, ``basis`` is the version of the table it was derived from, and ``logic`` how."""
 
     version: int
     kind: str
     folder: StoragePath
     schema: T.StructType
     basis: int | None
+    logic: str | None
+    n_buckets: int
 
 
 class Difference(NamedTuple):
@@ -70,22 +76,32 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at ``version``."""
         whole, changes = self._parts(version)
-        rows = self.spark.read.schema(whole.schema).parquet(str(whole.folder))
-        if changes:
-            # An anti-join leaves the bulk of the table unshuffled for as long as the changes are small.
-            replaced = self._scan(changes).select(*self.key)
-            rows = rows.join(replaced, self.key, "left_anti").unionByName(self._last_per_key(changes))
-        return rows.select(*whole.schema.names)
-
-    def unseen_by(self, derived: Table) -> Difference | None:
+        return self._with_changes(self._scan_whole(whole), changes).select(*whole.schema.names)
+
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose key is among those of ``wanted``, which is read twice and so should be stored.
+
+        Only the buckets of those keys are read. While Spark can broadcast the keys, no other row is shuffled.
+        """
+        whole, changes = self._parts(version)
+        keys = wanted.select(*(F.col(name).cast(whole.schema[name].dataType) for name in self.key))
+        rows = self._scan_whole(whole)
+        if whole.n_buckets:
+            touched = keys.select(self._bucket(whole.n_buckets)).distinct().collect()
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+        found = self._with_changes(rows.join(keys, self.key, "left_semi"), changes, keys)
+        return found.select(*whole.schema.names)
+
+    def unseen_by(self, derived: Table, logic: str | None = None) -> Difference | None:
         """What has changed here since ``derived`` was written; None if it has to be computed afresh.
 
-        That is so after an overwrite, or once the version that it was derived from has been expired.
+        That is so after an overwrite, if it was derived by another ``logic``, or once the version
+        that it was derived from has been expired.
         A derived table records its ``basis`` in the same commit as its rows. A run that stopped
         between the two tables is therefore made good by the next, and nothing is applied twice.
         """
         last = derived.latest()
-        if last is None or last.basis is None:
+        if last is None or last.basis is None or last.logic != logic:
             return None
         later = list(takewhile(lambda commit: commit.version > last.basis, self._history()))
         if any(commit.kind == "snapshot" for commit in later):
@@ -96,25 +112,33 @@ class Table:
             return None
         changes = [commit for commit in later if commit.kind == "changes"]
         added = self._last_per_key(changes) if changes else before.limit(0)
-        return Difference(added, before.join(added.select(*self.key), self.key, "left_semi"))
+        return Difference(added, self.lookup(added, last.basis))
 
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), basis: int | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), basis: int | None = None, logic: str | None = None
+    ) -> None:
         """Replace the table. ``rows`` may be computed from the table itself."""
-        self._commit(rows, "snapshot", partition_by, basis)
+        self._commit(rows, "snapshot", partition_by, basis, logic)
 
-    def upsert(self, rows: DataFrame, basis: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, basis: int | None = None, logic: str | None = None) -> None:
         """Replace all stored rows that share a key with one of ``rows``, and add the others."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on.")
         stored = self.latest()
         if stored is None:
-            self.overwrite(rows, basis=basis)
+            self.overwrite(rows, basis=basis, logic=logic)
             return
         if set(rows.columns) != set(stored.schema.names):
             raise ValueError(f"{self.path} has the columns {stored.schema.names}, not {rows.columns}.")
-        self._commit(rows.select(*stored.schema.names), "changes", basis=basis)
-        if self._needs_compaction():
-            self._commit(self.read(), "compacted", basis=basis)
+        self._commit(rows.select(*stored.schema.names), "changes", basis=basis, logic=logic)
+        self._compact_if_due(basis, logic)
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` whose key is not stored yet, so that doing it again adds nothing."""
+        if self.exists():
+            rows = save_and_reload(rows)
+            rows = rows.join(self.lookup(rows), self.key, "left_anti")
+        self.upsert(rows)
 
     def superseded(self) -> list[str]:
         """The folders that the current rows no longer depend on, for a retention policy to expire."""
@@ -125,12 +149,26 @@ class Table:
     def _root(self) -> StoragePath:
         return StoragePath(self.spark, self.path)
 
-    def _commit(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), basis: int | None = None) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        kind: str,
+        partition_by: Sequence[str] = (),
+        basis: int | None = None,
+        logic: str | None = None,
+        n_buckets: int = 0,
+    ) -> None:
         version = max((number for number, _, _ in self._folders()), default=0) + 1
         folder = self._root / f"{version:08d}-{kind}"
         stored = rows.withColumn(_VERSION, F.lit(version)) if kind == "changes" else rows
+        if n_buckets:
+            stored, partition_by = stored.select("*", self._bucket(n_buckets)).hint("rebalance", _BUCKET), [_BUCKET]
         stored.write.partitionBy(*partition_by).parquet(str(folder))
-        (folder / _MARKER).create_text(json.dumps({"schema": rows.schema.jsonValue(), "basis": basis}))
+        facts = {"schema": rows.schema.jsonValue(), "basis": basis, "logic": logic, "n_buckets": n_buckets}
+        (folder / _MARKER).create_text(json.dumps(facts))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).cast("int").alias(_BUCKET)
 
     def _folders(self) -> list[tuple[int, str, str]]:
         matches = map(_FOLDER_NAME.fullmatch, self._root.children())
@@ -141,7 +179,8 @@ class Table:
             folder = self._root / name
             if (folder / _MARKER).exists():
                 facts = json.loads((folder / _MARKER).read_text())
-                yield Commit(version, kind, folder, T.StructType.fromJson(facts["schema"]), facts["basis"])
+                schema, n_buckets = T.StructType.fromJson(facts["schema"]), facts.get("n_buckets", 0)
+                yield Commit(version, kind, folder, schema, facts["basis"], facts.get("logic"), n_buckets)
 
     def _parts(self, version: int | None) -> tuple[Commit, list[Commit]]:
         changes = []
@@ -152,20 +191,34 @@ class Table:
                 changes.append(commit)
         raise FileNotFoundError(f"No finished write in {self.path}; run the stage that makes it.")
 
+    def _scan_whole(self, whole: Commit) -> DataFrame:
+        bucket = [T.StructField(_BUCKET, T.IntegerType())] if whole.n_buckets else []
+        return self.spark.read.schema(T.StructType([*whole.schema.fields, *bucket])).parquet(str(whole.folder))
+
+    def _with_changes(self, rows: DataFrame, changes: list[Commit], keys: DataFrame | None = None) -> DataFrame:
+        if not changes:
+            return rows
+        # An anti-join leaves the bulk of the table unshuffled for as long as the changes are small.
+        kept = rows.drop(_BUCKET).join(self._scan(changes).select(*self.key), self.key, "left_anti")
+        return kept.unionByName(self._last_per_key(changes, keys))
+
     def _scan(self, changes: list[Commit]) -> DataFrame:
         schema = T.StructType([*changes[0].schema.fields, T.StructField(_VERSION, T.IntegerType())])
         return self.spark.read.schema(schema).parquet(*(str(commit.folder) for commit in changes))
 
-    def _last_per_key(self, changes: list[Commit]) -> DataFrame:
-        rows = self._scan(changes)
+    def _last_per_key(self, changes: list[Commit], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(changes) if keys is None else self._scan(changes).join(keys, self.key, "left_semi")
         if len(changes) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
         return rows.drop(_VERSION, "_rank")
 
-    def _needs_compaction(self) -> bool:
+    def _compact_if_due(self, basis: int | None, logic: str | None) -> None:
+        """Fold the changes in when they have piled up, or when a table that takes upserts is large and not in buckets."""
         whole, changes = self._parts(None)
-        if len(changes) >= COMPACT_AT_FOLDERS:
-            return True
-        changed_bytes = sum(commit.folder.size() for commit in changes)
-        return len(changes) > 1 and changed_bytes > COMPACT_AT_SHARE * whole.folder.size()
+        whole_bytes, changed_bytes = whole.folder.size(), sum(commit.folder.size() for commit in changes)
+        n_buckets = min((whole_bytes + changed_bytes) // BUCKET_BYTES, MAX_BUCKETS)
+        n_buckets = n_buckets if n_buckets > 1 else 0
+        piled_up = len(changes) >= COMPACT_AT_FOLDERS or len(changes) > 1 and changed_bytes > COMPACT_AT_SHARE * whole_bytes
+        if piled_up or n_buckets and not whole.n_buckets:
+            self._commit(self.read(), "compacted", basis=basis, logic=logic, n_buckets=n_buckets)

@@ -1,4 +1,5 @@
 """Structured Streaming jobs. Each takes in what has landed, stops, and resumes from its checkpoint.
 
-Postings can land weeks late and must still count, so none of the streams has a watermark.
+Postings can land weeks late and must still count, so none of the streams has a watermark. What they
+must remember lies in stored tables, which a batch looks up by key, and not in the executors' state.
 """

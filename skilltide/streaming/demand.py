@@ -27,14 +27,11 @@ def sliding_demand(lake: Lake, copies: DataFrame, skills: Sequence[str], n_weeks
     demand = lake.table(f"sliding_demand_{n_weeks}w")
 
     def update(batch: DataFrame) -> None:
-        # Most copies repeat a text, so each text is matched once per posting and week.
-        texts = with_id(batch).select("id", utc_week("fetched_at").alias("week"), "position", "description").distinct()
-        seen = with_skills(texts, skills).select("id", "week", "skills")
+        seen = _pooled(with_skills(with_id(batch), skills).withColumn("week", utc_week("fetched_at")))
         if listings.exists():
             seen = save_and_reload(seen)
-            seen = seen.union(listings.read().join(seen.select("id"), "id", "left_semi"))
-        pooled = F.sort_array(F.collect_set("skill")).alias("skills")
-        listings.upsert(explode_skills(seen).groupBy("id", "week").agg(pooled))
+            seen = _pooled(seen.union(listings.lookup(seen)))
+        listings.upsert(seen)
 
         difference = listings.unseen_by(demand)
         if difference is None:
@@ -49,6 +46,11 @@ def sliding_demand(lake: Lake, copies: DataFrame, skills: Sequence[str], n_weeks
     return demand
 
 
+def _pooled(tagged: DataFrame) -> DataFrame:
+    """All the skills of each posting and week. The text is matched where it lies and never shuffled."""
+    return explode_skills(tagged).groupBy("id", "week").agg(F.sort_array(F.collect_set("skill")).alias("skills"))
+
+
 def _count(listings: DataFrame, n_weeks: int) -> DataFrame:
     """Postings per window and skill. A week counts in the windows that the skill's previous week did not reach."""
     week = F.col("week")

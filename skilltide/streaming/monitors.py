@@ -10,44 +10,67 @@ from pyspark.sql import functions as F
 from skilltide.functions.dates import SECONDS_PER_HOUR, utc_day
 from skilltide.operators.dedupe import with_id
 from skilltide.operators.tagging import explode_skills, with_skills
+from skilltide.scratch import save_and_reload
 from skilltide.sources.lake import Lake
 from skilltide.sources.table import Table
-from skilltide.streaming.runner import drain, drain_batches, first_sightings
+from skilltide.streaming.runner import drain_batches, drain_numbered
+
+_COUNTS = ("n_rows", "n_records", "n_null_id", "n_late")
 
 
 def skill_alerts(lake: Lake, copies: DataFrame, skills: Sequence[str]) -> DataFrame:
-    """Append an alert the first time a posting shows a skill; return all alerts so far.
+    """Append an alert to ``skill_alerts`` the first time a posting shows a skill; return all alerts so far."""
+    alerts = lake.table("skill_alerts", key=["id", "skill"])
 
-    They go to the folder ``skill_alerts`` through Spark's file sink, which writes each batch once.
-    """
-    shown = explode_skills(with_skills(with_id(copies), skills)).select("id", "skill", "record_id")
-    path = f"{lake.root}/skill_alerts"
-    alerts = first_sightings(shown, ["id", "skill"])
-    drain(alerts.writeStream.format("parquet").option("path", path), lake, "skill_alerts")
-    return lake.spark.read.schema(shown.schema).parquet(path)
+    def announce(batch: DataFrame) -> None:
+        shown = explode_skills(with_skills(with_id(batch), skills))
+        alerts.insert_missing(shown.groupBy("id", "skill").agg(F.min("record_id").alias("record_id")))
+
+    drain_batches(copies, lake, "skill_alerts", announce)
+    return alerts.read()
 
 
 def landing_monitor(lake: Lake, copies: DataFrame, late_after_hours: int = 24) -> Table:
-    """Per fetch day: rows, distinct records, those without an id and those that landed late."""
+    """Per fetch day: rows, distinct records, those without an id and those that landed late.
+
+    The table ``landed_records`` says how often each record came and in which batch it last did. The
+    daily figures are corrected by just the records that a batch touched.
+    """
+    records, monitor = lake.table("landed_records", key=["record_id"]), lake.table("landing_monitor")
     delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-    rows = copies.select(
-        "record_id",
-        utc_day("fetched_at").alias("fetch_day"),
-        F.col("id").isNull().alias("no_id"),
-        (delay > late_after_hours * SECONDS_PER_HOUR * 1_000_000).alias("late"),
-        "landed_at",
-    )
-    # Rows count with their repeats and records without, so the two meet again in one aggregation.
-    is_record = F.col("record_id").isNotNull()
-    both = first_sightings(rows, ["record_id"]).unionByName(rows.select("fetch_day"), allowMissingColumns=True)
-    counts = both.groupBy("fetch_day").agg(
-        F.count_if(~is_record).alias("n_rows"),
-        F.count_if(is_record).alias("n_records"),
-        F.count_if("no_id").alias("n_null_id"),
-        F.count_if("late").alias("n_late"),
-        F.max("landed_at").alias("last_landed_at"),
-    )
-    # The complete counts are one row per day, so each batch simply replaces the table.
-    table = lake.table("landing_monitor")
-    drain_batches(counts, lake, "landing_monitor", table.overwrite, mode="complete")
-    return table
+
+    def update(batch: DataFrame, number: int) -> None:
+        arrived = batch.groupBy(
+            "record_id",
+            utc_day("fetched_at").alias("fetch_day"),
+            F.col("id").isNull().alias("no_id"),
+            (delay > late_after_hours * SECONDS_PER_HOUR * 1_000_000).alias("late"),
+            "landed_at",
+        ).agg(F.count("*").alias("n_rows"), F.lit(number).cast("long").alias("batch"))
+        if records.exists():
+            arrived = save_and_reload(arrived)
+            known = records.lookup(arrived).select("record_id", F.struct("n_rows", "batch").alias("known"))
+            uncounted = arrived.join(known, "record_id", "left").where(~F.col("known.batch").eqNullSafe(number))
+            total = F.col("n_rows") + F.coalesce("known.n_rows", F.lit(0))
+            arrived = uncounted.withColumn("n_rows", total).drop("known")
+        records.upsert(arrived)
+
+        difference = records.unseen_by(monitor)
+        if difference is None:
+            figures = _daily_shares(records.read(), 1)
+        else:
+            figures = monitor.read().union(_daily_shares(difference.added, 1))
+            figures = figures.union(_daily_shares(difference.removed, -1))
+        sums = [F.sum(name).alias(name) for name in _COUNTS]
+        days = figures.groupBy("fetch_day").agg(*sums, F.max("last_landed_at").alias("last_landed_at"))
+        monitor.overwrite(days, basis=records.latest().version)
+
+    drain_numbered(copies, lake, "landing_monitor", update)
+    return monitor
+
+
+def _daily_shares(records: DataFrame, sign: int) -> DataFrame:
+    """What each record adds to its day's figures, or with a ``sign`` of -1 takes back."""
+    shares = (F.col("n_rows"), F.lit(1), F.col("no_id"), F.col("late"))
+    signed = [(sign * share.cast("long")).alias(name) for name, share in zip(_COUNTS, shares)]
+    return records.select("fetch_day", *signed, F.col("landed_at").alias("last_landed_at"))

@@ -1,68 +1,27 @@
-"""What the streams have in common: how they are run and how repeats are dropped."""
+"""How the streams are run."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from skilltide.sources.lake import Lake
 
-# Without a watermark the state only grows, so it goes to disk and each batch saves only its changes.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+def drain_numbered(stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame, int], object]) -> None:
+    """Pass each batch that has landed since the last run to ``handle``, with its number, and wait for the end.
 
-def drain(writer: DataStreamWriter, lake: Lake, name: str) -> None:
-    """Run the stream over all that has landed since its last run, and wait for it to stop."""
-    with _unless_set(lake.spark, _STATE_DEFAULTS):
-        query = writer.option("checkpointLocation", lake.checkpoint(name)).trigger(availableNow=True).start()
+    After a stop the last batch may come again under the same number, so ``handle`` must be harmless to repeat.
+    """
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", lake.checkpoint(name))
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def drain_batches(
-    stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], object], mode: str = "append"
-) -> None:
-    """:func:`drain`, passing each batch to ``handle``, which must be harmless to repeat."""
-    drain(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: handle(batch)), lake, name)
-
-
-def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each ``key``, the first time that it is seen. Other columns must not be null.
-
-    A streaming ``dropDuplicates`` shuffles every row, so all the copies of a hot key would meet in
-    one task. They are thinned out first, within each Arrow batch.
-    """
-    key, columns = list(key), stream.columns
-    others = [name for name in columns if name not in key]
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(key, use_threads=False)
-            firsts = groups.aggregate([(name, "first") for name in others])
-            yield from firsts.rename_columns(key + others).select(columns).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+def drain_batches(stream: DataFrame, lake: Lake, name: str, handle: Callable[[DataFrame], object]) -> None:
+    """:func:`drain_numbered` for a ``handle`` that needs no number."""
+    drain_numbered(stream, lake, name, lambda batch, _: handle(batch))

@@ -1,9 +1,9 @@
 """Spells of continuous listing, kept up to date as sightings arrive in any order.
 
-Spark's session windows need a watermark, or else put out every session in every batch. Here time
-is cut into slots as long as the allowed gap. The sightings in one slot always belong to the same
-session, so the stream only counts per slot, and each batch joins up the slots of the ids that it
-touched.
+Spark's session windows need a watermark, or else put out every session in every batch. Here the
+table ``sightings`` tells new sightings from repeats, and each batch joins the new ones to the stored
+sessions of their ids. They are first summed up in slots as long as the allowed gap, which always
+lie within one session, so an id that is seen very often brings only a few rows to its window.
 """
 
 from __future__ import annotations
@@ -13,53 +13,49 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.dates import SECONDS_PER_HOUR
 from skilltide.operators.dedupe import with_id
-from skilltide.operators.ranking import newest_per_key
 from skilltide.scratch import save_and_reload
 from skilltide.sources.lake import Lake
 from skilltide.sources.table import Table
-from skilltide.streaming.runner import drain_batches, first_sightings
-
-_SLOT = ("slot", "first_seen", "last_seen", "n_sightings")
+from skilltide.streaming.runner import drain_batches
 
 
 def listing_sessions(lake: Lake, copies: DataFrame, gap_hours: int = 240) -> Table:
     """Keep one row per posting and session; a gap of more than ``gap_hours`` starts a new session."""
     gap = gap_hours * SECONDS_PER_HOUR * 1_000_000
-    instant = F.unix_micros("fetched_at")
-    slots = (
-        first_sightings(with_id(copies).select("id", "fetched_at"), ["id", "fetched_at"])
-        .groupBy("id", (instant - F.pmod(instant, F.lit(gap))).alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.count("*").alias("n_sightings"),
-        )
-    )
-    table = lake.table("listing_sessions", key=["id"])
+    sightings, sessions = lake.table("sightings", key=["id", "fetched_at"]), lake.table("listing_sessions", key=["id"])
 
-    def update(changed: DataFrame) -> None:
-        if table.exists():
-            changed = save_and_reload(changed)
-            stored = table.read().join(changed.select("id"), "id", "left_semi").select("id", F.inline("slots"))
-            # A slot's count is a running total, so the larger is the later and a replay adds nothing.
-            changed = newest_per_key(stored.unionByName(changed), ["id", "slot"], ["n_sightings"])
-        table.upsert(_join_up(changed, gap))
+    def update(batch: DataFrame) -> None:
+        sightings.insert_missing(with_id(batch).select("id", "fetched_at").distinct())
+        difference, basis = sightings.unseen_by(sessions), sightings.latest().version
+        if difference is None:
+            sessions.overwrite(_join_up(_slots(sightings.read(), gap), gap), basis=basis)
+        else:
+            slots = save_and_reload(_slots(difference.added, gap))
+            sessions.upsert(_join_up(slots.union(sessions.lookup(slots)), gap), basis=basis)
 
-    drain_batches(slots, lake, "listing_sessions", update, mode="update")
-    return table
+    drain_batches(copies, lake, "listing_sessions", update)
+    return sessions
 
 
-def _join_up(slots: DataFrame, gap: int) -> DataFrame:
-    in_order = Window.partitionBy("id").orderBy("slot")
-    pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_order))
-    numbered = slots.withColumn("breaks", pause > gap).withColumn("session", F.count_if("breaks").over(in_order))
-    return (
-        numbered.groupBy("id", "session")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_sightings").alias("n_sightings"),
-            F.sort_array(F.collect_list(F.struct(*_SLOT))).alias("slots"),
-        )
-        .drop("session")
+def _slots(sightings: DataFrame, gap: int) -> DataFrame:
+    instant = F.unix_micros("fetched_at")
+    spells = sightings.groupBy("id", (instant - F.pmod(instant, F.lit(gap))).alias("slot")).agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count("*").alias("n_sightings"),
+    )
+    return spells.drop("slot")
+
+
+def _join_up(spells: DataFrame, gap: int) -> DataFrame:
+    """Merge the spells of an id that overlap or lie within ``gap`` of each other."""
+    in_order = Window.partitionBy("id").orderBy("first_seen")
+    seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_seen") - F.unix_micros(seen_until)
+    numbered = spells.withColumn("breaks", pause > gap).withColumn("session", F.count_if("breaks").over(in_order))
+    sessions = numbered.groupBy("id", "session").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_sightings").alias("n_sightings"),
     )
+    return sessions.drop("session")

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UNSPECIFIED = "unspecified"
 ATTRIBUTES = ("seniority", "work_mode")
 
-# Terms and rules are compiled into the plan and each costs one pass over the text. Longer lists
-# belong in a skill catalog, which is matched by a join and may be of any size.
-MAX_ENTRIES = 1000
-TOO_MANY_ENTRIES = f"More than {MAX_ENTRIES} entries: match them as a catalog (skilltide.operators.catalog)."
-
 
 class LabelRule(NamedTuple):
     """Give ``attribute`` the value ``label`` where ``phrase`` occurs as a whole token."""
@@ -62,15 +58,20 @@ class Vocabulary:
     rules: tuple[LabelRule, ...] = DEFAULT_RULES
     whole_tokens: bool = False
 
+    def digest(self) -> str:
+        """Equal for vocabularies that are sure to tag every posting alike."""
+        settings = sorted(set(self.skills)), [tuple(rule) for rule in self.rules], self.whole_tokens
+        return hashlib.sha256(repr(settings).encode()).hexdigest()
+
 
 def load_skills(terms: DataFrame) -> tuple[str, ...]:
     """Read skill terms from a table with a ``term`` column, in code-point order."""
-    return tuple(sorted({row.term for row in _settings(terms) if row.term is not None}))
+    return tuple(sorted({row.term for row in terms.select("term").collect() if row.term is not None}))
 
 
 def load_rules(rules: DataFrame) -> tuple[LabelRule, ...]:
     """Read label rules from a table, in the order of its ``rule_no``."""
-    ordered = sorted(_settings(rules), key=lambda row: row.rule_no)
+    ordered = sorted(rules.collect(), key=lambda row: row.rule_no)
     return tuple(LabelRule(row.attribute, row.label, row.phrase) for row in ordered)
 
 
@@ -84,10 +85,3 @@ def rules_table(spark: SparkSession, rules: Iterable[LabelRule]) -> DataFrame:
     rows = [{"rule_no": number, **rule._asdict()} for number, rule in enumerate(rules)]
     schema = pa.schema({"rule_no": pa.int64(), **dict.fromkeys(LabelRule._fields, pa.string())})
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-
-def _settings(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_ENTRIES + 1)
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(TOO_MANY_ENTRIES)
-    return rows

@@ -44,7 +44,7 @@ def _many_postings(spark, n: int):
 
 def test_hiring_companies_beyond_what_a_sketch_holds_exactly(spark):
     tagged = _many_postings(spark, 400_000).withColumn("company", F.col("id").cast("string"))
-    first, second = sorted(employers.approx_hiring_companies(tagged).collect())
+    first, second = sorted(employers.hiring_companies(employers.company_sketches(tagged)).collect())
     assert (first.companies_week, second.companies_to_date) == pytest.approx((200_000, 400_000), rel=0.03)
 
 

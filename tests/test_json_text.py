@@ -15,6 +15,8 @@ DOCUMENTS = [
     *('[1, null, "x", [], {}]', '["{}"]', '["\\u007b}", {"a": "{"}]', '[{"{": "\\"{"}]', '[" {}"]'),
     *(None, "", " ", "null", "7", '"[]"', "[", "[{}", "[{},]", "[] x", "[][]", "[],[]", "[]]", "{},{}", "{}],[{}"),
     *("[{'a': 1}]", "[{a: 1}]", "[NaN]", "[01]", '[{"a": "\t"}]', '[{"a": "\\x"}]', "[] // note", "<html>"),
+    *("[{1.5: 2}]", '[{"a": 1.5.5}]', '[{"a": -01}]', '[{"a": 1.}]', '[{"a": 2e}]', '[1.5, {"a": "x: 1.5"}]'),
+    '[{"id":"m"}],["end of the wrapped document"]] junk',
 ]
 
 
@@ -51,6 +53,16 @@ def test_a_mistyped_field_is_null_and_the_others_stay(spark):
     }
 
 
+def test_numbers_keep_the_digits_that_they_were_written_with(spark):
+    record = '{"id":1.50,"a":[1e400,-0,-0.0,7],"b":"x\\":1.50","c":0.1234567890123456789012345,"d":{"e":12345678.5E-1}}'
+    assert list(_apply(spark, [f"[2.5, {record}]"], array_objects).values()) == [[None, record]]
+    assert dict(*_apply(spark, ['{"a":1e400}'], field_types).values()) == {"a": "decimal"}
+
+    record = '{"id": 12345678.5, "position": 1.50, "company": {"a": 1.0}, "tags": [2.50, "x"], "salary_min": 3, "salary_max": 4.0}'
+    (posting,) = _apply(spark, [record], lambda body: typed_fields(body, schemas.POSTING)).values()
+    assert [value for value in posting if value] == ["12345678.5", "1.50", '{"a":1.0}', ["2.50", "x"], 3]
+
+
 def test_field_types_follow_how_a_value_is_written(spark):
     record = (
         '{"a": "5", "A": -0, "b": 1.0, "c": 1e3, "d": 123456789012345678901234567890, "e": "true",'

@@ -73,4 +73,6 @@ def test_extraction_spends_its_budget_where_the_vocabulary_found_least(spark, la
         ("chatty", "unreadable", [], None, None),
     ]
     assert_same_rows(extract(model), expected)
-    assert_same_rows(extract(None), expected)
+    assert [row.id for row in extract(model).collect()] == ["tagged"]
+    assert extract(model).collect() == []
+    assert lake.table("model_skills", key=["id"]).read().count() == 3

@@ -19,7 +19,7 @@ from tests.support import plan_of, settings
 
 SINGLE_PASS = """
     latest_week_trends top_risers weekly_prompts calendar_trends segment_trends skill_share_trends skill_streaks
-    skill_spikes skill_growth demand_breakdown top_employers company_skill_adoption approx_hiring_companies
+    skill_spikes skill_growth demand_breakdown top_employers company_skill_adoption
     approx_salary_quantiles gold_restatements token_skills tag_agreement substring_false_hits forecast_skill_demand
 """.split()
 

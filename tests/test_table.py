@@ -1,14 +1,16 @@
 from __future__ import annotations
 
+import re
 import shutil
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skilltide.scratch import save_and_reload
 from skilltide.sources import table as table_module
 from skilltide.sources.table import Table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -104,3 +106,24 @@ def test_superseded_folders_can_be_expired(spark, table, tmp_path):
         shutil.rmtree(folder.removeprefix("file:"))
     assert_same_rows(table.read(), [(1, "first"), (2, "second"), (3, "third")])
     assert table.unseen_by(derived) is None
+
+
+def test_a_lookup_in_a_large_table_reads_only_its_buckets_and_shuffles_nothing_stored(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "BUCKET_BYTES", 10_000)
+    table.overwrite(spark.range(5_000).select(F.col("id").cast("int"), F.sha2(F.col("id").cast("string"), 256).alias("value")))
+    table.upsert(rows(spark, [1, 9_000], "new"))
+    assert table.latest().n_buckets > 20
+    table.upsert(rows(spark, [2], "newer"))
+
+    found = table.lookup(save_and_reload(rows(spark, [1, 2, 3, 7_777], "")))
+    assert {row.id: row.value[:5] for row in found.collect()} == {1: "new", 2: "newer", 3: "4e074"}
+    plan = plan_of(found)
+    assert len(re.search(r"PartitionFilters: \[bucket_of_key#\d+ IN \(([\d,]+)\)", plan)[1].split(",")) <= 4
+    assert "Exchange hashpartitioning" not in plan
+    assert table.read().count() == 5_001 and table.read().columns == ["id", "value"]
+
+
+def test_inserting_missing_rows_leaves_stored_ones_alone(spark, table):
+    for ids, value in (([1, 2], "first"), ([2, 3], "second"), ([2, 3], "third")):
+        table.insert_missing(rows(spark, ids, value))
+    assert_same_rows(table.read(), [(1, "first"), (2, "first"), (3, "second")])

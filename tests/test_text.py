@@ -11,7 +11,7 @@ from skilltide import schemas
 from skilltide.functions.text import enclosing_words, find_terms, fingerprint, has_token, normalized_tags
 from skilltide.operators.tagging import enrich, with_skills
 from skilltide.sources.inputs import Inputs
-from skilltide.vocabulary import DEFAULT_RULES, DEFAULT_SKILLS, MAX_ENTRIES, LabelRule, Vocabulary, load_skills
+from skilltide.vocabulary import DEFAULT_RULES, DEFAULT_SKILLS, LabelRule, Vocabulary, load_skills
 from tests.support import frame
 
 NONE = "unspecified"
@@ -69,9 +69,15 @@ def test_defaults_are_the_sample_tables(spark, sample_dir):
     assert (inputs.skills, inputs.rules) == (DEFAULT_SKILLS, DEFAULT_RULES)
 
 
-def test_a_vocabulary_too_large_to_compile_is_refused(spark):
-    with pytest.raises(ValueError, match="catalog"):
-        load_skills(spark.range(MAX_ENTRIES + 1).select(F.col("id").cast("string").alias("term")))
+@pytest.mark.parametrize("whole_tokens", [False, True])
+def test_a_large_vocabulary_gives_the_same_rows_as_a_small_one(spark, sample_dir, whole_tokens):
+    postings = Inputs(spark, sample_dir).read("raw_postings").where("record_id % 10 = 0")
+    unused = [f"term{number}x" for number in range(1_500)]
+    skills = load_skills(spark.createDataFrame([(term,) for term in (*unused, *DEFAULT_SKILLS)], "term string"))
+    rules = (*(LabelRule("seniority", "unused", phrase) for phrase in unused), *DEFAULT_RULES)
+    large, small = Vocabulary(skills, rules, whole_tokens), Vocabulary(whole_tokens=whole_tokens)
+    assert len(skills) == 1_538
+    assert enrich(postings, large).collect() == enrich(postings, small).collect()
 
 
 def _is_word(character: str) -> bool:
