@@ -130,12 +130,14 @@ def gradient(network: Network, seen: np.ndarray, targets: np.ndarray) -> Network
     d_keys = attention.transpose(0, 2, 1) @ d_context + d_scores.transpose(0, 2, 1) @ queries
     d_keys[:, OVERLAP:] += (d_hidden[:, :width] + d_queries @ network.query.T).reshape(queries.shape)
 
-    flat_seen = seen.ravel().astype(np.intp)
-    columns = d_keys.reshape(-1, width).T.astype(np.float64, order="C")
+    d_embeddings, inputs = np.zeros(network.embeddings.T.shape, keys.dtype), seen.ravel().astype(np.intp)
+    for sums, slopes in zip(d_embeddings, d_keys.reshape(-1, width).T):
+        np.add.at(sums, inputs, slopes)
+    by_distance = np.ones(len(seen), keys.dtype) @ d_scores.reshape(len(seen), -1)
     return Network(
-        np.stack([np.bincount(flat_seen, column, len(network.embeddings)) for column in columns], axis=1),
+        d_embeddings.T,
         hidden[:, :width].T @ d_queries,
-        np.bincount(_DISTANCE.clip(0).ravel(), d_scores.sum(axis=0).ravel(), WINDOW),
+        np.bincount(_DISTANCE.clip(0).ravel(), by_distance, WINDOW).astype(keys.dtype),
         d_output[:width],
         d_output[width:],
         share[:, 0] @ odds * prior,
@@ -154,7 +156,7 @@ class Trainer:
         """One pass over the windows, in an order that mixes their texts."""
         order = np.random.default_rng(self.n_steps).permutation(len(seen))
         for batch in _batches(len(seen)):
-            slope = gradient(self.network, seen[order[batch]], targets[order[batch]]).flat().astype(np.float32)
+            slope = gradient(self.network, seen[order[batch]], targets[order[batch]]).flat()
             self.n_steps += 1
             self.square += max(0.01, 1 / self.n_steps) * (slope * slope - self.square)
             self.values -= self.rate * slope / np.sqrt(self.square + 1e-2)

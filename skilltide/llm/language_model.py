@@ -36,7 +36,8 @@ ROUNDS = ((1, 0.02), (3, 0.01), (12, 0.004))
 # The counts of at most this many words, of at most this many bytes each, are sent to every task.
 N_COMMON_WORDS, COMMON_WORD_BYTES = 1 << 18, 48
 
-_SLICE_BYTES, _COUNT_SLICE_BYTES = 6 << 20, 16 << 20
+# Within so much text each distinct word is counted, spelled or looked up once.
+_SLICE_BYTES = 32 << 20
 _PARTLY_SCORED = "struct<n_words: long, n_common: long, log_counts: double, rare: array<string>, n_ids: long, score: double>"
 
 
@@ -59,13 +60,16 @@ class Subwords:
         ids = encoding.encode_to_numpy(spaced.tobytes().decode(), disallowed_special=()).astype(np.int32)
         return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
-    def of_texts(self, words: pa.DictionaryArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts whose ``words`` lie between ``bounds``, each closed by the end, and their offsets."""
-        ids, offsets = self.of_words(words.dictionary)
-        chosen = words.indices.to_numpy()
-        sizes = np.diff(offsets)[chosen]
-        ends = offsets_of(sizes)[bounds]
-        return np.insert(ids[ranges(offsets[chosen], sizes)], ends[1:], self.end), ends + np.arange(len(ends))
+    def of_texts(self, words: pa.ChunkedArray, bounds: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each chunk of :func:`_distinct_words`, its texts' ids, each closed by the end, and their offsets."""
+        ids, offsets = self.of_words(words.chunk(0).dictionary)
+        n_ids = np.diff(offsets)
+        for chunk, own_bounds in zip(words.chunks, bounds):
+            chosen = chunk.indices.to_numpy()
+            sizes = n_ids.take(chosen)
+            ends = offsets_of(sizes)[own_bounds]
+            spelled = ids.take(ranges(offsets.take(chosen), sizes))
+            yield np.insert(spelled, ends[1:], self.end), ends + np.arange(len(ends))
 
 
 class SubwordModel(NamedTuple):
@@ -151,7 +155,7 @@ def score_texts(docs: DataFrame, fitted: LanguageModel, id_col: str = "doc_id",
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"], _COUNT_SLICE_BYTES):
+        for part in slices(batch["text"], _SLICE_BYTES):
             texts = batch["text"][part]
             words = pa.chunked_array([split_words(texts[piece], lower=True).array() for piece in slices(texts)])
             yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
@@ -192,9 +196,10 @@ def _trained(model: SubwordModel, texts: DataFrame, rate: float) -> SubwordModel
         trainer, n_windows = attention.Trainer(model.network, rate), 0
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                seen, targets, _ = model.windows(*model.subwords.of_texts(*_distinct_words(batch["text"][part])))
-                trainer.learn(seen, targets)
-                n_windows += len(seen)
+                for ids, offsets in model.subwords.of_texts(*_distinct_words(batch["text"][part])):
+                    seen, targets, _ = model.windows(ids, offsets)
+                    trainer.learn(seen, targets)
+                    n_windows += len(seen)
         yield _sparse(np.append(trainer.values.astype(np.float64), 1) * n_windows)
 
     sums = _summed(texts.mapInArrow(learn, "place long, value double"), len(model.network.flat()) + 1)
@@ -203,27 +208,37 @@ def _trained(model: SubwordModel, texts: DataFrame, rate: float) -> SubwordModel
     return model._replace(network=model.network.shaped((sums[:-1] / sums[-1]).astype(np.float32)))
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    words = split_words(texts, lower=True)
-    return pc.dictionary_encode(words.array()), words.bounds
+def _distinct_words(texts: pa.Array) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+    """The words of small slices of ``texts``, as chunks with one dictionary, and each chunk's bounds between texts."""
+    arrays, bounds = [], []
+    for part in slices(texts):
+        words = split_words(texts[part], lower=True)
+        arrays.append(words.array())
+        bounds.append(words.bounds)
+    encoded = pc.dictionary_encode(pa.concat_arrays(arrays))
+    edges = offsets_of([len(array) for array in arrays])
+    return pa.chunked_array([encoded[start:end] for start, end in zip(edges, edges[1:])]), bounds
 
 
 def _score(texts: pa.Array, model: SubwordModel, common_words: pa.Array, common_counts: np.ndarray) -> pa.Array:
-    words, bounds = _distinct_words(texts)
-    ids, offsets = model.subwords.of_texts(words, bounds)
-    place = pc.index_in(words.dictionary, common_words).fill_null(-1).to_numpy()[words.indices.to_numpy()]
-    log_counts = np.append(np.log10(common_counts + 0.5), 0)[place]
-    rare = np.flatnonzero(place < 0)
-    rare_bounds = np.searchsorted(rare, bounds)
-    fields = {
-        "n_words": np.diff(bounds),
-        "n_common": np.diff(bounds - rare_bounds),
-        "log_counts": np.bincount(owners(bounds), log_counts, len(texts)).astype(np.float64),
-        "rare": lists(words.take(rare).dictionary_decode(), rare_bounds),
-        "n_ids": np.diff(offsets),
-        "score": model.log10_probabilities(ids, offsets),
-    }
-    return pa.record_batch(fields).to_struct_array()
+    words, all_bounds = _distinct_words(texts)
+    place = pc.index_in(words.chunk(0).dictionary, common_words).fill_null(-1).to_numpy()
+    # A common word's count is at least 1, so only a rare one has the logarithm 0 here.
+    log_counts, results = np.append(np.log10(common_counts + 0.5), 0)[place], []
+    for chunk, bounds, (ids, offsets) in zip(words.chunks, all_bounds, model.subwords.of_texts(words, all_bounds)):
+        logs = log_counts.take(chunk.indices.to_numpy())
+        rare = np.flatnonzero(logs == 0)
+        rare_bounds = np.searchsorted(rare, bounds)
+        fields = {
+            "n_words": np.diff(bounds),
+            "n_common": np.diff(bounds - rare_bounds),
+            "log_counts": np.bincount(owners(bounds), logs, len(bounds) - 1).astype(np.float64),
+            "rare": lists(chunk.take(rare).dictionary_decode(), rare_bounds),
+            "n_ids": np.diff(offsets),
+            "score": model.log10_probabilities(ids, offsets),
+        }
+        results.append(pa.record_batch(fields).to_struct_array())
+    return pa.concat_arrays(results)
 
 
 def _sparse(vector: np.ndarray) -> pa.RecordBatch:
