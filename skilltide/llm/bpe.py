@@ -59,7 +59,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     unsupported = [
         model["type"] != "BPE" or spec.get("normalizer"),
         cutter.get("type") != "ByteLevel" or cutter.get("add_prefix_space") or not cutter.get("use_regex", True),
-        any(model.get(name) for name in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")),
+        any(
+            model.get(name) for name in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+        ),
         any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")),
         any(regex.search(r"\s", token["content"]) for token in added),
     ]
@@ -70,7 +72,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     # The file writes a printable byte as itself, and the n-th other byte as code point 256 + n.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     to_byte = {256 + n: byte for n, byte in enumerate(sorted(set(range(256)) - set(printable)))}
-    by_id = {number: token.translate(to_byte).encode("latin-1") for token, number in ids.items() if token not in special}
+    by_id = {
+        number: token.translate(to_byte).encode("latin-1") for token, number in ids.items() if token not in special
+    }
     by_id |= {number: token.encode() for token, number in special.items()}
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]

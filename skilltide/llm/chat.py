@@ -24,7 +24,9 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     Every row is a turn, repeated ones too. Rows that tie on ``turn`` go by role and text, and nulls come last.
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    placed = turns.select(F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text")
+    placed = turns.select(
+        F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text"
+    )
     parent = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
     return placed.withColumns({"parent_id": parent, "score": F.lit(0.0)})
 
@@ -57,7 +59,9 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     members = top_per_group(leaves, ["tree_id"], [F.desc("score"), F.desc("depth"), "node"], per_tree).drop("depth")
     for level in levels[:-1]:
         reached = members.join(level.where(F.col("jump").isNotNull()).select("node", "jump"), "node", "left")
-        members = reached.select("tree_id", "rank", "score", F.explode(F.array_compact(F.array("node", "jump"))).alias("node"))
+        members = reached.select(
+            "tree_id", "rank", "score", F.explode(F.array_compact(F.array("node", "jump"))).alias("node")
+        )
     members = stored(members.join(rooted.select("node", "digest", "depth"), "node"))
 
     spoken = members.join(messages.select(*content, role, text), ["node", "digest"])
@@ -112,7 +116,9 @@ def render(turns: Column | str) -> Column:
 
     def whole(written: Column) -> Column:
         text = F.array_join(F.transform(written, lambda turn: F.concat(turn["head"], turn.body, F.lit(TURN_END))), "")
-        nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
+        nothing = F.struct(
+            F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("spans")
+        )
         return F.struct(text.alias("text"), F.aggregate(written, nothing, advance).spans.alias("loss_spans"))
 
     return let(F.transform(turns, parts), whole)
@@ -131,7 +137,9 @@ def parse(text: Column | str) -> Column:
 
 def text_under_loss(text: Column, loss_spans: Column) -> Column:
     """What the spans cover, unescaped, with nothing between."""
-    covered = F.transform(loss_spans, lambda span: unescape(F.substring(text, span.start + 1, span["end"] - span.start)))
+    covered = F.transform(
+        loss_spans, lambda span: unescape(F.substring(text, span.start + 1, span["end"] - span.start))
+    )
     return F.array_join(covered, "")
 
 

@@ -40,7 +40,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of texts, given as ``symbols`` from 1 and the ``offsets`` between them, for matches of up to ``depth``."""
+    """Indexes texts, given as ``symbols`` from 1 with ``offsets`` between them, for matches of up to ``depth``."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, depth: int) -> None:
         text = np.insert(symbols.astype(np.int32), offsets[1:], 0)
@@ -68,7 +68,8 @@ class FMIndex:
 
         def to_parent(texts: np.ndarray) -> None:
             edge = np.where(self.shared[start[texts]] >= self.shared[end[texts]], start[texts], end[texts])
-            start[texts], end[texts], length[texts] = self.parent_starts[edge], self.parent_ends[edge], self.shared[edge]
+            start[texts], end[texts] = self.parent_starts[edge], self.parent_ends[edge]
+            length[texts] = self.shared[edge]
 
         for step in range(1, sizes.max(initial=0) + 1):
             active = np.flatnonzero(sizes >= step)

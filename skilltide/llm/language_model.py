@@ -38,7 +38,9 @@ N_COMMON_WORDS, COMMON_WORD_BYTES = 1 << 18, 48
 
 # Within so much text each distinct word is counted, spelled or looked up once.
 _SLICE_BYTES = 32 << 20
-_PARTLY_SCORED = "struct<n_words: long, n_common: long, log_counts: double, rare: array<string>, n_ids: long, score: double>"
+_PARTLY_SCORED = (
+    "struct<n_words: long, n_common: long, log_counts: double, rare: array<string>, n_ids: long, score: double>"
+)
 
 
 class Subwords:
@@ -107,8 +109,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", vocabulary_path:
     On an empty table the model is uniform. The network depends a little on how the table is partitioned.
     """
     texts = docs.select(clean_text(text_col).alias("text"))
-    counts = texts.mapInArrow(_count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts, n_texts = stored(counts), texts.count()
+    partial_counts = texts.mapInArrow(_count_words, "word string, count long")
+    counts, n_texts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count"))), texts.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     subwords = Subwords(load_vocabulary(vocabulary_path or default_path()).tokens)

@@ -37,9 +37,7 @@ def fingerprint(text: Column | str) -> Column:
     empty and blank texts all have the empty sketch.
     """
     digests = F.array_distinct(F.transform(paragraphs(text), lambda paragraph: F.xxhash64(paragraph)))
-    return let(
-        digests, lambda own: F.struct(_summed(_entries(own, 1, F.lit(TABLE_CELLS))).alias("sketch"), own.alias("digests"))
-    )
+    return let(digests, lambda own: _named((_summed(_entries(own, 1, F.lit(TABLE_CELLS))), own), "sketch digests"))
 
 
 def as_text(fingerprinted: Column) -> Column:
@@ -51,21 +49,17 @@ def as_text(fingerprinted: Column) -> Column:
 
 
 def difference(old: Column, new: Column) -> Column:
-    """A struct of the digests ``removed`` and ``added`` between two fingerprints, and the ``table_cells`` that it took."""
+    """A struct of the digests ``removed`` and ``added`` between two fingerprints, and the ``table_cells`` needed."""
     return let(F.struct(old.alias("old"), new.alias("new")), lambda pair: _reconciled(pair.old, pair.new))
 
 
 def likeness(old: Column, new: Column) -> Column:
     """The share of their paragraphs that two fingerprints have in common (Jaccard); 1 if neither has any."""
 
-    def share(pair: Column) -> Column:
-        n_old = F.size(pair.old.digests)
-        return let(
-            _reconciled(pair.old, pair.new),
-            lambda found: F.coalesce(F.try_divide(n_old - F.size(found.removed), n_old + F.size(found.added)), F.lit(1.0)),
-        )
+    def share(n_old: Column, found: Column) -> Column:
+        return F.coalesce(F.try_divide(n_old - F.size(found.removed), n_old + F.size(found.added)), F.lit(1.0))
 
-    return let(F.struct(old.alias("old"), new.alias("new")), share)
+    return let(old, lambda bound: let(difference(bound, new), lambda found: share(F.size(bound.digests), found)))
 
 
 def _reconciled(old: Column, new: Column) -> Column:
@@ -80,7 +74,9 @@ def _reconciled(old: Column, new: Column) -> Column:
 
     def result(last: Column) -> Column:
         found = F.struct(*(last[name].alias(name) for name in ("removed", "added", "table_cells")))
-        return F.when(F.size(last.cells) == 0, found).otherwise(F.raise_error("A paragraph sketch could not be peeled."))
+        return F.when(F.size(last.cells) == 0, found).otherwise(
+            F.raise_error("A paragraph sketch could not be peeled.")
+        )
 
     sizes = F.lit([TABLE_CELLS * GROWTH**retry for retry in range(MAX_RETRIES + 1)])
     return F.aggregate(sizes, _unpeeled(F.array().cast(_CELLS), F.lit(0)), attempt, result)

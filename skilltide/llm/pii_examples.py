@@ -18,7 +18,9 @@ FORMS = {
     "email": ["W@W.T", "W.W##@W.W.T", "W at W dot T", "W.W at W dot T", "W [at] W [dot] T", "W(at)W(dot)T", "W @ W.T"],
     "ip": ["B.B.B.B", "H:H:H:H:H:H:H:H", "H:H::H:H", "H:H:H::H"],
     "card": ["C"],
-    "phone": ["+# (~##) ###-####", "(~##) ###-####", "~##-###-####", "~##.###.####", "+## ## #### ####", "+###########"],
+    "phone": [
+        "+# (~##) ###-####", "(~##) ###-####", "~##-###-####", "~##.###.####", "+## ## #### ####", "+###########"
+    ],
     "secret": ["K"],
 }
 LEADS = {

@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skilltide.llm.steps import stored
@@ -116,7 +116,7 @@ def nearest_neighbours(
     vectors, queries = (stored(_usable(rows, id_col, vector_col)) for rows in (vectors, queries))
     n_shards, n_blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         home = F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own)
         visits = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
         return rows.select("*", F.size("vector").alias("length"), home, visits).groupBy("shard", "block", "length")
@@ -135,9 +135,11 @@ def nearest_neighbours(
         owner = np.repeat(query_ids, near.value_lengths().to_numpy())
         return pa.table({"query_id": owner, "vec_id": near.flatten(), "distance": distances.flatten()})
 
-    meetings = dealt(vectors, "shard", n_shards, "block", n_blocks).cogroup(dealt(queries, "block", n_blocks, "shard", n_shards))
+    shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
+    meetings = shards.cogroup(dealt(queries, "block", n_blocks, "shard", n_shards))
     per_shard = meetings.applyInArrow(search_shard, "query_id long, vec_id long, distance double")
-    return top_per_group(per_shard, ["query_id"], ["distance", "vec_id"], k).select("query_id", "rank", "vec_id", "distance")
+    nearest = top_per_group(per_shard, ["query_id"], ["distance", "vec_id"], k)
+    return nearest.select("query_id", "rank", "vec_id", "distance")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -89,9 +89,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with no source over three times."""
-    sizes = stored(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(stored(docs.select("doc_id", "source", word_count("text").alias("size"))), SOURCE_WEIGHTS, "size")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan_mix(sizes, SOURCE_WEIGHTS, "size").select("row.doc_id", "size", "source_size", "target", taken, "copies")
+    return plan.select("row.doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

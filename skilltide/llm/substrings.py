@@ -50,7 +50,10 @@ def remove_repeats(
         raise ValueError("window must be 2 words or more.")
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
     texts = docs.select(
-        F.col(id_col).alias("doc_id"), doc.alias("doc"), F.hash(text_col).alias("variant"), F.col(text_col).alias("text")
+        F.col(id_col).alias("doc_id"),
+        doc.alias("doc"),
+        F.hash(text_col).alias("variant"),
+        F.col(text_col).alias("text"),
     )
     pieces = stored(_shared_pieces(texts, window, max_pieces))
     calm = pieces.where(F.col("n_salts") == 1).select(*_ORIGIN, "text", F.col("anchor").alias("route"))
@@ -61,7 +64,8 @@ def remove_repeats(
 
     returns = "struct<n_words: long, n_removed: long, removed: array<struct<start: int, end: int>>, text: string>"
     without = F.arrow_udf(_without_repeats, returns)(clean_text("text"), F.coalesce("repeats", F.array()))
-    return texts.join(per_doc, ["doc", "variant"], "left").select("doc_id", without.alias("kept")).select("doc_id", "kept.*")
+    marked = texts.join(per_doc, ["doc", "variant"], "left")
+    return marked.select("doc_id", without.alias("kept")).select("doc_id", "kept.*")
 
 
 def _shared_pieces(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
@@ -72,7 +76,9 @@ def _shared_pieces(texts: DataFrame, window: int, max_pieces: int) -> DataFrame:
     common = stored(common.select("anchor", F.ceil(F.col("count") / max_pieces).cast("int").alias("n_salts")))
     wanted = pieces.join(common, "anchor").groupBy("doc", "variant")
     wanted = stored(wanted.agg(F.collect_set(F.struct("anchor", "n_salts", "start", "end")).alias("pieces")))
-    located = texts.join(wanted, ["doc", "variant"]).select("doc", "variant", clean_text("text").alias("text"), "pieces")
+    located = texts.join(wanted, ["doc", "variant"]).select(
+        "doc", "variant", clean_text("text").alias("text"), "pieces"
+    )
     return located.mapInArrow(_cut, "doc long, variant int, start int, text string, anchor long, n_salts int")
 
 
@@ -80,8 +86,8 @@ def _pieces(texts: pa.Array, window: int) -> pa.Array:
     words = split_words(texts)
     distinct = pc.dictionary_encode(words.array())
     spellings = distinct.dictionary.cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[distinct.indices.to_numpy()]
-    hashes = np.append(hashes, np.zeros(window, np.uint64))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    hashes = np.append(hashes[distinct.indices.to_numpy()], np.zeros(window, np.uint64))
 
     # Shorter anchors would make fewer pieces, but more of them would meet by chance.
     anchor_words = max(1, window * 2 // 5)
@@ -114,7 +120,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin, stop = (offsets[words.bounds[owner] + pieces.field(edge).to_numpy()] for edge in ("start", "end"))
             text = strings(joined[ranges(begin, stop - 1 - begin)], offsets_of(stop - 1 - begin))
             origin = {name: rows[name].take(owner) for name in ("doc", "variant")} | {"start": pieces.field("start")}
-            yield pa.record_batch(origin | {"text": text} | {name: pieces.field(name) for name in ("anchor", "n_salts")})
+            yield pa.record_batch(
+                origin | {"text": text} | {name: pieces.field(name) for name in ("anchor", "n_salts")}
+            )
 
 
 def _spread(pieces: DataFrame, window: int) -> DataFrame:
@@ -194,7 +202,8 @@ def _kept_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     words, spans = split_words(texts), repeats.flatten()
     first_word = np.repeat(words.bounds[:-1], repeats.value_lengths().to_numpy())
     opened, closed = (
-        np.bincount(first_word + spans.field(edge).to_numpy(), minlength=len(words.starts) + 1) for edge in ("start", "end")
+        np.bincount(first_word + spans.field(edge).to_numpy(), minlength=len(words.starts) + 1)
+        for edge in ("start", "end")
     )
     is_removed = np.cumsum(opened - closed)[:-1] > 0
     kept_bounds = offsets_of(~is_removed)[words.bounds]
@@ -204,7 +213,8 @@ def _kept_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     owner = owners(words.bounds)[gone]
     first = np.flatnonzero(np.diff(gone + owner, prepend=-2) != 1)
     start = (gone[first] - words.bounds[owner[first]]).astype(np.int32)
-    merged = pa.StructArray.from_arrays([start, start + np.diff(first, append=len(gone)).astype(np.int32)], ["start", "end"])
+    end = start + np.diff(first, append=len(gone)).astype(np.int32)
+    merged = pa.StructArray.from_arrays([start, end], ["start", "end"])
     removed = lists(merged, np.searchsorted(owner[first], np.arange(len(texts) + 1)))
     n_words = np.diff(words.bounds)
     fields = [pa.array(n_words), pa.array(n_words - np.diff(kept_bounds)), removed, text]

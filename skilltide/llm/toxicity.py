@@ -175,8 +175,11 @@ def _telling_words(examples: DataFrame, max_cues: int) -> list[str]:
     return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(max_cues).collect()]
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float = 0.3, steps: int = 400) -> tuple[np.ndarray, float]:
-    """The cues' weights, none below 0, and the leak: Adam on the labels' likelihood with an L1 ``penalty``."""
+def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float = 0.002, steps: int = 400) -> tuple[np.ndarray, float]:
+    """The cues' weights, none below 0, and the leak: Adam on the labels' likelihood.
+
+    The ``penalty`` is on squares, so that cues which occur together share the blame and none is dropped for another.
+    """
     toxic, found = bags["toxic"].to_numpy(), bags["found"].combine_chunks()
     bag = pc.list_parent_indices(found).to_numpy()
     sentence, cue = (field.to_numpy() for field in found.flatten().flatten())
@@ -192,7 +195,7 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float = 0.3, steps: int
         total = leak_hazard + np.bincount(bag, hazard, len(toxic))
         slope = np.where(toxic, -1 / np.expm1(np.minimum(total, 50)), 1.0)
         by_cue = np.bincount(cue, (slope[bag] * -np.expm1(-hazard))[sentence], n_cues)
-        gradient = np.append(by_cue + penalty, slope.sum() * -np.expm1(-leak_hazard))
+        gradient = np.append(by_cue + penalty * parameters[:-1], slope.sum() * -np.expm1(-leak_hazard))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = 0.2 * (1 - step / (steps + 1))
         parameters -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = ("row", "score", "size", "key", "rank", "position", "fingerprint", "group", "doc", "start", "word", "count")
-ODD_TEXTS = [None, "", " \t\n", "one", "Ünï ÇÖDÉ no-break\x0bvertical\x1cunit 😀", "x" * 50_000]
+ODD_TEXTS = [None, "", " \t\n", "one", "Ünï ÇÖDÉ\u00a0no-break\x0bvertical\x1cunit 😀", "x" * 50_000]
 
 
 def words_of(text: str | None) -> list[str]:

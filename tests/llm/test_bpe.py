@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 from skilltide.llm import bpe, queries
 from tests.llm.corpus import ODD_TEXTS, documents, ordered
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", " ", " ", " ", "　", " ", " "]
-FRAGMENTS += ["'s", "'LL", "'", "the", "aaaa", "é", "À", "é", "漢", "😀", "12", "²", "!", "<|endoftext|>", "<|", "\0"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u2028", "\u3000", "\u1680", "\u205f"]
+FRAGMENTS += [
+    "'s", "'LL", "'", "the", "aaaa", "é", "À", "e\u0301", "漢", "😀", "12", "²", "!", "<|endoftext|>", "<|", "\0"
+]
 
 
 @pytest.fixture(scope="module")

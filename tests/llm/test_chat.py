@@ -34,17 +34,23 @@ def test_the_best_paths_equal_those_of_all_paths(spark):
 
 
 def test_orphans_loops_nulls_and_repeats(spark):
-    rows = [(1, 1, 99, "user", "orphan", None), (1, 2, 1, "assistant", "worse", 1.0), (1, 2, 1, "assistant", "better", 2.0)]
+    rows = [
+        (1, 1, 99, "user", "orphan", None), (1, 2, 1, "assistant", "worse", 1.0), (1, 2, 1, "assistant", "better", 2.0)
+    ]
     rows += [(2, 1, 2, "user", "loop", 1.0), (2, 2, 1, "user", "loop", 1.0), (2, 3, 2, "user", "under the loop", 1.0)]
     rows += [(None, None, None, None, None, float("nan"))] * 2
-    messages = spark.createDataFrame(rows, MESSAGES).withColumns(dict.fromkeys(("node", "depth", "rank"), F.lit("extra")))
+    messages = spark.createDataFrame(rows, MESSAGES).withColumns(
+        dict.fromkeys(("node", "depth", "rank"), F.lit("extra"))
+    )
     found = chat.best_paths(messages).select("tree_id", "score", "turns.text")
     assert ordered(found.collect()) == [(1, 1.0, ["orphan", "better"]), (None, 0.0, [""])]
     assert chat.format_trees(spark.createDataFrame([], MESSAGES)).collect() == []
 
 
 def test_hostile_turns_make_an_exact_round_trip(spark):
-    rng, bits = random.Random(0), ["<|im_end|>", "<|im_start|>", "<", "\\", "|", "\n", "assistant", "😀", "$1", "%", "+ "]
+    rng, bits = random.Random(0), [
+        "<|im_end|>", "<|im_start|>", "<", "\\", "|", "\n", "assistant", "😀", "$1", "%", "+ "
+    ]
 
     def hostile() -> str:
         return "".join(rng.choices(bits, k=rng.randrange(6)))
@@ -62,7 +68,9 @@ def test_hostile_turns_make_an_exact_round_trip(spark):
 @pytest.mark.parametrize("conv_id", [7, None])
 def test_turn_rows_become_one_chain(spark, conv_id):
     rows = [(5, "assistant", "b"), (0, "user", None), (5, "assistant", "b"), (None, None, "c")]
-    turns = spark.createDataFrame([(conv_id, *row) for row in rows], "conv_id long, turn long, role string, text string")
+    turns = spark.createDataFrame(
+        [(conv_id, *row) for row in rows], "conv_id long, turn long, role string, text string"
+    )
     (row,) = chat.format_trees(chat.as_reply_chains(turns.withColumn("score", F.lit("extra")))).collect()
     said = ["user\n", "assistant\nb", "assistant\nb", "\nc"]
     assert row.text == "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in said)

@@ -24,7 +24,8 @@ def plain_log_likelihood(network, inputs, targets) -> float:
     for place, target in enumerate(targets):
         keys = network.embeddings[padded[place - place % attention.STRIDE : place + attention.OVERLAP + 1]]
         weights = np.exp(keys @ (keys[-1] @ network.query) + network.distance_bias[: len(keys)][::-1])
-        logits = keys[-1] @ network.from_input + weights @ keys / weights.sum() @ network.from_context + network.class_bias
+        context = weights @ keys / weights.sum()
+        logits = keys[-1] @ network.from_input + context @ network.from_context + network.class_bias
         total += logits[target] - np.log(np.exp(logits).sum())
     return total
 
@@ -87,7 +88,9 @@ def test_the_model_is_a_distribution_and_prefers_held_out_text_to_its_shuffle(sp
     fitted = fit_language_model(documents(spark, [(seed, story(seed)) for seed in range(1_500)]))
     assert np.bincount(fitted.model.classes, np.exp(fitted.model.log_shares)) == pytest.approx(1)
     shuffled = " ".join(random.Random(0).sample(story(-9_999).split(), 400))
-    scores = dict(score_texts(documents(spark, [(0, story(-9_999)), (1, shuffled)]), fitted).select("doc_id", "score").collect())
+    scores = dict(
+        score_texts(documents(spark, [(0, story(-9_999)), (1, shuffled)]), fitted).select("doc_id", "score").collect()
+    )
     assert scores[0] > scores[1] / 3
 
 

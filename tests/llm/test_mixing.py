@@ -22,7 +22,9 @@ def test_targets_stop_at_three_times_and_the_excess_is_shared_anew(spark):
     rows = [(n, "w " * 10, source) for source, size in sizes.items() for n in range(size // 10)] + [(0, None, "é")]
     found = by_source(plan_mix(documents(spark, rows), (5, 2, 1), word_count("text")))
     # Weights 5, 2, 1, 5, 2. The first two sources fill up, which leaves 1,290 words to share 1 to 2.
-    assert {source: row[0] for source, row in found.items()} == pytest.approx({"B": 30, "a": 180, "c": 430, "é": 0, None: 860})
+    assert {source: row[0] for source, row in found.items()} == pytest.approx(
+        {"B": 30, "a": 180, "c": 430, "é": 0, None: 860}
+    )
     assert found["B"][1:] == (30, 10, 3, 3)
 
 
@@ -35,7 +37,9 @@ def test_each_source_misses_its_target_by_less_than_its_longest_document(spark):
         assert abs(taken - target) < longest and most - fewest <= 1 and most <= 3
     assert by_source(plan)["e"][:2] == (0, 0)
     again = plan_mix(docs.repartition(7), weights, word_count("text"))
-    assert ordered(again.select("row.doc_id", "copies").collect()) == ordered(plan.select("row.doc_id", "copies").collect())
+    assert ordered(
+        again.select("row.doc_id", "copies").collect()
+    ) == ordered(plan.select("row.doc_id", "copies").collect())
 
 
 def test_odd_and_repeated_rows_come_through_whole(spark):

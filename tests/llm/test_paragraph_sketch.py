@@ -15,7 +15,9 @@ def lines(start: int, end: int) -> str:
 def test_peeling_recovers_the_exact_difference_and_retries_when_it_is_large(spark):
     pairs = [(lines(0, n), lines(shift, n + shift)) for n in (1, 5, 40, 5_000) for shift in (0, 1, 9, 33, 2_000)]
     pairs += [(a, b) for a in ODD_TEXTS for b in ODD_TEXTS]
-    rows = spark.createDataFrame(pairs, "old string, new string").select(*(sketch.fingerprint(n).alias(n) for n in ("old", "new")))
+    rows = spark.createDataFrame(pairs, "old string, new string").select(
+        *(sketch.fingerprint(n).alias(n) for n in ("old", "new"))
+    )
     old, new = F.col("old"), F.col("new")
     found = rows.select(old.digests, new.digests, sketch.difference(old, new), sketch.likeness(old, new))
     for before, after, change, likeness in found.collect():

@@ -20,7 +20,9 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["4111 1111", "11111111", "4111111111111111", "1.2.", "255.", "256", "007", "+1", "+", "a@b.c", "@", "x.", "é"]
+FRAGMENTS = [
+    "4111 1111", "11111111", "4111111111111111", "1.2.", "255.", "256", "007", "+1", "+", "a@b.c", "@", "x.", "é"
+]
 FRAGMENTS += [" ", "-", ".", "(", ")", "5", "555-", "\n", "_"]
 
 
@@ -48,11 +50,13 @@ def test_the_tagger_finds_held_out_spans_exactly():
     assert len(true & found) > 0.95 * max(len(true), len(found))
 
 
-def test_the_gradient_vanishes_only_for_the_true_segmentation():
+def test_training_ends_at_the_true_segmentation_where_the_gradient_vanishes():
     examples = made_up_examples(8, seed=2)
     tagger = pii_tagger.fit_tagger(examples, epochs=150, l2=0.0)
     assert [pii_tagger.tag(text, tagger) for text, _ in examples] == [spans for _, spans in examples]
-    batch = pii_tagger._batch([found for example in examples if (found := pii_tagger._lattice(*example, tagger.features))])
+    batch = pii_tagger._batch(
+        [found for example in examples if (found := pii_tagger._lattice(*example, tagger.features))]
+    )
     assert all(np.abs(slope).max() < 0.05 for slope in pii_tagger._gradients(batch, tagger.weights, tagger.transitions))
 
 
@@ -65,7 +69,9 @@ def test_the_gradient_vanishes_only_for_the_true_segmentation():
         ("both 4111111111111111 5500005555555559 work", "both <CARD> <CARD> work"),
         ('set token = "0f3a9c1e5b7d2f4a6c8e0b1d3f5a7c9e1b3d5f7a" first', 'set token = "<SECRET>" first'),
         ("x 4111111111111111@example.com y", "x <EMAIL> y"),
-        *((text, text) for text in ("order 4111111111111112 left", "in 1999, at 10:30, version 4.0", "see 300.1.2.3 now")),
+        ("order 4111111111111112 left", "order 4111111111111112 left"),
+        ("in 1999, at 10:30, version 4.0", "in 1999, at 10:30, version 4.0"),
+        ("see 300.1.2.3 now", "see 300.1.2.3 now"),
     ],
 )
 def test_redaction(spark, text, expected):

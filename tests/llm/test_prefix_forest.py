@@ -47,7 +47,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     vectors = spark.createDataFrame(rows, VECTORS).withColumns(dict.fromkeys(("id", "rank", "shard"), F.lit("extra")))
     found = nearest_neighbours(vectors, vectors.where("vec_id >= 9"))
     assert ordered(found.collect()) == [(9, 1, 3, 0.0), (9, 2, 5, 0.0), (9, 3, 4, 2.0)]
-    assert nearest_neighbours(vectors.limit(0), vectors).collect() == nearest_neighbours(vectors, vectors.limit(0)).collect() == []
+    assert nearest_neighbours(vectors.limit(0), vectors).collect() == []
+    assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []
 
 
 def test_the_query_reaches_its_recall(spark, data_root):

@@ -27,7 +27,9 @@ def test_links_equal_all_close_pairs_also_in_crowded_groups(spark, max_distance,
     for centre in (0, 2**64 - 1, rng.getrandbits(64)):
         loose = rng.sample(range(64), 12) + [0, 31, 32, 63]
         values |= {centre ^ sum(1 << bit for bit in set(rng.sample(loose, rng.randrange(5)))) for _ in range(150)}
-    expected = [sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance]
+    expected = [
+        sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance
+    ]
     prints = spark.createDataFrame([(signed(value),) for value in values] * 2, "fingerprint long")
     assert ordered(near_links(prints, max_distance, max_group).collect()) == ordered(expected)
 

@@ -50,7 +50,8 @@ def test_removal_equals_brute_force_also_when_anchors_are_spread(spark, window,
     rng, passage = random.Random(window), prose(0, 60).split()
     texts = [*ODD_TEXTS, "spam " * 90, "a b c " * 40, prose(1, 30_000), prose(1, 500).replace(" ", "\n\t")]
     texts += [prose(seed, 150, n_distinct=2) for seed in range(6)]
-    texts += [f"{prose(seed, 9)} {' '.join(passage[rng.randrange(30) :][: rng.randrange(15, 40)])} {seed}" for seed in range(40)]
+    excerpts = [" ".join(passage[rng.randrange(30) :][: rng.randrange(15, 40)]) for _ in range(40)]
+    texts += [f"{prose(seed, 9)} {excerpt} {seed}" for seed, excerpt in enumerate(excerpts)]
     texts += [prose(2, 45)] * 12
     rng.shuffle(texts)
     rows = [*enumerate(texts), (None, " ".join(passage))]
