@@ -65,5 +65,7 @@ def study_plan(tagged: DataFrame) -> DataFrame:
         unlearned.remove(skill)
         n_reached += gains.get(skill, 0)
         steps.append((len(steps) + 1, skill, n_postings[skill], gains.get(skill, 0), n_reached))
-    plan = tagged.sparkSession.createDataFrame(steps, "step int, skill string, n_postings long, n_gained long, n_reached long")
+    plan = tagged.sparkSession.createDataFrame(
+        steps, "step int, skill string, n_postings long, n_gained long, n_reached long"
+    )
     return plan.withColumn("share", F.col("n_reached") / n_reached)

@@ -38,9 +38,8 @@ def array_objects(text: Column) -> Column:
         return F.zip_with(kinds, elements, lambda kind, element: F.when(kind.isNotNull(), _unwrapped(element, mark)))
 
     needs_care = text.contains('"{') | text.contains('"\\u007') | text.rlike(_MAY_HAVE_DECIMAL)
-    return let(
-        _mark(text), lambda mark: F.when(needs_care, exact_objects(mark)).otherwise(objects(_array_elements(text, mark)))
-    )
+    plain_objects = let(_mark(text), lambda mark: objects(_array_elements(text, mark)))
+    return F.when(needs_care, let(_mark(text), exact_objects)).otherwise(plain_objects)
 
 
 def only_objects(text: Column) -> Column:
@@ -65,15 +64,14 @@ def typed_fields(json_object: Column, schema: T.StructType | str) -> Column:
     schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def restored(value: Column, kind: T.DataType, mark: Column) -> Column:
+        if isinstance(kind, T.StructType):
+            return F.struct(*(restored(value[field.name], field.dataType, mark).alias(field.name) for field in kind))
         if isinstance(kind, T.ArrayType):
             return F.transform(value, lambda element: restored(element, kind.elementType, mark))
         return _unwrapped(value, mark) if isinstance(kind, T.StringType) else value
 
     def exact_fields(mark: Column) -> Column:
-        return let(
-            F.from_json(_wrapped(json_object, mark), schema, _STRICT),
-            lambda row: F.struct(*(restored(row[field.name], field.dataType, mark).alias(field.name) for field in schema)),
-        )
+        return let(F.from_json(_wrapped(json_object, mark), schema, _STRICT), lambda row: restored(row, schema, mark))
 
     exact = let(_mark(json_object), exact_fields)
     return F.when(json_object.rlike(_MAY_HAVE_DECIMAL), exact).otherwise(F.from_json(json_object, schema, _STRICT))

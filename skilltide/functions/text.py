@@ -87,7 +87,9 @@ def first_label(text: Column, rules: Sequence[LabelRule], default: str = UNSPECI
     """The label of the first rule whose phrase occurs anywhere in lower-case ``text``."""
     if len(rules) <= MAX_COMPILED:
         return F.coalesce(*(F.when(has_token(text, rule.phrase), rule.label) for rule in rules), F.lit(default))
-    listed = F.from_json(F.lit(json.dumps([rule._asdict() for rule in rules])), "array<struct<label:string,phrase:string>>")
+    listed = F.from_json(
+        F.lit(json.dumps([rule._asdict() for rule in rules])), "array<struct<label:string,phrase:string>>"
+    )
     matching = let(text, lambda bound: F.filter(listed, lambda rule: has_token(bound, rule.phrase)))
     return F.coalesce(F.get(matching, 0).label, F.lit(default))
 

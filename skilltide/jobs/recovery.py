@@ -31,13 +31,17 @@ def recover_weeks(lake: Lake, copies: DataFrame, skills: Sequence[str]) -> DataF
     days = {"dated": posting_day("date"), "epoch": epoch_day("date"), "day_first": day_first_day("date")}
     source = F.coalesce(*(F.when(day.isNotNull(), name) for name, day in days.items()), F.lit("first_fetch"))
     tagged = with_skills(current_postings(copies), skills)
-    tagged = save_and_reload(tagged.select("id", "skills", F.coalesce(*days.values()).alias("day"), source.alias("source")))
+    tagged = save_and_reload(
+        tagged.select("id", "skills", F.coalesce(*days.values()).alias("day"), source.alias("source"))
+    )
 
     is_dated = F.col("source") == "dated"
     first_fetches = with_id(copies).groupBy("id").agg(utc_day(F.min("fetched_at")).alias("first_day"))
     undated = tagged.where(~is_dated).join(first_fetches, "id")
     table = lake.table("recovered_weeks")
-    table.overwrite(undated.select("id", "skills", week_of(F.coalesce("day", "first_day")).alias("ingest_week"), "source"))
+    table.overwrite(
+        undated.select("id", "skills", week_of(F.coalesce("day", "first_day")).alias("ingest_week"), "source")
+    )
 
     everyone = table.read().union(tagged.where(is_dated).select("id", "skills", week_of("day"), "source"))
     by_source = [F.count_if(F.col("source") == name).alias(f"n_{name}") for name in ("dated", *RECOVERED_SOURCES)]
@@ -68,7 +72,9 @@ def salvage_files(lake: Lake) -> DataFrame:
     with_bad_lines = files.where(F.col("any_readable") & ~F.col("all_readable")).select("path", F.lit(0))
     lake.table("damaged_files").overwrite(cut_off.union(with_bad_lines))
 
-    recovered = salvaged.select("path", F.posexplode("objects").alias("element_no", "record_json")).select("*", posting_id)
+    recovered = salvaged.select(
+        "path", F.posexplode("objects").alias("element_no", "record_json")
+    ).select("*", posting_id)
     seen = with_id(lines).select("id", F.lit(True).alias("seen")).distinct()
     unseen = (F.col("id").isNotNull() & F.col("seen").isNull()).alias("unseen")
     return recovered.join(seen, "id", "left").select("path", "element_no", "id", unseen, "record_json")

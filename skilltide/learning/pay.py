@@ -80,7 +80,9 @@ def skill_premiums(tagged: DataFrame, penalty: float = 1.0) -> DataFrame:
     else:
         coefficients = solve(gram.union(gram.where(a != b).select(b, a, "value")), totals, 1e-13 * largest)
     skills = totals.join(coefficients, "a").where(a.startswith(f"{_SKILL}="))
-    return skills.select(F.substr(a, F.lit(len(_SKILL) + 2)).alias("skill"), "n_postings", F.exp("x").alias("pay_factor"))
+    return skills.select(
+        F.substr(a, F.lit(len(_SKILL) + 2)).alias("skill"), "n_postings", F.exp("x").alias("pay_factor")
+    )
 
 
 def _solve_dense(upper_half: DataFrame, targets: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def solve(matrix: DataFrame, targets: DataFrame, tolerance: float, max_steps: in
     figures = [F.max(F.abs(r)).alias("worst"), *(F.sum(term).alias(name) for name, term in terms.items())]
 
     matrix = save_and_reload(matrix)
-    start = matrix.where(a == b).join(targets, "a")
-    vectors = start.select(b, F.lit(0.0), F.col("target").cast("double"), F.col("target") / value).toDF("b", "x", "r", "p")
+    start, target = matrix.where(a == b).join(targets, "a"), F.col("target").cast("double")
+    vectors = start.select(b, F.lit(0.0), target, target / value).toDF("b", "x", "r", "p")
     if not (n_entries := matrix.count()):
         return vectors.select(b.alias("a"), x)
     n_tasks = math.ceil(n_entries / _ENTRIES_PER_TASK)

@@ -88,7 +88,10 @@ class RawZone:
                 folders = deque(entry for entry in batch.to_pylist() if not entry["is_file"])
                 while 0 < len(folders) < enough_folders:
                     found = system.get_file_info(fs.FileSelector(f"{base}/{folders.popleft()['name']}".rstrip("/")))
-                    entries = ({"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size} for item in found)
+                    entries = (
+                        {"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size}
+                        for item in found
+                    )
                     while some := list(islice(entries, 10_000)):
                         folders.extend(entry for entry in some if not entry["is_file"])
                         yield pa.RecordBatch.from_pylist([entry for entry in some if entry["is_file"]], batch.schema)

@@ -214,11 +214,11 @@ class Table:
         return rows.drop(_VERSION, "_rank")
 
     def _compact_if_due(self, basis: int | None, logic: str | None) -> None:
-        """Fold the changes in when they have piled up, or when a table that takes upserts is large and not in buckets."""
+        """Fold the changes in when they have piled up, or when the table is large and not yet in buckets."""
         whole, changes = self._parts(None)
         whole_bytes, changed_bytes = whole.folder.size(), sum(commit.folder.size() for commit in changes)
         n_buckets = min((whole_bytes + changed_bytes) // BUCKET_BYTES, MAX_BUCKETS)
         n_buckets = n_buckets if n_buckets > 1 else 0
-        piled_up = len(changes) >= COMPACT_AT_FOLDERS or len(changes) > 1 and changed_bytes > COMPACT_AT_SHARE * whole_bytes
-        if piled_up or n_buckets and not whole.n_buckets:
+        is_much = len(changes) > 1 and changed_bytes > COMPACT_AT_SHARE * whole_bytes
+        if is_much or len(changes) >= COMPACT_AT_FOLDERS or (n_buckets and not whole.n_buckets):
             self._commit(self.read(), "compacted", basis=basis, logic=logic, n_buckets=n_buckets)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skilltide.analytics.combinations import skill_bundles
-from skilltide.operators import graph
+from skilltide.operators import graph, linear
 from skilltide.operators.catalog import catalog_mentions
 from skilltide.operators.quantiles import exact_quantiles
 from skilltide.plans import views
@@ -106,3 +106,11 @@ def test_bundles_reach_their_support_exactly_and_stop_at_their_size(spark):
     tagged = spark.createDataFrame([(basket,) for basket in baskets], "skills array<string>")
     sizes = skill_bundles(tagged, min_support=0.07).groupBy("n_skills", "n_postings").agg(F.count("*"))
     assert_same_rows(sizes, [(3, 7, 2024), (4, 7, 10626), (5, 7, 42504)])
+
+
+@pytest.mark.parametrize(("off_diagonal", "max_steps"), [(1.0, 1), (float("nan"), 50)])
+def test_a_solve_that_does_not_converge_raises(spark, off_diagonal, max_steps):
+    entries = [(0, 0, 4.0), (1, 1, 3.0), (0, 1, off_diagonal), (1, 0, off_diagonal)]
+    matrix = spark.createDataFrame(entries, "a int, b int, value double")
+    with pytest.raises(linear.NotConverged):
+        linear.solve(matrix, spark.createDataFrame([(0, 1.0), (1, 2.0)], "a int, target double"), 1e-9, max_steps)

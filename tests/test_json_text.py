@@ -58,7 +58,8 @@ def test_numbers_keep_the_digits_that_they_were_written_with(spark):
     assert list(_apply(spark, [f"[2.5, {record}]"], array_objects).values()) == [[None, record]]
     assert dict(*_apply(spark, ['{"a":1e400}'], field_types).values()) == {"a": "decimal"}
 
-    record = '{"id": 12345678.5, "position": 1.50, "company": {"a": 1.0}, "tags": [2.50, "x"], "salary_min": 3, "salary_max": 4.0}'
+    record = '{"id": 12345678.5, "position": 1.50, "company": {"a": 1.0}, "tags": [2.50, "x"],'
+    record += ' "salary_min": 3, "salary_max": 4.0}'
     (posting,) = _apply(spark, [record], lambda body: typed_fields(body, schemas.POSTING)).values()
     assert [value for value in posting if value] == ["12345678.5", "1.50", '{"a":1.0}', ["2.50", "x"], 3]
 

@@ -234,3 +234,24 @@ def test_related_terms_recover_aliases_that_they_were_never_told(spark, data_roo
     found = {row[:3:2] for row in queries.related_terms(spark, str(data_root / "sf0.1")).collect()}
     aliases = {("kubernetes", "k8s"), ("go", "golang"), ("postgresql", "postgres"), ("node.js", "nodejs")}
     assert len(found & aliases) >= 3
+
+
+def test_any_number_of_labels_trains_and_a_fit_that_is_cut_short_says_so(spark, caplog, monkeypatch):
+    monkeypatch.setattr(labels, "N_FEATURES", 2_048)
+    postings = frame(spark, [{"id": str(n), "position": f"word{n % 150}"} for n in range(450)], schemas.POSTING)
+    review = {"reviewed_at": utc("2026-01-05"), "holdout": False}
+    reviews = [{"review_id": n, "id": str(n), "seniority": f"level{n % 150}", **review} for n in range(450)]
+    predicted = labels.predict_label(postings, frame(spark, reviews, schemas.REVIEW), "seniority", max_iterations=1)
+    assert predicted.select("predicted").distinct().count() > 100
+    assert "has not converged" in caplog.text
+
+
+def test_pay_premiums_are_the_same_when_spark_solves_for_them(spark, monkeypatch):
+    rows = [
+        ("senior" if n % 3 else "junior", ["go", "sql"][: n % 4], 40_000 + 900 * n, 60_000 + 700 * n) for n in range(40)
+    ]
+    tagged = spark.createDataFrame(rows, "seniority string, skills array<string>, salary_min long, salary_max long")
+    dense = pay.skill_premiums(tagged).collect()
+    monkeypatch.setattr(pay, "MAX_DENSE_TRAITS", 0)
+    assert len(dense) == 2
+    assert_same_rows(pay.skill_premiums(tagged), dense)

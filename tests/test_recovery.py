@@ -8,7 +8,9 @@ from tests.support import assert_same_rows, day, frame, landed_row, utc
 
 
 def test_a_week_comes_from_the_first_source_that_applies(spark, lake):
-    dates = {"iso": "2026-03-04", "epoch": "1767571199", "day": "06/01/2026 9h", "bad": "31/02/2026", "spaced": " 1767571199"}
+    dates = {
+        "iso": "2026-03-04", "epoch": "1767571199", "day": "06/01/2026 9h", "bad": "31/02/2026", "spaced": " 1767571199"
+    }
     rows = [landed_row(n, name, "2026-02-10", date=date, position="go") for n, (name, date) in enumerate(dates.items())]
     rows += [landed_row(8, "none", "2026-01-13", date="2020-01-01"), landed_row(9, "none", "2026-02-10")]
     gains = recovery.recover_weeks(lake, frame(spark, rows), ["go"])

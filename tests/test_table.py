@@ -110,7 +110,9 @@ def test_superseded_folders_can_be_expired(spark, table, tmp_path):
 
 def test_a_lookup_in_a_large_table_reads_only_its_buckets_and_shuffles_nothing_stored(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "BUCKET_BYTES", 10_000)
-    table.overwrite(spark.range(5_000).select(F.col("id").cast("int"), F.sha2(F.col("id").cast("string"), 256).alias("value")))
+    table.overwrite(
+        spark.range(5_000).select(F.col("id").cast("int"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    )
     table.upsert(rows(spark, [1, 9_000], "new"))
     assert table.latest().n_buckets > 20
     table.upsert(rows(spark, [2], "newer"))
