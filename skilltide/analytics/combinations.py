@@ -48,8 +48,8 @@ def study_plan(tagged: DataFrame) -> DataFrame:
     """A greedy order in which to learn the skills. A posting is within reach once all of its skills are learned.
 
     Each step takes the skill that brings the most further postings within reach, then the one that more
-    postings have, then the first by code point. It is one pass over the distinct skill sets, and the
-    driver sees one figure per skill.
+    postings have, then the first by code point. It is one pass over the distinct skill sets, and
+    only one figure per skill is collected.
     """
     skill_sets = save_and_reload(baskets(tagged, "skills")).where(F.size("items") > 0)
 

@@ -22,7 +22,7 @@ from skilltide.scratch import checkpoint, save_and_reload
 N_FEATURES = 1 << 16
 # The fit stops when its loss improves by less than this share.
 TOLERANCE = 1e-3
-# Normal equations with up to this many unknowns are solved on the driver, and larger ones by Spark.
+# Normal equations with up to this many unknowns are collected and solved directly, and larger ones by Spark.
 MAX_DENSE_TRAITS = 500
 
 # The L2 penalty of the estimator on the summed loss, so that it weighs less as the data grows.
