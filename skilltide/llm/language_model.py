@@ -7,7 +7,7 @@ its share of the corpus counts. The product is a proper distribution over the wh
 
 Training reads every training token once, in a few rounds. In each round every task improves the
 current network on its own texts, and the results are averaged. Only the network, whose size is fixed,
-passes through the driver; the word counts stay in a table.
+and the counts of the commonest words are ever collected; all other word counts stay in a table.
 """
 
 from __future__ import annotations
@@ -249,7 +249,7 @@ def _sparse(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def _summed(entries: DataFrame, length: int) -> np.ndarray:
-    """Add up the tasks' vectors in Spark, so that the driver gets one however many tasks there are."""
+    """Add up the tasks' vectors in Spark, so that only one is collected however many tasks there are."""
     sums, vector = entries.groupBy("place").agg(F.sum("value").alias("value")).toArrow(), np.zeros(length)
     vector[sums["place"].to_numpy()] = sums["value"].to_numpy()
     return vector

@@ -131,7 +131,7 @@ def _viterbi(text: str, tokens: list[tuple[int, int]], tagger: SpanTagger) -> li
 
 
 def fit_tagger(examples: Sequence[Example], epochs: int = 8, batch_size: int = 100, l2: float = 0.02) -> SpanTagger:
-    """Maximise the conditional likelihood of short labelled texts, which the driver holds, with AdaGrad.
+    """Maximise the conditional likelihood of short labelled texts, held in memory, with AdaGrad.
 
     An example with a span that is not one of the candidate segments is left out.
     """

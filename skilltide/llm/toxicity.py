@@ -62,7 +62,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` labelled ids, chosen by a hash of the id.
 
-    That bound also limits the broadcast labels and the cue occurrences that the driver fits on.
+    That bound also limits the broadcast labels and the cue occurrences that are collected for the fit.
     Null labels and ids teach nothing; an id that is labelled both ways counts as toxic, and equal
     texts count once. With no telling word, as on empty tables, every text gets the same score.
     """
