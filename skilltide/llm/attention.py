@@ -7,6 +7,7 @@ predicts the class of the next token from the current embedding and what it atte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,8 +23,8 @@ BEGIN, NO_TARGET = 0, -1
 # Windows per batch: few enough for the activations to stay in the processor's cache.
 BATCH_WINDOWS = 96
 
-# Scores are kept within this range, which spares the softmax a search for its maximum.
-_LIMIT = np.float32(40)
+# A softmax does not search for its maximum. Should its sum leave the safe range, the scores are clipped instead.
+_SAFE_SUM, _LIMIT = 1e20, np.float32(40)
 _DISTANCE = OVERLAP + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
 
 
@@ -45,7 +46,7 @@ class Network(NamedTuple):
 
 
 def new_network(n_inputs: int, class_shares: np.ndarray, width: int = 16, seed: int = 0) -> Network:
-    """An untrained network, which predicts each class by its share and attends mostly to near tokens."""
+    """An untrained network of even ``width``, which predicts each class by its share and attends mostly to near tokens."""
     rng, n_classes = np.random.default_rng(seed), len(class_shares)
     parts = (
         rng.normal(0, 0.3, (n_inputs, width)),
@@ -76,23 +77,34 @@ def windows(inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray) -> tup
     return seen, padded_targets.reshape(-1, STRIDE)[used], offsets_of(n_windows)
 
 
-def _forward(network: Network, seen: np.ndarray) -> tuple:
-    width = network.embeddings.shape[1]
+def _forward(network: Network, seen: np.ndarray, clipped: bool = False) -> tuple:
+    """Activations by window and token. Products are taken window by window, which BLAS does without copying."""
+
+    def exp(scores: np.ndarray) -> np.ndarray:
+        return np.exp(scores.clip(-_LIMIT, _LIMIT) if clipped else scores, out=scores)
+
     keys = network.embeddings.take(seen, axis=0)
-    own = keys[:, OVERLAP:].reshape(-1, width)
-    queries = (own @ network.query).reshape(len(seen), STRIDE, width)
-    keys_turned = np.ascontiguousarray(keys.transpose(0, 2, 1))
-    attention = queries @ keys_turned
-    np.exp(np.clip(attention, -_LIMIT, _LIMIT, out=attention), out=attention)
-    # The causal mask and the bias per distance are one factor.
-    attention *= np.exp(network.distance_bias)[_DISTANCE] * (_DISTANCE >= 0)
-    scale = 1 / (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype))
-    context = (attention @ keys).reshape(-1, width) * scale[:, None]
-
-    hidden = np.concatenate([own, context], axis=1)
-    odds = hidden @ np.concatenate([network.from_input, network.from_context])
-    np.exp(np.clip(odds, -_LIMIT, _LIMIT, out=odds), out=odds)
-    return keys, keys_turned, queries, attention, scale, hidden, odds, odds @ np.exp(network.class_bias)
+    own, keys_turned = keys[:, OVERLAP:], np.ascontiguousarray(keys.mT)
+    queries = own @ network.query
+    with np.errstate(all="ignore"):
+        attention = exp(queries @ keys_turned)
+        # The causal mask and the bias per distance are one factor.
+        attention *= np.exp(network.distance_bias)[_DISTANCE] * (_DISTANCE >= 0)
+        attended = attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)
+        scale = (1 / attended).reshape(len(seen), STRIDE, 1)
+        context = attention @ keys
+        context *= scale
+        hidden = np.concatenate([own, context], axis=2)
+        odds = exp(hidden @ np.concatenate([network.from_input, network.from_context]))
+        total = odds.reshape(-1, odds.shape[2]) @ np.exp(network.class_bias)
+    if clipped or all(1 / _SAFE_SUM < sums.min() and sums.max() < _SAFE_SUM for sums in (attended, total)):
+        return keys, keys_turned, queries, attention, scale, context, hidden, odds, total
+    return _forward(network, seen, clipped=True)
+
+
+def _target_places(odds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each token's target lies in the flattened ``odds``. A token without one is given the first class."""
+    return np.arange(0, odds.size, odds.shape[2]) + np.maximum(wanted, 0)
 
 
 def _batches(n_windows: int) -> Iterator[slice]:
@@ -105,45 +117,62 @@ def log_likelihoods(network: Network, seen: np.ndarray, targets: np.ndarray) ->
     for batch in _batches(len(seen)):
         *_, odds, total = _forward(network, seen[batch])
         wanted = targets[batch].ravel()
-        logs = np.log(odds[np.arange(len(wanted)), wanted] / total) + network.class_bias[wanted]
+        chances = np.maximum(odds.take(_target_places(odds, wanted)) / total, np.finfo(odds.dtype).tiny)
+        logs = np.log(chances) + network.class_bias.take(wanted)
         sums[batch] = np.where(wanted == NO_TARGET, 0, logs).reshape(-1, STRIDE).sum(axis=1, dtype=np.float64)
     return sums
 
 
 def gradient(network: Network, seen: np.ndarray, targets: np.ndarray) -> Network:
     """The gradient of the negative log-likelihood of a batch of windows."""
-    keys, keys_turned, queries, attention, scale, hidden, odds, total = _forward(network, seen)
+    keys, keys_turned, queries, attention, scale, context, hidden, odds, total = _forward(network, seen)
     width, wanted, prior = keys.shape[2], targets.ravel(), np.exp(network.class_bias)
     # The error of the logits is odds * prior * share; the factors are applied to the narrower arrays beside it.
-    share = ((wanted != NO_TARGET) / total)[:, None]
-    odds[np.arange(len(wanted)), wanted] -= total / prior[wanted]
-    d_output = (hidden * share).T @ odds * prior
-    d_hidden = odds @ (np.concatenate([network.from_input, network.from_context]) * prior).T * share
-
-    d_context = d_hidden[:, width:] * scale[:, None]
-    pull = np.einsum("ij,ij->i", d_context, hidden[:, width:]).reshape(len(seen), STRIDE, 1)
-    d_context = d_context.reshape(queries.shape)
+    share = (wanted != NO_TARGET) / total
+    odds.ravel()[_target_places(odds, wanted)] -= total / prior.take(wanted)
+    d_class_bias, share = share @ odds.reshape(len(share), -1) * prior, share.reshape(scale.shape)
+    hidden *= share
+    d_output = _summed_products(hidden, odds) * prior
+    d_own, d_context = (odds @ (weights * prior).T.copy() for weights in (network.from_input, network.from_context))
+    d_own *= share
+    d_context *= share * scale
+
+    context *= d_context
     d_scores = d_context @ keys_turned
-    d_scores -= pull
+    d_scores -= (context.reshape(-1, width) @ np.ones(width, keys.dtype)).reshape(scale.shape)
     d_scores *= attention
-    d_queries = (d_scores @ keys).reshape(-1, width)
-    d_keys = attention.transpose(0, 2, 1) @ d_context + d_scores.transpose(0, 2, 1) @ queries
-    d_keys[:, OVERLAP:] += (d_hidden[:, :width] + d_queries @ network.query.T).reshape(queries.shape)
+    d_queries = d_scores @ keys
+    d_own += d_queries @ network.query.T.copy()
+    d_keys = attention.mT @ d_context
+    d_keys += d_scores.mT @ queries
+    d_keys[:, OVERLAP:] += d_own
 
-    d_embeddings, inputs = np.zeros(network.embeddings.T.shape, keys.dtype), seen.ravel().astype(np.intp)
-    for sums, slopes in zip(d_embeddings, d_keys.reshape(-1, width).T):
-        np.add.at(sums, inputs, slopes)
     by_distance = np.ones(len(seen), keys.dtype) @ d_scores.reshape(len(seen), -1)
     return Network(
-        d_embeddings.T,
-        hidden[:, :width].T @ d_queries,
+        _summed_rows(d_keys.reshape(-1, width), seen.ravel(), len(network.embeddings)),
+        (keys_turned[:, :, OVERLAP:] @ d_queries).sum(axis=0),
         np.bincount(_DISTANCE.clip(0).ravel(), by_distance, WINDOW).astype(keys.dtype),
         d_output[:width],
         d_output[width:],
-        share[:, 0] @ odds * prior,
+        d_class_bias,
     )
 
 
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of all tokens' outer products, taken in a few parts that are small enough for BLAS not to copy them."""
+    n_parts = math.gcd(len(left), 8)
+    return (left.reshape(n_parts, -1, left.shape[2]).mT @ right.reshape(n_parts, -1, right.shape[2])).sum(axis=0)
+
+
+def _summed_rows(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of each group's rows. Two columns are added at a time, as one complex number."""
+    pairs, groups = rows.view(np.result_type(rows, np.complex64)), groups.astype(np.intp)
+    sums = np.zeros((pairs.shape[1], n_groups), pairs.dtype)
+    for column_sums, column in zip(sums, pairs.T):
+        np.add.at(column_sums, groups, column)
+    return sums.T.copy().view(rows.dtype)
+
+
 class Trainer:
     """RMSProp on a copy of ``network``."""
 

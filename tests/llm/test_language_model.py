@@ -40,6 +40,13 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(network):
     assert found == pytest.approx(expected)
 
 
+def test_extreme_weights_still_give_finite_scores(network):
+    seen, wanted, _ = attention.windows(np.arange(60) % 8 + 1, np.arange(60) % 5, np.array([0, 60]))
+    extreme = network._replace(embeddings=network.embeddings * 50)
+    extreme = extreme.shaped(extreme.flat().astype(np.float32))
+    assert np.isfinite(attention.log_likelihoods(extreme, seen, wanted)).all()
+
+
 def test_the_gradient_equals_finite_differences(network):
     rng = np.random.default_rng(0)
     seen, wanted, _ = attention.windows(rng.integers(1, 9, 60), rng.integers(0, 5, 60), np.array([0, 50, 60]))
