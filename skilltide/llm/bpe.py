@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -31,7 +31,7 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task remembers the ids of this many pieces at most, some 80 MB.
 CACHED_PIECES = 500_000
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES, _DECODED_ROWS = 4 << 20, 512
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 # The last byte but one of every white-space character beyond ASCII.
@@ -53,7 +53,7 @@ def default_path() -> str:
 
 @cache
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a vocabulary on the driver. Settings that would need another algorithm are refused."""
+    """Read a vocabulary file, which the executors need not have. Settings that would need another algorithm are refused."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, cutter, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
     unsupported = [
@@ -205,11 +205,12 @@ def decode(ids: Column | str, path: str | None = None) -> Column:
     """
     tokens = load_vocabulary(path or default_path()).tokens
 
-    def decode_batch(batch: pa.Array) -> pa.Array:
-        parts = [_decode_lists(batch[start : start + 1024], tokens) for start in range(0, len(batch), 1024)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _DECODED_ROWS):
+                yield _decode_lists(batch[start : start + _DECODED_ROWS], tokens)
 
-    return F.arrow_udf(decode_batch, "string")(ids)
+    return F.arrow_udf(decode_batches, "string")(ids)
 
 
 def round_trip(text: Column | str, path: str | None = None) -> Column:

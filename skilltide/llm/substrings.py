@@ -194,8 +194,10 @@ def _search_shard(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatc
         yield pa.record_batch(owner | {name: values.astype(np.int32) for name, values in edges.items()})
 
 
-def _without_repeats(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_kept_words(texts[part], repeats[part]) for part in slices(texts)])
+def _without_repeats(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, repeats in batches:
+        for part in slices(texts):
+            yield _kept_words(texts[part], repeats[part])
 
 
 def _kept_words(texts: pa.Array, repeats: pa.Array) -> pa.Array:

@@ -42,11 +42,15 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def text_udf(
     function: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that maps slices of whole texts, none of them null, to one value each."""
+    """A column function that maps slices of whole texts, none of them null, to one value each.
 
-    def apply(texts: pa.Array) -> pa.Array:
-        results = [function(texts[part]) for part in slices(texts, max_bytes)]
-        return pa.concat_arrays(results) if results else function(texts)
+    Each slice's result is passed on at once, so neither side ever holds the results of a whole batch.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts, max_bytes):
+                yield function(texts[part])
 
     udf = F.arrow_udf(apply, returns)
     return lambda text: udf(clean_text(text))
