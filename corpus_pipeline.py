@@ -18,6 +18,8 @@ from skilltide.llm.steps import stored
 from skilltide.llm.texts import word_count
 from skilltide.llm.toxicity import drop_toxic
 
+ENCODER_BATCH_BYTES = 8 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the table ``labels`` rejects. Without labels all stay."""
@@ -45,7 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, with their number and digests of them and of their decoded text."""
+    """Each row's token ``ids``, with their number and digests of them and of their decoded text.
+
+    The mix leaves long documents side by side, and the encoder needs its memory for its cache. So
+    this stage lowers the session's limit on the bytes in a batch that is sent to Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ENCODER_BATCH_BYTES)
     return token_digests(docs)
 
 
