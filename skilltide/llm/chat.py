@@ -51,18 +51,14 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     parent = F.when(F.col("parent_id").isNotNull(), key("parent_id")).alias("jump")
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("total")
     links = top_per_group(messages.select(*content, parent, score), ["node"], [F.desc("total"), "digest", "jump"], 1)
-    levels = _jump_tables(stored(links.select("node", "digest", "jump", "total", F.lit(1).cast("long").alias("depth"))))
+    links = stored(links.select("node", "digest", "jump", "total"))
+    levels = _jump_tables(links.drop("digest").withColumn("depth", F.lit(1).cast("long")))
 
     rooted = levels[-1].where(F.col("jump").isNull())
-    leaves = rooted.join(levels[0].select(F.col("jump").alias("node")).distinct(), "node", "left_anti")
+    leaves = rooted.join(links.select(F.col("jump").alias("node")).distinct(), "node", "left_anti")
     leaves = leaves.select(F.col("node.tree").alias("tree_id"), "node", "depth", F.expr("total / depth AS score"))
-    members = top_per_group(leaves, ["tree_id"], [F.desc("score"), F.desc("depth"), "node"], per_tree).drop("depth")
-    for level in levels[:-1]:
-        reached = members.join(level.where(F.col("jump").isNotNull()).select("node", "jump"), "node", "left")
-        members = reached.select(
-            "tree_id", "rank", "score", F.explode(F.array_compact(F.array("node", "jump"))).alias("node")
-        )
-    members = stored(members.join(rooted.select("node", "digest", "depth"), "node"))
+    chosen = stored(top_per_group(leaves, ["tree_id"], [F.desc("score"), F.desc("depth"), "node"], per_tree))
+    members = _path_members(chosen, levels).join(links.select("node", "digest"), "node")
 
     spoken = members.join(messages.select(*content, role, text), ["node", "digest"])
     in_order = F.sort_array(F.collect_set(F.struct("depth", "role", "text")))
@@ -88,6 +84,22 @@ def _jump_tables(links: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def _path_members(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """A row of ``leaves`` for each message on its path, with that message's ``node`` and ``depth``.
+
+    The longest jumps come first and every step halves the gaps. A path joins in at the longest jump that
+    fits into it, so all steps together make about twice as many rows as the paths have messages.
+    """
+    members, path = leaves.limit(0), ["tree_id", "rank", "score"]
+    for k in reversed(range(len(levels) - 1)):
+        members = members.unionByName(leaves.where(F.col("depth").between(2**k + 1, 2 ** (k + 1))))
+        jumps = levels[k].where(F.col("jump").isNotNull()).select("node", "jump")
+        ancestor = F.struct(F.col("jump").alias("node"), (F.col("depth") - 2**k).alias("depth"))
+        on_path = F.filter(F.array(F.struct("node", "depth"), ancestor), lambda message: message.depth > 0)
+        members = members.join(jumps, "node", "left").select(*path, F.inline(on_path))
+    return members.unionByName(leaves.where(F.col("depth") == 1))
+
+
 def escape(text: Column) -> Column:
     """Put one more backslash between each ``<`` and ``|``, so that no control string is left in ``text``."""
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")

@@ -33,6 +33,16 @@ def test_the_best_paths_equal_those_of_all_paths(spark):
     assert "Python" not in plan_of(found)
 
 
+def test_chains_of_every_length_come_out_whole(spark):
+    # Trees with a negative id hang from a parent that is missing.
+    sizes = [*range(1, 19), *range(-18, 0)]
+    rows = [
+        (size, n, n - 1 if n or size < 0 else None, "user", str(n), 1.0) for size in sizes for n in range(abs(size))
+    ]
+    found = chat.best_paths(spark.createDataFrame(rows, MESSAGES)).select("tree_id", "turns.text")
+    assert dict(found.collect()) == {size: list(map(str, range(abs(size)))) for size in sizes}
+
+
 def test_orphans_loops_nulls_and_repeats(spark):
     rows = [
         (1, 1, 99, "user", "orphan", None), (1, 2, 1, "assistant", "worse", 1.0), (1, 2, 1, "assistant", "better", 2.0)
