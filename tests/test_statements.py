@@ -13,13 +13,16 @@ from tests.support import assert_same_rows, connect
 
 QUERIES = named_queries()
 STATED = sorted(name for name, query in QUERIES.items() if statement_of(query))
+# The sample's weeks are too small for any move to stand out from chance, and two empty results prove little.
+SAMPLE_OF = {"significant_movers": "large"}
+CASES = [(name, tables) for name in STATED for tables in (SAMPLE_OF.get(name, "sample"), "awkward", "empty")]
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+def folders(data_root, sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
     empty_dir = tmp_path_factory.mktemp("empty")
     write_empty_tables(empty_dir)
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": str(empty_dir)}
+    return {"sample": sample_dir, "large": str(data_root / "sf0.1"), "awkward": awkward_dir, "empty": str(empty_dir)}
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +39,7 @@ def runs(spark, folders, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_returns_what_its_statement_does(runs, folders, name, tables):
     expected = connect(folders[tables]).sql(statement_of(QUERIES[name]))
     columns, rows = runs[name, tables].result()
