@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import copy
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """``path`` for one of Spark's readers, which would take brackets and stars in it for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class StoragePath:
     """A file or folder on any file system that the session is set up for."""
 
@@ -25,6 +31,15 @@ class StoragePath:
         child._path = self._hadoop_path(self._path, name)
         return child
 
+    def pattern(self) -> str:
+        return literal_pattern(str(self))
+
+    def arrow_uri(self) -> str:
+        """The same place for Arrow's file systems, through which Python tasks reach it."""
+        if str(self).startswith("file:"):
+            return "/" + str(self).removeprefix("file:").lstrip("/")
+        return re.sub(r"^s3[an]:", "s3:", str(self)).rstrip("/")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -48,6 +63,10 @@ class StoragePath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller has just made itself."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
