@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.llm import bpe, pii
+from skilltide.llm import bpe, pii, sketch_search, warc, whitening
 from skilltide.llm.language_model import fit_language_model, score_texts
 from skilltide.llm.mixing import plan_mix
 from skilltide.llm.prefix_forest import nearest_neighbours
@@ -18,10 +18,13 @@ from skilltide.llm.steps import stored
 from skilltide.llm.substrings import remove_repeats
 from skilltide.llm.texts import word_count
 from skilltide.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, toxicity
+from skilltide.scratch import new_folder
 
 # Dealt over and over to the sources, in code-point order.
 SOURCE_WEIGHTS = (5, 2, 1)
 N_FOLDS = 5
+# An embedding's entries in fixed point: so many steps to the unit, counted from this origin.
+FIXED_POINT_STEPS, FIXED_POINT_ORIGIN = 1024, 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,3 +132,58 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded with the default byte-level vocabulary and decoded again."""
     return token_digests(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25 with k1 = 2 and b = 0.5."""
+    index = sketch_search.build_index(read_table(spark, data_dir, "documents"), k1_tenths=20, b_percent=50)
+    found = sketch_search.search(index, read_table(spark, data_dir, "benchmark"), k=50, id_col="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's coordinates on the 8 leading whitened components, one row each, taken in fixed point.
+
+    ``deviation`` is n squared times the vector's squared distance from the mean, exactly; null if that
+    exceeds 64 bits. A vector with an entry too large for fixed point is unusable.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        steps = entry.cast("double") * FIXED_POINT_STEPS
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + FIXED_POINT_ORIGIN)
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("x"))
+    fitted = whitening.fit_whitening(vectors, n_components=8, vector_col="x")
+    n = F.lit(fitted.n_vectors).cast("long")
+    sums = F.lit([str(total) for total in fitted.sums]).try_cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = stored(vectors.select("vec_id", deviation.alias("deviation"), whitening.whiten("x", fitted).alias("white")))
+
+    explained = F.lit((fitted.variances / fitted.total_variance).tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("white").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(whitening.identity_error(rows, "white")).alias("identity_error"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back. A revisit's size and digest are measured on its response."""
+    folder = new_folder(spark, "warc")
+    warc.write_pages(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    digest = warc.payload_digest("payload").alias("payload_digest")
+    facts = stored(warc.record_facts(warc.read_records(spark, folder), size, digest))
+    return warc.with_original(facts, ["page_id", "payload_bytes", "payload_digest"]).select(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == warc.REVISIT, F.col("original.page_id")).alias("refers_to"),
+    )

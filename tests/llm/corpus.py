@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import re
 import string
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skilltide.plans.statements import statement_of
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = ("row", "score", "size", "key", "rank", "position", "fingerprint", "group", "doc", "start", "word", "count")
@@ -41,3 +45,11 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def ordered(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def stated(query, data_dir: str) -> list[tuple]:
+    """What DuckDB returns for the SQL statement that lies beside ``query``."""
+    db = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+    return ordered(db.sql(statement_of(query)).fetchall())
