@@ -1,9 +1,8 @@
 """Folding a batch of newly landed copies into the stored layers.
 
-Only the buckets of the batch's keys are read, text is matched only for copies that win, and gold is
-corrected by what came and went instead of being counted again. A batch with more keys than there
-are buckets still reads every stored key. Every step can be repeated: a copy that is already stored
-is not newer than itself, so it changes nothing.
+Only the stored pages of the batch's keys are read, text is matched only for copies that win, and gold
+is corrected by what came and went instead of being counted again. Every step can be repeated: a copy
+that is already stored is not newer than itself, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -57,12 +56,13 @@ def merge_bronze(lake: Lake, copies: DataFrame) -> DataFrame:
 
 
 def merge_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
-    """Tag and upsert the postings that changed in bronze. Silver is rebuilt if it was made with another vocabulary."""
+    """Tag or withdraw the postings that changed in bronze. Silver is rebuilt if another vocabulary made it."""
     difference = lake.bronze.unseen_by(lake.silver, vocabulary.digest())
     if difference is None:
         build_silver(lake, vocabulary)
     else:
-        lake.silver.upsert(enrich(difference.added, vocabulary), lake.bronze.latest().version, vocabulary.digest())
+        tagged = enrich(difference.added, vocabulary)
+        lake.silver.upsert(tagged, lake.bronze.latest().version, vocabulary.digest(), delete=difference.deleted)
 
 
 def merge_gold(lake: Lake) -> DataFrame:
@@ -71,7 +71,8 @@ def merge_gold(lake: Lake) -> DataFrame:
     if difference is None:
         target = trends.skill_trends(lake.silver.read())
     else:
-        target = trends.compare_with_previous(trends.adjust_counts(lake.gold.read(), *difference))
+        counts = trends.adjust_counts(lake.gold.read(), difference.added, difference.removed)
+        target = trends.compare_with_previous(counts)
     stored = lake.gold.read() if lake.gold.exists() else target.limit(0)
     changes = checkpoint(trends.gold_changes(stored, target))
     lake.gold.overwrite(trends.apply_gold_changes(stored, changes), basis=lake.silver.latest().version)

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Matching text costs far more per byte than reading it, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # A lookup names its keys to Parquet in a hundred lists of this length.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     # The jobs run many short plans with many expressions; these two take time off building and compiling them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

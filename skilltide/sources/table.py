@@ -4,39 +4,41 @@ Overwriting a Parquet folder in place deletes the old rows before the new ones e
 write goes to a new numbered folder instead, and counts only once its marker file is there::
 
     silver/00000001-snapshot/   the whole table
-    silver/00000002-changes/    rows that replace those with the same key
+    silver/00000002-changes/    rows that replace or withdraw those with the same key
     silver/00000003-compacted/  the whole table again, with the changes folded in
 
-A large table is compacted into hash buckets of its key, so that a lookup reads only the buckets of
-its keys. Nothing is ever deleted, so a DataFrame that was read earlier stays valid. One writer
-at a time.
+A table is compacted in the order of its key, so that a lookup reads only the Parquet pages of its
+keys. No file is ever deleted, so a DataFrame that was read earlier stays valid. One writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skilltide.scratch import save_and_reload
 from skilltide.sources.files import StoragePath
+from skilltide.sources.key_order import may_hold, sorted_writer
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes|compacted)")
 _MARKER = "_COMMIT.json"
-_VERSION, _BUCKET = "_version", "bucket_of_key"
+_VERSION, _DELETED = "_version", "_deleted"
 
 # Changes are folded in once they reach this share of the table's bytes, which keeps the cost of
 # rewriting in proportion to what was changed, or once there are too many folders to open quickly.
 COMPACT_AT_SHARE = 0.5
 COMPACT_AT_FOLDERS = 100
-BUCKET_BYTES, MAX_BUCKETS = 32 << 20, 16_384
+# From this size on a table is kept in key order. A smaller one is read faster than a filter is planned.
+SORT_AT_BYTES = 16 << 20
 
 
 class Commit(NamedTuple):
@@ -48,14 +50,15 @@ class Commit(NamedTuple):
     schema: T.StructType
     basis: int | None
     logic: str | None
-    n_buckets: int
+    unique_id: str
 
 
 class Difference(NamedTuple):
-    """The rows that upserts brought into a table, and the rows that those replaced."""
+    """The rows that upserts brought into a table, the rows that those replaced, and the keys that they withdrew."""
 
     added: DataFrame
     removed: DataFrame
+    deleted: DataFrame
 
 
 class Table:
@@ -76,21 +79,24 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at ``version``."""
         whole, changes = self._parts(version)
-        return self._with_changes(self._scan_whole(whole), changes).select(*whole.schema.names)
+        return self._merged(whole, changes, lambda rows: rows)
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose key is among those of ``wanted``, which is read twice and so should be stored.
 
-        Only the buckets of those keys are read. While Spark can broadcast the keys, no other row is shuffled.
+        Of a large table only the pages of those keys are read (see :func:`may_hold` for very many keys).
+        While Spark can broadcast the keys, no other row is shuffled.
         """
         whole, changes = self._parts(version)
         keys = wanted.select(*(F.col(name).cast(whole.schema[name].dataType) for name in self.key))
-        rows = self._scan_whole(whole)
-        if whole.n_buckets:
-            touched = keys.select(self._bucket(whole.n_buckets)).distinct().collect()
-            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
-        found = self._with_changes(rows.join(keys, self.key, "left_semi"), changes, keys)
-        return found.select(*whole.schema.names)
+        is_sorted = whole.kind == "compacted" and whole.folder.size() >= SORT_AT_BYTES
+        near = may_hold(keys, self.key[0]) if is_sorted else F.lit(True)
+        return self._merged(whole, changes, lambda rows: rows.where(near).join(keys, self.key, "left_semi"))
+
+    def is_seen_by(self, derived: Table, logic: str | None = None) -> bool:
+        """Whether ``derived`` was made by ``logic`` from this table as it is now."""
+        last = derived.latest()
+        return last is not None and (last.basis, last.logic) == (self.latest().version, logic)
 
     def unseen_by(self, derived: Table, logic: str | None = None) -> Difference | None:
         """What has changed here since ``derived`` was written; None if it has to be computed afresh.
@@ -111,8 +117,11 @@ class Table:
         except FileNotFoundError:
             return None
         changes = [commit for commit in later if commit.kind == "changes"]
-        added = self._last_per_key(changes) if changes else before.limit(0)
-        return Difference(added, self.lookup(added, last.basis))
+        if not changes:
+            return Difference(before.limit(0), before.limit(0), before.select(*self.key).limit(0))
+        touched = self._scan(changes)
+        deleted = touched.where(_DELETED).select(*self.key)
+        return Difference(self._standing(touched, changes), self.lookup(touched, last.basis), deleted)
 
     def overwrite(
         self, rows: DataFrame, partition_by: Sequence[str] = (), basis: int | None = None, logic: str | None = None
@@ -120,18 +129,26 @@ class Table:
         """Replace the table. ``rows`` may be computed from the table itself."""
         self._commit(rows, "snapshot", partition_by, basis, logic)
 
-    def upsert(self, rows: DataFrame, basis: int | None = None, logic: str | None = None) -> None:
-        """Replace all stored rows that share a key with one of ``rows``, and add the others."""
+    def upsert(
+        self, rows: DataFrame, basis: int | None = None, logic: str | None = None, delete: DataFrame | None = None
+    ) -> None:
+        """In one step, withdraw all stored rows that share a key with ``rows`` or ``delete``, and add ``rows``."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on.")
-        stored = self.latest()
-        if stored is None:
-            self.overwrite(rows, basis=basis, logic=logic)
-            return
-        if set(rows.columns) != set(stored.schema.names):
-            raise ValueError(f"{self.path} has the columns {stored.schema.names}, not {rows.columns}.")
-        self._commit(rows.select(*stored.schema.names), "changes", basis=basis, logic=logic)
-        self._compact_if_due(basis, logic)
+        if stored := self.latest():
+            if set(rows.columns) != set(stored.schema.names):
+                raise ValueError(f"{self.path} has the columns {stored.schema.names}, not {rows.columns}.")
+            rows = rows.select(*stored.schema.names)
+            if delete is not None:
+                rows = rows.unionByName(delete.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
+        self._commit(rows, "changes" if stored else "snapshot", basis=basis, logic=logic)
+        if self._needs_compaction():
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder of plain Parquet files, each a range of the key."""
+        rows, last = self.read().repartitionByRange(*self.key), self.latest()
+        self._commit(rows, "compacted", basis=last.basis, logic=last.logic)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of ``rows`` whose key is not stored yet, so that doing it again adds nothing."""
@@ -156,20 +173,16 @@ class Table:
         partition_by: Sequence[str] = (),
         basis: int | None = None,
         logic: str | None = None,
-        n_buckets: int = 0,
     ) -> None:
         version = max((number for number, _, _ in self._folders()), default=0) + 1
         folder = self._root / f"{version:08d}-{kind}"
         stored = rows.withColumn(_VERSION, F.lit(version)) if kind == "changes" else rows
-        if n_buckets:
-            stored, partition_by = stored.select("*", self._bucket(n_buckets)).hint("rebalance", _BUCKET), [_BUCKET]
-        stored.write.partitionBy(*partition_by).parquet(str(folder))
-        facts = {"schema": rows.schema.jsonValue(), "basis": basis, "logic": logic, "n_buckets": n_buckets}
+        writer = stored.write.partitionBy(*partition_by) if kind == "snapshot" else sorted_writer(stored, self.key)
+        writer.parquet(str(folder))
+        schema = T.StructType([field for field in rows.schema if field.name != _DELETED])
+        facts = {"schema": schema.jsonValue(), "basis": basis, "logic": logic, "id": uuid.uuid4().hex}
         (folder / _MARKER).create_text(json.dumps(facts))
 
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).cast("int").alias(_BUCKET)
-
     def _folders(self) -> list[tuple[int, str, str]]:
         matches = map(_FOLDER_NAME.fullmatch, self._root.children())
         return sorted(((int(match[1]), match[2], match[0]) for match in matches if match), reverse=True)
@@ -179,8 +192,9 @@ class Table:
             folder = self._root / name
             if (folder / _MARKER).exists():
                 facts = json.loads((folder / _MARKER).read_text())
-                schema, n_buckets = T.StructType.fromJson(facts["schema"]), facts.get("n_buckets", 0)
-                yield Commit(version, kind, folder, schema, facts["basis"], facts.get("logic"), n_buckets)
+                schema = T.StructType.fromJson(facts["schema"])
+                unique_id = facts.get("id") or uuid.uuid5(uuid.NAMESPACE_URL, str(folder)).hex
+                yield Commit(version, kind, folder, schema, facts["basis"], facts.get("logic"), unique_id)
 
     def _parts(self, version: int | None) -> tuple[Commit, list[Commit]]:
         changes = []
@@ -191,34 +205,29 @@ class Table:
                 changes.append(commit)
         raise FileNotFoundError(f"No finished write in {self.path}; run the stage that makes it.")
 
-    def _scan_whole(self, whole: Commit) -> DataFrame:
-        bucket = [T.StructField(_BUCKET, T.IntegerType())] if whole.n_buckets else []
-        return self.spark.read.schema(T.StructType([*whole.schema.fields, *bucket])).parquet(str(whole.folder))
-
-    def _with_changes(self, rows: DataFrame, changes: list[Commit], keys: DataFrame | None = None) -> DataFrame:
-        if not changes:
-            return rows
-        # An anti-join leaves the bulk of the table unshuffled for as long as the changes are small.
-        kept = rows.drop(_BUCKET).join(self._scan(changes).select(*self.key), self.key, "left_anti")
-        return kept.unionByName(self._last_per_key(changes, keys))
+    def _merged(self, whole: Commit, changes: list[Commit], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self.spark.read.schema(whole.schema).parquet(str(whole.folder)).select(*whole.schema.names))
+        if changes:
+            # An anti-join leaves the bulk of the table unshuffled for as long as the changes are small.
+            touched = narrow(self._scan(changes))
+            rows = rows.join(touched, self.key, "left_anti").unionByName(self._standing(touched, changes))
+        return rows.select(*whole.schema.names)
 
     def _scan(self, changes: list[Commit]) -> DataFrame:
-        schema = T.StructType([*changes[0].schema.fields, T.StructField(_VERSION, T.IntegerType())])
+        schema = T.StructType(list(changes[0].schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
         return self.spark.read.schema(schema).parquet(*(str(commit.folder) for commit in changes))
 
-    def _last_per_key(self, changes: list[Commit], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(changes) if keys is None else self._scan(changes).join(keys, self.key, "left_semi")
+    def _standing(self, touched: DataFrame, changes: list[Commit]) -> DataFrame:
+        """The rows that each key's last change brought."""
         if len(changes) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-            rows = rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
-        return rows.drop(_VERSION, "_rank")
+            touched = touched.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
+        return touched.where(F.col(_DELETED).isNull()).drop(_VERSION, _DELETED, "_rank")
 
-    def _compact_if_due(self, basis: int | None, logic: str | None) -> None:
-        """Fold the changes in when they have piled up, or when the table is large and not yet in buckets."""
+    def _needs_compaction(self) -> bool:
+        """Whether the changes have piled up, or the table is large and not yet in key order."""
         whole, changes = self._parts(None)
         whole_bytes, changed_bytes = whole.folder.size(), sum(commit.folder.size() for commit in changes)
-        n_buckets = min((whole_bytes + changed_bytes) // BUCKET_BYTES, MAX_BUCKETS)
-        n_buckets = n_buckets if n_buckets > 1 else 0
-        is_much = len(changes) > 1 and changed_bytes > COMPACT_AT_SHARE * whole_bytes
-        if is_much or len(changes) >= COMPACT_AT_FOLDERS or (n_buckets and not whole.n_buckets):
-            self._commit(self.read(), "compacted", basis=basis, logic=logic, n_buckets=n_buckets)
+        is_large, is_much = whole_bytes + changed_bytes >= SORT_AT_BYTES, changed_bytes > COMPACT_AT_SHARE * whole_bytes
+        is_unsorted = is_large and (whole.kind == "snapshot" or is_much)
+        return is_unsorted or (is_much and len(changes) > 1) or len(changes) >= COMPACT_AT_FOLDERS

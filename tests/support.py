@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import skilltide.plans
 from skilltide import schemas
 from skilltide.sources.inputs import TABLES
+from skilltide.sources.lake import Lake
 
 _SHARED_SQL = Path(skilltide.plans.__file__).with_name("shared.sql").read_text(encoding="utf-8")
 
@@ -53,6 +54,16 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: T.StructType = sche
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def snapshot_key(day_of_january: int) -> str:
+    return f"{dt.date(2026, 1, day_of_january):raw/jobs/%Y/%m/%d/jobs_%Y%m%dT080000Z.json}"
+
+
+def land(lake: Lake, files: dict[str, list]) -> None:
+    """Write each list to the raw zone as JSON, under its key."""
+    rows = [{"path": key, "body": json.dumps(elements)} for key, elements in files.items()]
+    lake.raw.write(frame(lake.spark, rows, schemas.ARCHIVED_FILE))
+
+
 def strict_json(text: str | None):
     """The value of ``text``, or None if it is not exactly one JSON value."""
 
@@ -80,7 +91,8 @@ def files_in(folder: str) -> dict[str, str]:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the test session otherwise leaves at their defaults."""
+    """Apply settings for a while."""
+    before = spark.conf.getAll
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
@@ -88,6 +100,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name in values:
             spark.conf.unset(name)
+            if name in before:
+                spark.conf.set(name, before[name])
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -109,6 +123,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame, folder: str) -> int:
+    """How many rows the scans of ``folder`` passed on when ``rows`` was collected."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            is_of_folder = folder in node.relation().location().rootPaths().toString()
+            return is_of_folder * node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
     """The same rows in any order, with floats equal within ``tolerance``."""
     found, wanted = _sorted(actual), _sorted(expected)

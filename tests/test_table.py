@@ -1,16 +1,18 @@
 from __future__ import annotations
 
-import re
+import random
 import shutil
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skilltide.scratch import save_and_reload
+from skilltide.sources import key_order
 from skilltide.sources import table as table_module
 from skilltide.sources.table import Table
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_scanned, settings
 
 
 @pytest.fixture
@@ -88,7 +90,7 @@ def test_a_derived_table_is_told_what_it_has_not_seen(spark, table, tmp_path):
     table.upsert(rows(spark, [2, 3], "second"))
     table.upsert(rows(spark, [3], "third"))
     assert table.latest().kind == "compacted"
-    added, removed = table.unseen_by(derived)
+    added, removed, _ = table.unseen_by(derived)
     assert_same_rows(added, [(2, "second"), (3, "third")])
     assert_same_rows(removed, [(2, "first")])
 
@@ -108,21 +110,71 @@ def test_superseded_folders_can_be_expired(spark, table, tmp_path):
     assert table.unseen_by(derived) is None
 
 
-def test_a_lookup_in_a_large_table_reads_only_its_buckets_and_shuffles_nothing_stored(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "BUCKET_BYTES", 10_000)
-    table.overwrite(
-        spark.range(5_000).select(F.col("id").cast("int"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
-    )
-    table.upsert(rows(spark, [1, 9_000], "new"))
-    assert table.latest().n_buckets > 20
-    table.upsert(rows(spark, [2], "newer"))
-
-    found = table.lookup(save_and_reload(rows(spark, [1, 2, 3, 7_777], "")))
-    assert {row.id: row.value[:5] for row in found.collect()} == {1: "new", 2: "newer", 3: "4e074"}
-    plan = plan_of(found)
-    assert len(re.search(r"PartitionFilters: \[bucket_of_key#\d+ IN \(([\d,]+)\)", plan)[1].split(",")) <= 4
-    assert "Exchange hashpartitioning" not in plan
-    assert table.read().count() == 5_001 and table.read().columns == ["id", "value"]
+def test_withdrawn_keys_vanish_until_they_are_added_again(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT_SHARE", 100)
+    derived = Table(spark, str(tmp_path / "derived"))
+    table.upsert(rows(spark, [1, 2, 2, 3, 4], "first"), delete=rows(spark, [1], ""))
+    derived.overwrite(table.read(), basis=table.latest().version)
+    table.upsert(rows(spark, [3], "second"), delete=rows(spark, [1, 2, 3, 9], ""))
+    table.upsert(rows(spark, [1], "third"))
+    for _ in range(2):
+        assert_same_rows(table.read(), [(1, "third"), (3, "second"), (4, "first")])
+        assert_same_rows(table.lookup(rows(spark, [1, 2], "")), [(1, "third")])
+        added, removed, deleted = table.unseen_by(derived)
+        assert_same_rows(added, [(1, "third"), (3, "second")])
+        assert_same_rows(removed, rows(spark, [1, 2, 2, 3], "first"))
+        assert {row.id for row in deleted.collect()} == {1, 2, 3, 9}
+        table.compact()
+
+
+@pytest.fixture(scope="module")
+def sorted_tables(spark, tmp_path_factory):
+    """Tables of even numbers, as keys of either type, by their type and size."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table_module, "SORT_AT_BYTES", 100_000)
+        tables = {}
+        for kind, size in (("string", 200_000), ("string", 2_000_000), ("long", 2_000_000)):
+            table = tables[kind, size] = Table(spark, str(tmp_path_factory.mktemp("sorted")), key=["id"])
+            table.upsert(spark.range(0, 2 * size, 2).select(F.col("id").cast(kind), F.hash("id").alias("value")))
+            table.upsert(rows(spark, [0], 7).withColumn("id", F.col("id").cast(kind)))
+        yield tables
+
+
+def looked_up(table: Table, keys) -> int:
+    """The number of rows that a lookup reads from the table's files; also checks what it finds."""
+    wanted = save_and_reload(table.spark.createDataFrame(pa.table({"id": [0, *keys, None]})))
+    found = table.lookup(wanted)
+    values = {int(row.id): row.value for row in found.collect()}
+    assert values.keys() == {0, *(key for key in keys if key % 2 == 0)} and values[0] == 7
+    assert "Exchange hashpartitioning" not in plan_of(found)
+    return rows_scanned(found, table.path)
+
+
+@pytest.mark.parametrize("list_length", ["10", "200"])
+def test_a_lookup_reads_a_page_per_key_however_large_the_table(spark, sorted_tables, list_length):
+    with settings(spark, {key_order.LIST_SETTING: list_length}):
+        for (_, size), table in sorted_tables.items():
+            n_read = looked_up(table, random.Random(0).sample(range(2 * size), 1_000))
+            assert 0 < n_read <= 1_005 * key_order.PAGE_ROWS
+
+
+@pytest.mark.parametrize("kind", ["string", "long"])
+def test_a_large_batch_reads_its_own_range_and_the_pages_of_its_stragglers(spark, sorted_tables, kind, monkeypatch):
+    recent, late = range(3_900_000, 3_950_000), random.Random(0).sample(range(3_900_000), 300)
+    with settings(spark, {key_order.LIST_SETTING: "10"}):
+        assert looked_up(sorted_tables[kind, 2_000_000], [*recent, *late]) < 80_000
+    monkeypatch.setattr(key_order, "MAX_KEYS", 100)
+    assert looked_up(sorted_tables[kind, 2_000_000], recent) < 30_000
+
+
+def test_a_filtered_lookup_finds_any_text_key(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "SORT_AT_BYTES", 1)
+    keys = ["", " ", "it's", "a\\", "${spark.app.name}", "é", "\uffff", "🚀", "\0", "line\n", "x" * 5_000]
+    table.upsert(rows(spark, keys, "stored"))
+    with settings(spark, {key_order.LIST_SETTING: "2"}):
+        for asked in (keys[:-1], keys[-2:]):
+            assert_same_rows(table.lookup(rows(spark, asked, "")), rows(spark, asked, "stored"))
+    assert table.lookup(rows(spark, keys, "").limit(0)).isEmpty()
 
 
 def test_inserting_missing_rows_leaves_stored_ones_alone(spark, table):
