@@ -1,24 +1,54 @@
 """Strict reading of JSON whose fields are not known in advance.
 
 ``from_json`` alone is too forgiving to validate a payload: it accepts single quotes, stops after
-the first value and returns a string element without its quotes. These expressions close those
-gaps. It also rewrites every number that is not a plain integer, so those are wrapped in strings
-before the parse and unwrapped after it, and keep the digits that they were written with.
+the first value and rewrites every number that is not a plain integer. So an array is read by one
+regular expression that spells out JSON's grammar. In a single pass it validates the text and cuts
+out each element exactly as it was written.
+
+An expression can follow only so many levels of nesting. A deeper document goes through ``from_json``
+after all, with marks that expose any trailing text and with its numbers wrapped in strings.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skilltide.functions.binding import let
 
+# The levels of nesting within an element that the grammar follows. Each one doubles its length.
+GRAMMAR_DEPTH = 4
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # From the last match, past whole strings and plain integers, to the next number of any other form.
 _NEXT_DECIMAL = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 _MAY_HAVE_DECIMAL = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# The start of a value in which from_json has no number to rewrite: a plain scalar, or a list of strings.
+_SAFE_VALUE = rf'["tfn]|(?!-0)-?\d++(?![.eE])|\[(?:[\s,]|null|{_STRING})*+\]'
+
+# The tokens of JSON, as RFC 8259 defines them.
+_GAP = r"[ \t\r\n]*+"
+_TEXT = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = rf"{_TEXT}|-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
+
+
+def _value_pattern(depth: int) -> str:
+    if not depth:
+        return _SCALAR
+    inner = f"(?:{_value_pattern(depth - 1)}){_GAP}"
+    members = rf'(?:{_TEXT}{_GAP}:{_GAP}{inner}(?:,{_GAP}(?=")|(?=\}})))*+'
+    items = rf"(?:{inner}(?:,{_GAP}(?!\])|(?=\])))*+"
+    return rf"{_SCALAR}|\{{{_GAP}{members}\}}|\[{_GAP}{items}\]"
+
+
+# Each match goes on where the last one ended and captures an element, or the bracket that ends the whole text.
+_BEFORE_ELEMENT = rf"\G(?:\A{_GAP}\[{_GAP}|(?!\A)(?:,{_GAP}(?!\])|(?=\])))"
+_NEXT_ELEMENT = rf"{_BEFORE_ELEMENT}({_value_pattern(GRAMMAR_DEPTH)}|\](?={_GAP}\z)){_GAP}"
+_MAY_BE_DEEPER = rf"(?s)\A\s*+\[(?=.*+(?<=[\]\s]))(?:[^\[{{]*+.){{{GRAMMAR_DEPTH + 1}}}"
 
 
 def array_objects(text: Column) -> Column:
@@ -30,16 +60,19 @@ def array_objects(text: Column) -> Column:
     def objects(elements: Column) -> Column:
         return F.transform(elements, lambda element: F.when(element.startswith("{"), element))
 
-    def exact_objects(mark: Column) -> Column:
+    def parsed(mark: Column) -> Column:
         # A string that starts with a brace would pass for an object. A reading with those strings padded
         # tells the two apart; it also validates the text, which the wrapped numbers could not.
         kinds = objects(_array_elements(F.regexp_replace(text, r'"(?=\{|\\u007)', '" '), mark))
         elements = _array_elements(_wrapped(text, mark), mark)
         return F.zip_with(kinds, elements, lambda kind, element: F.when(kind.isNotNull(), _unwrapped(element, mark)))
 
-    needs_care = text.contains('"{') | text.contains('"\\u007') | text.rlike(_MAY_HAVE_DECIMAL)
-    plain_objects = let(_mark(text), lambda mark: objects(_array_elements(text, mark)))
-    return F.when(needs_care, let(_mark(text), exact_objects)).otherwise(plain_objects)
+    def sliced_or_parsed(slices: Column) -> Column:
+        n_elements = F.size(slices) - 1
+        sliced = F.when(F.get(slices, n_elements) == "]", objects(F.slice(slices, 1, n_elements)))
+        return sliced.when(text.rlike(_MAY_BE_DEEPER), let(_mark(text), parsed))
+
+    return let(F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT), 1), sliced_or_parsed)
 
 
 def only_objects(text: Column) -> Column:
@@ -56,25 +89,38 @@ def document_objects(text: Column) -> Column:
 
 def has_key(json_object: Column, key: str) -> Column:
     """Whether the object has ``key`` at its top level, even with a null value."""
-    return F.coalesce(F.array_contains(F.json_object_keys(json_object), key), F.lit(False))
+    is_listed = F.array_contains(F.json_object_keys(json_object), key)
+    return F.coalesce(json_object.startswith(f'{{"{key}"') | is_listed, F.lit(False))
+
+
+def on_one_line(json_text: Column) -> Column:
+    """The same JSON without line breaks, which can only stand between its tokens."""
+    return F.replace(F.replace(json_text, F.lit("\n")), F.lit("\r"))
 
 
 def typed_fields(json_object: Column, schema: T.StructType | str) -> Column:
-    """The object as a struct. A mistyped field becomes null, or its JSON text if it is a string field."""
+    """The object as a struct. A mistyped field becomes null, or its JSON text if it is a string field.
+
+    Only an object that may have a decimal number where a string belongs is parsed a second time, to keep its digits.
+    """
     schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def restored(value: Column, kind: T.DataType, mark: Column) -> Column:
+    def restored(plain: Column, wrapped: Column, kind: T.DataType, mark: Column) -> Column:
         if isinstance(kind, T.StructType):
-            return F.struct(*(restored(value[field.name], field.dataType, mark).alias(field.name) for field in kind))
+            fields = {name: restored(plain[name], wrapped[name], kind[name].dataType, mark) for name in kind.names}
+            return F.when(plain.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
         if isinstance(kind, T.ArrayType):
-            return F.transform(value, lambda element: restored(element, kind.elementType, mark))
-        return _unwrapped(value, mark) if isinstance(kind, T.StringType) else value
+            return F.zip_with(plain, wrapped, lambda own, other: restored(own, other, kind.elementType, mark))
+        return _unwrapped(wrapped, mark) if isinstance(kind, T.StringType) else plain
 
     def exact_fields(mark: Column) -> Column:
-        return let(F.from_json(_wrapped(json_object, mark), schema, _STRICT), lambda row: restored(row, schema, mark))
+        readings = F.array(as_written, F.from_json(_wrapped(json_object, mark), schema, _STRICT))
+        return let(readings, lambda both: restored(both[0], both[1], schema, mark))
 
-    exact = let(_mark(json_object), exact_fields)
-    return F.when(json_object.rlike(_MAY_HAVE_DECIMAL), exact).otherwise(F.from_json(json_object, schema, _STRICT))
+    as_written = F.from_json(json_object, schema, _STRICT)
+    names = "|".join(_key_pattern(field.name) for field in schema if "string" in field.dataType.simpleString())
+    needs_care = json_object.rlike(rf'"(?:{names})"\s*+:\s*+(?!{_SAFE_VALUE})') & json_object.rlike(_MAY_HAVE_DECIMAL)
+    return F.when(needs_care, let(_mark(json_object), exact_fields)).otherwise(as_written)
 
 
 def field_types(json_object: Column) -> Column:
@@ -105,6 +151,11 @@ def _json_type(marked_value: Column) -> Column:
     )
 
 
+def _key_pattern(name: str) -> str:
+    """``name`` with any of its characters written as an escape."""
+    return "".join(rf"(?:{re.escape(character)}|\\u(?i:{ord(character):04x}))" for character in name)
+
+
 def _mark(text: Column) -> Column:
     """A string that ``text`` cannot hold, even if it was written to: its own digest."""
     return F.sha2(text, 256)

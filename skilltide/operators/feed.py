@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.functions.json_text import array_objects, has_key, typed_fields
+from skilltide.functions.json_text import array_objects, has_key, on_one_line, typed_fields
 from skilltide.functions.keys import DEFAULT_PREFIX, raw_key
 from skilltide.operators.ranking import newest_per_key
 
@@ -18,7 +18,7 @@ def check_fetches(fetches: DataFrame, strict: bool = False) -> DataFrame:
     """Add each response's ``problem``; where there is none, replace its payload by its ``elements``.
 
     A response is accepted if its status is below 400 and its payload is one JSON array.
-    ``elements`` has one entry per array element: the JSON text of a posting, which is any object
+    ``elements`` has one entry per array element: the source text of a posting, which is any object
     with an ``id`` key, or null for the feed's legal notice and the like. With ``strict``, a payload
     that came with a good status but cannot be read fails the job.
     """
@@ -70,10 +70,10 @@ def last_per_key(keyed: DataFrame) -> DataFrame:
 
 
 def snapshots(checked: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """The ``body`` to store under each ``raw_key``: its fetch's postings as one JSON array."""
+    """The ``body`` to store under each ``raw_key``: its fetch's postings as they were written, as one line."""
     return last_per_key(checked.withColumn("raw_key", raw_key("fetched_at", prefix))).select(
         "raw_key",
         *FETCH_ORDER,
         n_postings().cast("bigint").alias("n_kept"),
-        F.concat(F.lit("["), F.array_join("elements", ","), F.lit("]")).alias("body"),
+        F.concat(F.lit("["), on_one_line(F.array_join("elements", ",")), F.lit("]")).alias("body"),
     )

@@ -53,7 +53,7 @@ def test_a_key_is_replaced_and_the_others_stay(spark, lake):
     land(fetch_row(1, "2026-01-01", '[{"id": 1}]'), fetch_row(2, "2026-01-02", '[{"id": 2}]'))
     assert land(fetch_row(3, "2026-01-01", "[]"), fetch_row(4, "2026-01-02", "[]", http_status=500)) == {
         "feed/2026/01/01/jobs_20260101T000000Z.json": "[]",
-        "feed/2026/01/02/jobs_20260102T000000Z.json": '[{"id":2}]',
+        "feed/2026/01/02/jobs_20260102T000000Z.json": '[{"id": 2}]',
     }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -17,7 +18,10 @@ DOCUMENTS = [
     *("[{'a': 1}]", "[{a: 1}]", "[NaN]", "[01]", '[{"a": "\t"}]', '[{"a": "\\x"}]', "[] // note", "<html>"),
     *("[{1.5: 2}]", '[{"a": 1.5.5}]', '[{"a": -01}]', '[{"a": 1.}]', '[{"a": 2e}]', '[1.5, {"a": "x: 1.5"}]'),
     '[{"id":"m"}],["end of the wrapped document"]] junk',
+    *("]", ",{}]", "[,{}]", "[{} {}]", "[{,}]", '[{"a": 1,}]', '[{"a"}]', '["a": 1]', "[{]}", "[[1,]]", "[truefalse]"),
 ]
+# The same again, nested more deeply than the grammar follows.
+DOCUMENTS += [f'[{{"a": {"[" * depth}{inner}{"]" * depth}}}]' for inner in DOCUMENTS for depth in (2, 3, 40)]
 
 
 def _apply(spark, documents, function):
@@ -36,6 +40,23 @@ def test_array_objects(spark):
         assert _parsed(entries) == expected, document
 
 
+def test_damaged_documents_are_judged_as_by_pythons_parser(spark):
+    whole = '[{"a": [1.5e3, -0, {"b": [true, {}]}], "c\\u00e9\\"": "]"}, null, [[[[[{"d": 1}]]]]]]'
+    rng, documents = random.Random(0), set()
+    for text in [whole, whole.replace(', [[[[[{"d": 1}]]]]]', "")] * 1_500:
+        place = rng.randrange(len(text))
+        documents.add(text[:place] + rng.choice(["", *'[]{}",:\\ 0-.e\n']) + text[place + rng.randrange(3) :])
+    for document, entries in _apply(spark, documents, array_objects).items():
+        value = strict_json(document)
+        expected = [item if isinstance(item, dict) else None for item in value] if isinstance(value, list) else None
+        assert _parsed(entries) == expected, document
+
+
+def test_an_element_is_cut_out_as_it_was_written_however_long(spark):
+    records = ['{ "a" :\n[1.0 , "\\u00e9\\/"] }', json.dumps({"a": '"\n' * 200_000, "b": [[0]] * 200_000})]
+    assert list(_apply(spark, [f" [ {' , '.join(records)} ] "], array_objects).values()) == [records]
+
+
 def test_document_objects(spark):
     for document, entries in _apply(spark, DOCUMENTS, document_objects).items():
         value = strict_json(document)
@@ -64,6 +85,11 @@ def test_numbers_keep_the_digits_that_they_were_written_with(spark):
     assert [value for value in posting if value] == ["12345678.5", "1.50", '{"a":1.0}', ["2.50", "x"], 3]
 
 
+def test_a_number_keeps_its_digits_under_an_escaped_key(spark):
+    (posting,) = _apply(spark, ['{"\\u0069d": 1.50}'], lambda body: typed_fields(body, "id string")).values()
+    assert posting.id == "1.50"
+
+
 def test_field_types_follow_how_a_value_is_written(spark):
     record = (
         '{"a": "5", "A": -0, "b": 1.0, "c": 1e3, "d": 123456789012345678901234567890, "e": "true",'
