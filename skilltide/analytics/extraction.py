@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skilltide.functions.text import enclosing_words, find_terms, has_substring, terms_where, token_pattern
+from skilltide.functions.text import enclosing_words, find_terms, hidden_terms
 from skilltide.operators.reviews import current_reviews
 from skilltide.operators.tagging import explode_skills, with_labels, with_text
 from skilltide.vocabulary import ATTRIBUTES, LabelRule, rules_table
@@ -16,11 +16,8 @@ from skilltide.vocabulary import ATTRIBUTES, LabelRule, rules_table
 def substring_false_hits(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     """The words that give a posting a skill that it never names on its own, such as "trust" for rust."""
     text, skill = F.col("text"), F.col("skill")
-    false_hits = terms_where(
-        text, skills, lambda searched, term: has_substring(searched, term) & ~F.regexp(searched, token_pattern(term))
-    )
     return (
-        explode_skills(with_text(postings).withColumn("skills", false_hits))
+        explode_skills(with_text(postings).withColumn("skills", hidden_terms(text, skills)))
         .select("id", skill, F.explode(enclosing_words(text, skill)).alias("word"))
         .groupBy("skill", "word")
         .agg(F.count("*").alias("n_postings"), F.min("id").alias("example_id"))

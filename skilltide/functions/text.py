@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skilltide.functions.binding import let
+from skilltide.functions.automaton import found_values
 from skilltide.vocabulary import UNSPECIFIED, LabelRule
 
-# Up to this many terms or rules each become generated code. A longer list is looped over, with the same result.
+# Up to this many terms or rules each become generated code. A longer list goes into an automaton.
 MAX_COMPILED = 256
 
 # What may not touch a whole token. Unlike \b, this also suits terms that end in a symbol (c++, c#).
@@ -65,33 +65,31 @@ def has_token(text: Column, phrase: str | Column) -> Column:
     return has_substring(text, phrase) & (~neighbours.rlike(WORD_CHARACTER) | matches)
 
 
-def terms_where(text: Column, terms: Iterable[str], holds: Callable[[Column, str | Column], Column]) -> Column:
-    """The distinct lower-case ``terms`` for which ``holds(text, term)``, in code-point order; never null."""
-    terms, absent = sorted(set(terms)), F.lit(_ABSENT)
+def find_terms(text: Column, terms: Iterable[str], whole_tokens: bool = False) -> Column:
+    """The distinct ``terms`` that occur in lower-case ``text``, in code-point order; never null.
+
+    Pass ``text`` as a named column, not as an expression, since a short list searches it once per term.
+    """
+    terms, absent, holds = sorted(set(terms)), F.lit(_ABSENT), has_token if whole_tokens else has_substring
     if len(terms) > MAX_COMPILED:
-        return let(text, lambda bound: F.filter(string_array(terms), lambda term: holds(bound, term)))
+        return found_values(text, terms, terms, whole_tokens)
     found = [F.nvl(F.when(holds(text, term), term), absent) for term in terms]
     # array_remove keeps the stage in generated code, where filter and array_compact would not.
     return F.array_remove(F.array(absent, *found), absent)
 
 
-def find_terms(text: Column, terms: Iterable[str], whole_tokens: bool = False) -> Column:
-    """The ``terms`` that occur in lower-case ``text``, as :func:`terms_where` lists them.
-
-    Pass ``text`` as a named column, not as an expression, since it is searched once per term.
-    """
-    return terms_where(text, terms, has_token if whole_tokens else has_substring)
+def hidden_terms(text: Column, terms: Iterable[str]) -> Column:
+    """Like :func:`find_terms`, the ``terms`` that occur in ``text`` but never as a whole token."""
+    terms = set(terms)
+    return F.array_except(find_terms(text, terms), find_terms(text, terms, whole_tokens=True))
 
 
 def first_label(text: Column, rules: Sequence[LabelRule], default: str = UNSPECIFIED) -> Column:
     """The label of the first rule whose phrase occurs anywhere in lower-case ``text``."""
-    if len(rules) <= MAX_COMPILED:
-        return F.coalesce(*(F.when(has_token(text, rule.phrase), rule.label) for rule in rules), F.lit(default))
-    listed = F.from_json(
-        F.lit(json.dumps([rule._asdict() for rule in rules])), "array<struct<label:string,phrase:string>>"
-    )
-    matching = let(text, lambda bound: F.filter(listed, lambda rule: has_token(bound, rule.phrase)))
-    return F.coalesce(F.get(matching, 0).label, F.lit(default))
+    if len(rules) > MAX_COMPILED:
+        _, labels, phrases = zip(*rules)
+        return F.coalesce(F.get(found_values(text, phrases, labels, whole_tokens=True), 0), F.lit(default))
+    return F.coalesce(*(F.when(has_token(text, rule.phrase), rule.label) for rule in rules), F.lit(default))
 
 
 def words(text: Column, pattern: str = f"{WORD_CHARACTER}+") -> Column:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import unicodedata
 
 import pytest
@@ -8,11 +9,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skilltide import schemas
-from skilltide.functions.text import enclosing_words, find_terms, fingerprint, has_token, normalized_tags
+from skilltide.functions.text import (
+    MAX_COMPILED,
+    enclosing_words,
+    find_terms,
+    fingerprint,
+    has_token,
+    normalized_tags,
+    search_text,
+)
 from skilltide.operators.tagging import enrich, with_skills
 from skilltide.sources.inputs import Inputs
 from skilltide.vocabulary import DEFAULT_RULES, DEFAULT_SKILLS, LabelRule, Vocabulary, load_skills
-from tests.support import frame
+from tests.support import frame, plan_of
 
 NONE = "unspecified"
 
@@ -80,6 +89,30 @@ def test_a_large_vocabulary_gives_the_same_rows_as_a_small_one(spark, sample_dir
     assert enrich(postings, large).collect() == enrich(postings, small).collect()
 
 
+def test_ten_thousand_terms_are_found_as_by_a_plain_search_but_in_one_pass(spark, sample_dir):
+    texts = Inputs(spark, sample_dir).read("raw_postings").select(search_text().alias("text")).limit(300)
+    rng, everything, terms = random.Random(0), " ".join(row.text for row in texts.collect()), set()
+    while len(terms) < 10_000:
+        start = rng.randrange(len(everything))
+        terms.add(everything[start : start + rng.randint(1, 14)])
+    found = texts.select("text", find_terms(F.col("text"), terms), find_terms(F.col("text"), terms, whole_tokens=True))
+    assert "lambda" not in plan_of(found)
+    ordered = sorted(terms)
+    for number, (text, substrings, tokens) in enumerate(found.collect()):
+        assert substrings == [term for term in ordered if term in text]
+        assert number % 10 or tokens == [term for term in substrings if term in _words_around(text, term)]
+
+
+@pytest.mark.parametrize("whole_tokens", [False, True])
+def test_the_automaton_agrees_with_generated_code_on_odd_terms_and_recent_letters(spark, whole_tokens):
+    # The last two neighbours became letters in versions of Unicode that not every JVM knows.
+    texts = [None, "", "a", "a  b", *(f"go{neighbour}" for neighbour in "é²\u0301\u0870\U00011f04")]
+    rows, terms = frame(spark, [{"term": each} for each in texts], schemas.KNOWN_SKILL), ["", "go", "GO"]
+    many = [*terms, *(f"unused{number}" for number in range(MAX_COMPILED))]
+    both = rows.select(*(find_terms(search_text(["term"]), listed, whole_tokens) for listed in (terms, many)))
+    assert all(few == of_many for few, of_many in both.collect())
+
+
 def _is_word(character: str) -> bool:
     return character == "_" or unicodedata.category(character)[0] in "LN"
 
@@ -106,18 +139,22 @@ _ALPHABET = "ab_1é²\U0001d41a \n.+\\$[%🚀́"
 )
 def test_matching_agrees_with_a_character_by_character_search(spark, texts, terms):
     text, term = F.col("text"), F.col("term")
+    many = [*terms, *(f"unused{number}" for number in range(MAX_COMPILED))]
     rows = frame(spark, [{"term": each} for each in texts], schemas.KNOWN_SKILL).toDF("text")
     found = rows.withColumn("term", F.explode(F.lit(sorted(terms)))).select(
         text,
         term,
         find_terms(text, terms).alias("substrings"),
         find_terms(text, terms, whole_tokens=True).alias("tokens"),
+        find_terms(text, many).alias("substrings_of_many"),
+        find_terms(text, many, whole_tokens=True).alias("tokens_of_many"),
         has_token(text, term).alias("has_token"),
         enclosing_words(text, term).alias("words"),
     )
     for row in found.collect():
         assert row.substrings == sorted(each for each in terms if each in row.text)
         assert row.tokens == sorted(each for each in terms if each in _words_around(row.text, each))
+        assert (row.substrings_of_many, row.tokens_of_many) == (row.substrings, row.tokens)
         assert row.has_token == (row.term in row.tokens)
         assert set(row.words) == _words_around(row.text, row.term)
 
