@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from fractions import Fraction
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.text import string_array
 from skilltide.operators.itemsets import baskets, cooccurrence, frequent_itemsets, with_item_totals
 from skilltide.scratch import checkpoint, save_and_reload
 
+# With m likely skills among n, a pass of the study plan fetches at most n * 2^m sets. This limit sets m.
+MAX_FETCHED_SETS = 1 << 18
+
 
 def skill_pairs(tagged: DataFrame) -> DataFrame:
     """Each two skills that share a posting, and their ``lift``: how much more often than by chance."""
@@ -48,23 +52,38 @@ def study_plan(tagged: DataFrame) -> DataFrame:
     """A greedy order in which to learn the skills. A posting is within reach once all of its skills are learned.
 
     Each step takes the skill that brings the most further postings within reach, then the one that more
-    postings have, then the first by code point. It is one pass over the distinct skill sets, and
-    only one figure per skill is collected.
+    postings have, then the first by code point.
+
+    One pass serves many steps. It picks some likely skills and fetches the sets that lack at most one skill
+    beside those. For as long as only likely skills are learned, no other set can come within one
+    step of being reached. Then the unreached sets are carried forward, merged as they shrink.
     """
-    skill_sets = save_and_reload(baskets(tagged, "skills")).where(F.size("items") > 0)
+    missing = save_and_reload(baskets(tagged, "skills")).where(F.size("items") > 0)
+    n_postings = dict(missing.select(F.explode("items").alias("skill"), "weight").groupBy("skill").sum().collect())
+    unlearned, gains, steps, n_reached = sorted(n_postings), Counter(), [], 0
 
-    def postings_per_skill(sets: DataFrame, skills: Column) -> dict[str, int]:
-        return dict(sets.select(F.explode(skills).alias("skill"), "weight").groupBy("skill").sum("weight").collect())
+    def merit(skill: str) -> tuple[int, int]:
+        return gains[skill], n_postings[skill]
 
-    n_postings, steps, n_reached = postings_per_skill(skill_sets, F.col("items")), [], 0
-    unlearned = sorted(n_postings)
     while unlearned:
-        missing = F.array_intersect("items", string_array(unlearned))
-        gains = postings_per_skill(skill_sets, F.when(F.size(missing) == 1, missing))
-        skill = max(unlearned, key=lambda name: (gains.get(name, 0), n_postings[name]))
-        unlearned.remove(skill)
-        n_reached += gains.get(skill, 0)
-        steps.append((len(steps) + 1, skill, n_postings[skill], gains.get(skill, 0), n_reached))
+        n_likely = max(int(math.log2(MAX_FETCHED_SETS / len(unlearned))), 0)
+        likely = sorted(unlearned, key=merit, reverse=True)[:n_likely]
+        near = missing.where(F.size(F.array_except("items", string_array(likely))) <= 1).toArrow().to_pydict()
+        near, learned = list(zip(map(set, near["items"]), near["weight"])), set()
+        while unlearned and learned.issubset(likely):
+            gains.clear()
+            for skills, weight in near:
+                if len(lacking := skills - learned) == 1:
+                    gains[lacking.pop()] += weight
+            skill = max(unlearned, key=merit)
+            unlearned.remove(skill)
+            learned.add(skill)
+            n_reached += gains[skill]
+            steps.append((len(steps) + 1, skill, n_postings[skill], gains[skill], n_reached))
+        if unlearned:
+            shrunk = missing.withColumn("items", F.array_except("items", string_array(learned)))
+            merged = shrunk.groupBy("items").agg(F.sum("weight").alias("weight"))
+            missing = save_and_reload(merged.where(F.size("items") > 0))
     plan = tagged.sparkSession.createDataFrame(
         steps, "step int, skill string, n_postings long, n_gained long, n_reached long"
     )
