@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skilltide import schemas
 from skilltide.functions.keys import DEFAULT_PREFIX
 from skilltide.jobs import compaction, exchange, ingest, language_model, layers, recovery, report, weekly
+from skilltide.jobs.evolution import add_fields
+from skilltide.jobs.publishing import publish_layers
+from skilltide.jobs.refresh import refresh_from_raw_zone
 from skilltide.plans import named_queries
 from skilltide.session import build_session
 from skilltide.sources.lake import Lake
@@ -40,6 +43,11 @@ _OPTIONS = {
     "stage": {"choices": tuple(exchange.NEEDED_COLUMNS), "help": "first stage to run"},
     "path": {"help": "folder of the plain table, or for an export the folder to put it in"},
     "--format": {"default": "parquet", "help": "any format that Spark reads and writes (default: %(default)s)"},
+    "name_start": {"help": "what to put before each layer's name in the catalog, as in reports.postings_"},
+    "--export-to": {"help": "folder for copies to publish, instead of the layers' own files"},
+    "fields": {"help": "names and types, as in 'url string, verified boolean'"},
+    "first_day": {"type": dt.date.fromisoformat, "help": "first UTC day of fetches"},
+    "last_day": {"type": dt.date.fromisoformat, "help": "last UTC day of fetches"},
     "file": {"help": "JSON file of trend rows"},
     "week": {"nargs": "?", "help": "label of the week (default: current)"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -79,12 +87,12 @@ class Commands:
         layers.rebuild(self._lake(), self._vocabulary(), self.args.start, self._copies())
 
     def refresh(self) -> None:
-        """Fold what has landed since the last refresh into bronze, silver and gold."""
+        """Fold what has landed or was replaced since the last refresh into bronze, silver and gold."""
         if self.args.landed:
             copies = read_parquet_stream(self.spark, self.args.landed, schemas.LANDED_POSTING)
             streaming.refresh(self._lake(), copies, self._vocabulary())
         else:
-            streaming.refresh_from_raw_zone(self._lake(), self._vocabulary())
+            refresh_from_raw_zone(self._lake(), self._vocabulary())
 
     def report(self) -> None:
         """Store the report prompt for gold's latest week."""
@@ -118,6 +126,20 @@ class Commands:
         """Write a stored layer as a plain table for other tools, and print its path."""
         print(exchange.export_layer(self._lake(), self.args.layer, self.args.path, self.args.format))
 
+    def publish(self) -> None:
+        """Point fixed names in the catalog at the current bronze, silver and gold."""
+        names = {layer: self.args.name_start + layer for layer in layers.STAGES}
+        publish_layers(self._lake(), names, self.args.export_to, self.args.format)
+
+    def widen(self) -> None:
+        """Add feed fields to the stored bronze and silver, filled from the raw zone."""
+        add_fields(self._lake(), self.args.fields)
+
+    def scan(self) -> None:
+        """Read the raw records of some days, and those without a stamp."""
+        args = self.args
+        self._put_out(layers.records_fetched_between(self._lake(), args.first_day, args.last_day, args.prefix))
+
     def start(self) -> None:
         """Run a stage and all later ones from a plain table."""
         exchange.start_from_table(self._lake(), self.args.stage, self.args.path, self.args.format, self._vocabulary())
@@ -128,7 +150,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a named query over a folder of input tables."""
-        rows = named_queries()[self.args.name](self.spark, self.args.data)
+        self._put_out(named_queries()[self.args.name](self.spark, self.args.data))
+
+    def _put_out(self, rows: DataFrame) -> None:
         if self.args.out:
             rows.write.parquet(self.args.out)
         else:
@@ -164,6 +188,9 @@ _COMMANDS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.compact: _LAKE,
     Commands.salvage: _LAKE,
     Commands.export: ("layer", "path", "--format", *_LAKE),
+    Commands.publish: ("name_start", "--export-to", "--format", *_LAKE),
+    Commands.widen: ("fields", *_LAKE),
+    Commands.scan: ("first_day", "last_day", "--prefix", "--out", *_LAKE),
     Commands.start: ("stage", "path", "--format", *_LAKE, *_VOCABULARY),
     Commands.prompt: ("file", "week", "--template"),
     Commands.query: ("name", "--data", "--out"),

@@ -25,13 +25,14 @@ NEEDED_COLUMNS = {"silver": POSTING.names, "gold": ["skills", "ingest_week"], "r
 def export_layer(lake: Lake, layer: str, root: str, fmt: str = "parquet") -> str:
     """Write a stored layer as a plain table below ``root``, and return that table's path.
 
-    Each state of a layer gets a folder of its own, which takes the place of the earlier export as a
-    whole; nothing is deleted. Exporting an unchanged layer again returns the same path.
+    Each state of each lake's layer gets a folder of its own, which takes the place of the earlier export
+    as a whole; nothing is deleted. Exporting an unchanged layer again returns the same path. For one
+    name that follows the exports, see :func:`skilltide.jobs.publishing.publish_layers`.
     """
     table = getattr(lake, layer)
-    rows, version = table.read(), table.latest().version
+    rows, state = table.read(), table.latest()
     for attempt in count(1):
-        folder = StoragePath(lake.spark, root) / f"{layer}-{version:08d}.{attempt}.{fmt}"
+        folder = StoragePath(lake.spark, root) / f"{layer}-{state.version:08d}-{state.unique_id}.{attempt}.{fmt}"
         if not folder.exists():
             rows.write.format(fmt).save(str(folder))
             return str(folder)

@@ -6,13 +6,18 @@ vocabulary therefore needs no new pass over the raw files, and a run can restart
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from skilltide.functions.keys import DEFAULT_PREFIX
 from skilltide.operators.dedupe import current_postings
 from skilltide.operators.records import documents_or_lines, typed_records
 from skilltide.operators.tagging import enrich
 from skilltide.operators.trends import skill_trends
+from skilltide.schemas import POSTING
 from skilltide.sources.lake import Lake
 from skilltide.vocabulary import Vocabulary
 
@@ -23,9 +28,24 @@ class LayerMismatch(RuntimeError):
     """The stored layers do not account for the rows that landed."""
 
 
+def posting_schema(lake: Lake) -> T.StructType:
+    """The fields to read from the raw zone: the declared ones, and those that were since added to bronze."""
+    stored = lake.bronze.latest()
+    if stored is None or "path" not in stored.schema.names:
+        return POSTING
+    added = [field for field in stored.schema if field.name not in (*POSTING.names, "path", "fetched_at")]
+    return T.StructType([*POSTING.fields, *added])
+
+
 def raw_records(lake: Lake, multiline: bool = False) -> DataFrame:
     """Every record in the raw zone. ``multiline`` also recovers pretty-printed files, but cannot split a file."""
-    return typed_records(documents_or_lines(lake.raw.whole_files()) if multiline else lake.raw.lines())
+    lines = documents_or_lines(lake.raw.whole_files()) if multiline else lake.raw.lines()
+    return typed_records(lines, posting_schema(lake))
+
+
+def records_fetched_between(lake: Lake, first: dt.date, last: dt.date, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The records of those UTC days and of the files without a stamp. No other file or dated folder is opened."""
+    return typed_records(lake.raw.lines(lake.raw.fetched_between(first, last, prefix)), posting_schema(lake))
 
 
 def build_bronze(lake: Lake, copies: DataFrame | None = None) -> None:

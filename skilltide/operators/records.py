@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skilltide.functions.json_text import document_objects, typed_fields
 from skilltide.functions.keys import key_time
@@ -55,7 +56,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
-    """The records in the declared schema, with their provenance. A bad line gives a row of nulls."""
-    posting = F.inline(F.array(typed_fields(F.col("record_json"), POSTING)))
+def typed_records(lines: DataFrame, schema: T.StructType | str = POSTING) -> DataFrame:
+    """The records' fields of ``schema``, with their provenance. A bad line gives a row of nulls."""
+    posting = F.inline(F.array(typed_fields(F.col("record_json"), schema)))
     return split_lines(lines).select("path", "fetched_at", "place_in_file", posting)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.jobs import compaction, ingest, layers, recovery
@@ -26,6 +28,12 @@ def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.raw_records(views.restored_lake(Inputs(spark, data_dir))).drop("place_in_file")
 
 
+def raw_week_scan(spark: SparkSession, data_dir: str, monday: dt.date = views.CUT_OFF.date()) -> DataFrame:
+    """The records of one fetch week and of the unstamped files, read without opening the rest of the raw zone."""
+    lake = views.restored_lake(Inputs(spark, data_dir))
+    return layers.records_fetched_between(lake, monday, monday + dt.timedelta(days=6)).drop("place_in_file")
+
+
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the small raw files into weekly folders, and count what each week holds."""
     return compaction.compact_raw_zone(views.restored_lake(Inputs(spark, data_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
@@ -11,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.analytics.extraction import count_differences
-from skilltide.jobs import exchange, layers, merge, recovery, weekly
+from skilltide.functions.keys import raw_key
+from skilltide.jobs import evolution, exchange, ingest, layers, merge, publishing, recovery, refresh, weekly
+from skilltide.operators import feed
 from skilltide.operators.dedupe import with_copy_facts
+from skilltide.operators.ranking import top_per_group
 from skilltide.operators.tagging import enrich
 from skilltide.plans import views
 from skilltide.schemas import POSTING_FIELDS
-from skilltide.scratch import new_folder
+from skilltide.scratch import new_folder, save_and_reload
 from skilltide.sources.inputs import Inputs
 from skilltide.sources.lake import Lake
 from skilltide.vocabulary import Vocabulary
 
+# Fields that the feed has come to send beside the declared ones.
+LATER_FIELDS = "url string, verified boolean, benefits array<string>, pay struct<currency: string, period: string>"
+
 
 def dedupe_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest copy of each posting, with its number of copies and when it was first fetched."""
@@ -120,3 +127,48 @@ def export_layers(spark: SparkSession, data_dir: str, formats: Sequence[str] = (
         return exchange.control_totals(exported).select(F.lit(fmt).alias("format"), F.lit(layer).alias("layer"), "*")
 
     return reduce(DataFrame.union, [totals(fmt, layer) for fmt in formats for layer in layers.STAGES])
+
+
+def publish_layers(spark: SparkSession, data_dir: str, cut_off: dt.datetime = views.CUT_OFF) -> DataFrame:
+    """Publish the layers of ``cut_off``, then those of all rows under the same names, and read the names after each."""
+    inputs, suffix = Inputs(spark, data_dir), uuid.uuid4().hex
+    names = {layer: f"{layer}_{suffix}" for layer in layers.STAGES}
+
+    def published(run: int, copies: DataFrame) -> DataFrame:
+        lake = Lake.scratch(spark)
+        layers.rebuild(lake, Vocabulary(inputs.skills), copies=copies)
+        publishing.publish_layers(lake, names)
+        totals = {f"{layer}_rows": F.lit(spark.table(names[layer]).count()) for layer in ("bronze", "silver")}
+        gold = spark.table(names["gold"]).select(F.lit(run).alias("run"), "*")
+        return save_and_reload(gold.withColumns({name: total.cast("long") for name, total in totals.items()}))
+
+    earlier, _ = views.landed_before_and_after(inputs, cut_off)
+    return published(1, earlier).union(published(2, inputs.read("raw_postings")))
+
+
+def refresh_replaced_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold's counts from the first good fetch of each second, and after the last one has replaced its snapshot."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+
+    def gold_after_landing(checked: DataFrame) -> DataFrame:
+        ingest.write_snapshots(lake, feed.snapshots(checked))
+        refresh.refresh_from_raw_zone(lake, Vocabulary(inputs.skills))
+        return lake.gold.read()
+
+    accepted = save_and_reload(feed.check_fetches(inputs.read("feed_fetches")).where(F.col("problem").isNull()))
+    calls = accepted.select(*feed.FETCH_ORDER, raw_key("fetched_at").alias("raw_key"))
+    firsts = save_and_reload(top_per_group(calls, ["raw_key"], feed.FETCH_ORDER, 1).select("fetch_id"))
+    before = gold_after_landing(accepted.join(firsts, "fetch_id", "left_semi"))
+    after = gold_after_landing(accepted.join(firsts, "fetch_id", "left_anti"))
+    return count_differences(before, after).drop("removed").withColumnRenamed("new_count", "job_count")
+
+
+def evolve_layer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze and silver with the declared fields, then add the later ones to both from the raw zone."""
+    inputs = Inputs(spark, data_dir)
+    lake = views.restored_lake(inputs)
+    layers.build_bronze(lake)
+    layers.build_silver(lake, Vocabulary(inputs.skills))
+    evolution.add_fields(lake, LATER_FIELDS)
+    pay = [F.col("pay")[name].alias(f"pay_{name}") for name in ("currency", "period")]
+    return lake.silver.read().select("id", "skills", "url", "verified", "benefits", *pay)

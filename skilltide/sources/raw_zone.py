@@ -6,22 +6,21 @@ of no length, so for those two things the tasks go through Arrow's file systems.
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 import re
-import uuid
-from collections import deque
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.sources.files import StoragePath
+from skilltide.functions.dates import utc_day
+from skilltide.functions.keys import DEFAULT_PREFIX, key_time
+from skilltide.sources.files import StoragePath, literal_pattern
+from skilltide.sources.listing import list_files
+from skilltide.sources.staging import finish_commits, write_together
 
-# The names that Spark passes over when it reads a folder.
-_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
 # The endings from which Spark concludes that a file is compressed.
 _CODEC_ENDING = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
@@ -37,71 +36,57 @@ class RawZone:
     def write(self, files: DataFrame) -> None:
         """Store each ``(path, body)`` row as a UTF-8 file, replacing only a file of that key.
 
-        A file appears whole or not at all, so a task that is lost or runs twice does no harm.
+        The files are committed together: a job that fails adds and replaces none of them.
         """
-        uri = self._arrow_uri()
 
-        def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = fs.FileSystem.from_uri(uri)
+        def as_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[pa.Buffer]]]:
             for batch in batches:
-                for name, body in zip(batch["name"].to_pylist(), batch["body"]):
-                    folder = f"{base}/{name}".rpartition("/")[0]
-                    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-                    system.create_dir(folder)
-                    with system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(body.as_buffer())
-                    system.move(draft, f"{base}/{name}")
-                yield batch.select(["name"])
-
-        self._folder.make_folder()
-        named = files.select(_file_name(F.col("path")).alias("name"), "body")
-        named.mapInArrow(put, "name string").write.format("noop").mode("append").save()
-
-    def lines(self) -> DataFrame:
-        """``(path, split_start, line)``, in file order within each split. Large files are split."""
-        return self._with_keys(self.spark.read.option("recursiveFileLookup", True).text(self.root))
-
-    def stream_lines(self, options: dict[str, str]) -> DataFrame:
-        """Like :meth:`lines`, as a stream that takes in each file once."""
-        return self._with_keys(self.spark.readStream.options(recursiveFileLookup="true", **options).text(self.root))
+                yield from ((name.as_py(), [body.as_buffer()]) for name, body in zip(*batch.columns))
+
+        write_together(files.select(_file_name(F.col("path")).alias("name"), "body"), self._folder, as_files)
+
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """``(path, split_start, line)``, in file order within each split. Large files are split.
+
+        Given ``files``, which are rows of a listing, no other file or folder is opened. Their names go
+        to Spark's driver, as those of every scan do.
+        """
+        if files is None:
+            return self._with_keys(self.spark.read.text(self._committed().pattern(), recursiveFileLookup=True))
+        paths = [literal_pattern(f"{self.root}/{name}") for (name,) in files.select("name").collect()]
+        return self._with_keys(self.spark.read.text(paths, recursiveFileLookup=True))
 
     def whole_files(self) -> DataFrame:
         """``(path, body)`` for every file, empty ones included."""
-        filled = self._with_keys(self.spark.read.text(self.root, wholetext=True, recursiveFileLookup=True))
+        texts = self.spark.read.text(self._committed().pattern(), wholetext=True, recursiveFileLookup=True)
         # The line reader skips a byte-order mark, and both views of a file must agree.
         body = F.regexp_replace("line", "\\A\ufeff", "")
         empty = self.listing().where(F.col("size") == 0).select("path", F.lit("").alias("body"))
-        return filled.select("path", body.alias("body")).unionByName(empty)
+        return self._with_keys(texts).select("path", body.alias("body")).unionByName(empty)
+
+    def listing(self, skip: Callable[[str], bool] | None = None) -> DataFrame:
+        """Each file's key as ``path``, and what :func:`list_files` says of it."""
+        return list_files(self.spark, self._committed(), skip).withColumn("path", _unescape(F.col("name")))
 
-    def listing(self) -> DataFrame:
-        """``(path, size)`` for every file. One task opens the top folders, and all tasks list what is below them.
+    def fetched_between(self, first: dt.date, last: dt.date, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+        """The :meth:`listing` of the files stamped from the UTC day ``first`` through ``last``, and of unstamped ones.
 
-        Files are passed on as each folder is listed; a task holds on only to the folders still to be opened.
+        The year, month and day folders of other times below ``prefix`` are not opened, so whatever was put
+        into one of them counts as of that time.
         """
-        uri, n_tasks = self._arrow_uri(), self.spark.sparkContext.defaultParallelism
-        schema = "name string, is_file boolean, size bigint"
+        dated_folder = re.compile(rf"(?:^|/){re.escape(prefix)}/(\d{{4}}(?:/\d\d){{0,2}})$")
+        low, high = (day.isoformat().replace("-", "/") for day in (first, last))
 
-        def opened(batches: Iterator[pa.RecordBatch], enough_folders: float) -> Iterator[pa.RecordBatch]:
-            system, base = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                yield batch.filter(batch["is_file"])
-                folders = deque(entry for entry in batch.to_pylist() if not entry["is_file"])
-                while 0 < len(folders) < enough_folders:
-                    found = system.get_file_info(fs.FileSelector(f"{base}/{folders.popleft()['name']}".rstrip("/")))
-                    entries = (
-                        {"name": item.path[len(base) + 1 :], "is_file": item.is_file, "size": item.size}
-                        for item in found
-                    )
-                    while some := list(islice(entries, 10_000)):
-                        folders.extend(entry for entry in some if not entry["is_file"])
-                        yield pa.RecordBatch.from_pylist([entry for entry in some if entry["is_file"]], batch.schema)
-                yield pa.RecordBatch.from_pylist(list(folders), batch.schema)
-
-        root = self.spark.range(1, numPartitions=1).selectExpr("'' AS name", "false AS is_file", "id AS size")
-        top = root.mapInArrow(lambda batches: opened(batches, 4 * n_tasks), schema)
-        entries = top.repartition(n_tasks).mapInArrow(lambda batches: opened(batches, math.inf), schema)
-        files = entries.where(F.col("is_file") & ~F.col("name").rlike(_HIDDEN))
-        return files.select(_unescape(F.col("name")).alias("path"), "size")
+        def is_of_another_time(folder: str) -> bool:
+            match = dated_folder.search(unquote(folder))
+            return bool(match) and not low[: len(match[1])] <= match[1] <= high
+
+        day = utc_day(key_time(F.col("path")))
+        return self.listing(is_of_another_time).where(day.isNull() | day.between(first, last))
+
+    def _committed(self) -> StoragePath:
+        finish_commits(self.spark, self._folder)
+        return self._folder
 
     def _with_keys(self, text: DataFrame) -> DataFrame:
         root_pattern = f"^[^:]+:(//[^/]*)?(/[^/]+){{{self._folder.depth()}}}/"
@@ -112,11 +97,6 @@ class RawZone:
             F.col("value").alias("line"),
         )
 
-    def _arrow_uri(self) -> str:
-        if self.root.startswith("file:"):
-            return "/" + self.root.removeprefix("file:").lstrip("/")
-        return re.sub(r"^s3[an]:", "s3:", self.root).rstrip("/")
-
 
 def _file_name(key: Column) -> Column:
     """Percent-encode what would hide a file from Spark, pass it off as compressed or lead out of the zone.

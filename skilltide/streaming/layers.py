@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from skilltide.functions.keys import DEFAULT_PREFIX
 from skilltide.jobs import ingest, merge
 from skilltide.operators import feed
-from skilltide.operators.records import typed_records
 from skilltide.scratch import checkpoint
 from skilltide.sources.lake import Lake
-from skilltide.sources.streams import file_stream_options
 from skilltide.sources.table import Table
 from skilltide.streaming.runner import drain_batches
 from skilltide.vocabulary import Vocabulary
@@ -49,15 +47,3 @@ def upsert_silver(lake: Lake, copies: DataFrame, vocabulary: Vocabulary = Vocabu
 def refresh(lake: Lake, copies: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> None:
     """Keep all three layers equal to a full rebuild, from a stream of landed copies."""
     drain_batches(copies, lake, "refresh", lambda batch: merge.merge_layers(lake, batch, vocabulary))
-
-
-def refresh_from_raw_zone(lake: Lake, vocabulary: Vocabulary = Vocabulary(), max_files: int | None = None) -> None:
-    """Like :func:`refresh`, from the files that are new in the raw zone.
-
-    Each key is taken in once. After replacing a file that was already taken in, run a rebuild.
-    """
-
-    def fold_in(lines: DataFrame) -> None:
-        merge.merge_layers(lake, typed_records(lines), vocabulary)
-
-    drain_batches(lake.raw.stream_lines(file_stream_options(max_files)), lake, "refresh_from_raw_zone", fold_in)
