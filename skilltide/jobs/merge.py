@@ -60,6 +60,7 @@ def merge_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
     difference = lake.bronze.unseen_by(lake.silver, vocabulary.digest())
     if difference is None:
         build_silver(lake, vocabulary)
+        lake.silver.compact_if_due()
     else:
         tagged = enrich(difference.added, vocabulary)
         lake.silver.upsert(tagged, lake.bronze.latest().version, vocabulary.digest(), delete=difference.deleted)

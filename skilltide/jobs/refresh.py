@@ -65,6 +65,7 @@ def _update_contents(lake: Lake, manifest: Table, contents: Table) -> None:
     held = with_id(typed_records(lake.raw.lines(files and files.added), "id string")).select(*_COPY).distinct()
     if files is None:
         contents.overwrite(held, basis=basis)
+        contents.compact_if_due()
     else:
         contents.upsert(held, basis, delete=files.deleted)
 
@@ -73,6 +74,7 @@ def _update_bronze(lake: Lake, manifest: Table, contents: Table) -> None:
     copies, basis = contents.unseen_by(lake.bronze), contents.latest().version
     if copies is None:
         lake.bronze.overwrite(current_postings(raw_records(lake)), basis=basis)
+        lake.bronze.compact_if_due()
         return
 
     # Each copy in a changed file, and whether the file has it now.

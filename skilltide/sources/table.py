@@ -142,7 +142,15 @@ class Table:
             if delete is not None:
                 rows = rows.unionByName(delete.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         self._commit(rows, "changes" if stored else "snapshot", basis=basis, logic=logic)
-        if self._needs_compaction():
+        self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        """:meth:`compact` when the changes have piled up, or when the table is large and not yet in key order."""
+        whole, changes = self._parts(None)
+        whole_bytes, changed_bytes = whole.folder.size(), sum(commit.folder.size() for commit in changes)
+        is_large, is_much = whole_bytes + changed_bytes >= SORT_AT_BYTES, changed_bytes > COMPACT_AT_SHARE * whole_bytes
+        is_unsorted = is_large and (whole.kind == "snapshot" or is_much)
+        if is_unsorted or (is_much and len(changes) > 1) or len(changes) >= COMPACT_AT_FOLDERS:
             self.compact()
 
     def compact(self) -> None:
@@ -223,11 +231,3 @@ class Table:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
             touched = touched.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
         return touched.where(F.col(_DELETED).isNull()).drop(_VERSION, _DELETED, "_rank")
-
-    def _needs_compaction(self) -> bool:
-        """Whether the changes have piled up, or the table is large and not yet in key order."""
-        whole, changes = self._parts(None)
-        whole_bytes, changed_bytes = whole.folder.size(), sum(commit.folder.size() for commit in changes)
-        is_large, is_much = whole_bytes + changed_bytes >= SORT_AT_BYTES, changed_bytes > COMPACT_AT_SHARE * whole_bytes
-        is_unsorted = is_large and (whole.kind == "snapshot" or is_much)
-        return is_unsorted or (is_much and len(changes) > 1) or len(changes) >= COMPACT_AT_FOLDERS

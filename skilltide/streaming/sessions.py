@@ -29,6 +29,7 @@ def listing_sessions(lake: Lake, copies: DataFrame, gap_hours: int = 240) -> Tab
         difference, basis = sightings.unseen_by(sessions), sightings.latest().version
         if difference is None:
             sessions.overwrite(_join_up(_slots(sightings.read(), gap), gap), basis=basis)
+            sessions.compact_if_due()
         else:
             slots = save_and_reload(_slots(difference.added, gap))
             sessions.upsert(_join_up(slots.union(sessions.lookup(slots)), gap), basis=basis)
