@@ -2,13 +2,15 @@
 
 A text is read in windows of ``WINDOW`` inputs that advance by ``STRIDE``. The first inputs of a window
 are context only, so every token is predicted exactly once and none from a cold start. The network
-predicts the class of the next token from the current embedding and what it attends to.
+predicts the class of the next token from the current embedding and what it attends to. It does so in
+two steps, first the class's group and then its place in that group, so that n * n classes cost 2n logits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,21 +22,24 @@ WINDOW, STRIDE = 32, 24
 OVERLAP = WINDOW - STRIDE
 # The input that stands before the first token of a text, and the target beyond its last.
 BEGIN, NO_TARGET = 0, -1
-# Windows per batch: few enough for the activations to stay in the processor's cache.
-BATCH_WINDOWS = 96
+# Windows per batch: few enough for the activations to stay in the processor's cache. Training starts with
+# smaller batches, which learn faster, and adds a window every few steps, which damps the noise as it converges.
+BATCH_WINDOWS, FIRST_BATCH_WINDOWS, STEPS_PER_WINDOW = 320, 48, 3
 
 # A softmax does not search for its maximum. Should its sum leave the safe range, the scores are clipped instead.
 _SAFE_SUM, _LIMIT = 1e20, np.float32(40)
-_DISTANCE = OVERLAP + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
+# By the input that is attended to and the token that attends.
+_DISTANCE = OVERLAP + np.arange(STRIDE) - np.arange(WINDOW)[:, None]
 
 
 class Network(NamedTuple):
+    """The output weights apply to a token's embedding, its context and a constant 1, in that order."""
+
     embeddings: np.ndarray
     query: np.ndarray
     distance_bias: np.ndarray
-    from_input: np.ndarray
-    from_context: np.ndarray
-    class_bias: np.ndarray
+    to_group: np.ndarray
+    to_member: np.ndarray
 
     def flat(self) -> np.ndarray:
         return np.concatenate([values.ravel() for values in self])
@@ -46,15 +51,18 @@ class Network(NamedTuple):
 
 
 def new_network(n_inputs: int, class_shares: np.ndarray, width: int = 16, seed: int = 0) -> Network:
-    """An untrained network of even ``width``, which predicts each class by its share and attends mostly to near tokens."""
-    rng, n_classes = np.random.default_rng(seed), len(class_shares)
+    """An untrained network, which predicts each class by its share and attends mostly to near tokens."""
+    rng, side = np.random.default_rng(seed), math.isqrt(len(class_shares) - 1) + 1
+    shares = np.pad(class_shares, (0, side**2 - len(class_shares)), constant_values=1e-12).reshape(side, side)
+    to_group, to_member = np.zeros((side, 2 * width + 1)), np.zeros((side, side, 2 * width + 1))
+    to_group[:, -1] = np.log(shares.sum(axis=1))
+    to_member[:, :, -1] = np.log(shares / shares.sum(axis=1, keepdims=True))
     parts = (
         rng.normal(0, 0.3, (n_inputs, width)),
         rng.normal(0, 0.05, (width, width)),
         -np.log1p(np.abs(np.arange(WINDOW) - 1)),
-        np.zeros((width, n_classes)),
-        np.zeros((width, n_classes)),
-        np.log(class_shares),
+        to_group,
+        to_member,
     )
     return Network(*(values.astype(np.float32) for values in parts))
 
@@ -77,100 +85,110 @@ def windows(inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray) -> tup
     return seen, padded_targets.reshape(-1, STRIDE)[used], offsets_of(n_windows)
 
 
-def _forward(network: Network, seen: np.ndarray, clipped: bool = False) -> tuple:
-    """Activations by window and token. Products are taken window by window, which BLAS does without copying."""
-
-    def exp(scores: np.ndarray) -> np.ndarray:
-        return np.exp(scores.clip(-_LIMIT, _LIMIT) if clipped else scores, out=scores)
-
-    keys = network.embeddings.take(seen, axis=0)
-    own, keys_turned = keys[:, OVERLAP:], np.ascontiguousarray(keys.mT)
-    queries = own @ network.query
-    with np.errstate(all="ignore"):
-        attention = exp(queries @ keys_turned)
+def affinities(network: Network) -> np.ndarray:
+    """The exponential of every key's score for every query. With few distinct inputs, scoring looks these up."""
+    return np.exp((network.embeddings @ (network.embeddings @ network.query).T).clip(-_LIMIT, _LIMIT))
+
+
+class _Pass:
+    """The activations of a batch of windows. From ``hidden`` on, the tokens are in order of their targets' groups."""
+
+    def __init__(self, network: Network, seen: np.ndarray, targets: np.ndarray, table: np.ndarray | None) -> None:
+        self.network, self.seen, self.side = network, seen.astype(np.intp), len(network.to_group)
+        wanted = targets.ravel()
+        order = np.argsort(wanted, kind="stable")
+        edges = np.searchsorted(wanted := wanted.take(order), np.arange(self.side + 1) * self.side)
+        self.order, self.edges = order[edges[0] :], (edges - edges[0]).tolist()
+        group = wanted[edges[0] :] // self.side
+        rows = np.stack([group, wanted[edges[0] :] - (group - 1) * self.side]).astype(np.intp)
+        # Where each token's group and member lie in the flattened odds.
+        self.places = rows * len(self.order) + np.arange(len(self.order))
+        self.outputs = np.concatenate([network.to_group[None].repeat(self.side, 0), network.to_member], axis=1)
+        with np.errstate(all="ignore"):
+            self._forward(table, lambda scores: np.exp(scores, out=scores))
+        if not all(1 / _SAFE_SUM < sums.min() and sums.max() < _SAFE_SUM for sums in (self.scale, self.totals)):
+            self._forward(table, lambda scores: np.exp(scores.clip(-_LIMIT, _LIMIT)))
+
+    def _forward(self, table: np.ndarray | None, exp: Callable[[np.ndarray], np.ndarray]) -> None:
+        network, seen, width = self.network, self.seen, len(self.network.query)
+        # The values end in a 1, so that one product gives both the context and the sum that it is divided by.
+        self.values = np.hstack([network.embeddings, np.ones_like(network.embeddings[:, :1])]).take(seen, axis=0)
+        self.keys = self.values[:, :, :width]
+        if table is None:
+            self.queries = (network.embeddings @ network.query).take(seen[:, OVERLAP:], axis=0)
+            self.attention = exp(self.keys @ self.queries.mT)
+        else:
+            self.attention = table.take((seen * len(table))[:, :, None] + seen[:, None, OVERLAP:], mode="wrap")
         # The causal mask and the bias per distance are one factor.
-        attention *= np.exp(network.distance_bias)[_DISTANCE] * (_DISTANCE >= 0)
-        attended = attention.reshape(-1, WINDOW) @ np.ones(WINDOW, attention.dtype)
-        scale = (1 / attended).reshape(len(seen), STRIDE, 1)
-        context = attention @ keys
-        context *= scale
-        hidden = np.concatenate([own, context], axis=2)
-        odds = exp(hidden @ np.concatenate([network.from_input, network.from_context]))
-        total = odds.reshape(-1, odds.shape[2]) @ np.exp(network.class_bias)
-    if clipped or all(1 / _SAFE_SUM < sums.min() and sums.max() < _SAFE_SUM for sums in (attended, total)):
-        return keys, keys_turned, queries, attention, scale, context, hidden, odds, total
-    return _forward(network, seen, clipped=True)
-
-
-def _target_places(odds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each token's target lies in the flattened ``odds``. A token without one is given the first class."""
-    return np.arange(0, odds.size, odds.shape[2]) + np.maximum(wanted, 0)
-
-
-def _batches(n_windows: int) -> Iterator[slice]:
-    return (slice(start, start + BATCH_WINDOWS) for start in range(0, n_windows, BATCH_WINDOWS))
+        self.attention *= np.exp(network.distance_bias)[_DISTANCE] * (_DISTANCE >= 0)
+        self.context = self.attention.mT @ self.values
+        self.scale = 1 / self.context[:, :, width:]
+        self.context *= self.scale
+        hidden = np.concatenate([self.keys[:, OVERLAP:], self.context], axis=2)
+        self.hidden = hidden.reshape(-1, 2 * width + 1).take(self.order, axis=0)
+
+        logits = np.empty((2 * self.side, len(self.order)), hidden.dtype)
+        for weights, (first, end) in zip(self.outputs, pairwise(self.edges)):
+            np.matmul(weights, self.hidden[first:end].T, out=logits[:, first:end])
+        self.odds = exp(logits).reshape(2, self.side, -1)
+        self.totals = self.odds.sum(axis=1)
+
+    def log_likelihoods(self) -> np.ndarray:
+        chances = np.maximum((self.odds.take(self.places) / self.totals).prod(axis=0), np.finfo(self.odds.dtype).tiny)
+        return np.bincount(self.order // STRIDE, np.log(chances), len(self.seen))
+
+    def gradient(self) -> Network:
+        network, width, side = self.network, len(self.network.query), self.side
+        d_logits = (self.odds * (1 / self.totals)[:, None]).reshape(2 * side, -1)
+        d_logits.ravel()[self.places] -= 1
+        d_outputs = np.empty_like(self.outputs)
+        # The last row stays 0, for the tokens without a target.
+        d_hidden = np.zeros((len(self.order) + 1, 2 * width + 1), d_logits.dtype)
+        for weights, d_weights, (first, end) in zip(self.outputs, d_outputs, pairwise(self.edges)):
+            np.matmul(d_logits[:, first:end], self.hidden[first:end], out=d_weights)
+            np.matmul(d_logits[:, first:end].T, weights, out=d_hidden[first:end])
+        row_of_token = np.full((len(self.seen), STRIDE), len(self.order))
+        row_of_token.ravel()[self.order] = np.arange(len(self.order))
+        d_hidden = d_hidden.take(row_of_token, axis=0)
+
+        d_context = d_hidden[:, :, width:] * self.scale
+        d_context[:, :, width] = -np.einsum("btw,btw->bt", d_context[:, :, :width], self.context[:, :, :width])
+        d_scores = self.values @ d_context.mT
+        d_scores *= self.attention
+        d_keys = self.attention @ d_context[:, :, :width]
+        d_keys += d_scores @ self.queries
+        d_keys[:, OVERLAP:] += d_hidden[:, :, :width]
+        d_queries = _summed_rows(d_scores.mT @ self.keys, self.seen[:, OVERLAP:], len(network.embeddings))
+        by_distance = np.bincount(_DISTANCE.clip(0).ravel(), d_scores.sum(axis=0).ravel(), WINDOW)
+        return Network(
+            _summed_rows(d_keys, self.seen, len(network.embeddings)) + d_queries @ network.query.T,
+            network.embeddings.T @ d_queries,
+            by_distance.astype(d_logits.dtype),
+            d_outputs[:, :side].sum(axis=0),
+            d_outputs[:, side:],
+        )
 
 
 def log_likelihoods(network: Network, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each window, the natural log of the probability of its targets."""
-    sums = np.zeros(len(seen))
-    for batch in _batches(len(seen)):
-        *_, odds, total = _forward(network, seen[batch])
-        wanted = targets[batch].ravel()
-        chances = np.maximum(odds.take(_target_places(odds, wanted)) / total, np.finfo(odds.dtype).tiny)
-        logs = np.log(chances) + network.class_bias.take(wanted)
-        sums[batch] = np.where(wanted == NO_TARGET, 0, logs).reshape(-1, STRIDE).sum(axis=1, dtype=np.float64)
+    sums, table = np.zeros(len(seen)), affinities(network)
+    for start in range(0, len(seen), BATCH_WINDOWS):
+        batch = slice(start, start + BATCH_WINDOWS)
+        sums[batch] = _Pass(network, seen[batch], targets[batch], table).log_likelihoods()
     return sums
 
 
 def gradient(network: Network, seen: np.ndarray, targets: np.ndarray) -> Network:
     """The gradient of the negative log-likelihood of a batch of windows."""
-    keys, keys_turned, queries, attention, scale, context, hidden, odds, total = _forward(network, seen)
-    width, wanted, prior = keys.shape[2], targets.ravel(), np.exp(network.class_bias)
-    # The error of the logits is odds * prior * share; the factors are applied to the narrower arrays beside it.
-    share = (wanted != NO_TARGET) / total
-    odds.ravel()[_target_places(odds, wanted)] -= total / prior.take(wanted)
-    d_class_bias, share = share @ odds.reshape(len(share), -1) * prior, share.reshape(scale.shape)
-    hidden *= share
-    d_output = _summed_products(hidden, odds) * prior
-    d_own, d_context = (odds @ (weights * prior).T.copy() for weights in (network.from_input, network.from_context))
-    d_own *= share
-    d_context *= share * scale
-
-    context *= d_context
-    d_scores = d_context @ keys_turned
-    d_scores -= (context.reshape(-1, width) @ np.ones(width, keys.dtype)).reshape(scale.shape)
-    d_scores *= attention
-    d_queries = d_scores @ keys
-    d_own += d_queries @ network.query.T.copy()
-    d_keys = attention.mT @ d_context
-    d_keys += d_scores.mT @ queries
-    d_keys[:, OVERLAP:] += d_own
-
-    by_distance = np.ones(len(seen), keys.dtype) @ d_scores.reshape(len(seen), -1)
-    return Network(
-        _summed_rows(d_keys.reshape(-1, width), seen.ravel(), len(network.embeddings)),
-        (keys_turned[:, :, OVERLAP:] @ d_queries).sum(axis=0),
-        np.bincount(_DISTANCE.clip(0).ravel(), by_distance, WINDOW).astype(keys.dtype),
-        d_output[:width],
-        d_output[width:],
-        d_class_bias,
-    )
-
-
-def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sum of all tokens' outer products, taken in a few parts that are small enough for BLAS not to copy them."""
-    n_parts = math.gcd(len(left), 8)
-    return (left.reshape(n_parts, -1, left.shape[2]).mT @ right.reshape(n_parts, -1, right.shape[2])).sum(axis=0)
+    return _Pass(network, seen, targets, None).gradient()
 
 
 def _summed_rows(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sum of each group's rows. Two columns are added at a time, as one complex number."""
-    pairs, groups = rows.view(np.result_type(rows, np.complex64)), groups.astype(np.intp)
-    sums = np.zeros((pairs.shape[1], n_groups), pairs.dtype)
-    for column_sums, column in zip(sums, pairs.T):
-        np.add.at(column_sums, groups, column)
-    return sums.T.copy().view(rows.dtype)
+    """The sum of each group's rows, which are of even width. Two columns are added at a time, as one complex number."""
+    pairs = rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((n_groups, pairs.shape[-1]), pairs.dtype)
+    np.add.at(sums.ravel(), np.arange(sums.size).reshape(sums.shape).take(groups, axis=0).ravel(), pairs.ravel())
+    return sums.view(rows.dtype)
 
 
 class Trainer:
@@ -183,9 +201,11 @@ class Trainer:
 
     def learn(self, seen: np.ndarray, targets: np.ndarray) -> None:
         """One pass over the windows, in an order that mixes their texts."""
-        order = np.random.default_rng(self.n_steps).permutation(len(seen))
-        for batch in _batches(len(seen)):
-            slope = gradient(self.network, seen[order[batch]], targets[order[batch]]).flat()
+        waiting = np.random.default_rng(self.n_steps).permutation(len(seen))
+        while len(waiting):
+            size = min(FIRST_BATCH_WINDOWS + self.n_steps // STEPS_PER_WINDOW, BATCH_WINDOWS)
+            batch, waiting = waiting[:size], waiting[size:]
+            slope = gradient(self.network, seen.take(batch, axis=0), targets.take(batch, axis=0)).flat()
             self.n_steps += 1
             self.square += max(0.01, 1 / self.n_steps) * (slope * slope - self.square)
             self.values -= self.rate * slope / np.sqrt(self.square + 1e-2)

@@ -5,9 +5,10 @@ subword ids of a public vocabulary. A softmax over all 50,000 ids would cost mor
 else, so it is factored: the network predicts one of a few classes of ids, and within a class an id has
 its share of the corpus counts. The product is a proper distribution over the whole vocabulary.
 
-Training reads every training token once, in a few rounds. In each round every task improves the
-current network on its own texts, and the results are averaged. Only the network, whose size is fixed,
-and the counts of the commonest words are ever collected; all other word counts stay in a table.
+Each text is spelled once and its ids are stored. Training reads every training token once, in a few
+rounds. In each round every task improves the current network on its own texts, and the results are
+averaged. Only the network, whose size is fixed, and the counts of the commonest words are ever
+collected; all other word counts stay in a table.
 """
 
 from __future__ import annotations
@@ -21,16 +22,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.llm import attention
 from skilltide.llm.bpe import default_path, load_vocabulary
 from skilltide.llm.steps import stored
-from skilltide.llm.texts import clean_text, lists, offsets_of, owners, ranges, slices, split_words, text_udf, utf8
+from skilltide.llm.texts import (
+    clean_text,
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    slices,
+    split_words,
+    strings,
+    text_udf,
+    utf8,
+)
 
 # The commonest ids have embeddings of their own; the others share one per class.
-N_OWN_EMBEDDINGS, N_CLASSES = 512, 64
+N_OWN_EMBEDDINGS, N_CLASSES = 512, 81
 # Each round's share of the training texts, in sixteenths, and its learning rate.
 ROUNDS = ((1, 0.02), (3, 0.01), (12, 0.004))
 # The counts of at most this many words, of at most this many bytes each, are sent to every task.
@@ -38,8 +50,8 @@ N_COMMON_WORDS, COMMON_WORD_BYTES = 1 << 18, 48
 
 # Within so much text each distinct word is counted, spelled or looked up once.
 _SLICE_BYTES = 32 << 20
-_PARTLY_SCORED = (
-    "struct<n_words: long, n_common: long, log_counts: double, rare: array<string>, n_ids: long, score: double>"
+_SPELLED = (
+    "struct<n_words: long, n_common: long, log_counts: double, rare: array<string>, log_shares: double, inputs: binary>"
 )
 
 
@@ -83,14 +95,12 @@ class SubwordModel(NamedTuple):
     log_shares: np.ndarray
     network: attention.Network
 
-    def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return attention.windows(self.inputs.take(ids), self.classes.take(ids), offsets)
-
-    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Of each text; none is empty, since each has its end."""
-        seen, targets, bounds = self.windows(ids, offsets)
-        of_classes = np.add.reduceat(attention.log_likelihoods(self.network, seen, targets), bounds[:-1])
-        return (of_classes + np.add.reduceat(self.log_shares.take(ids), offsets[:-1])) / math.log(10)
+    def windows(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of texts that are given as the bytes of their inputs. An input implies its class."""
+        data, offsets = utf8(spelled)
+        inputs, class_of_input = data.view(self.inputs.dtype), np.zeros(len(self.network.embeddings), np.int8)
+        class_of_input[self.inputs] = self.classes
+        return attention.windows(inputs, class_of_input.take(inputs), offsets // inputs.itemsize)
 
 
 class LanguageModel(NamedTuple):
@@ -108,18 +118,9 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", vocabulary_path:
 
     On an empty table the model is uniform. The network depends a little on how the table is partitioned.
     """
-    texts = docs.select(clean_text(text_col).alias("text"))
-    partial_counts = texts.mapInArrow(_count_words, "word string, count long")
-    counts, n_texts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count"))), texts.count()
-    n_words, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    subwords = Subwords(load_vocabulary(vocabulary_path or default_path()).tokens)
-    model = _untrained(subwords, _id_counts(counts, subwords, n_texts))
-    part, first = F.pmod(F.xxhash64("text"), F.lit(sum(share for share, _ in ROUNDS))), 0
-    for share, rate in ROUNDS:
-        model = _trained(model, texts.where(part.between(first, first + share - 1)), rate)
-        first += share
-    return LanguageModel(model, counts, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
+    texts = docs.select(F.lit(0).alias("doc_id"), clean_text(text_col).alias("text"), F.lit(True).alias("is_training"))
+    counted = _counted(texts, vocabulary_path)
+    return _trained(counted, _spelled(texts, counted))
 
 
 def score_texts(docs: DataFrame, fitted: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,14 +133,57 @@ def score_texts(docs: DataFrame, fitted: LanguageModel, id_col: str = "doc_id",
 
     Common words are looked up within the task. Only the rest are joined with the table of counts.
     """
-    short_words = fitted.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    texts = docs.select(F.col(id_col).alias("doc_id"), clean_text(text_col).alias("text"))
+    return _scores(_spelled(texts.withColumn("is_training", F.lit(False)), fitted), fitted)
+
+
+def fit_and_score(
+    docs: DataFrame, is_training: Column, vocabulary_path: str | None = None
+) -> tuple[LanguageModel, DataFrame]:
+    """:func:`fit_language_model` where ``is_training`` holds, and :func:`score_texts` of all, in one spelling."""
+    texts = docs.select("doc_id", clean_text("text").alias("text"), is_training.alias("is_training"))
+    counted = _counted(texts.where("is_training"), vocabulary_path)
+    spelled = _spelled(texts, counted)
+    fitted = _trained(counted, spelled)
+    return fitted, _scores(spelled, fitted)
+
+
+def _counted(texts: DataFrame, vocabulary_path: str | None) -> LanguageModel:
+    """The counts of ``texts``, with a network that is not trained yet."""
+    partial_counts = texts.select("text").mapInArrow(_count_words, "word string, count long")
+    counts, n_texts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count"))), texts.count()
+    n_words, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    subwords = Subwords(load_vocabulary(vocabulary_path or default_path()).tokens)
+    model = _untrained(subwords, _id_counts(counts, subwords, n_texts))
+    return LanguageModel(model, counts, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
+
+
+def _spelled(texts: DataFrame, counted: LanguageModel) -> DataFrame:
+    """Store each text's inputs to the network, and all of its scores that need neither that nor a rare word's count.
+
+    ``part`` deals the training texts out to the rounds.
+    """
+    short_words = counted.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
     common = short_words.orderBy(F.desc("count"), "word").limit(N_COMMON_WORDS).toArrow()
-    model, words, counts = fitted.model, common["word"].combine_chunks(), common["count"].to_numpy()
-    partly = text_udf(lambda texts: _score(texts, model, words, counts), _PARTLY_SCORED, _SLICE_BYTES)(text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), partly.alias("partly")).select("doc_id", "partly.*")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    model, words, counts = counted.model, common["word"].combine_chunks(), common["count"].to_numpy()
+    spelled = text_udf(lambda some: _spell(some, model, words, counts), _SPELLED, _SLICE_BYTES)("text")
+    part = F.when(F.col("is_training"), F.pmod(F.xxhash64("inputs"), F.lit(sum(share for share, _ in ROUNDS))))
+    rows = texts.select("doc_id", "is_training", spelled.alias("spelled")).select("doc_id", "is_training", "spelled.*")
+    return stored(rows.withColumns({"part": part, "row": F.monotonically_increasing_id()}))
+
+
+def _scores(spelled: DataFrame, fitted: LanguageModel) -> DataFrame:
+    model = fitted.model._replace(subwords=None)
+
+    def of_classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts):
+                seen, targets, bounds = model.windows(texts[part])
+                yield pa.array(np.add.reduceat(attention.log_likelihoods(model.network, seen, targets), bounds[:-1]))
 
-    rare = rows.select("row", F.explode("rare").alias("word")).join(fitted.word_counts, "word")
+    score = (F.arrow_udf(of_classes, "double")("inputs") + F.col("log_shares")) / math.log(10)
+    rows = spelled.withColumns({"n_ids": (F.length("inputs") / model.inputs.itemsize).cast("long"), "score": score})
+    rare = spelled.select("row", F.explode("rare").alias("word")).join(fitted.word_counts, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 0.5)).alias("log_rare"))
     rows = rows.drop("rare").join(rare, "row", "left").fillna(0, ["n_rare", "log_rare"])
     n_tokens, n_counted = F.col("n_words") + 1, F.col("n_common") + F.col("n_rare")
@@ -191,17 +235,24 @@ def _untrained(subwords: Subwords, id_counts: np.ndarray) -> SubwordModel:
     return SubwordModel(subwords, inputs, classes, np.log(counts / class_counts[classes]), network)
 
 
-def _trained(model: SubwordModel, texts: DataFrame, rate: float) -> SubwordModel:
-    """One round: the mean of the tasks' networks, weighed by the windows that each learned from."""
+def _trained(counted: LanguageModel, spelled: DataFrame) -> LanguageModel:
+    model, first = counted.model._replace(subwords=None), 0
+    for share, rate in ROUNDS:
+        texts = spelled.where(F.col("part").between(first, first + share - 1)).select("inputs")
+        model, first = _after_round(model, texts, rate), first + share
+    return counted._replace(model=counted.model._replace(network=model.network))
+
+
+def _after_round(model: SubwordModel, texts: DataFrame, rate: float) -> SubwordModel:
+    """The mean of the tasks' networks, weighed by the windows that each learned from."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, n_windows = attention.Trainer(model.network, rate), 0
         for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                for ids, offsets in model.subwords.of_texts(*_distinct_words(batch["text"][part])):
-                    seen, targets, _ = model.windows(ids, offsets)
-                    trainer.learn(seen, targets)
-                    n_windows += len(seen)
+            for part in slices(batch["inputs"]):
+                seen, targets, _ = model.windows(batch["inputs"][part])
+                trainer.learn(seen, targets)
+                n_windows += len(seen)
         yield _sparse(np.append(trainer.values.astype(np.float64), 1) * n_windows)
 
     sums = _summed(texts.mapInArrow(learn, "place long, value double"), len(model.network.flat()) + 1)
@@ -222,7 +273,7 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.ChunkedArray, list[np.ndarray]]
     return pa.chunked_array([encoded[start:end] for start, end in zip(edges, edges[1:])]), bounds
 
 
-def _score(texts: pa.Array, model: SubwordModel, common_words: pa.Array, common_counts: np.ndarray) -> pa.Array:
+def _spell(texts: pa.Array, model: SubwordModel, common_words: pa.Array, common_counts: np.ndarray) -> pa.Array:
     words, all_bounds = _distinct_words(texts)
     place = pc.index_in(words.chunk(0).dictionary, common_words).fill_null(-1).to_numpy()
     # A common word's count is at least 1, so only a rare one has the logarithm 0 here.
@@ -231,13 +282,14 @@ def _score(texts: pa.Array, model: SubwordModel, common_words: pa.Array, common_
         logs = log_counts.take(chunk.indices.to_numpy())
         rare = np.flatnonzero(logs == 0)
         rare_bounds = np.searchsorted(rare, bounds)
+        inputs = model.inputs.take(ids)
         fields = {
             "n_words": np.diff(bounds),
             "n_common": np.diff(bounds - rare_bounds),
             "log_counts": np.bincount(owners(bounds), logs, len(bounds) - 1).astype(np.float64),
             "rare": lists(chunk.take(rare).dictionary_decode(), rare_bounds),
-            "n_ids": np.diff(offsets),
-            "score": model.log10_probabilities(ids, offsets),
+            "log_shares": np.add.reduceat(model.log_shares.take(ids), offsets[:-1]),
+            "inputs": strings(inputs.view(np.uint8), offsets * inputs.itemsize).view(pa.binary()),
         }
         results.append(pa.record_batch(fields).to_struct_array())
     return pa.concat_arrays(results)

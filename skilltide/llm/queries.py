@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.llm import bpe, pii, sketch_search, warc, whitening
-from skilltide.llm.language_model import fit_language_model, score_texts
+from skilltide.llm.language_model import fit_and_score
 from skilltide.llm.mixing import plan_mix
 from skilltide.llm.prefix_forest import nearest_neighbours
 from skilltide.llm.simhash import near_duplicate_groups
@@ -55,9 +55,8 @@ def token_digests(docs: DataFrame) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under word counts and under the attention model. Fold 1 is held out."""
-    docs = read_table(spark, data_dir, "documents")
-    fitted = fit_language_model(docs.where(~in_fold(1)))
-    return score_texts(docs, fitted).select(
+    fitted, scores = fit_and_score(read_table(spark, data_dir, "documents"), ~in_fold(1))
+    return scores.select(
         "doc_id",
         in_fold(1).alias("held_out"),
         "n_tokens",

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from skilltide.llm import attention, language_model
+from skilltide.llm import attention, language_model, queries
 from skilltide.llm.language_model import fit_language_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, folded, prose, words_of
 
@@ -25,8 +26,9 @@ def plain_log_likelihood(network, inputs, targets) -> float:
         keys = network.embeddings[padded[place - place % attention.STRIDE : place + attention.OVERLAP + 1]]
         weights = np.exp(keys @ (keys[-1] @ network.query) + network.distance_bias[: len(keys)][::-1])
         context = weights @ keys / weights.sum()
-        logits = keys[-1] @ network.from_input + context @ network.from_context + network.class_bias
-        total += logits[target] - np.log(np.exp(logits).sum())
+        hidden, (group, member) = np.r_[keys[-1], context, 1], divmod(target, len(network.to_group))
+        for logits, chosen in ((network.to_group @ hidden, group), (network.to_member[group] @ hidden, member)):
+            total += logits[chosen] - np.log(np.exp(logits).sum())
     return total
 
 
@@ -107,3 +109,19 @@ def test_an_empty_table_gives_a_uniform_model(spark):
     (row,) = score_texts(documents(spark, [(1, "some words")]), fitted).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0))
     assert row.score == pytest.approx(-row.n_ids * math.log10(len(fitted.model.classes)), rel=1e-5)
+
+
+def test_the_query_counts_only_the_training_folds_and_scores_all(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents").collect()
+    tokens = {row.doc_id: [*words_of(folded(row.text)), None] for row in docs}
+    is_held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in tokens}
+    counts = Counter(token for doc_id, own in tokens.items() if not is_held_out[doc_id] for token in own)
+    n_tokens, found = counts.total(), queries.language_model_scores(spark, sample_dir).collect()
+    total = n_tokens + 0.5 * (len(counts) + 1)
+    assert sorted(row.doc_id for row in found) == sorted(tokens)
+    for row in found:
+        own = tokens[row.doc_id]
+        assert row[1:5] == (is_held_out[row.doc_id], len(own), sum(token in counts for token in own), n_tokens)
+        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 0.5) / total) for token in own))
+    held_out = [row for row in found if row.held_out]
+    assert -2.07 < sum(row.score for row in held_out) / sum(row.n_ids for row in held_out) < 0
