@@ -4,15 +4,16 @@ A document is toxic if any of its sentences is, so its score is the noisy-or of
 that score against the documents' labels has to put the blame on single sentences, which can then
 be pointed out.
 
-Spark counts in how many toxic and clean documents each word occurs and keeps the telling words as
-cues. A sentence's log-odds are a fixed bias plus the weights of its cues. A sentence without a cue
-scores 0, so a clean text does not drift towards toxic however long it is.
+Spark counts in how many toxic and clean documents each word occurs and keeps all the telling words as
+cues. A sentence's log-odds are a fixed bias plus the weights of its distinct cues. A sentence without
+a cue scores 0, so a clean text does not drift towards toxic however long it is.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ from skilltide.llm.texts import clean_text, lists, owners, slices, split_words,
 THRESHOLD = 0.5
 SENTENCE_BIAS = -7.0
 SENTENCE_ENDS = b".!?\n"
+# The share of sentences that each training step hides, so that a rare cue cannot lean on a common one nearby.
+DROPOUT = 0.3
 
 _SCORED = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 # The first bytes and the lengths of the characters beyond ASCII that are mostly punctuation, symbols or emoji.
@@ -36,7 +39,7 @@ _SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 class ToxicityModel(NamedTuple):
     """``leak`` is the chance that a document is labelled toxic although none of its sentences is."""
 
-    cues: list[str]
+    cues: pa.Array
     weights: np.ndarray
     leak: float
 
@@ -55,14 +58,15 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 50_000,
-    max_cues: int = 5_000,
+    max_labelled_bytes: int = 512 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` labelled ids, chosen by a hash of the id.
 
-    That bound also limits the broadcast labels and the cue occurrences that are collected for the fit.
+    Should those texts exceed ``max_labelled_bytes``, the sample is halved by hash until they do not. The two
+    bounds limit the broadcast labels, the cues, and the distinct cue sets per text that are collected for the fit.
     Null labels and ids teach nothing; an id that is labelled both ways counts as toxic, and equal
     texts count once. With no telling word, as on empty tables, every text gets the same score.
     """
@@ -73,26 +77,30 @@ def fit_toxicity(
     examples = stored(labelled.groupBy("text").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")))
     examples = examples.select("text", (F.col("toxic") >= 0.5).alias("toxic"))
 
-    cues = _telling_words(examples, max_cues)
-    found = text_udf(lambda part: _cue_lists(part, cues), "array<struct<sentence: int, cue: int>>")("text")
-    bags = examples.select(F.xxhash64("text").alias("order"), "toxic", found.alias("found")).toArrow().sort_by("order")
-    weights, leak = _fit_noisy_or(bags, len(cues))
+    for seed in count():
+        if (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= max_labelled_bytes:
+            break
+        examples = examples.where(F.xxhash64("text", F.lit(seed)) < 0)
+
+    cues = _telling_words(examples)
+    cue_sets = F.explode_outer(text_udf(lambda part: _cue_sets(part, cues), "array<array<int>>")("text"))
+    bags = examples.select(F.xxhash64("text").alias("bag"), "toxic", cue_sets.alias("cues"))
+    weights, leak = _fit_noisy_or(bags.groupBy(*bags.columns).count().orderBy("bag", "cues").toArrow(), len(cues))
     kept = np.flatnonzero(weights > 1.0)
-    return ToxicityModel([cues[number] for number in kept], weights[kept], leak)
+    return ToxicityModel(cues.take(kept), weights[kept], leak)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """A struct of a whole text's ``score`` and its offending ``sentences``, as code-point ranges with scores.
 
     A null or empty text has no sentence and scores the model's leak, which is below the threshold.
+    Each row is scored on its own, so repeated rows score alike and other columns do not matter.
     """
 
     def score_texts(texts: pa.Array) -> pa.Array:
         split = _split(texts)
-        word, cue = _find_cues(split, model.cues)
-        sentences, first, member = np.unique(split.sentence[word], return_index=True, return_inverse=True)
-        logits = SENTENCE_BIAS + np.bincount(member, model.weights[cue], len(sentences))
-        owner = split.text[word[first]]
+        sentences, owner, cue, bounds = _cued_sentences(split, model.cues)
+        logits = SENTENCE_BIAS + np.bincount(owners(bounds), model.weights[cue], len(sentences))
         log_clean = np.log1p(-model.leak) - np.bincount(owner, np.logaddexp(0, logits), len(texts))
 
         own_scores = -np.expm1(-np.logaddexp(0, logits))
@@ -134,18 +142,18 @@ def _split(texts: pa.Array) -> _Sentences:
     return _Sentences(pc.utf8_lower(words.array()), text, stops_before + text, words.starts, words.ends)
 
 
-def _find_cues(split: _Sentences, cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Which words are cues, and which cues they are."""
-    cue = pc.index_in(split.words, pa.array(cues, pa.string())).fill_null(-1).to_numpy()
-    word = np.flatnonzero(cue >= 0)
-    return word, cue[word]
+def _cued_sentences(split: _Sentences, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sentences that hold a cue, their texts, their distinct cues, and the bounds between those."""
+    cue = pc.index_in(split.words, cues).fill_null(-1).to_numpy()
+    pairs = np.unique(split.sentence[cue >= 0] << 32 | cue[cue >= 0])
+    sentences, firsts = np.unique(pairs >> 32, return_index=True)
+    owner = split.text[np.searchsorted(split.sentence, sentences)]
+    return sentences, owner, pairs.astype(np.int32), np.append(firsts, len(pairs))
 
 
-def _cue_lists(texts: pa.Array, cues: list[str]) -> pa.Array:
-    split = _split(texts)
-    word, cue = _find_cues(split, cues)
-    found = pa.StructArray.from_arrays([split.sentence[word].astype(np.int32), cue], ["sentence", "cue"])
-    return lists(found, np.searchsorted(split.text[word], np.arange(len(texts) + 1)))
+def _cue_sets(texts: pa.Array, cues: pa.Array) -> pa.Array:
+    _, owner, cue, bounds = _cued_sentences(_split(texts), cues)
+    return lists(lists(cue, bounds), np.searchsorted(owner, np.arange(len(texts) + 1)))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,11 +168,11 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch([words.dictionary, *counts], ["word", "in_toxic", "in_clean"])
 
 
-def _telling_words(examples: DataFrame, max_cues: int) -> list[str]:
+def _telling_words(examples: DataFrame) -> pa.Array:
     """Words that are several times likelier in toxic documents, beyond what chance gives among so many words."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if n_toxic in (0, n_all):
-        return []
+        return pa.array([], pa.string())
     counts = examples.mapInArrow(_document_counts, "word string, in_toxic long, in_clean long")
     counts = counts.groupBy("word").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
     toxic, clean, rate = F.col("in_toxic"), F.col("in_clean"), n_toxic / n_all
@@ -172,29 +180,29 @@ def _telling_words(examples: DataFrame, max_cues: int) -> list[str]:
         clean * F.log(clean / (toxic + clean) / (1 - rate)), F.lit(0.0)
     )
     telling = counts.where((toxic * (1 - rate) >= 3 * clean * rate) & (evidence >= math.log(n_all) + 2))
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(max_cues).collect()]
+    return telling.select("word").toArrow()["word"].combine_chunks().sort()
 
 
 def _fit_noisy_or(bags: pa.Table, n_cues: int, penalty: float = 0.002, steps: int = 400) -> tuple[np.ndarray, float]:
     """The cues' weights, none below 0, and the leak: Adam on the labels' likelihood.
 
+    ``bags`` counts each text's sentences by their set of cues.
     The ``penalty`` is on squares, so that cues which occur together share the blame and none is dropped for another.
     """
-    toxic, found = bags["toxic"].to_numpy(), bags["found"].combine_chunks()
-    bag = pc.list_parent_indices(found).to_numpy()
-    sentence, cue = (field.to_numpy() for field in found.flatten().flatten())
-    is_first = (np.diff(bag, prepend=-1) != 0) | (np.diff(sentence, prepend=-1) != 0)
-    sentence, bag = np.cumsum(is_first) - 1, bag[is_first]
+    _, firsts, bag = np.unique(bags["bag"].to_numpy(), return_index=True, return_inverse=True)
+    toxic, counts, cue_sets = bags["toxic"].to_numpy()[firsts], bags["count"].to_numpy(), bags["cues"].combine_chunks()
+    sentence, cue = pc.list_parent_indices(cue_sets).to_numpy(), cue_sets.flatten().to_numpy()
 
     # The last parameter is the leak's log-odds, which acts as one more sentence in every document.
     parameters = np.append(np.full(n_cues, 3.0), -3.0)
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    mean, square, rng = np.zeros_like(parameters), np.zeros_like(parameters), np.random.default_rng(0)
     for step in range(1, steps + 1):
+        repeats = counts * (rng.random(len(counts)) >= DROPOUT)
         hazard = np.logaddexp(0, SENTENCE_BIAS + np.bincount(sentence, parameters[cue], len(bag)))
         leak_hazard = np.logaddexp(0, parameters[-1])
-        total = leak_hazard + np.bincount(bag, hazard, len(toxic))
+        total = leak_hazard + np.bincount(bag, repeats * hazard, len(toxic))
         slope = np.where(toxic, -1 / np.expm1(np.minimum(total, 50)), 1.0)
-        by_cue = np.bincount(cue, (slope[bag] * -np.expm1(-hazard))[sentence], n_cues)
+        by_cue = np.bincount(cue, (slope[bag] * repeats * -np.expm1(-hazard))[sentence], n_cues)
         gradient = np.append(by_cue + penalty * parameters[:-1], slope.sum() * -np.expm1(-leak_hazard))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = 0.2 * (1 - step / (steps + 1))

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import math
 import random
+import re
+import statistics
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from skilltide.llm import queries
-from skilltide.llm.toxicity import drop_toxic, fit_toxicity, toxicity
+from skilltide.llm.toxicity import SENTENCE_BIAS, drop_toxic, fit_toxicity, toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose
 
 # Insults made up for the tests.
@@ -57,3 +61,40 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     judged = scores.join(queries.read_table(spark, folder, "labels"), "doc_id")
     rates = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert rates[1] > 0.85 and rates[0] < 0.01
+
+
+def test_over_all_five_folds_nine_in_ten_toxic_documents_are_found(spark, data_root):
+    folder, judged = str(data_root / "sf0.1"), []
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id")
+    for is_held_out in map(queries.in_fold, range(queries.N_FOLDS)):
+        score = toxicity("text", fit_toxicity(labelled, labelled.where(~is_held_out)))["score"]
+        judged += labelled.where(is_held_out).select("toxic", score >= 0.5).collect()
+    rates = [statistics.mean(is_flagged for toxic, is_flagged in judged if toxic == label) for label in (0, 1)]
+    assert rates[1] > 0.9 and rates[0] < 0.01
+
+
+def test_scores_equal_a_sentence_by_sentence_noisy_or(spark, model):
+    rng, weights = random.Random(0), dict(zip(model.cues.to_pylist(), model.weights))
+    bits = [*INSULTS, "GrumbleWits", "snörk", "fine", " ", " ", ",", ".", "!\n"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(14))) for _ in range(300)]
+
+    def chance(sentence: str) -> float:
+        cues = weights.keys() & re.findall(r"\w+", sentence.lower())
+        return bool(cues) / (1 + math.exp(-SENTENCE_BIAS - sum(weights[cue] for cue in cues)))
+
+    scored = documents(spark, list(enumerate(texts))).select("text", toxicity("text", model)["score"])
+    for text, score in scored.collect():
+        clean = math.prod(1 - chance(sentence) for sentence in re.split(r"[.!?\n]", text))
+        assert score == pytest.approx(1 - (1 - model.leak) * clean)
+
+
+def test_six_thousand_insults_are_all_learned_unless_the_sample_is_bounded(spark):
+    rng = random.Random(0)
+    insults = list({"".join(rng.choices("chjpqrvwxyz", k=8)) for _ in range(6_200)})[:6_000]
+    rows = [(n, f"{prose(n, 4, 50)} {insults[n % 6_000] if n < 42_000 else 'x'}. {n}") for n in range(420_000)]
+    docs = spark.createDataFrame(pa.table(dict(zip(("doc_id", "text"), zip(*rows)))))
+    labels = docs.select("doc_id", (F.col("doc_id") < 42_000).cast("int").alias("toxic"))
+    unseen = documents(spark, [*enumerate(f"so {insult} it is" for insult in insults), (-1, prose(0, 500, 50))])
+    assert [row.doc_id for row in drop_toxic(unseen, fit_toxicity(docs, labels, len(rows))).collect()] == [-1]
+    assert len(fit_toxicity(docs, labels, max_labelled_bytes=20_000).cues) < 10
