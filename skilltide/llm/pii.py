@@ -2,7 +2,8 @@
 
 Fixed patterns find the plain forms, and their spans always stay. A semi-Markov tagger adds what they
 miss: spelled-out addresses, national phone formats, keys, and numbers that run into each other.
-Both work on whole texts in one map over the rows, with no shuffle.
+Both work on whole texts in one map over the rows, with no shuffle. Each row is treated on its own,
+so repeated rows get equal results, other columns do not matter, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skilltide.llm.pii_examples import made_up_examples
 from skilltide.llm.pii_patterns import KINDS, Span, pattern_spans
-from skilltide.llm.pii_tagger import ANCHOR_PATTERN, SpanTagger, fit_tagger, tag
+from skilltide.llm.pii_tagger import SpanTagger, fit_tagger, tag_texts
 from skilltide.llm.texts import text_udf
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
@@ -38,13 +39,12 @@ def find_spans(text: Column | str, tagger: SpanTagger | None = None) -> Column:
     """
     tagger = tagger or default_tagger()
 
-    def describe(text: str) -> list[tuple]:
-        matched, added = _spans(text, tagger)
+    def describe(_: str, matched: list[Span], added: list[Span]) -> list[tuple]:
         found = [(*span, True) for span in matched] + [(*span, False) for span in added]
         return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))
 
     returns = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-    return text_udf(_where_anchored(describe, [], pa.list_(_SPAN)), returns)(text)
+    return text_udf(_from_spans(tagger, describe, [], pa.list_(_SPAN)), returns)(text)
 
 
 def redact(text: Column | str, tagger: SpanTagger | None = None) -> Column:
@@ -54,8 +54,7 @@ def redact(text: Column | str, tagger: SpanTagger | None = None) -> Column:
     """
     tagger = tagger or default_tagger()
 
-    def rewrite(text: str) -> str | None:
-        matched, added = _spans(text, tagger)
+    def rewrite(text: str, matched: list[Span], added: list[Span]) -> str | None:
         parts, done = [], 0
         for span in sorted(matched + added, key=lambda span: span.start):
             if span.start >= done:
@@ -63,21 +62,23 @@ def redact(text: Column | str, tagger: SpanTagger | None = None) -> Column:
             done = max(done, span.end)
         return "".join([*parts, text[done:]]) if parts else None
 
-    return F.coalesce(text_udf(_where_anchored(rewrite, None, pa.string()), "string")(text), text)
+    return F.coalesce(text_udf(_from_spans(tagger, rewrite, None, pa.string()), "string")(text), text)
 
 
-def _spans(text: str, tagger: SpanTagger) -> tuple[list[Span], list[Span]]:
-    """The patterns' spans, and those of the tagger that touch none of them."""
-    matched = sorted(pattern_spans(text), key=lambda span: span.start)
-    starts, reach = [span.start for span in matched], [0, *accumulate((span.end for span in matched), max)]
-    return matched, [span for span in tag(text, tagger) if reach[bisect_left(starts, span.end)] <= span.start]
+def _from_spans(tagger: SpanTagger, result: Callable, otherwise, returns: pa.DataType) -> Callable:
+    """Apply ``result`` to each text that may have spans, those of the patterns, and the tagger's that touch none."""
 
-
-def _where_anchored(function: Callable, otherwise, returns: pa.DataType) -> Callable[[pa.Array], pa.Array]:
-    """Apply ``function`` to the texts that hold an anchor; no other text can hold a span."""
+    def of_text(text: str, tagged: list[Span]):
+        matched = sorted(pattern_spans(text), key=lambda span: span.start)
+        starts, reach = [span.start for span in matched], [0, *accumulate((span.end for span in matched), max)]
+        return result(text, matched, [span for span in tagged if reach[bisect_left(starts, span.end)] <= span.start])
 
     def apply(texts: pa.Array) -> pa.Array:
-        anchored = pc.match_substring_regex(texts, ANCHOR_PATTERN).to_pylist()
-        return pa.array([function(text.as_py()) if hit else otherwise for text, hit in zip(texts, anchored)], returns)
+        tagged, may_match = tag_texts(texts, tagger), pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+        values = (
+            of_text(text.as_py(), tagged[number]) if may_match[number] or number in tagged else otherwise
+            for number, text in enumerate(texts)
+        )
+        return pa.array(values, returns)
 
     return apply

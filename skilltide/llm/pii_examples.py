@@ -15,34 +15,45 @@ Example = tuple[str, list[Span]]
 # Ways to write each kind, and the words that tend to come before it. In a form, # is a digit, ~ a digit
 # from 2 to 9, W a word, T a top-level domain, B a byte, H a hex group, K a key and C a card number.
 FORMS = {
-    "email": ["W@W.T", "W.W##@W.W.T", "W at W dot T", "W.W at W dot T", "W [at] W [dot] T", "W(at)W(dot)T", "W @ W.T"],
+    "email": [
+        "W@W.T", "W.W@W.T", "W.W##@W.W.T", "W.##@W#.W.T", "W @ W.T",
+        *(
+            f"{name}{at}W{f'{dot}W' * n_subdomains}{dot}T"
+            for at, dot in ((" at ", " dot "), (" [at] ", " [dot] "), (" (at) ", " (dot) "), ("(at)", "(dot)"))
+            for name in ("W", "W.W", f"W{dot}W")
+            for n_subdomains in (0, 1)
+        ),
+    ],
     "ip": ["B.B.B.B", "H:H:H:H:H:H:H:H", "H:H::H:H", "H:H:H::H"],
     "card": ["C"],
     "phone": [
         "+# (~##) ###-####", "(~##) ###-####", "~##-###-####", "~##.###.####", "+## ## #### ####", "+###########"
     ],
-    "secret": ["K"],
+    "secret": ["K", "K", "K", "W-W-K", "K/K+K", "K.K.K"],
 }
+SECRET_NAMES = ("token", "api_key", "password", "secret")
 LEADS = {
     "email": ["write to ", "mail: ", "contact "],
     "ip": ["from ", "host ", "ip: "],
     "card": ["card ", "paid with ", "visa: "],
     "phone": ["call ", "phone: ", "tel. "],
-    "secret": ['token = "', 'api_key = "', "password: ", "secret=", "Bearer ", 'key: "'],
+    "secret": ["Bearer ", *(name + link for name in SECRET_NAMES for link in (' = "', "=", ": ", '": "'))],
 }
 # Forms that are personal only after one of the kind's leads.
 LED_FORMS = {"phone": ["~#########", "0## #### ####", "~## ### ####"]}
 # Forms that are not personal; N is a long number that fails the card check, and X a byte that is too large.
 HARMLESS = [
     "N", "N", "N N", "#", "##", "####", "######", "~#########", "#.#", "#.##.#", "v#.#.#", "X.B.B.B", "B.B.X.B",
-    "B.B.B.X", "20##-0#-1#", "##/##/####", "##:##", "##:##:##", "$#,###.##", "##%", "19##-20##", "(####)", "# ## ###",
-    "#### #### ####", "978-#-###-#####-#", "W-W #.#", "W##", "@W", "at W", "W dot W", "at ## W", "commit K", "sha K",
-    "https://W.T/W/####", "W.W", "+#", "+## ##",
+    "B.B.B.X", "20##-0#-1#", "##/##/####", "##:##", "##:##:##", "##:##:##:##", "$#,###.##", "##%", "19##-20##",
+    "(####)", "# ## ###", "#### #### ####", "B B B B B B B B B", "X X X X X X X", "##### ### ###### ## ##### ####",
+    "##.## ###.## #.## ####.## ###.##", "978-#-###-#####-#", "W-W #.#", "W##", "@W", "at W", "W dot W", "W dot T",
+    "at ## W", "commit K", "K", "W(K)", 'W = "K"', "W: K", "WWWW", "W::W", "https://W.T/W/####", "W.W", "+#", "+## ##",
+    "W at the dot T", "at the dot T", *(f"{name}{rest}" for name in SECRET_NAMES for rest in (" WWWW", " = ##")),
 ]
 FILLERS = "the of and to in is was for with at by on de la que der und le et number order page version".split()
 
 
-def made_up_examples(count: int = 1500, seed: int = 0) -> list[Example]:
+def made_up_examples(count: int = 3000, seed: int = 0) -> list[Example]:
     """``count`` short texts with their spans; the same for the same ``seed``."""
     rng = random.Random(seed)
     return [_example(rng) for _ in range(count)]
@@ -81,8 +92,8 @@ def _long_number(rng: random.Random, valid: bool) -> str:
 
 
 def _key(rng: random.Random) -> str:
-    alphabet = rng.choice(("0123456789abcdef", string.ascii_letters + string.digits))
-    return "".join(rng.choices(alphabet, k=rng.randint(20, 48))) + rng.choice(string.digits)
+    alphabet = rng.choice(("0123456789abcdef", string.ascii_letters + string.digits, string.ascii_letters))
+    return "".join(rng.choices(alphabet, k=rng.randint(20, 48)))
 
 
 def _written(rng: random.Random, form: str) -> str:

@@ -31,9 +31,12 @@ def digits_of(text: str) -> str:
     return _NOT_DIGITS.sub("", text)
 
 
+def luhn_sum(digits: str) -> int:
+    return sum(map(int, digits[::-2])) + sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
+
+
 def passes_luhn(digits: str) -> bool:
-    doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
-    return (doubled + sum(map(int, digits[::-2]))) % 10 == 0
+    return luhn_sum(digits) % 10 == 0
 
 
 def is_ip(text: str) -> bool:

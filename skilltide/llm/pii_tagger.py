@@ -1,142 +1,118 @@
 """A semi-Markov conditional random field that tags personal data.
 
 It cuts a run of tokens into segments and labels each one. A segment is scored as a whole: by its
-shape, its number of digits, whether it passes the card check, and the words around it. An entity has
-at most ``MAX_TOKENS`` tokens, so dynamic programming chooses all boundaries and kinds together in
-linear time. Every entity holds an anchor (a digit, an ``@`` or a spelled-out dot), so only the
-surroundings of anchors need a lattice.
+shape, its number of digits, whether it passes the card check, and the words around it (see
+:mod:`skilltide.llm.pii_segments`). An entity has at most ``MAX_TOKENS`` tokens, so dynamic programming
+chooses all boundaries and kinds together in linear time. Segments are scored a block of tokens at a
+time, and only those that could be on the best path are kept, so memory does not grow with the text.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from skilltide.llm.pii_examples import Example
-from skilltide.llm.pii_patterns import KINDS, Span, digits_of, is_ip, passes_luhn
+from skilltide.llm.pii_patterns import KINDS, Span
+from skilltide.llm.pii_segments import LEAD_TOKENS, MAX_TOKENS, Token, anchored_tokens, segments_of, tokens_of
 
-MAX_TOKENS = 9
-ANCHOR_PATTERN = r"[0-9@]|[ (\[]dot[ )\]]"
-# How far from an anchor, in characters, the rest of its entity and that one's context may lie.
-_REACH = 96
-# Label 0 is a single token outside any entity; the others are the kinds.
+BLOCK_TOKENS = 4096
+# Label 0 is a single token outside any entity, and scores 0; the others are the kinds.
 _N_LABELS = 1 + len(KINDS)
-_NEVER = -1e9
-
-_ANCHOR = re.compile(ANCHOR_PATTERN)
-_TOKEN = re.compile(r"\w++(?:(?:[.@%+/:-]|::)\w++)*+|\S")
-_HAS_DIGIT = re.compile("[0-9]")
-_RUNS = re.compile(r"(?P<mark>\b(?:at|dot)\b)|(?P<number>\b[0-9]+\b)|(?P<word>\w+)|(?P<gap>\s+)")
-_HEX_GROUPS = re.compile(r"[0-9a-fA-F]{1,4}(?:::?[0-9a-fA-F]{1,4}){3,7}")
 
 
 class SpanTagger(NamedTuple):
-    """Weights per feature and label, and per label and the label that follows it."""
+    """Weights per label for each of the rising ``features``, and per label and the label that follows it."""
 
-    features: dict[str, int]
+    features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """By segment and label. A feature that training never saw counts for nothing."""
+        places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
+        return np.einsum("sf,sfl->sl", self.features[places] == features, self.weights[places])
+
+
+class _Path(NamedTuple):
+    """The best segmentation up to the end of one entity, as a linked list."""
 
-def _shape(text: str, exact: bool) -> str:
-    """``text`` with words as ``a`` and numbers as ``9``, or as their lengths if ``exact``."""
-
-    def symbol(run: re.Match) -> str:
-        if run.lastgroup == "number":
-            return str(min(len(run[0]), 20)) if exact else "9"
-        return {"mark": run[0], "word": "a", "gap": " " if run[0] == " " else "\n"}[run.lastgroup]
-
-    return _RUNS.sub(symbol, text)
-
-
-def _segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int, list[str]]]:
-    """The first token, the end and the features of each segment that could be an entity."""
-    words = [text[start:end] for start, end in tokens]
-    is_word = [word[-1].isalnum() for word in words]
-    anchored = [word == "dot" or "@" in word or bool(_HAS_DIGIT.search(word)) for word in words]
-    shapes = [*(_shape(word, False) for word in words), "edge"]
-    for first in range(len(tokens)):
-        if not (is_word[first] or words[first] in "+(") or not any(anchored[first : first + MAX_TOKENS]):
-            continue
-        lead = next((words[at].lower() for at in range(first - 1, max(first - 4, -1), -1) if is_word[at]), "")
-        for end in range(first + 1, min(first + MAX_TOKENS, len(tokens)) + 1):
-            if not is_word[end - 1] or not any(anchored[first:end]):
-                continue
-            span = text[tokens[first][0] : tokens[end - 1][1]]
-            digits, shape, exact = digits_of(span), _shape(span, False), _shape(span, True)
-            is_number = not any(map(str.isalpha, shape))
-            is_card = is_number and 13 <= len(digits) <= 19 and passes_luhn(digits)
-            is_key = end - first == 1 and len(span) >= 20 and not is_number
-            yield first, end, [
-                "segment",
-                f"shape={shape}",
-                f"exact={exact}",
-                f"exact={exact},card={is_card},ip={is_number and is_ip(span)}",
-                f"number={is_number},digits={min(len(digits), 20)},card={is_card}",
-                f"hex={bool(_HEX_GROUPS.fullmatch(span))},key={is_key}",
-                f"lead={lead},number={is_number and len(digits) >= 10},key={is_key}",
-                f"before={shapes[first - 1]}",
-                f"after={shapes[end]}",
-                f"last={words[end - 1].rpartition('.')[2][:4] if not is_number else ''}",
-            ]
-
-
-def _surroundings(text: str) -> Iterator[list[tuple[int, int]]]:
-    """The tokens around each cluster of anchors, widened to whole words."""
-    stretches: list[list[int]] = []
-    for anchor in _ANCHOR.finditer(text):
-        if stretches and anchor.start() - _REACH <= stretches[-1][1]:
-            stretches[-1][1] = anchor.end() + _REACH
-        else:
-            stretches.append([max(anchor.start() - _REACH, 0), anchor.end() + _REACH])
-    for start, end in stretches:
-        tokens = [token.span() for token in _TOKEN.finditer(text, start, end)]
-        # A token that the stretch's edge may have cut is left out.
-        yield [(first, last) for first, last in tokens if (first > start or start == 0) and last < end]
+    score: float
+    label: int
+    entity: tuple[int, Span] | None
+    earlier: _Path | None
+
+
+def tag_texts(texts: pa.Array, tagger: SpanTagger) -> dict[int, list[Span]]:
+    """The entities of each whole text's best segmentation, in order, by the text's number.
+
+    Of two segmentations that tie, the one whose last entity ends first wins, and then the longer entity.
+    """
+    found = defaultdict(list)
+    for owner, span in _best_entities(_contenders(anchored_tokens(texts), tagger), tagger.transitions.tolist()):
+        found[owner].append(span)
+    return found
 
 
 def tag(text: str, tagger: SpanTagger) -> list[Span]:
-    """The entities of the best segmentation of ``text``, in order. Of equal scores the shorter segment wins."""
-    return [span for tokens in _surroundings(text) for span in _viterbi(text, tokens, tagger)]
-
-
-def _viterbi(text: str, tokens: list[tuple[int, int]], tagger: SpanTagger) -> list[Span]:
-    ending_at: list[list] = [[] for _ in range(len(tokens) + 1)]
-    for first, end, features in _segments(text, tokens):
-        known = [number for name in features if (number := tagger.features.get(name)) is not None]
-        ending_at[end].append((first, tagger.weights[known].sum(axis=0).tolist()))
-
-    # entering[t][label] is the best score of tokens[:t] before a segment with that label, and the label it ends in.
-    into = tagger.transitions.T.tolist()
-    entering, firsts = [[(row[0], 0) for row in into]], [[]]
-    for end in range(1, len(tokens) + 1):
-        best, first_of = {0: entering[-1][0][0]}, {0: end - 1}
-        for first, scores in reversed(ending_at[end]):
-            for label in range(1, _N_LABELS):
-                if (score := entering[first][label][0] + scores[label]) > best.get(label, _NEVER):
-                    best[label], first_of[label] = score, first
-        entering.append([max((score + row[label], label) for label, score in best.items()) for row in into])
-        firsts.append(first_of)
-
-    spans, end, label = [], len(tokens), entering[-1][0][1]
-    while end:
-        first = firsts[end][label]
-        if label:
-            spans.append(Span(KINDS[label - 1], tokens[first][0], tokens[end - 1][1]))
-        end, label = first, entering[first][label][1]
-    return spans[::-1]
-
-
-def fit_tagger(examples: Sequence[Example], epochs: int = 8, batch_size: int = 100, l2: float = 0.02) -> SpanTagger:
+    return tag_texts(pa.array([text], pa.string()), tagger)[0]
+
+
+def _contenders(tokens: Iterator[Token], tagger: SpanTagger) -> Iterator[tuple[int, int, int, float, tuple[int, Span]]]:
+    """``(first token, end, label, score, entity)`` by first token.
+
+    Left out is any segment that, whatever its neighbours' labels, scores less than its tokens do as outside ones.
+    """
+    moves = tagger.transitions
+    leeway = (moves - moves[:, :1]).max(axis=0) + (moves - moves[0]).max(axis=1)
+    block, base, n_done = [], 0, 0
+    while n_done < len(block := block + (fresh := list(islice(tokens, BLOCK_TOKENS)))):
+        # The last tokens wait for the next block, which may hold the rest of their segments.
+        n_ready = len(block) if len(fresh) < BLOCK_TOKENS else max(len(block) - MAX_TOKENS, n_done)
+        firsts, ends, features = segments_of(block, n_done, n_ready)
+        scores = tagger.scores(features)
+        for number, kind in np.argwhere((scores + leeway)[:, 1:] >= 0).tolist():
+            first, end = int(firsts[number]), int(ends[number])
+            entity = block[first].owner, Span(KINDS[kind], block[first].start, block[end - 1].end)
+            yield base + first, base + end, kind + 1, float(scores[number, kind + 1]), entity
+        n_dropped = max(n_ready - LEAD_TOKENS, 0)
+        block, base, n_done = block[n_dropped:], base + n_dropped, n_ready - n_dropped
+
+
+def _best_entities(contenders: Iterable[tuple], moves: list[list[float]]) -> list[tuple[int, Span]]:
+    """Viterbi over the entities alone; a run of outside tokens costs only the moves into and out of it."""
+    outside, ending_at = _Path(0.0, 0, None, None), defaultdict(list)
+
+    def best(paths: list[_Path], label: int) -> tuple[float, _Path]:
+        return max(((path.score + moves[path.label][label], path) for path in paths), key=lambda pair: pair[0])
+
+    def leave_entities_before(place: float) -> _Path:
+        ended = [path for end in sorted(ending_at) if end < place for path in ending_at.pop(end)]
+        score, path = best([outside, *ended], 0)
+        return path._replace(score=score, label=0)
+
+    for first, end, label, own_score, entity in contenders:
+        outside = leave_entities_before(first)
+        score, earlier = best([outside, *ending_at.get(first, ())], label)
+        ending_at[end].append(_Path(score + own_score, label, entity, earlier))
+    path, entities = leave_entities_before(np.inf), []
+    while path.entity:
+        entities.append(path.entity)
+        path = path.earlier
+    return entities[::-1]
+
+
+def fit_tagger(examples: Sequence[Example], epochs: int = 6, batch_size: int = 100, l2: float = 0.02) -> SpanTagger:
     """Maximise the conditional likelihood of short labelled texts, held in memory, with AdaGrad.
 
     An example with a span that is not one of the candidate segments is left out.
     """
-    features: dict[str, int] = {}
-    lattices = [lattice for text, spans in examples if (lattice := _lattice(text, spans, features))]
+    features, lattices = _lattices(examples)
     lattices.sort(key=lambda lattice: len(lattice[2]))
     batches = [_batch(lattices[start : start + batch_size]) for start in range(0, len(lattices), batch_size)]
     parameters = np.zeros((len(features), _N_LABELS)), np.zeros((_N_LABELS, _N_LABELS))
@@ -150,18 +126,25 @@ def fit_tagger(examples: Sequence[Example], epochs: int = 8, batch_size: int = 1
     return SpanTagger(features, *parameters)
 
 
-def _lattice(text: str, spans: list[Span], features: dict[str, int]) -> tuple[list, list, list] | None:
-    """The segments as ``(first, end, true label)``, their feature numbers, and the true labels in order."""
-    tokens = [token.span() for token in _TOKEN.finditer(text)]
-    truth = {(span.start, span.end): 1 + KINDS.index(span.kind) for span in spans}
-    segments, numbers, labels = [], [], dict.fromkeys(range(len(tokens)), 0)
-    for first, end, names in _segments(text, tokens):
-        label = truth.pop((tokens[first][0], tokens[end - 1][1]), 0)
-        segments.append((first, end, label))
-        numbers.append([features.setdefault(name, len(features)) for name in names])
-        if label:
-            labels |= {first: label} | dict.fromkeys(range(first + 1, end))
-    return (segments, numbers, list(labels.values())) if segments and not truth else None
+def _lattices(examples: Sequence[Example]) -> tuple[np.ndarray, list[tuple[list, np.ndarray, list]]]:
+    """All features, and per example its ``(first, end, true label)`` segments, their features and its true labels."""
+    per_text = [list(tokens_of(text)) for text, _ in examples]
+    tokens = [token for own in per_text for token in own]
+    firsts, ends, features = segments_of(tokens, 0, len(tokens))
+    features, numbers = np.unique(features, return_inverse=True)
+    lattices, base = [], 0
+    for own, (_, spans) in zip(per_text, examples):
+        part = slice(*np.searchsorted(firsts, [base, base + len(own)]))
+        truth = {(span.start, span.end): 1 + KINDS.index(span.kind) for span in spans}
+        segments, labels = [], [0] * len(own)
+        for first, end in zip((firsts[part] - base).tolist(), (ends[part] - base).tolist()):
+            segments.append((first, end, label := truth.pop((own[first].start, own[end - 1].end), 0)))
+            if label:
+                labels[first:end] = [label] + [None] * (end - first - 1)
+        if segments and not truth:
+            lattices.append((segments, numbers[part], labels))
+        base += len(own)
+    return features, lattices
 
 
 def _batch(lattices: list) -> tuple:
@@ -172,7 +155,7 @@ def _batch(lattices: list) -> tuple:
     for _, _, labels in lattices:
         path = [0, *(label for label in labels if label is not None), *[0] * (length - len(labels))]
         np.add.at(true_transitions, (path[:-1], path[1:]), 1)
-    numbers = np.array([row for lattice in lattices for row in lattice[1]])
+    numbers = np.concatenate([lattice[1] for lattice in lattices])
     return len(lattices), length, segments, numbers, true_transitions
 
 
@@ -199,6 +182,7 @@ def _gradients(batch: tuple, weights: np.ndarray, transitions: np.ndarray) -> tu
     error = ended[first, row] @ follows * potential[first, end - first - 1, row] * ahead[end, row]
     error[np.flatnonzero(label), label[label > 0]] -= 1
     error[:, 0] = 0
-    by_feature = np.zeros_like(weights)
-    np.add.at(by_feature, numbers, error[:, None, :])
-    return by_feature, np.einsum("tri,trj->ij", ended[:length], starting) * follows - true_transitions
+    by_feature = [np.bincount(numbers.ravel(), np.repeat(own, numbers.shape[1]), len(weights)) for own in error.T]
+    by_transition = np.einsum("tri,trj->ij", ended[:length], starting) * follows - true_transitions
+    by_transition[0, 0] = 0
+    return np.stack(by_feature, axis=1), by_transition

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skilltide.llm import pii, pii_tagger
+from skilltide.llm import pii, pii_tagger, queries
 from skilltide.llm.pii_examples import made_up_examples
-from skilltide.llm.pii_patterns import pattern_spans
+from skilltide.llm.pii_patterns import KINDS, pattern_spans
+from skilltide.llm.pii_segments import segments_of, tokens_of
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose
 
 PLAIN_PATTERNS = {
@@ -54,9 +59,7 @@ def test_training_ends_at_the_true_segmentation_where_the_gradient_vanishes():
     examples = made_up_examples(8, seed=2)
     tagger = pii_tagger.fit_tagger(examples, epochs=150, l2=0.0)
     assert [pii_tagger.tag(text, tagger) for text, _ in examples] == [spans for _, spans in examples]
-    batch = pii_tagger._batch(
-        [found for example in examples if (found := pii_tagger._lattice(*example, tagger.features))]
-    )
+    batch = pii_tagger._batch(pii_tagger._lattices(examples)[1])
     assert all(np.abs(slope).max() < 0.05 for slope in pii_tagger._gradients(batch, tagger.weights, tagger.transitions))
 
 
@@ -86,3 +89,100 @@ def test_odd_texts_have_no_spans_and_long_ones_are_read_to_the_end(spark):
     plain = [(doc_id, list(map(tuple, spans)), text) for doc_id, spans, text in found.collect()]
     assert ordered(plain) == ordered([*((doc_id, [], text) for doc_id, text in rows), last])
     assert documents(spark, []).select(pii.find_spans("text")).collect() == []
+
+
+# Written by hand. Each entity stands in braces, after its kind.
+HAND_WRITTEN = [
+    "Questions? Ask {email jane [at] mail [dot] example [dot] com}, who knows.",
+    "Please reach {email J.Doe AT example DOT org} before Friday 13.",
+    "Our desk is {phone (415) 555-0132}; the fax is {phone 415-555-0199}.",
+    "The gateway answered from {ip 2001:db8::8a2e:370:7334} and then from {ip fe80::1}.",
+    "Charged to {card 3782 8224 6310 005} on 2024-03-05.",
+    f'export AUTH_TOKEN="{{secret {"Zx9" * 37}}}"',
+    'token = "{secret QwErTyUiOpAsDfGhJkLzXcVbNmQwErT}"',
+    '"client_secret": "{secret sk-test-0aB1cD2eF3gH4iJ5kL6m}",',
+    "Authorization: Bearer {secret dGhpcyBpcyBtYWRlIHVwIGZvciBhIHRlc3Q}",
+    "The clip runs from 12:30:45:10 to 12:31:02:00.",
+    "Call getElementsByTagName2Something() or std::vector::push_back instead.",
+    "Your key responsibilities include internationalization.",
+    "She worked at the dot com firm from 1998-2001 for $85,000.00.",
+    "See ISBN 978-0-306-40615-7, pages 112 113 114, and commit 9fceb02d0ae598e95dc970b74767f19372d61af8.",
+]
+
+
+@pytest.mark.parametrize("marked", HAND_WRITTEN)
+def test_hand_written_sentences(marked):
+    entity = re.compile(r"\{(\w+) (.*?)\}")
+    text = entity.sub(r"\2", marked)
+    assert [(kind, text[a:b]) for kind, a, b in pii_tagger.tag(text, pii.default_tagger())] == entity.findall(marked)
+
+
+def with_random_weights(text: str, seed: int) -> tuple[pii_tagger.SpanTagger, list, dict]:
+    """Such a tagger, all tokens of ``text``, and the ``(end, label, score)`` of the segments that start at each."""
+    tokens, rng = list(tokens_of(text)), np.random.default_rng(seed)
+    firsts, ends, features = segments_of(tokens, 0, len(tokens))
+    known, transitions = np.unique(features), rng.normal(0, 2, (6, 6)) * (np.arange(36) > 0).reshape(6, 6)
+    tagger = pii_tagger.SpanTagger(known, rng.normal(-0.2, 1, (len(known), 6)), transitions)
+    starting = {place: [(place + 1, 0, 0.0)] for place in range(len(tokens))}
+    for first, end, scores in zip(firsts, ends, tagger.scores(features)):
+        starting[first] += [(end, label, scores[label]) for label in range(1, 6)]
+    return tagger, tokens, starting
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_segmentation_is_the_best_of_all(seed):
+    text = " ".join(random.Random(seed).sample(["12", "345", "a@b.c", "word", "(", "dot", "7"], 5))
+    tagger, tokens, starting = with_random_weights(text, seed)
+
+    def segmentations(place: int, last_label: int):
+        if place == len(tokens):
+            yield 0.0, []
+        for end, label, score in starting.get(place, ()):
+            own = [(KINDS[label - 1], tokens[place].start, tokens[end - 1].end)] if label else []
+            for rest_score, rest in segmentations(end, label):
+                yield tagger.transitions[last_label, label] + score + rest_score, own + rest
+
+    assert pii_tagger.tag(text, tagger) == max(segmentations(0, 0))[1]
+
+
+@pytest.mark.parametrize("block_tokens", [3, 30])
+def test_neither_blocks_nor_passing_over_far_tokens_changes_a_result(monkeypatch, block_tokens):
+    rng, anchors = random.Random(0), ["7", "(DOT)", "x" * 200, "é@", "dead::beef", "k" * 16]
+    words = [rng.choice(anchors if rng.random() < 0.04 else ["wörd", "=", "😀", "\u00a0", "a,b"]) for _ in range(2_000)]
+    tagger, tokens, _ = with_random_weights(text := " ".join(words), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(pii_tagger, "anchored_tokens", lambda _: iter(tokens))
+        expected = pii_tagger.tag(text, tagger)
+    monkeypatch.setattr(pii_tagger, "BLOCK_TOKENS", block_tokens)
+    assert pii_tagger.tag_texts(pa.array([text, "", text]), tagger) == {0: expected, 2: expected} and expected
+
+
+def test_tied_segmentations_end_early_and_then_take_the_longer_entity():
+    tagger, tokens, _ = with_random_weights("a 1 b", 0)
+    every_segment = tagger.features == segments_of(tokens, 0, 3)[2][0, 0]
+    tied = tagger._replace(weights=np.outer(every_segment, np.ones(6)), transitions=np.zeros((6, 6)))
+    assert pii_tagger.tag("a 1 b", tied) == [("email", 0, 3)]
+
+
+def test_a_megabyte_of_numbers_is_tagged_in_little_memory():
+    rng, tagger = random.Random(0), pii.default_tagger()
+    text = " ".join(str(rng.randrange(10**6, 10**6 + 500)) for _ in range(130_000)) + " or call (212) 555-0147"
+    tracemalloc.start()
+    try:
+        spans = pii_tagger.tag(text, tagger)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert spans[-1] == ("phone", len(text) - 14, len(text)) and peak < 64 << 20
+
+
+def test_the_query_counts_and_digests_the_plain_matches(spark, sample_dir):
+    texts, found = queries.read_table(spark, sample_dir, "documents"), queries.personal_data(spark, sample_dir)
+    rows = texts.join(found, "doc_id", "full").collect()
+    for row in rows:
+        matches = [(kind, match) for kind in PLAIN_PATTERNS for match in re.finditer(PLAIN_PATTERNS[kind], row.text)]
+        base = [f"{kind}:{match.start()}:{match.end()}" for kind, match in matches if passes(kind, match[0])]
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in base) for kind in PLAIN_PATTERNS)
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in base] == base
+        assert row.spans.count("secret") == len(re.findall(r'(?i)token = "[0-9a-f]{40}"', row.text))
