@@ -2,32 +2,42 @@
 
 A piece of text starts as a doubly linked list of its bytes. A priority queue holds the merges that
 its neighbours allow, lowest rank first; an entry whose symbols have changed since is skipped.
-Decoding concatenates the vocabulary's byte strings.
+Decoding concatenates the vocabulary's byte strings. Each row is treated on its own, so repeated
+rows get equal results, other columns do not matter, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import sys
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skilltide.llm.texts import is_space, lists, offsets_of, ranges, strings, text_udf, utf8
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# How byte-level vocabularies cut a text into the pieces that merges stay within.
-PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode 16.0 added to version 15.1, which Python 3.13 knows.
+_ADDED = {
+    "L": """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B 1138E
+        11390-113B5 113B7 113D1 113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF 1E5D0-1E5ED 1E5F0""",
+    "N": "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA",
+}
+# The characters with Unicode's property White_Space.
+_WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
 # A task remembers the ids of this many pieces at most, some 80 MB.
 CACHED_PIECES = 500_000
 
@@ -44,6 +54,7 @@ class Vocabulary(NamedTuple):
     tokens: list[bytes]
     merges: list[tuple[int, int, int]]
     special: dict[str, int]
+    piece_pattern: str
 
 
 def default_path() -> str:
@@ -51,9 +62,30 @@ def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+@cache
+def piece_pattern() -> str:
+    """How byte-level vocabularies cut a text into the pieces that merges stay within.
+
+    Letters and numbers are those of Unicode 16.0, as in the tokenizers library. A regex engine's own
+    classes follow whichever version it was built with, and would cut beside newer characters differently.
+    """
+
+    def members(category: str) -> str:
+        spans = (span.split("-") for span in _ADDED[category].split())
+        added = (range(int(span[0], 16), int(span[-1], 16) + 1) for span in spans)
+        own = (ord(character) for character in alphanumeric if unicodedata.category(character)[0] == category)
+        runs = groupby(enumerate(sorted(set(own).union(*added))), lambda pair: pair[1] - pair[0])
+        return "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in (list(run) for _, run in runs))
+
+    alphanumeric = list(filter(str.isalnum, map(chr, range(sys.maxunicode + 1))))
+    letter, number, space = members("L"), members("N"), _WHITE_SPACE
+    other = f"[^{space}{letter}{number}]"
+    return f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?{other}+|[{space}]+(?![^{space}])|[{space}]+"
+
+
 @cache
 def load_vocabulary(path: str) -> Vocabulary:
-    """Read a vocabulary file, which the executors need not have. Settings that would need another algorithm are refused."""
+    """Read a vocabulary file, which the executors need not have. Settings that need another algorithm are refused."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, cutter, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
     unsupported = [
@@ -63,7 +95,7 @@ def load_vocabulary(path: str) -> Vocabulary:
             model.get(name) for name in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
         ),
         any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")),
-        any(regex.search(r"\s", token["content"]) for token in added),
+        any(re.search(r"\s", token["content"]) for token in added),
     ]
     if any(unsupported):
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary.")
@@ -78,7 +110,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     by_id |= {number: token.encode() for token, number in special.items()}
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    return Vocabulary([by_id.get(number, b"") for number in range(max(by_id) + 1)], merges, special)
+    return Vocabulary([by_id.get(number, b"") for number in range(max(by_id) + 1)], merges, special, piece_pattern())
 
 
 class Encoder:
@@ -92,9 +124,9 @@ class Encoder:
         self.ranks: list[dict[int, int]] = [{} for _ in range(self.nothing + 1)]
         for rank, (left, right, _) in enumerate(self.merges):
             self.ranks[left][right] = rank << _PLACE_BITS
-        self.find_pieces = regex.compile(PIECE_PATTERN.replace(r"\s", r"\p{White_Space}")).findall
-        longest_first = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
-        self.split_special = regex.compile(f"({longest_first or '(?!)'})").split
+        self.find_pieces = re.compile(vocabulary.piece_pattern).findall
+        longest_first = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
+        self.split_special = re.compile(f"({longest_first or '(?!)'})").split
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -29,12 +29,23 @@ def encoder():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x52F), max_size=12).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=12).map("".join)))
 def test_ids_equal_the_librarys(library, encoder, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_every_code_point_is_cut_and_encoded_as_by_the_library(library, encoder):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF]
+    # Whether it joins the letter, the digit or the apostrophe beside it tells all four classes apart.
+    texts = ["".join(f"a{each}1{each}'s" for each in characters[start::2_000]) for start in range(2_000)]
+    for text in texts:
+        pieces = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert encoder.find_pieces(text) == pieces
+    expected = [encoded.ids for encoded in library.encode_batch(texts[::20], add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts[::20])).to_pylist() == expected
+
+
 def test_odd_rows_make_an_exact_round_trip(spark, library):
     rows = [*enumerate([*ODD_TEXTS, "a<|endoftext|> b", " " * 5_000]), (3, "one"), (None, "no id")]
     docs = documents(spark, rows)
