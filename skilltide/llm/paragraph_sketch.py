@@ -5,7 +5,8 @@ the XOR of its digests and the XOR of their checksums. Subtracting two sketches
 versions share. A cell that is left with one digest gives it away, and taking that out of its other
 cells frees more: the difference is peeled off. If it is too large for the tables, larger ones are tried.
 
-Everything is an expression over one row, so nothing is shuffled. Only occupied cells are stored.
+Everything is an expression over one row, so nothing is shuffled, repeated rows get equal results,
+other columns do not matter and an empty table stays empty. Only occupied cells are stored.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.llm import bpe, pii, sketch_search, warc, whitening
+from skilltide.llm import bpe, chat, paragraph_sketch, pii, sketch_search, warc, whitening
 from skilltide.llm.language_model import fit_and_score
 from skilltide.llm.mixing import plan_mix
 from skilltide.llm.prefix_forest import nearest_neighbours
@@ -53,6 +53,48 @@ def token_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def version_likeness(versions: DataFrame) -> DataFrame:
+    """For each ``(doc_id, text, edited, next_text)``, the text's sketch and its likeness to the other two.
+
+    A null text is an empty one. Each row is treated on its own, and other columns are ignored.
+    """
+    own, edited, following = map(F.col, names := ("text", "edited", "next_text"))
+    prints = versions.select(
+        "doc_id",
+        F.length(F.coalesce(own, F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce(edited, F.lit("")), 256).alias("edited_sha256"),
+        *(paragraph_sketch.fingerprint(name).alias(name) for name in names),
+    )
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        paragraph_sketch.as_text(own).alias("fingerprint"),
+        paragraph_sketch.as_text(edited).alias("edited_fingerprint"),
+        paragraph_sketch.likeness(own, edited).alias("near_edited"),
+        paragraph_sketch.likeness(own, following).alias("near_next"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format each conversation of ``(conv_id, turn, role, text)`` rows; every figure is read back from the result."""
+    read_back = chat.format_trees(chat.as_reply_chains(turns)).select(
+        F.col("tree_id").alias("conv_id"),
+        chat.parse("text").alias("turns"),
+        chat.text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under word counts and under the attention model. Fold 1 is held out."""
     fitted, scores = fit_and_score(read_table(spark, data_dir, "documents"), ~in_fold(1))

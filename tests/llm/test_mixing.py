@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from skilltide.llm import queries
 from skilltide.llm.mixing import mixed_rows, plan_mix
 from skilltide.llm.steps import numbered
 from skilltide.llm.texts import word_count
@@ -62,3 +64,25 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(map(tuple, rows)) == [(n, 999 - n) for n in range(1_000)]
+
+
+def test_the_query_equals_a_walk_along_each_source(spark, sample_dir):
+    draws = F.xxhash64("doc_id", F.lit(0)).alias("draw"), F.xxhash64("source", F.lit(0)).alias("offset")
+    sources = {}
+    for row in queries.read_table(spark, sample_dir, "documents").select("*", *draws).orderBy("source").collect():
+        sources.setdefault((row.source, row.offset), []).append((len(words_of(row.text)), row.draw, row.doc_id))
+    sizes = {source: sum(size for size, _, _ in own) for source, own in sources.items()}
+    weights, targets = {source: (5, 2, 1)[number % 3] for number, source in enumerate(sources)}, {}
+    while weights:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        over = [source for source, weight in weights.items() if weight * level > 3 * sizes[source]]
+        targets |= {source: min(weights.pop(source) * level, 3 * sizes[source]) for source in over or list(weights)}
+
+    found = {row.doc_id: row for row in queries.source_mix(spark, sample_dir).collect()}
+    for source, own in sources.items():
+        walked = (source[1] % 2**64 >> 32) / 2**32
+        for size, _, doc_id in sorted(own):
+            before, walked = walked, walked + targets[source] / sizes[source]
+            taken = size * (math.floor(walked) - math.floor(before))
+            assert found.pop(doc_id)[1:5] == (size, sizes[source], pytest.approx(targets[source]), taken)
+    assert not found

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from skilltide.llm import paragraph_sketch as sketch
+from skilltide.llm import queries
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import plan_of
 
@@ -37,3 +40,17 @@ def test_a_fingerprint_depends_on_the_set_of_paragraphs_and_is_bounded(spark):
     found = dict(documents(spark, [*enumerate(texts), (0, texts[0])]).select("doc_id", written).collect())
     assert found[0] == found[1] != found[2] and found[3] == found[4] and len(found[5]) < 4_000
     assert documents(spark, []).select(written).collect() == []
+
+
+def test_the_likeness_of_versions_is_the_share_of_their_common_paragraphs(spark, sample_dir):
+    def likeness(*texts: str | None) -> float:
+        a, b = ({line.strip(" \t\r\x0b\x0c") for line in (text or "").split("\n")} - {""} for text in texts)
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    texts = [*ODD_TEXTS, *(row.text for row in queries.read_table(spark, sample_dir, "documents").collect())]
+    rows = [(n, text, text and text[: len(text) * 3 // 4], texts[n - 1]) for n, text in enumerate(texts)]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, next_text string")
+    for found, (doc_id, text, edited, other) in zip(sorted(queries.version_likeness(versions).collect()), rows):
+        assert found[:3] == (doc_id, len(text or ""), hashlib.sha256((edited or "").encode()).hexdigest())
+        assert found[5:] == pytest.approx((likeness(text, edited), likeness(text, other)))
+    assert found.doc_id == len(rows) - 1

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from skilltide.llm import queries
 from skilltide.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.llm.corpus import ODD_TEXTS, documents, folded, ordered, prose, words_of
 
@@ -62,3 +63,15 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_query_equals_brute_force(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    docs = queries.read_table(spark, folder, "documents").collect()
+    prints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
+    groups = {doc_id: {doc_id} for doc_id in prints}
+    for a, b in combinations(prints, 2):
+        if (prints[a] ^ prints[b]).bit_count() <= 2:
+            groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
+    expected = [(doc_id, f"{value:016x}", min(groups[doc_id])) for doc_id, value in prints.items()]
+    assert ordered(queries.simhash_groups(spark, folder).collect()) == ordered(expected)
