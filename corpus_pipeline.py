@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``, extra ones included. Null and empty texts pass like any
-others, and an empty table stays empty.
+others, a very long text is worked on whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from skilltide.llm.texts import word_count
 from skilltide.llm.toxicity import drop_toxic
 
 ENCODER_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +51,14 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each row's token ``ids``, with their number and digests of them and of their decoded text.
 
     The mix leaves long documents side by side, and the encoder needs its memory for its cache. So
-    this stage lowers the session's limit on the bytes in a batch that is sent to Python.
+    this stage is stored at once, under a lower limit on the bytes in a batch that is sent to Python.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ENCODER_BATCH_BYTES)
-    return token_digests(docs)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, ENCODER_BATCH_BYTES)
+    try:
+        return stored(token_digests(docs))
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
 
 
 STAGES = [
