@@ -38,5 +38,7 @@ def test_each_stages_decisions_take_effect(spark, corpus):
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
-def test_an_empty_table_stays_empty(spark, corpus, stage):
+def test_an_empty_table_stays_empty_and_the_session_as_it_was(spark, corpus, stage):
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
     assert dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, []), corpus[1]).collect() == []
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
