@@ -194,7 +194,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + FIXED_POINT_ORIGIN)
 
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("x"))
+    vectors = stored(embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("x")))
     fitted = whitening.fit_whitening(vectors, n_components=8, vector_col="x")
     n = F.lit(fitted.n_vectors).cast("long")
     sums = F.lit([str(total) for total in fitted.sums]).try_cast("array<long>")

@@ -46,7 +46,10 @@ class Whitening(NamedTuple):
 
 def is_usable(vector: Column | str, n_dimensions: int | None = None) -> Column:
     """Whether ``vector`` has entries, ``n_dimensions`` of them if given, and none is null or not finite."""
-    is_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
+    # Unlike a lambda, these stay in generated code. A null entry makes the search's answer null.
+    entries = F.coalesce(vector).cast("array<double>")
+    is_finite = ~(F.array_contains(entries, np.nan) | F.array_contains(entries, np.inf))
+    is_finite &= F.array_min(vector) > -np.inf
     has_size = F.array_size(vector) > 0 if n_dimensions is None else F.array_size(vector) == (n_dimensions or -1)
     return F.coalesce(has_size & is_finite, F.lit(False))
 
