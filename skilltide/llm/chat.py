@@ -7,6 +7,8 @@ The best paths are then spelled out along the same jumps, and texts are fetched
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +24,14 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     """``(conv_id, turn, role, text)`` rows as messages for :func:`best_paths`, each replying to the one before.
 
     Every row is a turn, repeated ones too. Rows that tie on ``turn`` go by role and text, and nulls come last.
+    The messages are stored, since their links and their texts are read apart and must not be numbered twice.
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
     placed = turns.select(
         F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("message_id"), "role", "text"
     )
     parent = F.when(F.col("message_id") > 1, F.col("message_id") - 1)
-    return placed.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+    return stored(placed).withColumns({"parent_id": parent, "score": F.lit(0.0)})
 
 
 def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -120,22 +123,37 @@ def render(turns: Column | str) -> Column:
         head = F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"))
         return F.struct(head.alias("head"), escape(turn.text).alias("body"), (turn.role == LOSS_ROLE).alias("counts"))
 
-    def advance(state: Column, turn: Column) -> Column:
-        start = state.length + F.length(turn["head"])
-        span = F.struct(start.alias("start"), (start + F.length(turn.body)).alias("end"))
-        spans = F.when(turn.counts, F.array_append(state.spans, span)).otherwise(state.spans)
-        return F.struct((span["end"] + len(TURN_END)).alias("length"), spans.alias("spans"))
-
     def whole(written: Column) -> Column:
-        text = F.array_join(F.transform(written, lambda turn: F.concat(turn["head"], turn.body, F.lit(TURN_END))), "")
-        nothing = F.struct(
-            F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("spans")
-        )
-        return F.struct(text.alias("text"), F.aggregate(written, nothing, advance).spans.alias("loss_spans"))
+        def spans(ends: Column) -> Column:
+            def span(turn: Column, end: Column) -> Column:
+                end = end - len(TURN_END)
+                return F.when(turn.counts, F.struct((end - F.length(turn.body)).alias("start"), end.alias("end")))
+
+            return F.array_compact(F.zip_with(written, ends, span))
+
+        def joined(texts: Column) -> Column:
+            ends = _running_totals(F.transform(texts, lambda text: F.length(text)))
+            return F.struct(F.array_join(texts, "").alias("text"), spans(ends).alias("loss_spans"))
+
+        return let(F.transform(written, lambda turn: F.concat(turn["head"], turn.body, F.lit(TURN_END))), joined)
 
     return let(F.transform(turns, parts), whole)
 
 
+def _running_totals(values: Column) -> Column:
+    """The sums up to each element, in log n steps that each double how far back an element has added."""
+
+    def totals(start: Column) -> Column:
+        def step(sums: Column, reach: Column) -> Column:
+            return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+        n_steps = F.length(F.bin(F.size(start)))
+        reaches = F.transform(F.sequence(F.lit(0), n_steps - 1), lambda power: F.pow(2, power).cast("int"))
+        return F.aggregate(reaches, start.cast("array<int>"), step)
+
+    return let(values, totals)
+
+
 def parse(text: Column | str) -> Column:
     """The ``(role, text)`` turns of a text that :func:`render` wrote."""
 
@@ -149,10 +167,16 @@ def parse(text: Column | str) -> Column:
 
 def text_under_loss(text: Column, loss_spans: Column) -> Column:
     """What the spans cover, unescaped, with nothing between."""
-    covered = F.transform(
-        loss_spans, lambda span: unescape(F.substring(text, span.start + 1, span["end"] - span.start))
-    )
-    return F.array_join(covered, "")
+
+    def covered(units: Column) -> Column:
+        def piece(span: Column) -> Column:
+            own = F.substring(units, 4 * span.start + 1, 4 * (span["end"] - span.start))
+            return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32"))
+
+        return F.array_join(F.transform(loss_spans, piece), "")
+
+    # In UTF-8 every span would have to be counted off from the start of the text.
+    return let(F.encode(text, "UTF-32"), covered)
 
 
 def format_trees(messages: DataFrame, per_tree: int = 1) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from skilltide.llm import chat
+from skilltide.llm import chat, queries
 from tests.llm.corpus import ordered
 from tests.support import plan_of
 
@@ -59,7 +60,7 @@ def test_orphans_loops_nulls_and_repeats(spark):
 
 def test_hostile_turns_make_an_exact_round_trip(spark):
     rng, bits = random.Random(0), [
-        "<|im_end|>", "<|im_start|>", "<", "\\", "|", "\n", "assistant", "😀", "$1", "%", "+ "
+        "<|im_end|>", "<|im_start|>", "<", "\\", "|", "\n", "assistant", "😀", "$1", "%", "+ ", "\ufeff"
     ]
 
     def hostile() -> str:
@@ -85,3 +86,28 @@ def test_turn_rows_become_one_chain(spark, conv_id):
     said = ["user\n", "assistant\nb", "assistant\nb", "\nc"]
     assert row.text == "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in said)
     assert [row.text[start:end] for start, end in row.loss_spans] == ["b", "b"]
+
+
+def test_fifty_thousand_turns_are_written_and_read_back(spark):
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role")
+    turn = F.struct("id", role, F.concat(F.lit("é" * 99), "id").alias("text"))
+    talk = spark.range(50_000).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    written = talk.select(F.inline(F.array(chat.render("turns"))))
+    parsed, loss = written.select(chat.parse("text"), chat.text_under_loss(F.col("text"), F.col("loss_spans"))).first()
+    texts = [f"{'é' * 99}{number}" for number in range(50_000)]
+    assert [turn.text for turn in parsed] == texts and loss == "".join(texts[1::2])
+
+
+def test_the_digests_are_those_of_the_turns(spark, sample_dir):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    turns, talks = queries.read_table(spark, sample_dir, "conversations"), {}
+    for row in turns.orderBy("turn").collect():
+        talks.setdefault(row.conv_id, []).append((row.role, row.text or ""))
+    expected = []
+    for conv_id, talk in talks.items():
+        written = "".join(f"{role}\n{text}\n" for role, text in talk)
+        loss = "".join(text for role, text in talk if role == "assistant")
+        expected.append((conv_id, len(talk), digest(written), len(loss), digest(loss)))
+    assert ordered(queries.chat_digests(turns).drop("formatted_chars").collect()) == ordered(expected)
