@@ -73,10 +73,13 @@ def _publish(spark: SparkSession, job: StoragePath, folder: StoragePath) -> None
         (system, drafts), (_, base) = fs.FileSystem.from_uri(drafts_uri), fs.FileSystem.from_uri(folder_uri)
         for batch in batches:
             for draft, name in zip(*batch.to_pydict().values()):
-                # A draft that is gone was moved by an earlier attempt.
-                if system.get_file_info(f"{drafts}/{draft}").is_file:
-                    system.create_dir(f"{base}/{name}".rpartition("/")[0])
+                system.create_dir(f"{base}/{name}".rpartition("/")[0])
+                try:
                     system.move(f"{drafts}/{draft}", f"{base}/{name}")
+                except FileNotFoundError:
+                    # Another attempt may have moved the draft already.
+                    if not system.get_file_info(f"{base}/{name}").is_file:
+                        raise
             yield batch
 
     plan = spark.read.schema(_PLAN).json((job / "plan").pattern())
