@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from skilltide.functions.text import enclosing_words, find_terms, hidden_terms
 from skilltide.operators.reviews import current_reviews
 from skilltide.operators.tagging import explode_skills, with_labels, with_text
+from skilltide.scratch import save_and_reload
+from skilltide.sources.table import Table
 from skilltide.vocabulary import ATTRIBUTES, LabelRule, rules_table
 
 
@@ -24,6 +26,32 @@ def substring_false_hits(postings: DataFrame, skills: Sequence[str]) -> DataFram
     )
 
 
+def term_precision(postings: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """For each term that occurs, the postings that hold it, and the share of those in which it is a whole token.
+
+    A term with a low share is not safe to match as a substring. Any number of terms costs two passes over each text.
+    """
+    text, is_whole = F.col("text"), F.col("is_whole")
+    readings = F.create_map(F.lit(False), find_terms(text, terms), F.lit(True), find_terms(text, terms, True))
+    found = with_text(postings).select(F.explode(readings).alias("is_whole", "found"))
+    hits = found.select(F.explode("found").alias("term"), is_whole)
+    counts = hits.groupBy("term").agg(F.count_if(~is_whole).alias("n_postings"), F.count_if(is_whole).alias("n_whole"))
+    return counts.withColumn("share_whole", F.col("n_whole") / F.col("n_postings"))
+
+
+def skill_disagreements(silver: Table, reviews: DataFrame) -> DataFrame:
+    """The postings whose stored skills differ from their latest review, with those ``missed`` and those ``spurious``.
+
+    The reviewed postings are looked up by key, so a small batch of reviews reads little of a large layer.
+    """
+    verdicts = current_reviews(reviews).where(F.col("skills").isNotNull())
+    verdicts = save_and_reload(verdicts.select("id", F.array_compact("skills").alias("reviewed")))
+    compared = silver.lookup(verdicts).join(verdicts, "id")
+    missed, spurious = F.sort_array(F.array_except("reviewed", "skills")), F.array_except("skills", "reviewed")
+    differences = compared.select("id", "ingest_week", missed.alias("missed"), spurious.alias("spurious"))
+    return differences.where(F.size("missed") + F.size("spurious") > 0)
+
+
 def rule_conflicts(postings: DataFrame, rules: Sequence[LabelRule]) -> DataFrame:
     """The labels that match the same posting, so that only the order of the rules decides between them."""
     found = find_terms(F.col("text"), [rule.phrase for rule in rules], whole_tokens=True)

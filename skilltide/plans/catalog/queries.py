@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.analytics import catalog
+from skilltide.analytics import catalog, extraction
+from skilltide.operators.catalog import catalog_phrases
 from skilltide.plans import views
 from skilltide.sources.inputs import Inputs
+from skilltide.vocabulary import load_skills
 
 
 def catalog_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +39,10 @@ def vocabulary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred fastest-rising words that neither the vocabulary nor the catalog lists."""
     inputs = Inputs(spark, data_dir)
     return catalog.vocabulary_candidates(views.postings(inputs), inputs.read("skill_catalog"), inputs.skills)
+
+
+def spelling_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With the catalog's spellings as the vocabulary: how often each is found, and how often as a whole token."""
+    inputs = Inputs(spark, data_dir)
+    spellings = load_skills(catalog_phrases(inputs.read("skill_catalog")).withColumnRenamed("phrase", "term"))
+    return extraction.term_precision(views.postings(inputs), spellings)

@@ -68,6 +68,13 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.rule_accuracy(views.postings(inputs), inputs.read("posting_reviews"), inputs.rules)
 
 
+def skill_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewed postings for which stored silver has missed a skill or made one up."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    lake.silver.upsert(views.tagged(inputs))
+    return extraction.skill_disagreements(lake.silver, inputs.read("posting_reviews"))
+
+
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Store a repeatable draw of ten unreviewed postings from every week, as the next batch to label."""
     inputs = Inputs(spark, data_dir)
