@@ -30,6 +30,7 @@ _OPTIONS = {
     "--fetches": {"required": True, "help": "Parquet table of feed responses"},
     "--prefix": {"default": DEFAULT_PREFIX, "help": "start of the snapshots' keys (default: %(default)s)"},
     "--landed": {"help": "Parquet table of typed copies, to read instead of the raw zone"},
+    "--late-text": {"action": "store_true", "help": "read the landed table twice instead of shuffling its text"},
     "--multiline": {"action": "store_true", "help": "also read raw files whose JSON spans lines"},
     "--skills": {"help": "Parquet table with a term column (default: the built-in skills)"},
     "--rules": {"help": "Parquet table of label rules (default: the built-in rules)"},
@@ -72,7 +73,7 @@ class Commands:
 
     def bronze(self) -> None:
         """Rebuild bronze from the raw zone."""
-        layers.build_bronze(self._lake(), self._copies())
+        layers.build_bronze(self._lake(), self._copies(), self.args.late_text)
 
     def silver(self) -> None:
         """Rebuild silver from stored bronze."""
@@ -178,7 +179,7 @@ class Commands:
 _COMMANDS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.weekly: (*_LAKE, "--fetches", "--prefix", *_VOCABULARY, *_PROMPT),
     Commands.ingest: (*_LAKE, "--fetches", "--prefix"),
-    Commands.bronze: (*_LAKE, "--landed", "--multiline"),
+    Commands.bronze: (*_LAKE, "--landed", "--late-text", "--multiline"),
     Commands.silver: (*_LAKE, *_VOCABULARY),
     Commands.gold: _LAKE,
     Commands.rebuild: (*_LAKE, "--start", "--landed", "--multiline", *_VOCABULARY),

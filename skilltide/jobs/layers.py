@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from skilltide.functions.keys import DEFAULT_PREFIX
 from skilltide.operators.dedupe import current_postings
+from skilltide.operators.late_fetch import current_postings_in_place
 from skilltide.operators.records import documents_or_lines, typed_records
 from skilltide.operators.tagging import enrich
 from skilltide.operators.trends import skill_trends
@@ -48,9 +49,15 @@ def records_fetched_between(lake: Lake, first: dt.date, last: dt.date, prefix: s
     return typed_records(lake.raw.lines(lake.raw.fetched_between(first, last, prefix)), posting_schema(lake))
 
 
-def build_bronze(lake: Lake, copies: DataFrame | None = None) -> None:
-    """Store the newest copy of each posting, from ``copies`` or else from the raw zone."""
-    lake.bronze.overwrite(current_postings(raw_records(lake) if copies is None else copies))
+def build_bronze(lake: Lake, copies: DataFrame | None = None, late_text: bool = False) -> None:
+    """Store the newest copy of each posting, from ``copies`` or else from the raw zone.
+
+    With ``late_text`` the ``copies``, which must be a Parquet table, are read twice and no text is shuffled.
+    """
+    if late_text and copies is None:
+        raise ValueError("Text can be fetched late only from a Parquet table of copies.")
+    newest = current_postings_in_place if late_text else current_postings
+    lake.bronze.overwrite(newest(raw_records(lake) if copies is None else copies))
 
 
 def build_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:

@@ -58,6 +58,9 @@ def test_a_refresh_carries_on_from_a_rebuild(run, lake, tmp_path):
     write_parquet(landed / "2.parquet", [landed_row(2, "b", position="zig")], schemas.LANDED_POSTING)
     run("refresh", "--lake", lake.root, "--landed", landed, "--skills", terms)
     assert_same_rows(lake.gold.read(), [(None, "zig", 2, None, 2, "new")])
+    merged = lake.bronze.read()
+    run("bronze", "--lake", lake.root, "--landed", landed, "--late-text")
+    assert_same_rows(lake.bronze.read(), merged)
 
 
 def test_a_prompt_from_a_file(run, tmp_path):

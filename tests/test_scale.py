@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from skilltide import scratch
 from skilltide.jobs import layers
+from skilltide.operators import late_fetch
 from skilltide.operators.dedupe import current_postings, with_posting_text
 from skilltide.operators.tagging import enrich
 from skilltide.operators.trends import skill_trends
 from skilltide.plans import named_queries, views
 from skilltide.sources.inputs import Inputs
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 SINGLE_PASS = """
     latest_week_trends top_risers weekly_prompts calendar_trends segment_trends skill_share_trends skill_streaks
@@ -51,6 +52,16 @@ def test_copies_are_thinned_before_the_shuffle_and_only_needed_columns_are_read(
     )
 
 
+@pytest.mark.parametrize("condition", ["true", "record_id % 3 > 0", "record_id < -1000"])
+def test_fetching_the_text_late_gives_the_same_postings_and_shuffles_none(spark, awkward_dir, monkeypatch, condition):
+    monkeypatch.setattr(late_fetch, "STRETCH_BITS", 6)
+    landed = Inputs(spark, awkward_dir).read("raw_postings")
+    copies = scratch.save_and_reload(landed.union(landed.orderBy("id"))).where(condition)
+    postings = late_fetch.current_postings_in_place(copies)
+    assert postings.dtypes == current_postings(copies).dtypes and "Exchange" not in plan_of(postings)
+    assert_same_rows(postings, current_postings(copies))
+
+
 def test_gold_reads_two_columns_of_silver(lake, inputs):
     layers.rebuild(lake, copies=inputs.read("raw_postings"))
     assert "ReadSchema: struct<skills:array<string>,ingest_week:date>" in plan_of(skill_trends(lake.silver.read()))
