@@ -2,10 +2,12 @@
 
 A tree is a sorted array of 64-bit hash strings, one bit per random hyperplane. A query descends to
 its longest matching prefix, and then all trees ascend together, one bit at a time, until they hold
-enough candidates. Those are ranked by their exact distance.
+enough candidates. The Hamming distances of their strings draw up a shortlist, which is ranked by
+exact distance.
 
-The vectors are dealt into shards of bounded size by their ids, so equal vectors cannot crowd one
-task, and each shard grows its own forest. Every block of queries visits every shard. How many
+The first bits of the strings say in which cell a vector lies and which cells a query visits (see
+:mod:`skilltide.llm.prefix_routing`). A cell is dealt into shards of bounded size by the ids, so equal
+vectors cannot crowd one task. Each shard grows its trees once, and its queries stream past. How many
 candidates are enough is not guessed: each task measures its recall against brute force on a few
 of its queries, and raises the number until the target is met.
 """
@@ -13,19 +15,27 @@ of its queries, and raises the number until the target is met.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.llm.prefix_routing import Routing, choose_routing, matrix_of
 from skilltide.llm.steps import stored
 from skilltide.llm.texts import ranges
 from skilltide.operators.ranking import top_per_group
 
 HASH_BITS = 64
 _RECALL_PROBES = 64
-_QUERY_CHUNK = 512
+# The strings of so many trees estimate a distance, and one in so many entries makes the shortlist.
+_SKETCH_TREES, _SHORTLIST_RATIO = 8, 24
+_CELL = ["length", "grove", "prefix"]
+_SHARD = [*_CELL, "shard"]
+_FOUND = "query_id long, vec_id long, distance double"
 
 
 class PrefixForest:
@@ -35,22 +45,26 @@ class PrefixForest:
         self.ids, self.vectors, self.centre = ids, vectors, np.median(vectors, axis=0)
         self.planes = np.random.default_rng(seed).standard_normal((n_trees, vectors.shape[1], HASH_BITS))
         hashes = self._hashes(vectors)
+        self.sketches, self.radii = hashes[:_SKETCH_TREES].T.copy(), np.linalg.norm(vectors - self.centre, axis=1)
+        self.cosines = np.cos(np.linspace(0, np.pi, self.sketches.shape[1] * HASH_BITS + 1))
         self.rows = np.argsort(hashes, axis=1).astype(np.int32)
         self.trees = np.take_along_axis(hashes, self.rows, axis=1)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, n_candidates: int) -> list[tuple]:
         """Each query's nearest ``(ids, distances)`` among at least ``n_candidates`` entries of the trees."""
-        starts, ends = self._ascend(self._hashes(queries), n_candidates)
+        hashes = self._hashes(queries)
+        starts, ends = self._ascend(hashes, n_candidates)
         tree_starts, found = np.arange(len(self.trees)) * len(self.ids), []
-        for own_id, query, start, end in zip(ids, queries, starts.T, ends.T):
+        for own_id, query, sketch, start, end in zip(ids, queries, hashes[:_SKETCH_TREES].T, starts.T, ends.T):
             is_candidate = np.zeros(len(self.ids), bool)
             is_candidate[self.rows.ravel()[ranges(tree_starts + start, end - start)]] = True
-            found.append(self._nearest(own_id, query, is_candidate, k))
+            rows = self._shortlist(query, sketch, np.flatnonzero(is_candidate), k + n_candidates // _SHORTLIST_RATIO)
+            found.append(self._nearest(own_id, query, rows, k))
         return found
 
     def candidates_needed(self, ids: np.ndarray, probes: np.ndarray, k: int, recall: float) -> int:
         """The number of candidates at which the ``probes`` find that share of their true neighbours."""
-        everything = np.ones(len(self.ids), bool)
+        everything = np.arange(len(self.ids))
         truth = [self._nearest(own_id, probe, everything, k)[0] for own_id, probe in zip(ids, probes)]
         # With this many entries some tree holds k rows besides the query's own.
         n_candidates = len(self.trees) * (k + 1)
@@ -82,8 +96,17 @@ class PrefixForest:
             free[short] = free[short] << 1 | 1
         return starts, ends
 
-    def _nearest(self, own_id: int, query: np.ndarray, is_candidate: np.ndarray, k: int) -> tuple:
-        rows = np.flatnonzero(is_candidate & (self.ids != own_id))
+    def _shortlist(self, query: np.ndarray, sketch: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+        """More than ``size`` of the ``rows``, ties included. Unlike bits estimate the angle at the centre."""
+        if len(rows) <= size:
+            return rows
+        unlike = np.einsum("ij->i", np.bitwise_count(self.sketches.take(rows, axis=0) ^ sketch), dtype=np.intp)
+        radii = self.radii[rows]
+        estimates = radii * (radii - 2 * np.linalg.norm(query - self.centre) * self.cosines[unlike])
+        return rows[estimates <= np.partition(estimates, size)[size]]
+
+    def _nearest(self, own_id: int, query: np.ndarray, rows: np.ndarray, k: int) -> tuple:
+        rows = rows[self.ids[rows] != own_id]
         gaps = self.vectors[rows]
         gaps -= query
         distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
@@ -99,7 +122,7 @@ def nearest_neighbours(
     recall: float = 0.97,
     n_trees: int = 64,
     shard_rows: int = 16_384,
-    block_rows: int = 32_768,
+    block_rows: int = 512,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -110,36 +133,76 @@ def nearest_neighbours(
     candidates gets them all. Vectors are compared only with those of their own length. Rows with a
     null id, or a vector that is null, zero or holds a null or non-finite value, take no part. Of rows
     that share an id the least vector counts. Other columns are ignored; empty tables give no rows.
+
+    ``recall`` is the target both for the choice of cells and within each shard. A task holds about
+    ``shard_rows`` vectors and searches for ``block_rows`` queries at a time.
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must be above 0 and at most 1.")
     vectors, queries = (stored(_usable(rows, id_col, vector_col)) for rows in (vectors, queries))
-    n_shards, n_blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        home = F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own)
-        visits = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
-        return rows.select("*", F.size("vector").alias("length"), home, visits).groupBy("shard", "block", "length")
-
-    def search_shard(indexed: pa.Table, asked: pa.Table) -> pa.Table:
-        query_ids, found = np.zeros(0, np.int64), []
-        if len(indexed) and len(asked):
-            forest, (query_ids, points) = PrefixForest(*_matrix(indexed), n_trees, seed), _matrix(asked)
-            probes = np.random.default_rng(seed).permutation(len(points))[:_RECALL_PROBES]
-            needed = forest.candidates_needed(query_ids[probes], points[probes], k, recall)
-            for start in range(0, len(points), _QUERY_CHUNK):
-                chunk = slice(start, start + _QUERY_CHUNK)
-                found += forest.search(query_ids[chunk], points[chunk], k, needed)
-        near = pa.array([ids for ids, _ in found], pa.list_(pa.int64()))
-        distances = pa.array([distances for _, distances in found], pa.list_(pa.float64()))
-        owner = np.repeat(query_ids, near.value_lengths().to_numpy())
-        return pa.table({"query_id": owner, "vec_id": near.flatten(), "distance": distances.flatten()})
-
-    shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
-    meetings = shards.cogroup(dealt(queries, "block", n_blocks, "shard", n_shards))
-    per_shard = meetings.applyInArrow(search_shard, "query_id long, vec_id long, distance double")
-    nearest = top_per_group(per_shard, ["query_id"], ["distance", "vec_id"], k)
-    return nearest.select("query_id", "rank", "vec_id", "distance")
+    max_bits = (4 * vectors.count() // shard_rows).bit_length() - 1
+    routing, results = choose_routing(vectors, queries, k, recall, max_bits, seed), []
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (length, *_), parts in groupby(_runs(batches), lambda run: run[0]):
+            indexed, forest = [], None
+            for _, is_query, rows in parts:
+                ids, points = rows["id"].to_numpy(), matrix_of(rows["vector"], length)
+                if not is_query:
+                    indexed.append((ids, points))
+                elif indexed:
+                    if forest is None:
+                        forest = PrefixForest(*map(np.concatenate, zip(*indexed)), n_trees, seed)
+                        n_probed = needed = 0
+                    if n_probed < _RECALL_PROBES:
+                        probes = slice(_RECALL_PROBES)
+                        needed = max(needed, forest.candidates_needed(ids[probes], points[probes], k, recall))
+                        n_probed += len(ids)
+                    for block in (slice(start, start + block_rows) for start in range(0, len(ids), block_rows)):
+                        yield _as_rows(ids[block], forest.search(ids[block], points[block], k, needed))
+
+    while True:
+        found = _meetings(vectors, queries, routing, shard_rows).mapInArrow(search_shards, _FOUND)
+        if len(routing.planes) > 1:
+            found = found.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
+        nearest = top_per_group(found, ["query_id"], ["distance", "vec_id"], k)
+        if not routing.n_bits:
+            return reduce(DataFrame.unionByName, results, nearest).select("query_id", "rank", "vec_id", "distance")
+        # A query whose cells held too few rows ascends to shorter prefixes.
+        nearest = stored(nearest)
+        answered = nearest.where(F.col("rank") == k).select("query_id")
+        results.append(nearest.join(answered, "query_id", "left_semi"))
+        queries, routing = stored(queries.join(answered.toDF("id"), "id", "left_anti")), routing.ascended()
+        if queries.isEmpty():
+            return reduce(DataFrame.unionByName, results).select("query_id", "rank", "vec_id", "distance")
+
+
+def _meetings(vectors: DataFrame, queries: DataFrame, routing: Routing, shard_rows: int) -> DataFrame:
+    """Shard by shard, its vectors by id and then the queries of its cell in a random order."""
+    cell = F.size("vector").alias("length"), F.posexplode(routing.cells("vector")).alias("grove", "prefix")
+    indexed, asked = vectors.select("*", *cell), queries.select("*", *cell)
+    sizes = stored(indexed.groupBy(*_CELL).agg(F.ceil(F.count("*") / shard_rows).alias("n_shards")))
+    home, visits = F.pmod(F.xxhash64("id"), "n_shards"), F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+    indexed = indexed.join(sizes, _CELL).withColumns({"shard": home, "is_query": F.lit(False)})
+    asked = asked.join(sizes, _CELL).withColumns({"shard": visits, "is_query": F.lit(True)})
+    # Searching costs far more than the rows' size suggests, so the number of tasks is not left to Spark.
+    n_tasks = 2 * (sizes.agg(F.sum("n_shards")).first()[0] or 1)
+    order = F.when(F.col("is_query"), F.xxhash64("id")).otherwise(F.col("id"))
+    return indexed.unionByName(asked).repartition(n_tasks, *_SHARD).sortWithinPartitions(*_SHARD, "is_query", order)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], bool, pa.RecordBatch]]:
+    """Cut the batches wherever the shard changes or its queries begin."""
+    for batch in batches:
+        keys = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in (*_SHARD, "is_query")], axis=1)
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1), len(batch)]):
+            yield keys[start, :-1].tolist(), bool(keys[start, -1]), batch[start:end]
+
+
+def _as_rows(query_ids: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
+    ids, distances = zip(*found)
+    columns = [np.repeat(query_ids, [len(near) for near in ids]), np.concatenate(ids), np.concatenate(distances)]
+    return pa.record_batch(columns, ["query_id", "vec_id", "distance"])
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -147,9 +210,3 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     rows = rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return top_per_group(rows, ["id"], ["vector"], 1).drop("rank")
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("id")
-    values = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)

@@ -3,11 +3,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skilltide.llm import queries
+from skilltide.llm import prefix_forest, queries
 from skilltide.llm.prefix_forest import PrefixForest, nearest_neighbours
+from skilltide.llm.prefix_routing import choose_routing
 from tests.llm.corpus import ordered
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -40,6 +42,21 @@ def test_the_forest_looks_at_a_small_share_of_clustered_vectors():
     assert PrefixForest(ids, points, 32, 0).candidates_needed(ids[::200], points[::200], 10, 0.97) < len(points) / 10
 
 
+def test_a_query_visits_few_shards_of_clustered_vectors_and_a_lone_one_ascends(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    points = np.repeat(rng.normal(0, 1, (400, 32)), 20, axis=0) + rng.normal(0, 0.03, (8_000, 32))
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(points)), "embedding": list(points)}))
+    asked, plain = rows.where("vec_id % 80 = 0"), rows.toDF("id", "vector")
+    routing = choose_routing(plain, asked.toDF("id", "vector"), k=10, recall=0.97, max_bits=6, seed=0)
+    cells = routing.prefixes(points)
+    assert routing.n_bits == 6 and (cells[::80, None] == cells).sum(axis=2).mean() < 0.1
+    assert recall_of(nearest_neighbours(rows, asked, shard_rows=2_000).collect(), dict(enumerate(points))) >= 0.9
+
+    monkeypatch.setattr(prefix_forest, "choose_routing", lambda *_: routing._replace(planes=routing.planes[:1, :, :3]))
+    few = rows.where("vec_id % 400 = 0")
+    assert nearest_neighbours(few, few).groupBy("query_id").count().select("count").collect() == [(10,)] * 20
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(9, [1.0, 0.0]), (3, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [1.0, 0.0]), (4, [1.0, 2.0]), (4, [7.0, 7.0])]
     rows += [(None, [1.0, 0.0]), (10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None]), (14, [1.0, math.nan])]
