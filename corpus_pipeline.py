@@ -51,14 +51,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each row's token ``ids``, with their number and digests of them and of their decoded text.
 
     The mix leaves long documents side by side, and the encoder needs its memory for its cache. So
-    this stage is stored at once, under a lower limit on the bytes in a batch that is sent to Python.
+    this stage lowers the session's limit on the bytes in a batch that is sent to Python. The limit must
+    hold until the result is stored, and :func:`run` then restores it.
     """
-    before = spark.conf.get(_BATCH_SETTING)
     spark.conf.set(_BATCH_SETTING, ENCODER_BATCH_BYTES)
-    try:
-        return stored(token_digests(docs))
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
+    return token_digests(docs)
 
 
 STAGES = [
@@ -72,7 +69,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, storing each one's result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs, batch_bytes = read_table(spark, sf_dir, "documents"), spark.conf.get(_BATCH_SETTING)
+    try:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(_BATCH_SETTING, batch_bytes)
     return docs
