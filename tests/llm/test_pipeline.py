@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from skilltide.llm.steps import stored
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose
+from tests.support import settings
 
 # An insult and an address, made up for the tests.
 INSULT, ADDRESS = "grumblewit", "jo@example.org"
@@ -34,11 +35,11 @@ def test_each_stages_decisions_take_effect(spark, corpus):
     assert [(row.text, row.n_chars) for row in set(redacted) - set(distinct)] == [("mail <EMAIL> now", 16)]
     assert len(redacted) == len(distinct) and set(mixed) <= set(redacted) and len(set(mixed)) < len(mixed)
     assert ordered((row.doc_id,) for row in encoded) == ordered((row.doc_id,) for row in mixed)
-    assert ordered(corpus_pipeline.run(spark, folder).collect()) == ordered(encoded)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "50000000"}):
+        assert ordered(corpus_pipeline.run(spark, folder).collect()) == ordered(encoded)
+        assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "50000000"
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
-def test_an_empty_table_stays_empty_and_the_session_as_it_was(spark, corpus, stage):
-    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+def test_an_empty_table_stays_empty(spark, corpus, stage):
     assert dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, []), corpus[1]).collect() == []
-    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
