@@ -4,8 +4,8 @@ The winners are picked on ids and versions alone. Their places are stored in the
 small file for each stretch of an input file. A second scan then keeps the winning rows where they lie,
 each task loading the places of just the stretches that it reads. Nothing is broadcast.
 
-This reads the table twice. It pays where the network is scarce, or where a posting's many copies
-lie in different files, so that they cannot be thinned before a shuffle.
+This shuffles about a tenth of the bytes, but reads the table twice and is the slower plan on one
+machine. It is for clusters that are short of network or of disk for shuffles.
 """
 
 from __future__ import annotations
