@@ -84,14 +84,16 @@ class PrefixForest:
         places = np.array([np.searchsorted(tree, own) for tree, own in zip(self.trees, hashes)])
         beside = [np.take_along_axis(self.trees, (places + side).clip(0, len(self.ids) - 1), 1) for side in (-1, 0)]
         # The entries beside a query's place share its longest prefix; the bits after that are free at first.
-        closest = np.minimum(beside[0] ^ hashes, beside[1] ^ hashes).min(axis=0)
-        free = np.array([(1 << int(unlike).bit_length()) - 1 for unlike in closest], np.uint64)
+        closest = np.minimum(beside[0] ^ hashes, beside[1] ^ hashes)
+        free = np.array([(1 << int(unlike).bit_length()) - 1 for unlike in closest.min(axis=0)], np.uint64)
 
         starts, ends, short = places.copy(), places.copy(), np.arange(hashes.shape[1])
         while len(short):
             for number, tree in enumerate(self.trees):
-                starts[number, short] = np.searchsorted(tree, hashes[number, short] & ~free[short])
-                ends[number, short] = np.searchsorted(tree, hashes[number, short] | free[short], "right")
+                # A tree joins in once the ascent has come up to its own longest match.
+                joined = short[closest[number, short] <= free[short]]
+                starts[number, joined] = np.searchsorted(tree, hashes[number, joined] & ~free[joined])
+                ends[number, joined] = np.searchsorted(tree, hashes[number, joined] | free[joined], "right")
             short = short[((ends - starts)[:, short].sum(axis=0) < n_candidates) & (~free[short] != 0)]
             free[short] = free[short] << 1 | 1
         return starts, ends
@@ -186,9 +188,10 @@ def _meetings(vectors: DataFrame, queries: DataFrame, routing: Routing, shard_ro
     indexed = indexed.join(sizes, _CELL).withColumns({"shard": home, "is_query": F.lit(False)})
     asked = asked.join(sizes, _CELL).withColumns({"shard": visits, "is_query": F.lit(True)})
     # Searching costs far more than the rows' size suggests, so the number of tasks is not left to Spark.
-    n_tasks = 2 * (sizes.agg(F.sum("n_shards")).first()[0] or 1)
+    n_tasks = sizes.agg(F.sum("n_shards")).first()[0] or 1
+    task = F.pmod(F.hash(*_CELL) + F.col("shard"), F.lit(n_tasks)).cast("int")
     order = F.when(F.col("is_query"), F.xxhash64("id")).otherwise(F.col("id"))
-    return indexed.unionByName(asked).repartition(n_tasks, *_SHARD).sortWithinPartitions(*_SHARD, "is_query", order)
+    return indexed.unionByName(asked).repartitionById(n_tasks, task).sortWithinPartitions(*_SHARD, "is_query", order)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], bool, pa.RecordBatch]]:
