@@ -9,8 +9,9 @@ range, so the keys are put into many lists of that length.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -62,10 +63,8 @@ def may_hold(wanted: DataFrame, name: str) -> Column:
 def _terms(values: list, list_length: int, max_terms: int) -> list[tuple[str, str]]:
     """The least value and the SQL condition of each list or range, in order."""
     runs = [values[start : start + list_length] for start in range(0, len(values), list_length)]
-    listed = range(len(runs))
-    if len(runs) > max_terms:
-        edges = [_position(value) for value in (*values[::list_length], values[-1])]
-        listed = set(sorted(listed, key=lambda number: edges[number] - edges[number + 1])[: (max_terms - 1) // 2])
+    edges = [*values[::list_length], values[-1]]
+    listed = range(len(runs)) if len(runs) <= max_terms else _widest_runs(edges, (max_terms - 1) // 2)
     terms = []
     for is_listed, numbers in groupby(range(len(runs)), listed.__contains__):
         alike = [runs[number] for number in numbers]
@@ -89,8 +88,15 @@ def _search_tree(column: str, terms: list[tuple[str, str]]) -> str:
     return f"({column} < {terms[middle][0]} AND {lower} OR {column} >= {terms[middle][0]} AND {upper})"
 
 
-def _position(value: str | int) -> int:
-    return value if isinstance(value, int) else int.from_bytes(value.encode().ljust(MAX_KEY_BYTES, b"\0"))
+def _widest_runs(edges: list, count: int) -> set[int]:
+    """The ``count`` widest runs between ``edges``; none if ranges over the others would still cover most of the way."""
+    if isinstance(edges[0], str):
+        # A text is read as a fraction whose digits are the characters that the keys use.
+        digits = {character: digit for digit, character in enumerate(sorted(set().union(*edges)))}
+        powers = [len(digits) ** power for power in range(max(map(len, edges)), 0, -1)]
+        edges = [sum(digits[character] * power for character, power in zip(edge, powers)) for edge in edges]
+    widest = Counter(dict(enumerate(high - low for low, high in pairwise(edges)))).most_common(count)
+    return set(dict(widest)) if 2 * sum(width for _, width in widest) > edges[-1] - edges[0] else set()
 
 
 def _literal(value: str | int) -> str:

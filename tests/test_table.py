@@ -167,6 +167,12 @@ def test_a_large_batch_reads_its_own_range_and_the_pages_of_its_stragglers(spark
     assert looked_up(sorted_tables[kind, 2_000_000], recent) < 30_000
 
 
+def test_too_many_scattered_keys_get_one_range_since_lists_would_spare_little(spark):
+    keys = spark.range(1_000_000, 9_000_000, 97).select(F.col("id").cast("string"))
+    filtered = keys.where(key_order.may_hold(keys, "id"))
+    assert " IN" not in plan_of(filtered) and filtered.count() == keys.count()
+
+
 def test_a_filtered_lookup_finds_any_text_key(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "SORT_AT_BYTES", 1)
     keys = ["", " ", "it's", "a\\", "${spark.app.name}", "é", "\uffff", "🚀", "\0", "line\n", "x" * 5_000]
