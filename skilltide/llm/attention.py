@@ -9,7 +9,6 @@ two steps, first the class's group and then its place in that group, so that n *
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,10 +25,12 @@ BEGIN, NO_TARGET = 0, -1
 # smaller batches, which learn faster, and adds a window every few steps, which damps the noise as it converges.
 BATCH_WINDOWS, FIRST_BATCH_WINDOWS, STEPS_PER_WINDOW = 320, 48, 3
 
-# A softmax does not search for its maximum. Should its sum leave the safe range, the scores are clipped instead.
-_SAFE_SUM, _LIMIT = 1e20, np.float32(40)
-# By the input that is attended to and the token that attends.
-_DISTANCE = OVERLAP + np.arange(STRIDE) - np.arange(WINDOW)[:, None]
+# A softmax does not search each row for its maximum. Scores beyond this limit are clipped instead.
+_LIMIT = 40
+# By the token that attends and the input that is attended to.
+_DISTANCE = OVERLAP + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
+# The integer nearest to slope * x + offset has the bits of a float32 within 3% of exp(x) (Schraudolph, 1999).
+_EXP_SLOPE, _EXP_OFFSET = 2**23 / math.log(2), 2**23 * (127 - 0.0437)
 
 
 class Network(NamedTuple):
@@ -85,119 +86,210 @@ def windows(inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray) -> tup
     return seen, padded_targets.reshape(-1, STRIDE)[used], offsets_of(n_windows)
 
 
-def affinities(network: Network) -> np.ndarray:
-    """The exponential of every key's score for every query. With few distinct inputs, scoring looks these up."""
-    return np.exp((network.embeddings @ (network.embeddings @ network.query).T).clip(-_LIMIT, _LIMIT))
+class _Pass:
+    """The activations of one batch of windows after another, in arrays that are allocated once.
 
+    From ``hidden`` on, the tokens are in order of their targets' groups. Scores and logits are held
+    times ``unit``, which a subclass with another exponential may choose.
+    """
 
-class _Pass:
-    """The activations of a batch of windows. From ``hidden`` on, the tokens are in order of their targets' groups."""
+    unit = 1.0
+
+    def __init__(self, network: Network) -> None:
+        self.network, self.side, self.width = network, len(network.to_group), len(network.query)
+        self._arrays: dict[str, np.ndarray] = {}
+        self._ones = np.ones(max(WINDOW, self.width), network.query.dtype)
+
+    def forward(self, seen: np.ndarray, targets: np.ndarray) -> None:
+        embeddings, width = self.network.embeddings, self.width
+        self.seen, self.current = seen.astype(np.intp), seen[:, OVERLAP:].astype(np.intp)
+        self._sort_by_group(targets.ravel())
+        self.keys = self._taken("keys", embeddings, self.seen)
+        self.attention = self._attend()
+        self.scale = 1 / (self.attention.reshape(-1, WINDOW) @ self._ones[:WINDOW])[:, None]
+
+        # With the contexts right after the embeddings, one lookup both sorts the tokens and joins their two halves.
+        halves = self._array("halves", len(embeddings) + self.current.size, width)
+        halves[: len(embeddings)], self.context = embeddings, halves[len(embeddings) :]
+        np.matmul(self.attention, self.keys, out=self.context.reshape(-1, STRIDE, width))
+        self.context *= self.scale
+        both = np.stack([self.current.take(self.order), self.order + len(embeddings)], axis=1)
+        self.hidden = self._taken("hidden", halves, both).reshape(-1, 2 * width)
+        self._predict()
+
+    def gradient(self) -> Network:
+        """Of the last batch's negative log-likelihood. It uses the activations up."""
+        network, width, by_window = self.network, self.width, (len(self.seen), STRIDE, self.width)
+        d_outputs, d_halves = self._through_outputs()
+        # The last two rows of ``d_halves`` are 0, for the inputs without a target.
+        rows = np.full(self.seen.shape, 2 * len(self.order))
+        rows.ravel()[self.order + OVERLAP * (self.order // STRIDE + 1)] = np.arange(0, 2 * len(self.order), 2)
+        d_keys = self._taken("d_keys", d_halves, rows)
+        d_context = self._taken("d_context", d_halves[1:], rows[:, OVERLAP:]).reshape(-1, width)
+
+        d_context *= self.scale
+        self.context *= d_context
+        mean_slopes, d_context = self.context @ self._ones[:width], d_context.reshape(by_window)
+        d_scores = np.matmul(d_context, self.keys.mT, out=self._array("scores", *self.attention.shape))
+        d_scores -= mean_slopes.reshape(-1, STRIDE, 1)
+        d_scores *= self.attention
+        by_place = np.ones(len(d_scores), d_scores.dtype) @ d_scores.reshape(len(d_scores), -1)
 
-    def __init__(self, network: Network, seen: np.ndarray, targets: np.ndarray, table: np.ndarray | None) -> None:
-        self.network, self.seen, self.side = network, seen.astype(np.intp), len(network.to_group)
-        wanted = targets.ravel()
+        term = self._array("hidden", *self.keys.shape)
+        d_keys += np.matmul(self.attention.mT, d_context, out=term)
+        d_keys += np.matmul(d_scores.mT, self.queries, out=term)
+        d_queries = self._summed_by_input(np.matmul(d_scores, self.keys, out=d_context), self.current)
+        return Network(
+            self._summed_by_input(d_keys, self.seen) + d_queries @ network.query.T,
+            network.embeddings.T @ d_queries,
+            np.bincount(_DISTANCE.clip(0).ravel(), by_place, WINDOW).astype(by_place.dtype),
+            d_outputs[:, : self.side].sum(axis=0),
+            d_outputs[:, self.side :],
+        )
+
+    def _sort_by_group(self, wanted: np.ndarray) -> None:
         order = np.argsort(wanted, kind="stable")
         edges = np.searchsorted(wanted := wanted.take(order), np.arange(self.side + 1) * self.side)
-        self.order, self.edges = order[edges[0] :], (edges - edges[0]).tolist()
-        group = wanted[edges[0] :] // self.side
-        rows = np.stack([group, wanted[edges[0] :] - (group - 1) * self.side]).astype(np.intp)
+        self.order, wanted = order[edges[0] :], wanted[edges[0] :]
+        self.groups = [slice(first, end) for first, end in pairwise((edges - edges[0]).tolist())]
+        group = wanted // self.side
+        rows = np.stack([group, wanted - (group - 1) * self.side]).astype(np.int32)
         # Where each token's group and member lie in the flattened odds.
-        self.places = rows * len(self.order) + np.arange(len(self.order))
+        self.places = (rows * len(wanted) + np.arange(len(wanted), dtype=np.int32)).astype(np.intp)
+
+    def _attend(self) -> np.ndarray:
+        network = self.network
+        self.queries = self._taken("queries", network.embeddings @ network.query, self.current)
+        scores = np.matmul(self.queries, self.keys.mT, out=self._array("scores", len(self.seen), STRIDE, WINDOW))
+        scores *= self.unit
+        attention = self._exp("attention", scores)
+        attention *= _distance_weights(network)
+        return attention
+
+    def _predict(self) -> None:
+        network = self.network
         self.outputs = np.concatenate([network.to_group[None].repeat(self.side, 0), network.to_member], axis=1)
-        with np.errstate(all="ignore"):
-            self._forward(table, lambda scores: np.exp(scores, out=scores))
-        if not all(1 / _SAFE_SUM < sums.min() and sums.max() < _SAFE_SUM for sums in (self.scale, self.totals)):
-            self._forward(table, lambda scores: np.exp(scores.clip(-_LIMIT, _LIMIT)))
-
-    def _forward(self, table: np.ndarray | None, exp: Callable[[np.ndarray], np.ndarray]) -> None:
-        network, seen, width = self.network, self.seen, len(self.network.query)
-        # The values end in a 1, so that one product gives both the context and the sum that it is divided by.
-        self.values = np.hstack([network.embeddings, np.ones_like(network.embeddings[:, :1])]).take(seen, axis=0)
-        self.keys = self.values[:, :, :width]
-        if table is None:
-            self.queries = (network.embeddings @ network.query).take(seen[:, OVERLAP:], axis=0)
-            self.attention = exp(self.keys @ self.queries.mT)
-        else:
-            self.attention = table.take((seen * len(table))[:, :, None] + seen[:, None, OVERLAP:], mode="wrap")
-        # The causal mask and the bias per distance are one factor.
-        self.attention *= np.exp(network.distance_bias)[_DISTANCE] * (_DISTANCE >= 0)
-        self.context = self.attention.mT @ self.values
-        self.scale = 1 / self.context[:, :, width:]
-        self.context *= self.scale
-        hidden = np.concatenate([self.keys[:, OVERLAP:], self.context], axis=2)
-        self.hidden = hidden.reshape(-1, 2 * width + 1).take(self.order, axis=0)
-
-        logits = np.empty((2 * self.side, len(self.order)), hidden.dtype)
-        for weights, (first, end) in zip(self.outputs, pairwise(self.edges)):
-            np.matmul(weights, self.hidden[first:end].T, out=logits[:, first:end])
-        self.odds = exp(logits).reshape(2, self.side, -1)
+        logits = self._array("scores", 2 * self.side, len(self.order))
+        for weights, group in zip(self.outputs * self.unit, self.groups):
+            own = np.matmul(weights[:, :-1], self.hidden[group].T, out=logits[:, group])
+            own += weights[:, -1:]
+        self.odds = self._exp("odds", logits).reshape(2, self.side, -1)
         self.totals = self.odds.sum(axis=1)
 
+    def _through_outputs(self) -> tuple[np.ndarray, np.ndarray]:
+        self.odds *= (1 / self.totals)[:, None]
+        d_logits, d_outputs = self.odds.reshape(2 * self.side, -1), np.empty_like(self.outputs)
+        d_logits.ravel()[self.places] -= 1
+        d_hidden = self._array("scores", len(self.order) + 1, 2 * self.width)
+        d_hidden[-1] = 0
+        ones = np.ones(len(self.order), d_logits.dtype)
+        for weights, d_weights, group in zip(self.outputs, d_outputs, self.groups):
+            own = d_logits[:, group]
+            np.matmul(own, self.hidden[group], out=d_weights[:, :-1])
+            d_weights[:, -1] = own @ ones[group]
+            np.matmul(own.T, weights[:, :-1], out=d_hidden[group])
+        return d_outputs, d_hidden.reshape(-1, self.width)
+
+    def _exp(self, name: str, scores: np.ndarray) -> np.ndarray:
+        return np.exp(self._clipped(scores), out=self._array(name, *scores.shape))
+
+    def _clipped(self, scores: np.ndarray) -> np.ndarray:
+        limit = _LIMIT * self.unit
+        return scores if -limit < scores.min() and scores.max() < limit else scores.clip(-limit, limit, out=scores)
+
+    def _summed_by_input(self, rows: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The width is even, so two columns can be added at a time, as one complex number."""
+        pairs = rows.view(np.result_type(rows, np.complex64))
+        sums = np.zeros((len(self.network.embeddings), pairs.shape[-1]), pairs.dtype)
+        places = self._taken("places", np.arange(sums.size).reshape(sums.shape), inputs)
+        np.add.at(sums.ravel(), places.ravel(), pairs.ravel())
+        return sums.view(rows.dtype)
+
+    def _taken(self, name: str, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        # In its default mode, take would fill a copy first.
+        out = self._array(name, *rows.shape, *table.shape[1:], dtype=table.dtype)
+        return table.take(rows, axis=0, out=out, mode="wrap")
+
+    def _array(self, name: str, *shape: int, dtype: np.dtype | None = None) -> np.ndarray:
+        """An array of any content, in the same memory as the last one of that ``name``."""
+        size = math.prod(shape)
+        if name not in self._arrays or len(self._arrays[name]) < size:
+            self._arrays[name] = np.empty(size, dtype or self._ones.dtype)
+        return self._arrays[name][:size].reshape(shape)
+
+
+class _TrainingPass(_Pass):
+    """With exponentials that are right to 3%, which is far less than a gradient varies from batch to batch."""
+
+    unit = _EXP_SLOPE
+
+    def _exp(self, name: str, scores: np.ndarray) -> np.ndarray:
+        scores, result = self._clipped(scores), self._array(name, *scores.shape)
+        scores += _EXP_OFFSET
+        np.copyto(result.view(np.int32), scores, casting="unsafe")
+        return result
+
+
+class _ScoringPass(_Pass):
+    """Exact. There are few distinct inputs, so the exponential of each key's score for each query is looked up."""
+
+    def __init__(self, network: Network) -> None:
+        super().__init__(network)
+        self.affinities = np.exp(self._clipped(network.embeddings @ network.query @ network.embeddings.T))
+        self.distance_weights = _distance_weights(network)
+
     def log_likelihoods(self) -> np.ndarray:
         chances = np.maximum((self.odds.take(self.places) / self.totals).prod(axis=0), np.finfo(self.odds.dtype).tiny)
         return np.bincount(self.order // STRIDE, np.log(chances), len(self.seen))
 
-    def gradient(self) -> Network:
-        network, width, side = self.network, len(self.network.query), self.side
-        d_logits = (self.odds * (1 / self.totals)[:, None]).reshape(2 * side, -1)
-        d_logits.ravel()[self.places] -= 1
-        d_outputs = np.empty_like(self.outputs)
-        # The last row stays 0, for the tokens without a target.
-        d_hidden = np.zeros((len(self.order) + 1, 2 * width + 1), d_logits.dtype)
-        for weights, d_weights, (first, end) in zip(self.outputs, d_outputs, pairwise(self.edges)):
-            np.matmul(d_logits[:, first:end], self.hidden[first:end], out=d_weights)
-            np.matmul(d_logits[:, first:end].T, weights, out=d_hidden[first:end])
-        row_of_token = np.full((len(self.seen), STRIDE), len(self.order))
-        row_of_token.ravel()[self.order] = np.arange(len(self.order))
-        d_hidden = d_hidden.take(row_of_token, axis=0)
-
-        d_context = d_hidden[:, :, width:] * self.scale
-        d_context[:, :, width] = -np.einsum("btw,btw->bt", d_context[:, :, :width], self.context[:, :, :width])
-        d_scores = self.values @ d_context.mT
-        d_scores *= self.attention
-        d_keys = self.attention @ d_context[:, :, :width]
-        d_keys += d_scores @ self.queries
-        d_keys[:, OVERLAP:] += d_hidden[:, :, :width]
-        d_queries = _summed_rows(d_scores.mT @ self.keys, self.seen[:, OVERLAP:], len(network.embeddings))
-        by_distance = np.bincount(_DISTANCE.clip(0).ravel(), d_scores.sum(axis=0).ravel(), WINDOW)
-        return Network(
-            _summed_rows(d_keys, self.seen, len(network.embeddings)) + d_queries @ network.query.T,
-            network.embeddings.T @ d_queries,
-            by_distance.astype(d_logits.dtype),
-            d_outputs[:, :side].sum(axis=0),
-            d_outputs[:, side:],
-        )
+    def _attend(self) -> np.ndarray:
+        places = self._array("places", len(self.seen), STRIDE, WINDOW, dtype=np.intp)
+        np.add((self.current * len(self.affinities))[:, :, None], self.seen[:, None], out=places)
+        attention = self._taken("attention", self.affinities.ravel(), places)
+        attention *= self.distance_weights
+        return attention
+
+
+def _distance_weights(network: Network) -> np.ndarray:
+    """The causal mask and the bias per distance, as one factor."""
+    return np.exp(network.distance_bias)[_DISTANCE] * (_DISTANCE >= 0)
 
 
 def log_likelihoods(network: Network, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each window, the natural log of the probability of its targets."""
-    sums, table = np.zeros(len(seen)), affinities(network)
-    for start in range(0, len(seen), BATCH_WINDOWS):
-        batch = slice(start, start + BATCH_WINDOWS)
-        sums[batch] = _Pass(network, seen[batch], targets[batch], table).log_likelihoods()
-    return sums
+    return Scorer(network).log_likelihoods(seen, targets)
 
 
 def gradient(network: Network, seen: np.ndarray, targets: np.ndarray) -> Network:
-    """The gradient of the negative log-likelihood of a batch of windows."""
-    return _Pass(network, seen, targets, None).gradient()
+    """The exact gradient of the negative log-likelihood of a batch of windows."""
+    exact = _Pass(network)
+    exact.forward(seen, targets)
+    return exact.gradient()
+
+
+class Scorer:
+    """:func:`log_likelihoods` of one ``network``, with its tables and arrays kept from call to call."""
 
+    def __init__(self, network: Network) -> None:
+        self._pass = _ScoringPass(network)
 
-def _summed_rows(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sum of each group's rows, which are of even width. Two columns are added at a time, as one complex number."""
-    pairs = rows.view(np.result_type(rows, np.complex64))
-    sums = np.zeros((n_groups, pairs.shape[-1]), pairs.dtype)
-    np.add.at(sums.ravel(), np.arange(sums.size).reshape(sums.shape).take(groups, axis=0).ravel(), pairs.ravel())
-    return sums.view(rows.dtype)
+    def log_likelihoods(self, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(seen))
+        for start in range(0, len(seen), BATCH_WINDOWS):
+            batch = slice(start, start + BATCH_WINDOWS)
+            self._pass.forward(seen[batch], targets[batch])
+            sums[batch] = self._pass.log_likelihoods()
+        return sums
 
 
 class Trainer:
-    """RMSProp on a copy of ``network``."""
+    """RMSProp on a copy of ``network`` in single precision."""
 
     def __init__(self, network: Network, rate: float) -> None:
-        self.values = network.flat()
+        self.values = network.flat().astype(np.float32)
         self.network, self.rate = network.shaped(self.values), rate
         self.square, self.n_steps = np.zeros_like(self.values), 0
+        self._pass = _TrainingPass(self.network)
 
     def learn(self, seen: np.ndarray, targets: np.ndarray) -> None:
         """One pass over the windows, in an order that mixes their texts."""
@@ -205,7 +297,8 @@ class Trainer:
         while len(waiting):
             size = min(FIRST_BATCH_WINDOWS + self.n_steps // STEPS_PER_WINDOW, BATCH_WINDOWS)
             batch, waiting = waiting[:size], waiting[size:]
-            slope = gradient(self.network, seen.take(batch, axis=0), targets.take(batch, axis=0)).flat()
+            self._pass.forward(seen.take(batch, axis=0), targets.take(batch, axis=0))
+            slope = self._pass.gradient().flat()
             self.n_steps += 1
             self.square += max(0.01, 1 / self.n_steps) * (slope * slope - self.square)
             self.values -= self.rate * slope / np.sqrt(self.square + 1e-2)

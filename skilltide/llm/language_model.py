@@ -176,10 +176,11 @@ def _scores(spelled: DataFrame, fitted: LanguageModel) -> DataFrame:
     model = fitted.model._replace(subwords=None)
 
     def of_classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = attention.Scorer(model.network)
         for texts in batches:
             for part in slices(texts):
                 seen, targets, bounds = model.windows(texts[part])
-                yield pa.array(np.add.reduceat(attention.log_likelihoods(model.network, seen, targets), bounds[:-1]))
+                yield pa.array(np.add.reduceat(scorer.log_likelihoods(seen, targets), bounds[:-1]))
 
     score = (F.arrow_udf(of_classes, "double")("inputs") + F.col("log_shares")) / math.log(10)
     rows = spelled.withColumns({"n_ids": (F.length("inputs") / model.inputs.itemsize).cast("long"), "score": score})

@@ -61,6 +61,16 @@ def test_the_gradient_equals_finite_differences(network):
     assert attention.gradient(network, seen, wanted).flat() == pytest.approx(numeric, abs=1e-5)
 
 
+def test_the_gradient_of_training_is_close_to_the_exact_one_batch_after_batch(network):
+    rng, single = np.random.default_rng(0), network.shaped(network.flat().astype(np.float32))
+    quick = attention._TrainingPass(single)
+    for size in (600, 5_000, 30):
+        seen, wanted, _ = attention.windows(rng.integers(1, 9, size), rng.integers(0, 5, size), np.array([0, 7, size]))
+        quick.forward(seen, wanted)
+        exact = attention.gradient(network, seen, wanted).flat()
+        assert np.linalg.norm(quick.gradient().flat() - exact) < 0.03 * np.linalg.norm(exact)
+
+
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     rng, n_texts = np.random.default_rng(0), 20_000
     # Each text repeats one of four symbols, with the same filler between.
