@@ -1,8 +1,9 @@
 """Every version of each posting, with its period of validity.
 
 A window over each id would put all the sightings of a posting that never leaves the feed into one
-task. So sightings are compared within an id and an hour, and only a one-row summary of each hour
-goes through the window over the id, to stitch the hours together.
+task. So the sightings are cut into ranges of about equal size, by id and time, however they crowd.
+They are compared within a stretch, which is one id's part of a range, and only a one-row summary of
+each stretch goes through the window over the id, to stitch the stretches together.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skilltide.functions.dates import SECONDS_PER_HOUR
 from skilltide.functions.text import fingerprint
 from skilltide.operators.dedupe import with_id
 from skilltide.operators.ranking import newest_per_key
@@ -22,16 +22,16 @@ _TRACKED = [name for name in POSTING_FIELDS if name != "id"]
 
 def posting_versions(landed: DataFrame) -> DataFrame:
     """One row per id and version, where a version lasts until a sighting differs in any field."""
-    runs = checkpoint(_runs_within_hours(landed))
-    hours = _stitch_hours(runs)
+    runs = checkpoint(_runs_within_stretches(landed))
+    stretches = _stitch_stretches(runs)
 
-    # An hour's first run continues the previous version unless it differs from it.
-    is_first, in_hour = F.col("run") == 1, Window.partitionBy("id", "hour").orderBy("run")
+    # A stretch's first run continues the previous version unless it differs from it.
+    is_first, in_stretch = F.col("run") == 1, Window.partitionBy("id", "stretch").orderBy("run")
     start = _start(F.struct("fetched_at", "place"))
-    placed = runs.join(hours, ["id", "hour"]).withColumns(
+    placed = runs.join(stretches, ["id", "stretch"]).withColumns(
         {
-            "previous": F.when(is_first, F.col("hour_before")).otherwise(F.lag("content").over(in_hour)),
-            "next_start": F.coalesce(F.lead(start).over(in_hour), "later_start"),
+            "previous": F.when(is_first, F.col("stretch_before")).otherwise(F.lag("content").over(in_stretch)),
+            "next_start": F.coalesce(F.lead(start).over(in_stretch), "later_start"),
             "version_no": (F.col("versions_before") + F.col("run") - F.col("continues").cast("int")).cast("int"),
         }
     )
@@ -47,31 +47,31 @@ def posting_versions(landed: DataFrame) -> DataFrame:
     )
 
 
-def _runs_within_hours(landed: DataFrame) -> DataFrame:
-    """The first sighting of each run of equal sightings in an hour, with its ``run`` and ``place`` there."""
+def _runs_within_stretches(landed: DataFrame) -> DataFrame:
+    """The first sighting of each run of equal sightings in a stretch, with its ``run`` and ``place`` there."""
     fields = [fingerprint(name).alias(name) if name == "description" else name for name in _TRACKED]
     copies = with_id(landed).select("id", "fetched_at", "record_id", F.struct(*fields).alias("content"))
-    sightings = newest_per_key(copies, ["id", "fetched_at"], ["record_id"]).withColumn(
-        "hour", F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_HOUR)
-    )
+    # The bounds of the ranges are drawn once, so a task that is run again gets the same rows and number.
+    ranges = newest_per_key(copies, ["id", "fetched_at"], ["record_id"]).repartitionByRange("id", "fetched_at")
+    sightings = ranges.withColumn("stretch", F.spark_partition_id())
 
-    whole_hour = Window.partitionBy("id", "hour")
-    in_hour = whole_hour.orderBy("fetched_at")
+    whole_stretch = Window.partitionBy("id", "stretch")
+    in_stretch = whole_stretch.orderBy("fetched_at")
     numbered = sightings.withColumns(
         {
-            "place": F.row_number().over(in_hour),
-            "n_in_hour": F.count("*").over(whole_hour),
-            "repeats": F.col("content").eqNullSafe(F.lag("content").over(in_hour)),
+            "place": F.row_number().over(in_stretch),
+            "n_in_stretch": F.count("*").over(whole_stretch),
+            "repeats": F.col("content").eqNullSafe(F.lag("content").over(in_stretch)),
         }
     )
-    return numbered.where(~F.col("repeats")).drop("repeats").withColumn("run", F.row_number().over(in_hour))
+    return numbered.where(~F.col("repeats")).drop("repeats").withColumn("run", F.row_number().over(in_stretch))
 
 
-def _stitch_hours(runs: DataFrame) -> DataFrame:
-    """For each id and hour, what came before it and where the next version after it starts."""
+def _stitch_stretches(runs: DataFrame) -> DataFrame:
+    """For each id and stretch, what came before it and where the next version after it starts."""
     start = F.struct("fetched_at", "place")
-    hours = runs.groupBy("id", "hour").agg(
-        F.max("n_in_hour").alias("n"),
+    stretches = runs.groupBy("id", "stretch").agg(
+        F.max("n_in_stretch").alias("n"),
         F.count("*").alias("n_runs"),
         F.min_by("content", "run").alias("first_content"),
         F.max_by("content", "run").alias("last_content"),
@@ -79,28 +79,28 @@ def _stitch_hours(runs: DataFrame) -> DataFrame:
         F.min(F.when(F.col("run") == 2, start)).alias("second_run"),
     )
     whole_id = Window.partitionBy("id")
-    in_order = whole_id.orderBy("hour")
-    compared = hours.withColumns(
+    in_order = whole_id.orderBy("stretch")
+    compared = stretches.withColumns(
         {
-            "hour_before": F.lag("last_content").over(in_order),
+            "stretch_before": F.lag("last_content").over(in_order),
             "sightings_before": F.sum("n").over(in_order) - F.col("n"),
             "n_total": F.sum("n").over(whole_id),
         }
-    ).withColumn("continues", F.col("first_content").eqNullSafe(F.col("hour_before")))
+    ).withColumn("continues", F.col("first_content").eqNullSafe(F.col("stretch_before")))
 
     n_versions = F.col("n_runs") - F.col("continues").cast("int")
     opening = F.when(F.col("continues"), F.col("second_run")).otherwise(F.col("first_run"))
     first_start = F.when(opening.isNotNull(), _start(opening))
-    later_hours = whole_id.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    later_stretches = whole_id.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     return compared.select(
         "id",
-        "hour",
-        "hour_before",
+        "stretch",
+        "stretch_before",
         "continues",
         "sightings_before",
         "n_total",
         (F.sum(n_versions).over(in_order) - n_versions).alias("versions_before"),
-        F.min(first_start).over(later_hours).alias("later_start"),
+        F.min(first_start).over(later_stretches).alias("later_start"),
     )
 
 
