@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skilltide import schemas
 from skilltide.functions.keys import DEFAULT_PREFIX
-from skilltide.jobs import compaction, exchange, ingest, language_model, layers, recovery, report, weekly
+from skilltide.jobs import compaction, exchange, ingest, language_model, layers, recovery, report, retention, weekly
 from skilltide.jobs.evolution import add_fields
 from skilltide.jobs.publishing import publish_layers
 from skilltide.jobs.refresh import refresh_from_raw_zone
@@ -49,6 +49,9 @@ _OPTIONS = {
     "fields": {"help": "names and types, as in 'url string, verified boolean'"},
     "first_day": {"type": dt.date.fromisoformat, "help": "first UTC day of fetches"},
     "last_day": {"type": dt.date.fromisoformat, "help": "last UTC day of fetches"},
+    "company": {"help": "name of the company, in any case"},
+    "day": {"type": dt.date.fromisoformat, "help": "UTC day from whose start the age of postings is counted"},
+    "--keep-days": {"type": int, "default": retention.KEEP_DAYS, "help": "greatest age to keep (default: %(default)s)"},
     "file": {"help": "JSON file of trend rows"},
     "week": {"nargs": "?", "help": "label of the week (default: current)"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -136,6 +139,17 @@ class Commands:
         """Add feed fields to the stored bronze and silver, filled from the raw zone."""
         add_fields(self._lake(), self.args.fields)
 
+    def expire(self) -> None:
+        """Take old postings out of bronze and silver but not gold, and print the folders that are left to delete."""
+        as_of = dt.datetime.combine(self.args.day, dt.time(), dt.timezone.utc)
+        for folder in retention.expire_postings(self._lake(), as_of, self.args.keep_days, self._vocabulary()):
+            print(folder)
+
+    def erase(self) -> None:
+        """Take a company's postings out of all layers, and print the folders that are left to delete."""
+        for folder in retention.erase_company(self._lake(), self.args.company, self._vocabulary()):
+            print(folder)
+
     def scan(self) -> None:
         """Read the raw records of some days, and those without a stamp."""
         args = self.args
@@ -191,6 +205,8 @@ _COMMANDS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.export: ("layer", "path", "--format", *_LAKE),
     Commands.publish: ("name_start", "--export-to", "--format", *_LAKE),
     Commands.widen: ("fields", *_LAKE),
+    Commands.expire: ("day", "--keep-days", *_LAKE, *_VOCABULARY),
+    Commands.erase: ("company", *_LAKE, *_VOCABULARY),
     Commands.scan: ("first_day", "last_day", "--prefix", "--out", *_LAKE),
     Commands.start: ("stage", "path", "--format", *_LAKE, *_VOCABULARY),
     Commands.prompt: ("file", "week", "--template"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skilltide.functions.keys import DEFAULT_PREFIX
+from skilltide.jobs.expired import counted_postings
 from skilltide.operators.dedupe import current_postings
 from skilltide.operators.late_fetch import current_postings_in_place
 from skilltide.operators.records import documents_or_lines, typed_records
@@ -67,8 +68,8 @@ def build_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
 
 
 def build_gold(lake: Lake) -> None:
-    """Store silver's weekly skill counts, each compared with the one before."""
-    lake.gold.overwrite(skill_trends(lake.silver.read()), basis=lake.silver.latest().version)
+    """Store the weekly skill counts of silver and of what expired from it, each compared with the one before."""
+    lake.gold.overwrite(skill_trends(counted_postings(lake)), basis=lake.silver.latest().version)
 
 
 def rebuild(
@@ -86,7 +87,10 @@ def rebuild(
 
 
 def reconcile(lake: Lake, copies: DataFrame) -> DataFrame:
-    """Account for every row of ``copies`` in the stored layers; raise :class:`LayerMismatch` if that fails."""
+    """Account for every row of ``copies`` in the stored layers; raise :class:`LayerMismatch` if that fails.
+
+    Postings that have expired are missing from bronze, and so are reported as a mismatch.
+    """
     posting_id, n_skills = F.col("id"), F.size("skills")
     per_layer = [
         copies.agg(

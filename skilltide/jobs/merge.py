@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.jobs.expired import counted_changes, counted_postings, with_is_outdated
 from skilltide.jobs.layers import build_silver
 from skilltide.operators import trends
 from skilltide.operators.dedupe import copy_order, current_postings
@@ -50,7 +51,9 @@ def winners(planned: DataFrame) -> DataFrame:
 def merge_bronze(lake: Lake, copies: DataFrame) -> DataFrame:
     """Upsert ``copies`` into bronze, where an older copy never replaces a newer; return each ``id``'s ``action``."""
     newest = current_postings(copies)
-    planned = with_action(newest, lake.bronze, copy_order(newest))
+    planned = with_is_outdated(lake, with_action(newest, lake.bronze, copy_order(newest)))
+    action = F.when(F.col("is_outdated"), STALE).otherwise(F.col("action"))
+    planned = planned.withColumn("action", action).drop("is_outdated")
     lake.bronze.upsert(winners(planned))
     return planned.select("id", "action")
 
@@ -70,9 +73,9 @@ def merge_gold(lake: Lake) -> DataFrame:
     """Bring gold up to date with silver, and return the inserts, updates and deletes that this took."""
     difference = lake.silver.unseen_by(lake.gold)
     if difference is None:
-        target = trends.skill_trends(lake.silver.read())
+        target = trends.skill_trends(counted_postings(lake))
     else:
-        counts = trends.adjust_counts(lake.gold.read(), difference.added, difference.removed)
+        counts = trends.adjust_counts(lake.gold.read(), *counted_changes(lake, difference))
         target = trends.compare_with_previous(counts)
     stored = lake.gold.read() if lake.gold.exists() else target.limit(0)
     changes = checkpoint(trends.gold_changes(stored, target))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.keys import key_time
 from skilltide.jobs import merge
+from skilltide.jobs.expired import with_is_outdated
 from skilltide.jobs.layers import posting_schema, raw_records
 from skilltide.operators.dedupe import copy_order, current_postings, with_id
 from skilltide.operators.ranking import newest_per_key
@@ -36,6 +37,7 @@ def refresh_from_raw_zone(lake: Lake, vocabulary: Vocabulary = Vocabulary()) ->
     A posting that its file no longer holds falls back to its newest other copy, or vanishes. If nothing
     has changed, nothing is written. The first run, and the first after a rebuild, reads every file.
     A replacement goes unnoticed only if it keeps both the size and the time of modification.
+    A posting that has expired stays counted as it was until a newer file holds it.
     """
     manifest, contents = lake.table("raw_manifest", key=["path"]), lake.table("raw_contents", key=["path"])
     _update_manifest(lake, manifest)
@@ -91,4 +93,5 @@ def _update_bronze(lake: Lake, manifest: Table, contents: Table) -> None:
     wanted = save_and_reload(newest_per_key(candidates, ["id"], copy_order(candidates)).where("is_held").select(*_COPY))
 
     records = typed_records(lake.raw.lines(manifest.lookup(wanted)), posting_schema(lake))
-    lake.bronze.upsert(current_postings(records.join(wanted, _COPY, "left_semi")), basis, delete=dropped)
+    postings = with_is_outdated(lake, current_postings(records.join(wanted, _COPY, "left_semi")))
+    lake.bronze.upsert(postings.where(~F.col("is_outdated")).drop("is_outdated"), basis, delete=dropped)

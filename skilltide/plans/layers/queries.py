@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skilltide.analytics.extraction import count_differences
 from skilltide.functions.keys import raw_key
-from skilltide.jobs import evolution, exchange, ingest, layers, merge, publishing, recovery, refresh, weekly
+from skilltide.jobs import evolution, exchange, ingest, layers, merge, publishing, recovery, refresh, retention, weekly
 from skilltide.operators import feed
 from skilltide.operators.dedupe import with_copy_facts
 from skilltide.operators.ranking import top_per_group
@@ -22,11 +22,12 @@ from skilltide.plans import views
 from skilltide.schemas import POSTING_FIELDS
 from skilltide.scratch import new_folder, save_and_reload
 from skilltide.sources.inputs import Inputs
-from skilltide.sources.lake import Lake
+from skilltide.sources.lake import DisposableLake, Lake
 from skilltide.vocabulary import Vocabulary
 
 # Fields that the feed has come to send beside the declared ones.
 LATER_FIELDS = "url string, verified boolean, benefits array<string>, pay struct<currency: string, period: string>"
+TAKEDOWN_COMPANY = "quorvanta talent bureau"
 
 
 def dedupe_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +173,29 @@ def evolve_layer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     evolution.add_fields(lake, LATER_FIELDS)
     pay = [F.col("pay")[name].alias(f"pay_{name}") for name in ("currency", "period")]
     return lake.silver.read().select("id", "skills", "url", "verified", "benefits", *pay)
+
+
+def erase_company(spark: SparkSession, data_dir: str, company: str = TAKEDOWN_COMPANY) -> DataFrame:
+    """Erase a company's postings from the stored landed rows and layers; returns gold, with what each count lost."""
+    inputs, lake = Inputs(spark, data_dir), DisposableLake(spark)
+    vocabulary = Vocabulary(inputs.skills)
+    lake.landed.overwrite(inputs.read("raw_postings"))
+    layers.rebuild(lake, vocabulary, copies=lake.landed.read())
+    before = save_and_reload(lake.gold.read())
+    retention.erase_company(lake, company, vocabulary)
+    lake.delete_earlier_versions()
+    return retention.with_losses(lake.gold.read(), before)
+
+
+def expire_postings(
+    spark: SparkSession, data_dir: str, cut_off: dt.datetime = views.CUT_OFF, keep_days: int = retention.KEEP_DAYS
+) -> DataFrame:
+    """Expire the postings that were old at ``cut_off``, merge what landed later, and split gold's counts by that."""
+    inputs, lake = Inputs(spark, data_dir), DisposableLake(spark)
+    earlier, batch = views.landed_before_and_after(inputs, cut_off)
+    vocabulary = Vocabulary(inputs.skills)
+    layers.rebuild(lake, vocabulary, copies=earlier)
+    retention.expire_postings(lake, cut_off, keep_days, vocabulary)
+    lake.delete_earlier_versions()
+    merge.merge_layers(lake, batch, vocabulary)
+    return retention.gold_by_retention(lake)

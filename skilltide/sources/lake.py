@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from skilltide.scratch import new_folder
+from skilltide.sources.files import StoragePath
 from skilltide.sources.raw_zone import RawZone
 from skilltide.sources.table import Table
 
@@ -24,6 +25,9 @@ class Lake:
         self.bronze = self.table("bronze", key=["id"])
         self.silver = self.table("silver", key=["id"])
         self.gold = self.table("gold")
+        # Both optional: typed copies as they landed, and the stubs of postings that have left bronze and silver.
+        self.landed = self.table("landed")
+        self.expired = self.table("expired", key=["id"])
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -33,6 +37,23 @@ class Lake:
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{name}", key)
 
+    def posting_tables(self) -> list[Table]:
+        """The layers, the landed copies and the stubs, as far as they exist."""
+        return [table for table in (self.landed, self.bronze, self.silver, self.expired, self.gold) if table.exists()]
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its offsets and state: with the tables that it writes."""
         return f"{self.root}/checkpoints/{stream_name}"
+
+
+class DisposableLake(Lake):
+    """A new lake in a folder that it names itself. All in it is this run's own, so only such a lake deletes files."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_folder(spark, "lake"))
+
+    def delete_earlier_versions(self) -> None:
+        """DataFrames that were read from those versions can no longer be computed."""
+        for table in self.posting_tables():
+            for folder in table.superseded():
+                StoragePath(self.spark, folder).remove()
