@@ -12,6 +12,7 @@ after all, with marks that expose any trailing text and with its numbers wrapped
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,9 +64,14 @@ def array_objects(text: Column) -> Column:
     def parsed(mark: Column) -> Column:
         # A string that starts with a brace would pass for an object. A reading with those strings padded
         # tells the two apart; it also validates the text, which the wrapped numbers could not.
-        kinds = objects(_array_elements(F.regexp_replace(text, r'"(?=\{|\\u007)', '" '), mark))
-        elements = _array_elements(_wrapped(text, mark), mark)
-        return F.zip_with(kinds, elements, lambda kind, element: F.when(kind.isNotNull(), _unwrapped(element, mark)))
+        padded = F.regexp_replace(text, r'"(?=\{|\\u007)', '" ')
+        readings = F.transform(F.array(padded, _wrapped(text, mark)), lambda version: _array_elements(version, mark))
+        unwrapped = _unwrapper(mark)
+
+        def exact_object(kind: Column, element: Column) -> Column:
+            return F.when(kind.startswith("{"), unwrapped(element))
+
+        return let(readings, lambda both: F.zip_with(both[0], both[1], exact_object))
 
     def sliced_or_parsed(slices: Column) -> Column:
         n_elements = F.size(slices) - 1
@@ -105,17 +111,18 @@ def typed_fields(json_object: Column, schema: T.StructType | str) -> Column:
     """
     schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def restored(plain: Column, wrapped: Column, kind: T.DataType, mark: Column) -> Column:
-        if isinstance(kind, T.StructType):
-            fields = {name: restored(plain[name], wrapped[name], kind[name].dataType, mark) for name in kind.names}
-            return F.when(plain.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
-        if isinstance(kind, T.ArrayType):
-            return F.zip_with(plain, wrapped, lambda own, other: restored(own, other, kind.elementType, mark))
-        return _unwrapped(wrapped, mark) if isinstance(kind, T.StringType) else plain
-
     def exact_fields(mark: Column) -> Column:
+        def restored(plain: Column, wrapped: Column, kind: T.DataType) -> Column:
+            if isinstance(kind, T.StructType):
+                fields = {name: restored(plain[name], wrapped[name], kind[name].dataType) for name in kind.names}
+                return F.when(plain.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+            if isinstance(kind, T.ArrayType):
+                return F.zip_with(plain, wrapped, lambda own, other: restored(own, other, kind.elementType))
+            return unwrapped(wrapped) if isinstance(kind, T.StringType) else plain
+
+        unwrapped = _unwrapper(mark)
         readings = F.array(as_written, F.from_json(_wrapped(json_object, mark), schema, _STRICT))
-        return let(readings, lambda both: restored(both[0], both[1], schema, mark))
+        return let(readings, lambda both: restored(both[0], both[1], schema))
 
     as_written = F.from_json(json_object, schema, _STRICT)
     names = "|".join(_key_pattern(field.name) for field in schema if "string" in field.dataType.simpleString())
@@ -162,18 +169,18 @@ def _mark(text: Column) -> Column:
 
 
 def _wrapped(text: Column, mark: Column) -> Column:
-    return F.regexp_replace(text, F.lit(_NEXT_DECIMAL), F.concat(F.lit('$1"#'), mark, F.lit("$2#"), mark, F.lit('"')))
+    return F.regexp_replace(text, F.lit(_NEXT_DECIMAL), F.format_string('$1"#%1$s$2#%1$s"', mark))
 
 
-def _unwrapped(text: Column, mark: Column) -> Column:
-    """Undo :func:`_wrapped`, within JSON text or in the value of a wrapping string."""
-    tag, quote = F.concat(F.lit("#"), mark), F.lit('"')
-    return F.replace(F.replace(F.replace(text, F.concat(quote, tag)), F.concat(tag, quote)), tag)
+def _unwrapper(mark: Column) -> Callable[[Column], Column]:
+    """What undoes :func:`_wrapped`, within JSON text or in the value of a wrapping string."""
+    tags, nothing = F.format_string('"#%1$s|#%1$s"?', mark), F.lit("")
+    return lambda text: F.regexp_replace(text, tags, nothing)
 
 
 def _array_elements(text: Column, mark: Column) -> Column:
     # The parser reaches the mark as the second item only if the text before it is a single array.
-    followed = F.concat(F.lit("["), text, F.lit(',["'), mark, F.lit('"]]'))
+    followed = F.format_string('[%s,["%s"]]', text, mark)
     return let(
         F.from_json(followed, "array<array<string>>", _STRICT),
         lambda items: F.when((F.size(items) == 2) & (F.get(items, 1) == F.array(mark)), F.get(items, 0)),
