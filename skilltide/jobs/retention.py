@@ -6,6 +6,7 @@ delete for the rows to be gone. Exports, and the intermediate results of earlier
 folder, are the owner's to delete as well. Publish the layers again first, if they were published.
 
 Both jobs can be stopped anywhere and run again, and one that finds nothing to take out writes nothing.
+They first bring silver and gold up to date, for which they need the ``vocabulary`` that the lake is kept with.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def expire_postings(
     """Take the postings last fetched over ``keep_days`` before ``as_of`` out of bronze and silver, but not out of gold.
 
     Later merges revive such a posting from a newer copy and ignore any other. A posting without a fetch
-    time never expires. ``vocabulary`` is used only if silver lags behind bronze. Returns the folders to delete.
+    time never expires. Returns the folders to delete.
     """
     if keep_days < 0 or as_of.tzinfo is None:
         raise ValueError("Give a time with its zone, and no negative number of days.")
@@ -49,9 +50,9 @@ def expire_postings(
 def erase_company(lake: Lake, company: str, vocabulary: Vocabulary = Vocabulary()) -> list[str]:
     """Erase from the landed rows and all layers each row of ``company``, and each that shares an id with one.
 
-    Names are compared in lower case and without outer spaces. A posting goes even if the company was
-    edited out of it later, and an expired one goes if the landed rows still name it. A lake that was built
-    from raw files is refused, since those would keep the postings. Returns the folders to delete.
+    Names are compared in lower case and without outer spaces. Postings that have expired, or from which the
+    company was edited out, are found only if the lake keeps its landed rows. A lake that was built from
+    raw files is refused, since those would keep the postings. Returns the folders to delete.
     """
     if not company.strip(" "):
         raise ValueError("Name the company to erase.")
