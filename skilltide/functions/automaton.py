@@ -7,15 +7,26 @@ builds the automaton once, from the list that travels with the function.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ASCII_WORD = frozenset(string.ascii_letters + string.digits + "_")
-_NO_WIDE_WORD = r"[\x00-\x7F[^\p{L}\p{N}]]+"
+_NO_WIDE_WORD = r"[\x00-\x7F]++|[^\p{L}\p{N}]"
+
+
+class Search(NamedTuple):
+    """The arguments of one :func:`found_values`."""
+
+    phrases: Sequence[str]
+    values: Sequence[str]
+    whole_tokens: bool
 
 
 def found_values(text: Column, phrases: Sequence[str], values: Sequence[str], whole_tokens: bool) -> Column:
@@ -23,37 +34,54 @@ def found_values(text: Column, phrases: Sequence[str], values: Sequence[str], wh
 
     Of equal phrases the first counts. With ``whole_tokens`` no letter, number or underscore may touch a phrase.
     """
-    numbers = {phrase: number for number, phrase in reversed(list(enumerate(phrases)))}
+    return found_together(text, {"found": Search(phrases, values, whole_tokens)})["found"]
+
+
+def found_together(text: Column, searches: Mapping[str, Search]) -> Column:
+    """A struct with the :func:`found_values` of each search under its name, all from the same pass."""
+    # The values of all searches are numbered through. A phrase has those that count anywhere and those of a token.
+    names, values, spans, numbers = list(searches), [], [], {}
+    for phrases, own_values, whole_tokens in searches.values():
+        for phrase, number in {phrase: n for n, phrase in reversed(list(enumerate(phrases, len(values))))}.items():
+            numbers.setdefault(phrase, ([], [], len(phrase)))[bool(whole_tokens)].append(number)
+        spans.append((len(values), len(values) + len(own_values)))
+        values += own_values
 
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         automaton, listed = ahocorasick.Automaton(), pa.array(values, pa.string())
-        for phrase, number in numbers.items():
-            automaton.add_word(phrase, (number, len(phrase)))
+        for phrase, entry in numbers.items():
+            automaton.add_word(phrase, entry)
         automaton.make_automaton()
 
-        def hits(searched: str) -> Iterator[tuple[int, tuple[int, int]]]:
-            """The place of each occurrence's last character, and its phrase's number and length."""
+        def hits(searched: str) -> Iterator[tuple[int, tuple[list[int], list[int], int]]]:
+            """The place of each occurrence's last character, and its phrase's numbers and length."""
             if len(automaton):
                 yield from automaton.iter(searched)
             if "" in numbers:
-                yield from ((place, (numbers[""], 0)) for place in range(-1, len(searched)))
+                yield from ((place, numbers[""]) for place in range(-1, len(searched)))
 
         def found(searched: str, wide_word: str) -> set[int]:
-            if not whole_tokens:
-                return {number for _, (number, _) in hits(searched)}
-            padded, word = f" {searched} ", _ASCII_WORD.union(wide_word) if wide_word else _ASCII_WORD
-            return {
-                number
-                for last, (number, length) in hits(searched)
-                if padded[last + 2] not in word and padded[last + 1 - length] not in word
-            }
+            padded, word, seen = f" {searched} ", _ASCII_WORD.union(wide_word) if wide_word else _ASCII_WORD, set()
+            for last, (anywhere, as_token, length) in hits(searched):
+                seen.update(anywhere)
+                if as_token and padded[last + 2] not in word and padded[last + 1 - length] not in word:
+                    seen.update(as_token)
+            return seen
+
+        def within(chosen: pa.ListArray, first: int, end: int) -> pa.ListArray:
+            flat = chosen.values.to_numpy()
+            places = np.flatnonzero((flat >= first) & (flat < end))
+            offsets = pa.array(np.searchsorted(places, chosen.offsets.to_numpy()), pa.int32())
+            return pa.ListArray.from_arrays(offsets, listed.take(flat[places]))
 
         for texts, wide_words in batches:
             per_text = map(sorted, map(found, texts.to_pylist(), wide_words.to_pylist()))
             chosen = pa.array(per_text, pa.list_(pa.int32()))
-            yield pa.ListArray.from_arrays(chosen.offsets, listed.take(chosen.values))
+            yield pa.StructArray.from_arrays([within(chosen, *span) for span in spans], names)
 
-    text = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    text, wide_word = F.make_valid_utf8(F.coalesce(text, F.lit(""))), F.lit("")
     # Python and the JVM know different versions of Unicode, so the JVM names each text's word characters beyond ASCII.
-    wide_word = F.regexp_replace(text, _NO_WIDE_WORD, "") if whole_tokens else F.lit("")
-    return F.arrow_udf(search, "array<string>")(text, wide_word)
+    if any(each.whole_tokens for each in searches.values()):
+        wide_word = F.regexp_replace(text, _NO_WIDE_WORD, "")
+    lists = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in names])
+    return F.arrow_udf(search, lists)(text, wide_word)

@@ -67,7 +67,7 @@ def start_from_table(
     if missing := [name for name in NEEDED_COLUMNS[stage] if name not in rows.columns]:
         raise ValueError(f"The {stage} stage needs the columns {missing}, which {path} lacks.")
     if stage == "silver":
-        lake.silver.overwrite(enrich(rows, vocabulary))
+        lake.silver.overwrite(enrich(rows, vocabulary, one_pass=True))
         build_gold(lake)
     elif stage == "gold":
         lake.gold.overwrite(skill_trends(_with_week_as_date(rows)))

@@ -63,7 +63,7 @@ def build_bronze(lake: Lake, copies: DataFrame | None = None, late_text: bool =
 
 def build_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
     """Store every bronze posting with its skills, seniority, work mode and week."""
-    tagged = enrich(lake.bronze.read(), vocabulary)
+    tagged = enrich(lake.bronze.read(), vocabulary, one_pass=True)
     lake.silver.overwrite(tagged, basis=lake.bronze.latest().version, logic=vocabulary.digest())
 
 

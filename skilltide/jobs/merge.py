@@ -65,7 +65,7 @@ def merge_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
         build_silver(lake, vocabulary)
         lake.silver.compact_if_due()
     else:
-        tagged = enrich(difference.added, vocabulary)
+        tagged = enrich(difference.added, vocabulary, one_pass=True)
         lake.silver.upsert(tagged, lake.bronze.latest().version, vocabulary.digest(), delete=difference.deleted)
 
 

@@ -1,4 +1,4 @@
-"""What the silver layer adds to a posting. No shuffle and no Python: each row is tagged where it lies."""
+"""What the silver layer adds to a posting. No shuffle: each row is tagged where it lies."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.functions.automaton import Search, found_together
 from skilltide.functions.dates import posting_day, week_of
 from skilltide.functions.text import find_terms, first_label, search_text
-from skilltide.vocabulary import ATTRIBUTES, LabelRule, Vocabulary
+from skilltide.vocabulary import ATTRIBUTES, UNSPECIFIED, LabelRule, Vocabulary
 
 
 def with_text(postings: DataFrame) -> DataFrame:
@@ -36,12 +37,30 @@ def with_labels(postings: DataFrame, rules: Sequence[LabelRule], attributes: Seq
     return with_text(postings).withColumns(labels).drop("text")
 
 
-def enrich(postings: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
-    """Add ``skills``, ``seniority``, ``work_mode`` and ``ingest_week``, keeping every row and column."""
+def enrich(postings: DataFrame, vocabulary: Vocabulary = Vocabulary(), one_pass: bool = False) -> DataFrame:
+    """Add ``skills``, ``seniority``, ``work_mode`` and ``ingest_week``, keeping every row and column.
+
+    By default a text is searched once per term and rule, inside the JVM, and Spark skips the columns that are not
+    used. ``one_pass`` gives the same rows from a single search in Python workers, which pays when all are stored.
+    """
+    if one_pass:
+        return with_week(_with_skills_and_labels(postings, vocabulary))
     tagged = with_skills(postings, vocabulary.skills, vocabulary.whole_tokens)
     return with_week(with_labels(tagged, vocabulary.rules))
 
 
+def _with_skills_and_labels(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    terms = sorted(set(vocabulary.skills))
+    searches = {"skills": Search(terms, terms, vocabulary.whole_tokens)}
+    for attribute in ATTRIBUTES:
+        rules = [rule for rule in vocabulary.rules if rule.attribute == attribute]
+        searches[attribute] = Search([rule.phrase for rule in rules], [rule.label for rule in rules], True)
+    found = F.col("_found")
+    labels = {attribute: F.coalesce(F.get(found[attribute], 0), F.lit(UNSPECIFIED)) for attribute in ATTRIBUTES}
+    searched = with_text(postings).withColumn("_found", found_together(F.col("text"), searches))
+    return searched.withColumns({"skills": found["skills"], **labels}).drop("text", "_found")
+
+
 def dated(rows: DataFrame) -> DataFrame:
     """Drop rows without a week."""
     return rows.where(F.col("ingest_week").isNotNull())

@@ -43,6 +43,16 @@ def test_tagging_needs_no_shuffle(inputs):
     assert "Exchange" not in plan_of(enrich(inputs.read("raw_postings")))
 
 
+def test_silver_is_built_in_one_pass_over_each_text_and_not_one_per_term(lake, inputs, monkeypatch):
+    layers.build_bronze(lake, inputs.read("raw_postings"))
+    written = []
+    monkeypatch.setattr(lake.silver, "overwrite", lambda rows, **_: written.append(rows))
+    layers.build_silver(lake)
+    plan = plan_of(written[0])
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("(?i)contains|Exchange", plan)
+    assert_same_rows(written[0], enrich(lake.bronze.read()))
+
+
 def test_copies_are_thinned_before_the_shuffle_and_only_needed_columns_are_read(inputs):
     plan = plan_of(views.gold(inputs))
     assert re.search(r"Exchange hashpartitioning\(id[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan)

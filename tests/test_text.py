@@ -89,6 +89,18 @@ def test_a_large_vocabulary_gives_the_same_rows_as_a_small_one(spark, sample_dir
     assert enrich(postings, large).collect() == enrich(postings, small).collect()
 
 
+@pytest.mark.parametrize("whole_tokens", [False, True])
+def test_one_pass_tags_as_the_search_term_by_term_does(spark, whole_tokens):
+    texts = [*(case[0] for case in CASES), "leads go²", "misleading lead", "🚀lead é go", "remote\u0301 sr_"]
+    postings = frame(spark, [{"description": text, "date": "2026-01-07"} for text in texts], schemas.POSTING)
+    # One phrase is a skill, a rule of each attribute and a repeated rule.
+    shared = (LabelRule("work_mode", "led", "lead"), *DEFAULT_RULES, LabelRule("seniority", "never", "lead"))
+    for skills, rules in ((("lead", "go", *DEFAULT_SKILLS), shared), ((), ())):
+        vocabulary = Vocabulary(skills, rules, whole_tokens)
+        together, apart = enrich(postings, vocabulary, one_pass=True), enrich(postings, vocabulary)
+        assert (together.dtypes, together.collect()) == (apart.dtypes, apart.collect())
+
+
 def test_ten_thousand_terms_are_found_as_by_a_plain_search_but_in_one_pass(spark, sample_dir):
     texts = Inputs(spark, sample_dir).read("raw_postings").select(search_text().alias("text")).limit(300)
     rng, everything, terms = random.Random(0), " ".join(row.text for row in texts.collect()), set()
