@@ -22,6 +22,12 @@ from skilltide.operators.tagging import with_text
 from skilltide.scratch import save_and_reload
 
 _BEFORE, _AFTER, _TOGETHER = 0, 1, 2
+_CONTEXT = ["side", "neighbour"]
+
+# A task keeps a table of all that it sums, so the number of tasks follows the bytes of text and the skill-word pairs.
+TEXT_BYTES_PER_TASK, PAIRS_PER_TASK = 32 << 20, 500_000
+# At most so many of the skills' contexts are sent to every task.
+MAX_BROADCAST_CONTEXTS = 200_000
 
 
 def related_terms(postings: DataFrame, skills: Sequence[str], k: int = 10, min_uses: int = 5) -> DataFrame:
@@ -31,13 +37,14 @@ def related_terms(postings: DataFrame, skills: Sequence[str], k: int = 10, min_u
     totals = counts.groupBy(word).agg(
         F.sum(n).alias("total"), F.sum(F.when(F.col("side") == _BEFORE, n)).alias("n_uses")
     )
-    vectors = counts.join(save_and_reload(totals.where(F.col("n_uses") >= min_uses)), "word").select(
-        word, "n_uses", "side", "neighbour", F.sqrt(n / F.col("total")).alias("value")
+    frequent = save_and_reload(totals.where(F.col("n_uses") >= min_uses))
+    vectors = save_and_reload(
+        counts.join(frequent, "word").select(word, "n_uses", *_CONTEXT, F.sqrt(n / F.col("total")).alias("value"))
     )
     is_known = F.array_contains(string_array(skills), word)
-    targets = vectors.where(is_known).select(word.alias("skill"), "side", "neighbour", F.col("value").alias("pull"))
+    targets = vectors.where(is_known).select(word.alias("skill"), *_CONTEXT, F.col("value").alias("pull"))
     similar = (
-        vectors.join(save_and_reload(targets), ["side", "neighbour"])
+        _shared_contexts(vectors, targets, _n_tasks(vectors, frequent.count() * len(skills), PAIRS_PER_TASK))
         .where(word != F.col("skill"))
         .groupBy("skill", word, "n_uses")
         .agg(F.round(F.sum(F.col("value") * F.col("pull")), 6).alias("similarity"))
@@ -46,12 +53,38 @@ def related_terms(postings: DataFrame, skills: Sequence[str], k: int = 10, min_u
     return closest.select("skill", "rank", word.alias("term"), "similarity", "n_uses", is_known.alias("known"))
 
 
+def _shared_contexts(vectors: DataFrame, targets: DataFrame, n_tasks: int) -> DataFrame:
+    """``vectors`` joined with ``targets`` on their context, with all the rows of a word in one of ``n_tasks``.
+
+    The contexts that most words have make most of the rows. They are broadcast and joined after the
+    shuffle by word, so that those rows are summed where they arise. The others are joined before it.
+    """
+    n_words = F.col("n_words")
+    targets = save_and_reload(targets.join(vectors.groupBy(*_CONTEXT).agg(F.count("*").alias("n_words")), _CONTEXT))
+    first_left_out = targets.select(n_words).orderBy(n_words.desc()).offset(MAX_BROADCAST_CONTEXTS).first()
+    is_common = n_words > (first_left_out.n_words if first_left_out else 0)
+    common = targets.where(is_common).select(*_CONTEXT, F.struct("skill", "pull").alias("common"))
+    rows = vectors.withColumn("rare", F.lit(None).cast(common.schema["common"].dataType))
+    if first_left_out:
+        rare = targets.where(~is_common).select(*_CONTEXT, F.struct("skill", "pull").alias("rare"))
+        rows = rows.unionByName(vectors.join(rare, _CONTEXT).drop(*_CONTEXT), allowMissingColumns=True)
+    joined = rows.repartition(n_tasks, "word").join(F.broadcast(common), _CONTEXT, "left")
+    target = {name: F.coalesce(f"common.{name}", f"rare.{name}") for name in ("skill", "pull")}
+    return joined.withColumns(target).where(F.col("skill").isNotNull())
+
+
+def _n_tasks(rows: DataFrame, amount: int, per_task: int) -> int:
+    return max(1 + amount // per_task, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _context_counts(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     """``(word, side, neighbour, n)``. The edge of a text counts as an empty neighbour."""
     # A term such as ci/cd would be cut in two unless it is asked for by name.
     compound = [f"{re.escape(term)}(?!{WORD_CHARACTER})" for term in skills if re.search(r"\w[^\w.+#]+\w", term)]
     tokens = words(without_markup(F.col("text")), "|".join([*compound, TOKEN]))
-    texts = with_text(postings).select(tokens.alias("tokens"))
+    stored = save_and_reload(with_text(postings).select("text", F.monotonically_increasing_id().alias("number")))
+    n_bytes = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = stored.repartition(_n_tasks(stored, n_bytes, TEXT_BYTES_PER_TASK), "number").select(tokens.alias("tokens"))
     uses = texts.withColumn("skills", F.array_intersect("tokens", string_array(skills))).select(
         "*", F.posexplode_outer("tokens").alias("place", "word")
     )

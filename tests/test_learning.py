@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import re
+from collections import Counter, defaultdict
 from statistics import mean, median
 
 import numpy as np
@@ -15,7 +18,7 @@ from skilltide.learning import forecast, labels, pay, related, roles, skills
 from skilltide.plans import views
 from skilltide.plans.models import queries
 from skilltide.sources.inputs import Inputs
-from tests.support import ask, assert_same_rows, connect, day, frame, utc
+from tests.support import ask, assert_same_rows, connect, day, frame, plan_of, utc
 
 LATEST_REVIEWS = """
     SELECT * FROM posting_reviews
@@ -230,6 +233,40 @@ def test_words_used_alike_are_related(spark):
     assert_same_rows(found, [("kubernetes", 1, "k8s", 1.0, 5, False), ("ci/cd", 1, "jenkins", 1.0, 5, False)])
 
 
+def _random_texts(n_words: int) -> list[list[str]]:
+    rng, vocabulary = random.Random(0), ["go", "sql", "vue", *(f"w{number}" for number in range(n_words))]
+    return [rng.choices(vocabulary, [1 / (1 + place) for place in range(len(vocabulary))], k=8) for _ in range(150)]
+
+
+def test_a_skill_and_a_word_are_summed_in_one_task_only(spark):
+    postings, _ = _examples(spark, [(" ".join(text), None) for text in _random_texts(30)])
+    plan = plan_of(related.related_terms(postings, ["go", "sql"]))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["skill", "word"]
+    assert not re.search(r"Exchange hashpartitioning\(skill#\d+, word", plan)
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 25, 10_000])
+def test_similarities_are_exact_however_the_work_is_divided(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(related, "MAX_BROADCAST_CONTEXTS", n_broadcast)
+    monkeypatch.setattr(related, "TEXT_BYTES_PER_TASK", 300)
+    monkeypatch.setattr(related, "PAIRS_PER_TASK", 5)
+    texts, known, contexts = _random_texts(30), ["go", "sql", "vue"], defaultdict(Counter)
+    for text in texts:
+        for before, word, after in zip(["", *text], text, [*text[1:], ""]):
+            together = [("with", skill) for skill in known if skill in text and skill != word]
+            contexts[word].update([("before", before), ("after", after), *together])
+
+    def similarity(one: Counter, other: Counter) -> float:
+        return sum(math.sqrt(n * other[context] / one.total() / other.total()) for context, n in one.items())
+
+    postings, _ = _examples(spark, [(" ".join(text), None) for text in texts])
+    found = related.related_terms(postings, known, k=100, min_uses=1)
+    expected = [(a, b, similarity(contexts[a], contexts[b])) for a in known for b in contexts if a != b]
+    assert_same_rows(found.select("skill", "term", "similarity"), expected, tolerance=1e-5)
+    n_tasks = re.search(r"Exchange hashpartitioning\(word#\d+, (\d+)\), REPARTITION", plan_of(found))[1]
+    assert int(n_tasks) > len(known) * len(contexts) / 5
+
+
 def test_related_terms_recover_aliases_that_they_were_never_told(spark, data_root):
     found = {row[:3:2] for row in queries.related_terms(spark, str(data_root / "sf0.1")).collect()}
     aliases = {("kubernetes", "k8s"), ("go", "golang"), ("postgresql", "postgres"), ("node.js", "nodejs")}
