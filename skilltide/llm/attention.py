@@ -9,6 +9,7 @@ two steps, first the class's group and then its place in that group, so that n *
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,16 +22,20 @@ WINDOW, STRIDE = 32, 24
 OVERLAP = WINDOW - STRIDE
 # The input that stands before the first token of a text, and the target beyond its last.
 BEGIN, NO_TARGET = 0, -1
-# Windows per batch: few enough for the activations to stay in the processor's cache. Training starts with
-# smaller batches, which learn faster, and adds a window every few steps, which damps the noise as it converges.
+# Windows per batch. Training starts with smaller batches, which learn faster, and adds a window every few steps,
+# which damps the noise as it converges.
 BATCH_WINDOWS, FIRST_BATCH_WINDOWS, STEPS_PER_WINDOW = 320, 48, 3
+# Attention goes through a batch in blocks of at most this many windows, whose arrays stay in the core's own cache.
+BLOCK_WINDOWS = 64
 
 # A softmax does not search each row for its maximum. Scores beyond this limit are clipped instead.
 _LIMIT = 40
 # By the token that attends and the input that is attended to.
 _DISTANCE = OVERLAP + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
+_IS_EARLIER, _BIAS_PLACES = _DISTANCE >= 0, _DISTANCE.clip(0).ravel()
 # The integer nearest to slope * x + offset has the bits of a float32 within 3% of exp(x) (Schraudolph, 1999).
 _EXP_SLOPE, _EXP_OFFSET = 2**23 / math.log(2), 2**23 * (127 - 0.0437)
+_CACHE_LINE_BYTES = 64
 
 
 class Network(NamedTuple):
@@ -77,15 +82,28 @@ def windows(inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray) -> tup
     n_windows = -(-sizes // STRIDE)
     # One spare stride after each text holds the next one's opening context.
     slots = offsets_of(n_windows + 1)
-    places = ranges(slots[:-1] * STRIDE, sizes)
+    runs = np.stack([sizes, (n_windows + 1) * STRIDE - sizes], axis=1).ravel()
+    is_token = np.tile([True, False], len(sizes)).repeat(runs)
     padded_inputs = np.full(slots[-1] * STRIDE + WINDOW, BEGIN, inputs.dtype)
     padded_targets = np.full(slots[-1] * STRIDE, NO_TARGET, targets.dtype)
-    padded_inputs[OVERLAP + 1 :][places], padded_targets[places] = inputs, targets
+    padded_inputs[OVERLAP + 1 :][: len(is_token)][is_token], padded_targets[is_token] = inputs, targets
     used = ranges(slots[:-1], n_windows)
     seen = sliding_window_view(padded_inputs, WINDOW)[::STRIDE][used]
     return seen, padded_targets.reshape(-1, STRIDE)[used], offsets_of(n_windows)
 
 
+class _Block(NamedTuple):
+    """The work arrays of one block of windows. ``columns`` holds the keys transposed."""
+
+    keys: np.ndarray
+    columns: np.ndarray
+    queries: np.ndarray
+    scores: np.ndarray
+    d_keys: np.ndarray
+    d_context: np.ndarray
+    term: np.ndarray
+
+
 class _Pass:
     """The activations of one batch of windows after another, in arrays that are allocated once.
 
@@ -98,89 +116,124 @@ class _Pass:
     def __init__(self, network: Network) -> None:
         self.network, self.side, self.width = network, len(network.to_group), len(network.query)
         self._arrays: dict[str, np.ndarray] = {}
+        self._blocks: dict[int, _Block] = {}
         self._ones = np.ones(max(WINDOW, self.width), network.query.dtype)
+        self._pair = np.result_type(network.query, np.complex64)
+        self._pair_places = np.arange(network.embeddings.size // 2).reshape(len(network.embeddings), -1)
+        # For each class, the rows of its group and of its member among the logits.
+        group, member = np.divmod(np.arange(self.side**2), self.side)
+        self._logit_rows = np.stack([group, self.side + member])
 
     def forward(self, seen: np.ndarray, targets: np.ndarray) -> None:
         embeddings, width = self.network.embeddings, self.width
         self.seen, self.current = seen.astype(np.intp), seen[:, OVERLAP:].astype(np.intp)
-        self._sort_by_group(targets.ravel())
-        self.keys = self._taken("keys", embeddings, self.seen)
-        self.attention = self._attend()
-        self.scale = 1 / (self.attention.reshape(-1, WINDOW) @ self._ones[:WINDOW])[:, None]
+        self.queries, distance_weights = embeddings @ self.network.query, _distance_weights(self.network)
+        self.scale = self._array("scale", len(seen), STRIDE, 1)
 
         # With the contexts right after the embeddings, one lookup both sorts the tokens and joins their two halves.
         halves = self._array("halves", len(embeddings) + self.current.size, width)
-        halves[: len(embeddings)], self.context = embeddings, halves[len(embeddings) :]
-        np.matmul(self.attention, self.keys, out=self.context.reshape(-1, STRIDE, width))
-        self.context *= self.scale
-        both = np.stack([self.current.take(self.order), self.order + len(embeddings)], axis=1)
-        self.hidden = self._taken("hidden", halves, both).reshape(-1, 2 * width)
-        self._predict()
+        halves[: len(embeddings)], self.context = embeddings, halves[len(embeddings) :].reshape(-1, STRIDE, width)
+        for part, block in self._in_blocks():
+            scores = np.matmul(block.queries, block.columns, out=block.scores)
+            if self.unit != 1:
+                scores *= self.unit
+            attention, scale = self._exp(scores, self._attention(part, block)), self.scale[part]
+            attention *= distance_weights
+            np.divide(1, attention.reshape(-1, WINDOW) @ self._ones[:WINDOW], out=scale.ravel())
+            context = np.matmul(attention, block.keys, out=self.context[part])
+            context *= scale
+
+        self._sort_by_group(targets.ravel())
+        both = np.empty((len(self.order), 2), np.intp)
+        both[:, 0] = self.current.take(self.order)
+        np.add(self.order, len(embeddings), out=both[:, 1])
+        self._predict(halves, both)
 
     def gradient(self) -> Network:
         """Of the last batch's negative log-likelihood. It uses the activations up."""
-        network, width, by_window = self.network, self.width, (len(self.seen), STRIDE, self.width)
+        network, width = self.network, self.width
         d_outputs, d_halves = self._through_outputs()
         # The last two rows of ``d_halves`` are 0, for the inputs without a target.
-        rows = np.full(self.seen.shape, 2 * len(self.order))
-        rows.ravel()[self.order + OVERLAP * (self.order // STRIDE + 1)] = np.arange(0, 2 * len(self.order), 2)
-        d_keys = self._taken("d_keys", d_halves, rows)
-        d_context = self._taken("d_context", d_halves[1:], rows[:, OVERLAP:]).reshape(-1, width)
-
-        d_context *= self.scale
-        self.context *= d_context
-        mean_slopes, d_context = self.context @ self._ones[:width], d_context.reshape(by_window)
-        d_scores = np.matmul(d_context, self.keys.mT, out=self._array("scores", *self.attention.shape))
-        d_scores -= mean_slopes.reshape(-1, STRIDE, 1)
-        d_scores *= self.attention
-        by_place = np.ones(len(d_scores), d_scores.dtype) @ d_scores.reshape(len(d_scores), -1)
-
-        term = self._array("hidden", *self.keys.shape)
-        d_keys += np.matmul(self.attention.mT, d_context, out=term)
-        d_keys += np.matmul(d_scores.mT, self.queries, out=term)
-        d_queries = self._summed_by_input(np.matmul(d_scores, self.keys, out=d_context), self.current)
+        own_rows, rows = (np.full(inputs.shape, 2 * len(self.order)) for inputs in (self.current, self.seen))
+        own_rows.ravel()[self.order] = np.arange(0, 2 * len(self.order), 2)
+        rows[:, OVERLAP:] = own_rows
+
+        d_embeddings, d_queries = np.zeros((2, *network.embeddings.shape), d_halves.dtype)
+        for part, block in self._in_blocks():
+            attention = self._attention(part, block)
+            d_context = d_halves[1:].take(own_rows[part], 0, block.d_context, "wrap")
+            d_keys = d_halves.take(rows[part], 0, block.d_keys, "wrap")
+            d_context *= self.scale[part]
+            products = np.multiply(self.context[part], d_context, out=self.context[part])
+            slopes = np.matmul(d_context, block.columns, out=block.scores)
+            slopes -= (products.reshape(-1, width) @ self._ones[:width]).reshape(-1, STRIDE, 1)
+            d_keys += np.matmul(attention.mT, d_context, out=block.term)
+            d_scores = np.multiply(attention, slopes, out=attention)
+            d_keys += np.matmul(d_scores.mT, block.queries, out=block.term)
+            self._add_by_input(d_queries, np.matmul(d_scores, block.keys, out=d_context), self.current[part])
+            self._add_by_input(d_embeddings, d_keys, self.seen[part])
+
+        d_scores = self._array("attention", len(self.seen), STRIDE * WINDOW)
+        by_place = np.ones(len(d_scores), d_scores.dtype) @ d_scores
         return Network(
-            self._summed_by_input(d_keys, self.seen) + d_queries @ network.query.T,
+            d_embeddings + d_queries @ network.query.T,
             network.embeddings.T @ d_queries,
-            np.bincount(_DISTANCE.clip(0).ravel(), by_place, WINDOW).astype(by_place.dtype),
+            np.bincount(_BIAS_PLACES, by_place, WINDOW).astype(by_place.dtype),
             d_outputs[:, : self.side].sum(axis=0),
             d_outputs[:, self.side :],
         )
 
+    def _in_blocks(self) -> Iterator[tuple[slice, _Block]]:
+        """The batch in even parts, each with its keys and queries, which are quicker to look up again than to keep."""
+        n_blocks = -(-len(self.seen) // BLOCK_WINDOWS)
+        for first, end in pairwise(number * len(self.seen) // n_blocks for number in range(n_blocks + 1)):
+            part, block = slice(first, end), self._block(end - first)
+            # In its default mode, take would fill a copy first.
+            self.network.embeddings.take(self.seen[part], 0, block.keys, "wrap")
+            self.queries.take(self.current[part], 0, block.queries, "wrap")
+            # Small products are much faster when their right factor is not a transposed view.
+            np.copyto(block.columns, block.keys.mT)
+            yield part, block
+
+    def _block(self, size: int) -> _Block:
+        if size not in self._blocks:
+            seen, own = (WINDOW, self.width), (STRIDE, self.width)
+            shapes = zip(_Block._fields, (seen, seen[::-1], own, (STRIDE, WINDOW), seen, own, seen))
+            self._blocks[size] = _Block(*(self._array(name, BLOCK_WINDOWS, *shape)[:size] for name, shape in shapes))
+        return self._blocks[size]
+
+    def _attention(self, part: slice, block: _Block) -> np.ndarray:
+        """Where the weights of a block's attention are kept."""
+        return self._array("attention", len(self.seen), STRIDE, WINDOW)[part]
+
     def _sort_by_group(self, wanted: np.ndarray) -> None:
-        order = np.argsort(wanted, kind="stable")
-        edges = np.searchsorted(wanted := wanted.take(order), np.arange(self.side + 1) * self.side)
-        self.order, wanted = order[edges[0] :], wanted[edges[0] :]
-        self.groups = [slice(first, end) for first, end in pairwise((edges - edges[0]).tolist())]
-        group = wanted // self.side
-        rows = np.stack([group, wanted - (group - 1) * self.side]).astype(np.int32)
+        order = wanted.argsort(kind="stable")
+        wanted = wanted.take(order)
+        edges = wanted.searchsorted(np.arange(self.side**2 + 1, dtype=wanted.dtype))
+        self.order = order[edges[0] :]
+        self.groups = [slice(first, end) for first, end in pairwise((edges[:: self.side] - edges[0]).tolist())]
         # Where each token's group and member lie in the flattened odds.
-        self.places = (rows * len(wanted) + np.arange(len(wanted), dtype=np.int32)).astype(np.intp)
+        self.places = (self._logit_rows * len(self.order)).repeat(edges[1:] - edges[:-1], axis=1)
+        self.places += np.arange(len(self.order))
 
-    def _attend(self) -> np.ndarray:
-        network = self.network
-        self.queries = self._taken("queries", network.embeddings @ network.query, self.current)
-        scores = np.matmul(self.queries, self.keys.mT, out=self._array("scores", len(self.seen), STRIDE, WINDOW))
-        scores *= self.unit
-        attention = self._exp("attention", scores)
-        attention *= _distance_weights(network)
-        return attention
-
-    def _predict(self) -> None:
+    def _predict(self, halves: np.ndarray, both: np.ndarray) -> None:
         network = self.network
         self.outputs = np.concatenate([network.to_group[None].repeat(self.side, 0), network.to_member], axis=1)
-        logits = self._array("scores", 2 * self.side, len(self.order))
+        hidden = self._array("hidden", len(both) + 1, 2, self.width)
+        self.hidden, logits = hidden.reshape(-1, 2 * self.width), self._array("logits", 2 * self.side, len(both))
         for weights, group in zip(self.outputs * self.unit, self.groups):
+            halves.take(both[group], 0, hidden[group], "wrap")
             own = np.matmul(weights[:, :-1], self.hidden[group].T, out=logits[:, group])
             own += weights[:, -1:]
-        self.odds = self._exp("odds", logits).reshape(2, self.side, -1)
+        self.odds = self._exp(logits, self._array("odds", *logits.shape)).reshape(2, self.side, -1)
         self.totals = self.odds.sum(axis=1)
 
     def _through_outputs(self) -> tuple[np.ndarray, np.ndarray]:
         self.odds *= (1 / self.totals)[:, None]
         d_logits, d_outputs = self.odds.reshape(2 * self.side, -1), np.empty_like(self.outputs)
         d_logits.ravel()[self.places] -= 1
-        d_hidden = self._array("scores", len(self.order) + 1, 2 * self.width)
+        # Each group's slopes take the place of its hidden values, after which there is one spare row.
+        d_hidden = self.hidden
         d_hidden[-1] = 0
         ones = np.ones(len(self.order), d_logits.dtype)
         for weights, d_weights, group in zip(self.outputs, d_outputs, self.groups):
@@ -190,31 +243,24 @@ class _Pass:
             np.matmul(own.T, weights[:, :-1], out=d_hidden[group])
         return d_outputs, d_hidden.reshape(-1, self.width)
 
-    def _exp(self, name: str, scores: np.ndarray) -> np.ndarray:
-        return np.exp(self._clipped(scores), out=self._array(name, *scores.shape))
+    def _exp(self, scores: np.ndarray, out: np.ndarray) -> np.ndarray:
+        return np.exp(self._clipped(scores), out=out)
 
     def _clipped(self, scores: np.ndarray) -> np.ndarray:
         limit = _LIMIT * self.unit
         return scores if -limit < scores.min() and scores.max() < limit else scores.clip(-limit, limit, out=scores)
 
-    def _summed_by_input(self, rows: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    def _add_by_input(self, sums: np.ndarray, rows: np.ndarray, inputs: np.ndarray) -> None:
         """The width is even, so two columns can be added at a time, as one complex number."""
-        pairs = rows.view(np.result_type(rows, np.complex64))
-        sums = np.zeros((len(self.network.embeddings), pairs.shape[-1]), pairs.dtype)
-        places = self._taken("places", np.arange(sums.size).reshape(sums.shape), inputs)
-        np.add.at(sums.ravel(), places.ravel(), pairs.ravel())
-        return sums.view(rows.dtype)
-
-    def _taken(self, name: str, table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        # In its default mode, take would fill a copy first.
-        out = self._array(name, *rows.shape, *table.shape[1:], dtype=table.dtype)
-        return table.take(rows, axis=0, out=out, mode="wrap")
+        places = self._array("places", inputs.size, self.width // 2, dtype=np.intp)
+        self._pair_places.take(inputs.ravel(), 0, places, "wrap")
+        np.add.at(sums.ravel().view(self._pair), places.ravel(), rows.ravel().view(self._pair))
 
     def _array(self, name: str, *shape: int, dtype: np.dtype | None = None) -> np.ndarray:
         """An array of any content, in the same memory as the last one of that ``name``."""
         size = math.prod(shape)
         if name not in self._arrays or len(self._arrays[name]) < size:
-            self._arrays[name] = np.empty(size, dtype or self._ones.dtype)
+            self._arrays[name] = _aligned(size, np.dtype(dtype or self._ones.dtype))
         return self._arrays[name][:size].reshape(shape)
 
 
@@ -223,36 +269,33 @@ class _TrainingPass(_Pass):
 
     unit = _EXP_SLOPE
 
-    def _exp(self, name: str, scores: np.ndarray) -> np.ndarray:
-        scores, result = self._clipped(scores), self._array(name, *scores.shape)
+    def _exp(self, scores: np.ndarray, out: np.ndarray) -> np.ndarray:
+        scores = self._clipped(scores)
         scores += _EXP_OFFSET
-        np.copyto(result.view(np.int32), scores, casting="unsafe")
-        return result
+        np.copyto(out.view(np.int32), scores, casting="unsafe")
+        return out
 
 
 class _ScoringPass(_Pass):
-    """Exact. There are few distinct inputs, so the exponential of each key's score for each query is looked up."""
-
-    def __init__(self, network: Network) -> None:
-        super().__init__(network)
-        self.affinities = np.exp(self._clipped(network.embeddings @ network.query @ network.embeddings.T))
-        self.distance_weights = _distance_weights(network)
+    """Exact. No gradient follows, so a block's attention is not kept."""
 
     def log_likelihoods(self) -> np.ndarray:
         chances = np.maximum((self.odds.take(self.places) / self.totals).prod(axis=0), np.finfo(self.odds.dtype).tiny)
         return np.bincount(self.order // STRIDE, np.log(chances), len(self.seen))
 
-    def _attend(self) -> np.ndarray:
-        places = self._array("places", len(self.seen), STRIDE, WINDOW, dtype=np.intp)
-        np.add((self.current * len(self.affinities))[:, :, None], self.seen[:, None], out=places)
-        attention = self._taken("attention", self.affinities.ravel(), places)
-        attention *= self.distance_weights
-        return attention
+    def _attention(self, part: slice, block: _Block) -> np.ndarray:
+        return block.scores
+
+
+def _aligned(size: int, dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts at a cache line, so that its vectors are not loaded from two."""
+    memory = np.empty(size * dtype.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][: size * dtype.itemsize].view(dtype)
 
 
 def _distance_weights(network: Network) -> np.ndarray:
     """The causal mask and the bias per distance, as one factor."""
-    return np.exp(network.distance_bias)[_DISTANCE] * (_DISTANCE >= 0)
+    return np.exp(network.distance_bias)[_DISTANCE] * _IS_EARLIER
 
 
 def log_likelihoods(network: Network, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -268,7 +311,7 @@ def gradient(network: Network, seen: np.ndarray, targets: np.ndarray) -> Network
 
 
 class Scorer:
-    """:func:`log_likelihoods` of one ``network``, with its tables and arrays kept from call to call."""
+    """:func:`log_likelihoods` of one ``network``, with its arrays kept from call to call."""
 
     def __init__(self, network: Network) -> None:
         self._pass = _ScoringPass(network)

@@ -8,7 +8,7 @@ its share of the corpus counts. The product is a proper distribution over the wh
 Each text is spelled once and its ids are stored. Training reads every training token once, in a few
 rounds. In each round every task improves the current network on its own texts, and the results are
 averaged. Only the network, whose size is fixed, and the counts of the commonest words are ever
-collected; all other word counts stay in a table.
+collected; all other word counts stay in a table. The commonest words are spelled once for all tasks.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ from skilltide.llm import attention
 from skilltide.llm.bpe import default_path, load_vocabulary
 from skilltide.llm.steps import stored
 from skilltide.llm.texts import (
+    ShortWords,
     clean_text,
     lists,
     offsets_of,
     owners,
-    ranges,
     slices,
     split_words,
     strings,
@@ -45,10 +45,10 @@ from skilltide.llm.texts import (
 N_OWN_EMBEDDINGS, N_CLASSES = 512, 81
 # Each round's share of the training texts, in sixteenths, and its learning rate.
 ROUNDS = ((1, 0.02), (3, 0.01), (12, 0.004))
-# The counts of at most this many words, of at most this many bytes each, are sent to every task.
+# The counts and ids of at most this many words, of at most this many bytes each, are sent to every task.
 N_COMMON_WORDS, COMMON_WORD_BYTES = 1 << 18, 48
 
-# Within so much text each distinct word is counted, spelled or looked up once.
+# Within so much text each distinct word is counted once, and spelled once unless it is a common one.
 _SLICE_BYTES = 32 << 20
 _SPELLED = (
     "struct<n_words: long, n_common: long, log_counts: double, rare: array<string>, log_shares: double, inputs: binary>"
@@ -74,17 +74,6 @@ class Subwords:
         ids = encoding.encode_to_numpy(spaced.tobytes().decode(), disallowed_special=()).astype(np.int32)
         return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
-    def of_texts(self, words: pa.ChunkedArray, bounds: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each chunk of :func:`_distinct_words`, its texts' ids, each closed by the end, and their offsets."""
-        ids, offsets = self.of_words(words.chunk(0).dictionary)
-        n_ids = np.diff(offsets)
-        for chunk, own_bounds in zip(words.chunks, bounds):
-            chosen = chunk.indices.to_numpy()
-            sizes = n_ids.take(chosen)
-            ends = offsets_of(sizes)[own_bounds]
-            spelled = ids.take(ranges(offsets.take(chosen), sizes))
-            yield np.insert(spelled, ends[1:], self.end), ends + np.arange(len(ends))
-
 
 class SubwordModel(NamedTuple):
     """By id: its input to the network, its class, and the log of its share within that class."""
@@ -95,6 +84,11 @@ class SubwordModel(NamedTuple):
     log_shares: np.ndarray
     network: attention.Network
 
+    def spellings(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """For each run of ``ids``, none of them empty, the bytes of its inputs and the sum of its log shares."""
+        inputs = strings(self.inputs.take(ids).view(np.uint8), offsets * self.inputs.itemsize).view(pa.binary())
+        return inputs, np.add.reduceat(self.log_shares.take(ids), offsets[:-1])
+
     def windows(self, spelled: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows of texts that are given as the bytes of their inputs. An input implies its class."""
         data, offsets = utf8(spelled)
@@ -103,6 +97,19 @@ class SubwordModel(NamedTuple):
         return attention.windows(inputs, class_of_input.take(inputs), offsets // inputs.itemsize)
 
 
+class _CommonWords:
+    """The commonest words, by falling count, spelled once for all tasks."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray, model: SubwordModel) -> None:
+        self.words, self.log_counts = words, np.log10(counts + 0.5)
+        # A copy spells them, so that its encoder is not sent along to the tasks.
+        self.inputs, self.log_shares = model.spellings(*Subwords(model.subwords.tokens).of_words(words))
+
+    @cached_property
+    def lookup(self) -> ShortWords:
+        return ShortWords(self.words)
+
+
 class LanguageModel(NamedTuple):
     """The trained model, and the table of ``(word, count)`` with its totals; those count the ends as tokens."""
 
@@ -163,13 +170,22 @@ def _spelled(texts: DataFrame, counted: LanguageModel) -> DataFrame:
 
     ``part`` deals the training texts out to the rounds.
     """
-    short_words = counted.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = short_words.orderBy(F.desc("count"), "word").limit(N_COMMON_WORDS).toArrow()
-    model, words, counts = counted.model, common["word"].combine_chunks(), common["count"].to_numpy()
-    spelled = text_udf(lambda some: _spell(some, model, words, counts), _SPELLED, _SLICE_BYTES)("text")
+    model, common = counted.model, _common_words(counted)
+    spelled = text_udf(lambda some: _spell(some, model, common), _SPELLED, _SLICE_BYTES)("text")
     part = F.when(F.col("is_training"), F.pmod(F.xxhash64("inputs"), F.lit(sum(share for share, _ in ROUNDS))))
     rows = texts.select("doc_id", "is_training", spelled.alias("spelled")).select("doc_id", "is_training", "spelled.*")
-    return stored(rows.withColumns({"part": part, "row": F.monotonically_increasing_id()}))
+    # The table is read five times, and the lowest level unpacks much faster.
+    return stored(rows.withColumns({"part": part, "row": F.monotonically_increasing_id()}), zstd_level=1)
+
+
+def _common_words(counted: LanguageModel) -> _CommonWords:
+    """Each task's best words meet in one sort, so those below the least count that is needed are left out first."""
+    short_words = counted.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    by_count = short_words.groupBy("count").agg(F.count("*").alias("n_words")).orderBy(F.desc("count"))
+    counts, n_words = (column.to_numpy() for column in by_count.limit(N_COMMON_WORDS).toArrow().columns)
+    least = int(counts[np.cumsum(n_words) >= N_COMMON_WORDS].max(initial=0))
+    common = short_words.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(N_COMMON_WORDS).toArrow()
+    return _CommonWords(common["word"].combine_chunks(), common["count"].to_numpy(), counted.model)
 
 
 def _scores(spelled: DataFrame, fitted: LanguageModel) -> DataFrame:
@@ -262,35 +278,45 @@ def _after_round(model: SubwordModel, texts: DataFrame, rate: float) -> SubwordM
     return model._replace(network=model.network.shaped((sums[:-1] / sums[-1]).astype(np.float32)))
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
-    """The words of small slices of ``texts``, as chunks with one dictionary, and each chunk's bounds between texts."""
-    arrays, bounds = [], []
+def _numbered_words(texts: pa.Array, common: _CommonWords) -> tuple[list[tuple[np.ndarray, np.ndarray]], pa.Array]:
+    """For small slices of ``texts``, their words as numbers and the bounds between texts; and the other words.
+
+    A number is a place among the common words followed by those others, of which each is listed once.
+    """
+    parts, missed = [], []
     for part in slices(texts):
         words = split_words(texts[part], lower=True)
-        arrays.append(words.array())
-        bounds.append(words.bounds)
-    encoded = pc.dictionary_encode(pa.concat_arrays(arrays))
-    edges = offsets_of([len(array) for array in arrays])
-    return pa.chunked_array([encoded[start:end] for start, end in zip(edges, edges[1:])]), bounds
-
-
-def _spell(texts: pa.Array, model: SubwordModel, common_words: pa.Array, common_counts: np.ndarray) -> pa.Array:
-    words, all_bounds = _distinct_words(texts)
-    place = pc.index_in(words.chunk(0).dictionary, common_words).fill_null(-1).to_numpy()
-    # A common word's count is at least 1, so only a rare one has the logarithm 0 here.
-    log_counts, results = np.append(np.log10(common_counts + 0.5), 0)[place], []
-    for chunk, bounds, (ids, offsets) in zip(words.chunks, all_bounds, model.subwords.of_texts(words, all_bounds)):
-        logs = log_counts.take(chunk.indices.to_numpy())
-        rare = np.flatnonzero(logs == 0)
+        numbers = common.lookup.places(words)
+        parts.append((numbers, words.bounds))
+        missed.append(words.chosen(np.flatnonzero(numbers < 0)))
+    encoded = pc.dictionary_encode(pa.concat_arrays(missed))
+    places = pc.index_in(encoded.dictionary, common.words).fill_null(-1).to_numpy()
+    is_other = places < 0
+    places = np.where(is_other, len(common.words) + np.cumsum(is_other) - 1, places).take(encoded.indices.to_numpy())
+    for (numbers, _), own in zip(parts, np.split(places, offsets_of([len(some) for some in missed])[1:-1])):
+        numbers[numbers < 0] = own
+    return parts, encoded.dictionary.filter(is_other)
+
+
+def _spell(texts: pa.Array, model: SubwordModel, common: _CommonWords) -> pa.Array:
+    parts, others = _numbered_words(texts, common)
+    ids, offsets = model.subwords.of_words(others)
+    # The end of a text is spelled like one more word, the last.
+    inputs, log_shares = model.spellings(np.append(ids, model.subwords.end), np.append(offsets, len(ids) + 1))
+    inputs, log_shares = pa.concat_arrays([common.inputs, inputs]), np.append(common.log_shares, log_shares)
+    log_counts, results = np.pad(common.log_counts, (0, len(others) + 1)), []
+    for numbers, bounds in parts:
+        rare = np.flatnonzero(numbers >= len(common.words))
         rare_bounds = np.searchsorted(rare, bounds)
-        inputs = model.inputs.take(ids)
+        tokens, edges = np.insert(numbers, bounds[1:], len(inputs) - 1).astype(np.intp), bounds + np.arange(len(bounds))
+        data, offsets = utf8(inputs.take(tokens))
         fields = {
             "n_words": np.diff(bounds),
             "n_common": np.diff(bounds - rare_bounds),
-            "log_counts": np.bincount(owners(bounds), logs, len(bounds) - 1).astype(np.float64),
-            "rare": lists(chunk.take(rare).dictionary_decode(), rare_bounds),
-            "log_shares": np.add.reduceat(model.log_shares.take(ids), offsets[:-1]),
-            "inputs": strings(inputs.view(np.uint8), offsets * inputs.itemsize).view(pa.binary()),
+            "log_counts": np.add.reduceat(log_counts.take(tokens), edges[:-1]),
+            "rare": lists(others.take(numbers[rare] - len(common.words)), rare_bounds),
+            "log_shares": np.add.reduceat(log_shares.take(tokens), edges[:-1]),
+            "inputs": strings(data, offsets[edges]).view(pa.binary()),
         }
         results.append(pa.record_batch(fields).to_struct_array())
     return pa.concat_arrays(results)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from skilltide.scratch import new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, zstd_level: int | None = None) -> DataFrame:
     """Write ``rows`` to the cluster's shared folder and read them back, so that they outlive any executor.
 
     The shuffle files behind them are not needed again, and Spark is asked to release them at once.
@@ -23,7 +24,8 @@ def stored(rows: DataFrame) -> DataFrame:
     path, before = new_folder(spark, "step"), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
-        rows.write.parquet(path, compression="zstd")
+        options = {} if zstd_level is None else {_ZSTD_LEVEL: zstd_level}
+        rows.write.options(**options).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -19,6 +19,11 @@ SLICE_BYTES = 1 << 20
 
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 _TO_LOWER = bytes.maketrans(_UPPER, _LOWER)
+# A short word fits two 64-bit numbers. By length, the bits that it has in them; the last row is for longer words.
+_KEY_BYTES = 16
+_KEY_MASKS = (np.tri(_KEY_BYTES + 2, _KEY_BYTES, -1, np.uint8) * np.uint8(0xFF)).view(np.uint64)
+_KEY_MASKS[-1] = 0
+_KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def clean_text(text: Column | str) -> Column:
@@ -109,6 +114,11 @@ class Words(NamedTuple):
     def array(self) -> pa.Array:
         return strings(self.data[self.inside], offsets_of(self.ends - self.starts))
 
+    def chosen(self, numbers: np.ndarray) -> pa.Array:
+        """Those words of :meth:`array` that have the rising ``numbers``."""
+        edges = np.append(np.stack([self.starts[numbers], self.ends[numbers]], axis=1), len(self.data))
+        return strings(self.data, edges).take(2 * np.arange(len(numbers)))
+
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """All the words, each followed by one space, and the offsets between them."""
         offsets = offsets_of(self.ends - self.starts + 1)
@@ -131,3 +141,44 @@ def split_words(texts: pa.Array, lower: bool = False, letters: Callable | None =
     starts = np.flatnonzero(inside & ~joins_next[:-1])
     ends = np.flatnonzero(inside & ~joins_next[1:]) + 1
     return Words(data, inside, starts, ends, np.searchsorted(starts, offsets))
+
+
+class ShortWords:
+    """Finds most words in a list of distinct ``words``, without making a string of each.
+
+    It never names a wrong place, but misses words of over 16 bytes and those that share their slot with an
+    earlier word of the list. The commonest words should come first, and misses be looked up otherwise.
+    """
+
+    def __init__(self, words: pa.Array) -> None:
+        data, offsets = utf8(words)
+        keys, n_bits = _keys(data, offsets[:-1], offsets[1:]), (4 * len(words) + 1).bit_length()
+        short = np.flatnonzero(keys[:, 0])
+        # An empty slot names the place beyond the list.
+        self._keys, self._shift = np.pad(keys, ((0, 1), (0, 0))), np.uint64(64 - n_bits)
+        self._places = np.full(1 << n_bits, len(words), np.int32)
+        np.minimum.at(self._places, self._slots(keys[short]), short.astype(np.int32))
+
+    def places(self, words: Words) -> np.ndarray:
+        """Each word's place in the list, or -1 for a miss."""
+        keys = _keys(words.data, words.starts, words.ends)
+        places = self._places.take(self._slots(keys))
+        listed = self._keys.take(places, axis=0)
+        places[(listed[:, 0] != keys[:, 0]) | (listed[:, 1] != keys[:, 1]) | (keys[:, 0] == 0)] = -1
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = keys[:, 0] * _KEY_FACTORS[0] + keys[:, 1] * _KEY_FACTORS[1]
+        hashes ^= hashes >> np.uint64(32)
+        return (hashes * _KEY_FACTORS[0] >> self._shift).view(np.int64)
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two numbers for each word, which no other short word has; both are 0 for a long one."""
+    # No word holds a space, so after this none holds the zero that pads it.
+    padded = np.zeros(len(data) + _KEY_BYTES, np.uint8)
+    np.bitwise_xor(data, 0x20, out=padded[: len(data)])
+    from_each_byte = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=1)
+    keys = from_each_byte[starts].view(np.uint64).reshape(-1, 2)
+    keys &= _KEY_MASKS.take(ends - starts, axis=0, mode="clip")
+    return keys

@@ -6,10 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skilltide.llm import attention, language_model, queries
 from skilltide.llm.language_model import fit_language_model, score_texts
+from skilltide.llm.texts import ShortWords, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, folded, prose, words_of
 
 
@@ -71,6 +73,63 @@ def test_the_gradient_of_training_is_close_to_the_exact_one_batch_after_batch(ne
         assert np.linalg.norm(quick.gradient().flat() - exact) < 0.03 * np.linalg.norm(exact)
 
 
+def test_blocks_change_neither_scores_nor_gradient(network, monkeypatch):
+    rng, offsets = np.random.default_rng(0), np.array([0, 5, 700, 1_000])
+    seen, wanted, _ = attention.windows(rng.integers(1, 9, 1_000), rng.integers(0, 5, 1_000), offsets)
+    scores, slope = attention.log_likelihoods(network, seen, wanted), attention.gradient(network, seen, wanted).flat()
+    monkeypatch.setattr(attention, "BLOCK_WINDOWS", 5)
+    assert attention.log_likelihoods(network, seen, wanted) == pytest.approx(scores, rel=1e-12)
+    assert attention.gradient(network, seen, wanted).flat() == pytest.approx(slope, rel=1e-9)
+
+
+def test_training_stays_finite_with_extreme_weights(network):
+    seen, wanted, _ = attention.windows(np.arange(600) % 8 + 1, np.arange(600) % 5, np.array([0, 600]))
+    trainer = attention.Trainer(network._replace(embeddings=network.embeddings * 50), 0.02)
+    trainer.learn(seen, wanted)
+    assert np.isfinite(trainer.values).all()
+
+
+def test_short_words_are_found_and_never_mistaken_for_another():
+    # Made up for the test: words that differ only in a zero byte, or around the 8th and the 16th byte.
+    alike = [stem + tail for stem in ("a", "é" * 4, "b" * 15, "b" * 16) for tail in ("", "\0", "!", "\0\0")]
+    listed = [*alike[::2], *(f"w{number}" for number in range(3_000))]
+    asked = [*alike, *listed, *(f"v{number}" for number in range(3_000)), "\0", "b" * 40]
+    places = ShortWords(pa.array(listed)).places(split_words(pa.array([" ".join(asked)])))
+    found = {word: listed[place] for word, place in zip(asked, places) if place >= 0}
+    assert all(word == named for word, named in found.items())
+    assert len(found) > 0.85 * len(listed)
+
+
+def test_common_words_are_not_spelled_again_and_texts_get_the_ids_of_their_words(monkeypatch):
+    subwords = language_model.Subwords([*(bytes([byte]) for byte in range(256)), b" w", b" w1", b"on", b"one"])
+    model = language_model._untrained(subwords, np.arange(subwords.end + 1.0))
+    # Made up for the test. The list holds a word that is too long for the quick lookup.
+    listed = ["one", "long" * 9, *(f"w{number}" for number in range(500))]
+    texts = [text or "" for text in ODD_TEXTS] + [" ".join(listed), "", "ONE rare w7 rare " + "x" * 200] * 500
+    common = language_model._CommonWords(pa.array(listed), np.full(len(listed), 3), model)
+    asked, of_words = [], subwords.of_words
+    monkeypatch.setattr(subwords, "of_words", lambda words: asked.extend(words.to_pylist()) or of_words(words))
+
+    found = language_model._spell(pa.array(texts), model, common).to_pylist()
+    others = {word for text in texts for word in words_of(folded(text))} - {*listed}
+    assert sorted(asked) == sorted(others)
+    for text, row in zip(texts, found, strict=True):
+        words = words_of(folded(text))
+        ids = [*of_words(pa.array(words, pa.string()))[0], subwords.end]
+        rare = [word for word in words if word in others]
+        assert (row["inputs"], row["rare"]) == (model.inputs[ids].tobytes(), rare)
+        assert (row["n_words"], row["n_common"]) == (len(words), len(words) - len(rare))
+        assert row["log_shares"] == pytest.approx(model.log_shares[ids].sum())
+        assert row["log_counts"] == pytest.approx(row["n_common"] * math.log10(3.5))
+
+
+@pytest.mark.parametrize(("n_common", "expected"), [(1, "d"), (2, "db"), (3, "dbc"), (4, "dbca"), (9, "dbcae")])
+def test_the_common_words_are_the_most_frequent_with_ties_in_order(spark, monkeypatch, n_common, expected):
+    monkeypatch.setattr(language_model, "N_COMMON_WORDS", n_common)
+    counted = language_model._counted(documents(spark, [(0, "e d c b a"), (1, "d c b d")]), None)
+    assert language_model._common_words(counted).words.to_pylist() == list(expected)
+
+
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     rng, n_texts = np.random.default_rng(0), 20_000
     # Each text repeats one of four symbols, with the same filler between.
