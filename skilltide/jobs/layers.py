Rewrite each table in one pass in erase_company

Symptom: An erasure wrote bronze and silver, then read each twice more and shuffled it to get it into key order. It also scanned the landed rows twice to rewrite them.
Evidence: On 600,000 landed rows erase_company read 6,441,482 rows in 21 scans and 29 stages, and shuffled 356 MB, 228 MB of it to sort the two layers.
Fix: Sort bronze once as it is built; silver and both rewrites keep that order. The company's rows go by a filter on its name, and only ids also seen without that name are joined. If even those are too many to broadcast, the layers are sorted again as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 763 s, shuffle 3.54 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 4.97 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 3907 -> 3028 s, shuffle 46.82 -> 15.15 GB, spill 0.00 -> 0.00 GB, read 52.69 -> 30.30 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 875 -> 724 s, shuffle 3.57 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 4.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -50,21 +50,25 @@ def records_fetched_between(lake: Lake, first: dt.date, last: dt.date, prefix: s
     return typed_records(lake.raw.lines(lake.raw.fetched_between(first, last, prefix)), posting_schema(lake))
 
 
-def build_bronze(lake: Lake, copies: DataFrame | None = None, late_text: bool = False) -> None:
+def build_bronze(
+    lake: Lake, copies: DataFrame | None = None, late_text: bool = False, in_key_order: bool = False
+) -> None:
     """Store the newest copy of each posting, from ``copies`` or else from the raw zone.
 
     With ``late_text`` the ``copies``, which must be a Parquet table, are read twice and no text is shuffled.
+    With ``in_key_order`` a large bronze is sorted by id at once, which takes a shuffle of its own.
     """
     if late_text and copies is None:
         raise ValueError("Text can be fetched late only from a Parquet table of copies.")
     newest = current_postings_in_place if late_text else current_postings
-    lake.bronze.overwrite(newest(raw_records(lake) if copies is None else copies))
+    store = lake.bronze.overwrite_in_key_order if in_key_order else lake.bronze.overwrite
+    store(newest(raw_records(lake) if copies is None else copies))
 
 
 def build_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
-    """Store every bronze posting with its skills, seniority, work mode and week."""
-    tagged = enrich(lake.bronze.read(), vocabulary, one_pass=True)
-    lake.silver.overwrite(tagged, basis=lake.bronze.latest().version, logic=vocabulary.digest())
+    """Store every bronze posting with its skills, seniority, work mode and week, in bronze's order."""
+    tagged, bronze = enrich(lake.bronze.read(), vocabulary, one_pass=True), lake.bronze.latest()
+    lake.silver.overwrite(tagged, basis=bronze.version, logic=vocabulary.digest(), is_sorted=bronze.is_sorted)
 
 
 def build_gold(lake: Lake) -> None:
@@ -73,14 +77,22 @@ def build_gold(lake: Lake) -> None:
 
 
 def rebuild(
-    lake: Lake, vocabulary: Vocabulary = Vocabulary(), start: str = "bronze", copies: DataFrame | None = None
+    lake: Lake,
+    vocabulary: Vocabulary = Vocabulary(),
+    start: str = "bronze",
+    copies: DataFrame | None = None,
+    in_key_order: bool = False,
 ) -> None:
-    """Run the stages in order, from ``start``."""
+    """Run the stages in order, from ``start``.
+
+    Ask for ``in_key_order`` if a merge or an erasure is to follow. Those would sort bronze and silver one by one,
+    whereas here silver takes its order from bronze.
+    """
     if start not in STAGES:
         raise ValueError(f"Unknown stage {start!r}; choose from {STAGES}.")
     stages = STAGES[STAGES.index(start) :]
     if "bronze" in stages:
-        build_bronze(lake, copies)
+        build_bronze(lake, copies, in_key_order=in_key_order)
     if "silver" in stages:
         build_silver(lake, vocabulary)
     build_gold(lake)

@@ -21,8 +21,9 @@ from skilltide.jobs import merge
 from skilltide.jobs.expired import counted_postings, stubs_of
 from skilltide.jobs.layers import build_gold
 from skilltide.operators.trends import GOLD_KEY, weekly_counts
-from skilltide.scratch import save_and_reload
+from skilltide.scratch import is_auto_broadcast, save_and_reload
 from skilltide.sources.lake import Lake
+from skilltide.sources.table import Table
 from skilltide.vocabulary import Vocabulary
 
 KEEP_DAYS = 21
@@ -43,7 +44,7 @@ def expire_postings(
     stubs = stubs_of(lake.silver.read().where(is_old))
     if not stubs.isEmpty():
         lake.expired.upsert(stubs)
-        _rewrite_layers(lake, lambda rows: rows.where(~is_old | F.col("fetched_at").isNull()))
+        _rewrite_layers(lake, lambda rows: rows.where(~is_old | F.col("fetched_at").isNull()), keeps_order=True)
     return _earlier_versions(lake)
 
 
@@ -63,19 +64,28 @@ def erase_company(lake: Lake, company: str, vocabulary: Vocabulary = Vocabulary(
     sightings = lake.bronze.read().select("id", "company")
     if lake.landed.exists():
         sightings = sightings.unionByName(lake.landed.read().select("id", "company"))
-    ids = save_and_reload(sightings.where(is_named).select("id").distinct())
+    names = sightings.groupBy("id").agg(F.bool_or(is_named).alias("named"), F.bool_or(~is_named).alias("renamed"))
+    ids = save_and_reload(names.where("named").drop("named"))
+    if ids.isEmpty():
+        return _earlier_versions(lake)
+    # The name alone finds all other rows, so only the ids that were also seen without it need a join.
+    renamed = save_and_reload(ids.where("renamed").select("id"))
+    are_few = is_auto_broadcast(renamed)
 
     def others(rows: DataFrame) -> DataFrame:
-        return rows.join(ids, "id", "left_anti").select(*rows.columns)
-
-    if not ids.isEmpty():
-        if lake.expired.exists():
-            lake.expired.overwrite(others(lake.expired.read()))
-        _rewrite_layers(lake, others)
-        # The landed rows go last, since a run that is restarted takes the ids from them.
-        if lake.landed.exists():
-            unnamed, has_id = lake.landed.read().where(~is_named), F.col("id").isNotNull()
-            lake.landed.overwrite(others(unnamed.where(has_id)).unionByName(unnamed.where(~has_id)))
+        return rows.where(~is_named).join(renamed, "id", "left_anti").select(*rows.columns)
+
+    if lake.expired.exists():
+        lake.expired.overwrite(lake.expired.read().join(ids, "id", "left_anti"))
+    _rewrite_layers(lake, others, keeps_order=are_few)
+    # The landed rows go last, since a run that is restarted takes the ids from them.
+    if lake.landed.exists():
+        landed, has_id = lake.landed.read(), F.col("id").isNotNull()
+        if are_few:
+            lake.landed.overwrite(others(landed))
+        else:
+            # In a shuffled join all rows without an id would meet in one task.
+            lake.landed.overwrite(others(landed.where(has_id)).unionByName(landed.where(~has_id & ~is_named)))
     return _earlier_versions(lake)
 
 
@@ -107,13 +117,19 @@ def _catch_up(lake: Lake, vocabulary: Vocabulary) -> None:
         merge.merge_gold(lake)
 
 
-def _rewrite_layers(lake: Lake, kept: Callable[[DataFrame], DataFrame]) -> None:
-    """Narrow bronze and silver alike, with no text matched again, and recount gold from weeks and skills alone."""
-    bronze, silver = lake.bronze, lake.silver
-    bronze.overwrite(kept(bronze.read()), basis=bronze.latest().basis, logic=bronze.latest().logic)
-    bronze.compact_if_due()
-    silver.overwrite(kept(silver.read()), basis=bronze.latest().version, logic=silver.latest().logic)
-    silver.compact_if_due()
+def _rewrite_layers(lake: Lake, kept: Callable[[DataFrame], DataFrame], keeps_order: bool) -> None:
+    """Narrow bronze and silver alike, with no text matched again, and recount gold from weeks and skills alone.
+
+    ``keeps_order`` says that ``kept`` does not shuffle, so that a sorted layer need not be sorted again.
+    """
+
+    def rewrite(layer: Table, basis: int | None) -> None:
+        last = layer.latest()
+        layer.overwrite(kept(layer.read()), basis=basis, logic=last.logic, is_sorted=keeps_order and last.is_sorted)
+        layer.compact_if_due()
+
+    rewrite(lake.bronze, lake.bronze.latest().basis)
+    rewrite(lake.silver, lake.bronze.latest().version)
     build_gold(lake)
 
 

@@ -180,7 +180,7 @@ def erase_company(spark: SparkSession, data_dir: str, company: str = TAKEDOWN_CO
     inputs, lake = Inputs(spark, data_dir), DisposableLake(spark)
     vocabulary = Vocabulary(inputs.skills)
     lake.landed.overwrite(inputs.read("raw_postings"))
-    layers.rebuild(lake, vocabulary, copies=lake.landed.read())
+    layers.rebuild(lake, vocabulary, copies=lake.landed.read(), in_key_order=True)
     before = save_and_reload(lake.gold.read())
     retention.erase_company(lake, company, vocabulary)
     lake.delete_earlier_versions()

@@ -57,3 +57,13 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     """Measure ``rows``, which should be cheap to compute, against the broadcast limit."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= limit_bytes
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which it takes from the files' sizes. No row is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_auto_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join with them is no shuffle."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -29,7 +29,12 @@ _SHORT_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.page.size.ro
 
 def sorted_writer(rows: DataFrame, key: Sequence[str]) -> DataFrameWriter:
     """A writer of Parquet files that are each sorted by ``key`` and have short pages."""
-    return rows.sortWithinPartitions(*key).write.options(**_SHORT_PAGES)
+    return short_page_writer(rows.sortWithinPartitions(*key))
+
+
+def short_page_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet files with short pages, for rows that are sorted already."""
+    return rows.write.options(**_SHORT_PAGES)
 
 
 def may_hold(wanted: DataFrame, name: str) -> Column:

@@ -8,7 +8,8 @@ write goes to a new numbered folder instead, and counts only once its marker fil
     silver/00000003-compacted/  the whole table again, with the changes folded in
 
 A table is compacted in the order of its key, so that a lookup reads only the Parquet pages of its
-keys. No file is ever deleted, so a DataFrame that was read earlier stays valid. One writer at a time.
+keys. A snapshot that is written in that order says so in its marker, and need not be compacted for it.
+No file is ever deleted, so a DataFrame that was read earlier stays valid. One writer at a time.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skilltide.scratch import save_and_reload
+from skilltide.scratch import estimated_bytes, save_and_reload
 from skilltide.sources.files import StoragePath
-from skilltide.sources.key_order import may_hold, sorted_writer
+from skilltide.sources.key_order import may_hold, short_page_writer, sorted_writer
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes|compacted)")
 _MARKER = "_COMMIT.json"
@@ -42,7 +43,10 @@ SORT_AT_BYTES = 16 << 20
 
 
 class Commit(NamedTuple):
-    """A finished write. If given, ``basis`` is the version of the table it was derived from, and ``logic`` how."""
+    """A finished write. If given, ``basis`` is the version of the table it was derived from, and ``logic`` how.
+
+    It ``is_sorted`` if it holds the whole table in sorted runs, each a range of the key.
+    """
 
     version: int
     kind: str
@@ -51,6 +55,7 @@ class Commit(NamedTuple):
     basis: int | None
     logic: str | None
     unique_id: str
+    is_sorted: bool
 
 
 class Difference(NamedTuple):
@@ -89,7 +94,7 @@ class Table:
         """
         whole, changes = self._parts(version)
         keys = wanted.select(*(F.col(name).cast(whole.schema[name].dataType) for name in self.key))
-        is_sorted = whole.kind == "compacted" and whole.folder.size() >= SORT_AT_BYTES
+        is_sorted = whole.is_sorted and whole.folder.size() >= SORT_AT_BYTES
         near = may_hold(keys, self.key[0]) if is_sorted else F.lit(True)
         return self._merged(whole, changes, lambda rows: rows.where(near).join(keys, self.key, "left_semi"))
 
@@ -124,10 +129,26 @@ class Table:
         return Difference(self._standing(touched, changes), self.lookup(touched, last.basis), deleted)
 
     def overwrite(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), basis: int | None = None, logic: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        basis: int | None = None,
+        logic: str | None = None,
+        is_sorted: bool = False,
     ) -> None:
-        """Replace the table. ``rows`` may be computed from the table itself."""
-        self._commit(rows, "snapshot", partition_by, basis, logic)
+        """Replace the table. ``rows`` may be computed from the table itself.
+
+        ``is_sorted`` says that they come in key order, as they do from a sorted table if nothing shuffles them.
+        Only the speed of a lookup depends on that, never what it finds.
+        """
+        self._commit(rows, "snapshot", partition_by, basis, logic, is_sorted)
+
+    def overwrite_in_key_order(self, rows: DataFrame) -> None:
+        """Replace the table, and sort it on the way if it looks large, which spares the next upsert a compaction."""
+        is_large = estimated_bytes(rows) >= SORT_AT_BYTES
+        if is_large:
+            rows = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        self.overwrite(rows, is_sorted=is_large)
 
     def upsert(
         self, rows: DataFrame, basis: int | None = None, logic: str | None = None, delete: DataFrame | None = None
@@ -149,7 +170,7 @@ class Table:
         whole, changes = self._parts(None)
         whole_bytes, changed_bytes = whole.folder.size(), sum(commit.folder.size() for commit in changes)
         is_large, is_much = whole_bytes + changed_bytes >= SORT_AT_BYTES, changed_bytes > COMPACT_AT_SHARE * whole_bytes
-        is_unsorted = is_large and (whole.kind == "snapshot" or is_much)
+        is_unsorted = is_large and (not whole.is_sorted or is_much)
         if is_unsorted or (is_much and len(changes) > 1) or len(changes) >= COMPACT_AT_FOLDERS:
             self.compact()
 
@@ -181,15 +202,19 @@ class Table:
         partition_by: Sequence[str] = (),
         basis: int | None = None,
         logic: str | None = None,
+        is_sorted: bool = False,
     ) -> None:
         version = max((number for number, _, _ in self._folders()), default=0) + 1
         folder = self._root / f"{version:08d}-{kind}"
         stored = rows.withColumn(_VERSION, F.lit(version)) if kind == "changes" else rows
-        writer = stored.write.partitionBy(*partition_by) if kind == "snapshot" else sorted_writer(stored, self.key)
+        if kind == "snapshot":
+            writer = (short_page_writer(stored) if is_sorted else stored.write).partitionBy(*partition_by)
+        else:
+            writer = sorted_writer(stored, self.key)
         writer.parquet(str(folder))
         schema = T.StructType([field for field in rows.schema if field.name != _DELETED])
         facts = {"schema": schema.jsonValue(), "basis": basis, "logic": logic, "id": uuid.uuid4().hex}
-        (folder / _MARKER).create_text(json.dumps(facts))
+        (folder / _MARKER).create_text(json.dumps({**facts, "sorted": is_sorted}))
 
     def _folders(self) -> list[tuple[int, str, str]]:
         matches = map(_FOLDER_NAME.fullmatch, self._root.children())
@@ -202,7 +227,8 @@ class Table:
                 facts = json.loads((folder / _MARKER).read_text())
                 schema = T.StructType.fromJson(facts["schema"])
                 unique_id = facts.get("id") or uuid.uuid5(uuid.NAMESPACE_URL, str(folder)).hex
-                yield Commit(version, kind, folder, schema, facts["basis"], facts.get("logic"), unique_id)
+                is_sorted = kind == "compacted" or facts.get("sorted", False)
+                yield Commit(version, kind, folder, schema, facts["basis"], facts.get("logic"), unique_id, is_sorted)
 
     def _parts(self, version: int | None) -> tuple[Commit, list[Commit]]:
         changes = []

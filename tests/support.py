@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,7 +13,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -123,6 +125,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[dict[str, str]]:
+    """The plan of each Parquet folder that is written meanwhile, by a name such as ``gold/00000001-snapshot``."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans["/".join(path.split("/")[-2:])] = plan_of(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
+def tables_scanned(*plans: str) -> list[str]:
+    """The name of the stored table, for each scan of one in ``plans``."""
+    return sorted(re.findall(r"Location: [^\]]*/(\w+)/\d{8}-\w+\]", "\n".join(plans)))
+
+
 def rows_scanned(rows: DataFrame, folder: str) -> int:
     """How many rows the scans of ``folder`` passed on when ``rows`` was collected."""
 

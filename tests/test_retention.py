@@ -14,9 +14,24 @@ from skilltide.jobs.refresh import refresh_from_raw_zone
 from skilltide.operators.dedupe import current_postings
 from skilltide.operators.tagging import enrich
 from skilltide.operators.trends import skill_trends
+from skilltide.scratch import save_and_reload
+from skilltide.sources import table as table_module
+from skilltide.sources.key_order import PAGE_ROWS
 from skilltide.sources.lake import DisposableLake, Lake
 from skilltide.vocabulary import Vocabulary
-from tests.support import assert_same_rows, day, frame, land, landed_row, snapshot_key, utc
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame,
+    land,
+    landed_row,
+    rows_scanned,
+    settings,
+    snapshot_key,
+    tables_scanned,
+    utc,
+    written_plans,
+)
 
 SKILLS, NOW = Vocabulary(("java", "rust")), utc("2026-02-22")
 AGED = [
@@ -138,6 +153,41 @@ def test_an_erasure_that_stops_at_any_table_is_completed_by_the_next(spark):
         list(pool.map(stop_and_restart, ("bronze", "silver", "gold", "landed")))
 
 
+def test_an_erasure_rewrites_each_table_from_one_scan_and_leaves_the_layers_in_key_order(spark, lake, monkeypatch):
+    monkeypatch.setattr(table_module, "SORT_AT_BYTES", 1)
+    many = [landed_row(number, str(number), company=("Gone Ltd", "Other")[number % 2]) for number in range(10, 8_000)]
+    lake.landed.overwrite(frame(spark, ERASED + SPARED + many))
+    layers.rebuild(lake, SKILLS, copies=lake.landed.read(), in_key_order=True)
+
+    # Too little to broadcast all the company's ids.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), written_plans(spark) as plans:
+        retention.erase_company(lake, "Gone Ltd", SKILLS)
+    for name in ("bronze", "silver", "landed"):
+        (plan,) = [plan for folder, plan in plans.items() if folder.startswith(name)]
+        assert tables_scanned(plan) == [name] and "partitioning" not in plan
+    assert_same_rows(lake.landed.read(), frame(spark, SPARED + many[1::2]))
+
+    wanted = save_and_reload(frame(spark, many[4_000:4_002]))
+    for layer in (lake.bronze, lake.silver):
+        found = layer.lookup(wanted)
+        assert [row.id for row in found.collect()] == ["4011"]
+        assert 0 < rows_scanned(found, layer.path) <= 4 * PAGE_ROWS
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_erasure_copes_with_missing_names_missing_ids_and_repeated_rows(spark, lake, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(table_module, "SORT_AT_BYTES", 1)
+    nameless = landed_row(8, "alone", "2026-02-11", position="bygone rust")
+    built(lake, [*ERASED, *ERASED, nameless, landed_row(9, "", company="gone ltd"), *SPARED], keep_landed=True)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        retention.erase_company(lake, "Gone Ltd", SKILLS)
+    assert_same_rows(lake.landed.read(), frame(spark, SPARED))
+    assert_same_rows(lake.bronze.read(), current_postings(frame(spark, SPARED)))
+    assert_same_rows(lake.silver.read(), enrich(current_postings(frame(spark, SPARED)), SKILLS))
+    assert_gold_of(lake, SPARED)
+    assert lake.bronze.latest().kind == lake.silver.latest().kind == "compacted"
+
+
 def test_the_commands_delete_nothing_and_name_every_folder_that_still_holds_a_posting(spark, lake, capsys):
     holding = folders_with(built(lake, ERASED + SPARED, keep_landed=True), "bygone")
     main(["expire", "2026-02-22", "--lake", lake.root], spark)
