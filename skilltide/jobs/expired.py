@@ -36,16 +36,26 @@ def counted_changes(lake: Lake, in_silver: Difference) -> tuple[DataFrame, DataF
     """What gold gains and loses by a change of silver, which may also hide stubs or uncover them."""
     if not lake.expired.exists():
         return in_silver.added, in_silver.removed
-    added, removed = (save_and_reload(rows.select(*_COUNTED)) for rows in (in_silver.added, in_silver.removed))
-    # The stub of a posting that was merely updated is on both sides, and cancels out.
-    hidden, uncovered = (lake.expired.lookup(rows).select(*_COUNTED) for rows in (added, removed))
-    return added.unionByName(uncovered), removed.unionByName(hidden)
+    added, removed = in_silver.added.select(*_COUNTED), save_and_reload(in_silver.removed.select(*_COUNTED))
+    # Unless postings were withdrawn, silver now has every id that the change touched.
+    has_all = in_silver.deleted is None
+    stubs = save_and_reload(lake.expired.lookup(added if has_all else added.unionByName(removed)).select(*_COUNTED))
 
+    def with_stubs(kept: DataFrame) -> DataFrame:
+        return kept.unionByName(stubs.join(kept, "id", "left_anti"))
 
-def with_is_outdated(lake: Lake, postings: DataFrame) -> DataFrame:
-    """Add ``is_outdated``: whether the same or a newer copy has expired, so that this one must not be stored."""
+    return added if has_all else with_stubs(added), with_stubs(removed)
+
+
+def with_is_outdated(lake: Lake, postings: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
+    """Add ``is_outdated``: whether the same or a newer copy has expired, so that this one must not be stored.
+
+    The postings are stored first to look up their ids, unless ``stored_ids`` holds those already.
+    """
     if not lake.expired.exists():
         return postings.withColumn("is_outdated", F.lit(False))
-    postings, version = save_and_reload(postings), F.struct(*copy_order(postings))
-    compared = postings.join(lake.expired.lookup(postings).select("id", version.alias("expired")), "id", "left")
+    if stored_ids is None:
+        postings = stored_ids = save_and_reload(postings)
+    stubs, version = lake.expired.lookup(stored_ids, for_join=True), F.struct(*copy_order(postings))
+    compared = postings.join(stubs.select("id", version.alias("expired")), "id", "left")
     return compared.withColumn("is_outdated", F.coalesce(version <= F.col("expired"), F.lit(False))).drop("expired")

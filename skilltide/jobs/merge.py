@@ -25,17 +25,17 @@ from skilltide.vocabulary import Vocabulary
 INSERTED, UPDATED, STALE = "inserted", "updated", "stale"
 
 
-def with_action(batch: DataFrame, table: Table, version: Sequence[str]) -> DataFrame:
+def with_action(batch: DataFrame, table: Table, version: Sequence[str], is_stored: bool = False) -> DataFrame:
     """Add what an upsert of each row of ``batch``, which has one per key, should do to ``table``.
 
     The ``action`` is inserted for a new key, updated where the row's ``version`` is greater than
-    the stored one's, and stale otherwise.
+    the stored one's, and stale otherwise. The batch is stored first, unless it ``is_stored`` already.
     """
     if not table.exists():
         return batch.withColumn("action", F.lit(INSERTED))
     # With the batch's size known, Spark can filter the table by its keys and leave the rest unshuffled.
-    batch = save_and_reload(batch)
-    stored = table.lookup(batch)
+    batch = batch if is_stored else save_and_reload(batch)
+    stored = table.lookup(batch, for_join=True)
     compared = batch.join(stored.select(*table.key, F.struct(*version).alias("stored")), table.key, "left")
     action = (
         F.when(F.col("stored").isNull(), INSERTED).when(F.struct(*version) > F.col("stored"), UPDATED).otherwise(STALE)
@@ -51,7 +51,10 @@ def winners(planned: DataFrame) -> DataFrame:
 def merge_bronze(lake: Lake, copies: DataFrame) -> DataFrame:
     """Upsert ``copies`` into bronze, where an older copy never replaces a newer; return each ``id``'s ``action``."""
     newest = current_postings(copies)
-    planned = with_is_outdated(lake, with_action(newest, lake.bronze, copy_order(newest)))
+    if lake.bronze.exists() or lake.expired.exists():
+        newest = save_and_reload(newest)
+    planned = with_action(newest, lake.bronze, copy_order(newest), is_stored=True)
+    planned = with_is_outdated(lake, planned, stored_ids=newest)
     action = F.when(F.col("is_outdated"), STALE).otherwise(F.col("action"))
     planned = planned.withColumn("action", action).drop("is_outdated")
     lake.bronze.upsert(winners(planned))

@@ -45,6 +45,8 @@ def expire_postings(
     if not stubs.isEmpty():
         lake.expired.upsert(stubs)
         _rewrite_layers(lake, lambda rows: rows.where(~is_old | F.col("fetched_at").isNull()), keeps_order=True)
+        # Each stub counts just as its posting did, so gold only has to name the new silver as its basis.
+        lake.gold.overwrite(lake.gold.read(), basis=lake.silver.latest().version)
     return _earlier_versions(lake)
 
 
@@ -78,6 +80,7 @@ def erase_company(lake: Lake, company: str, vocabulary: Vocabulary = Vocabulary(
     if lake.expired.exists():
         lake.expired.overwrite(lake.expired.read().join(ids, "id", "left_anti"))
     _rewrite_layers(lake, others, keeps_order=are_few)
+    build_gold(lake)
     # The landed rows go last, since a run that is restarted takes the ids from them.
     if lake.landed.exists():
         landed, has_id = lake.landed.read(), F.col("id").isNotNull()
@@ -91,9 +94,13 @@ def erase_company(lake: Lake, company: str, vocabulary: Vocabulary = Vocabulary(
 
 def gold_by_retention(lake: Lake) -> DataFrame:
     """Each ``job_count`` of stored gold, split into the postings that are expired and those that silver keeps."""
-    expired = weekly_counts(counted_postings(lake).where("is_expired"))
-    gold = _with_count_of(lake.gold.read().select(*GOLD_KEY, "job_count"), expired, "n_expired")
-    return gold.withColumn("n_kept", F.col("job_count") - F.col("n_expired"))
+    postings, gold = counted_postings(lake), lake.gold.read().select(*GOLD_KEY, "job_count")
+    if lake.expired.exists() and lake.silver.is_seen_by(lake.gold):
+        # All that an up-to-date gold counts beyond silver has expired, so the stubs need not be read.
+        split = _with_count_of(gold, weekly_counts(postings.where("NOT is_expired")), "n_kept")
+        return split.select(*gold.columns, (F.col("job_count") - F.col("n_kept")).alias("n_expired"), "n_kept")
+    split = _with_count_of(gold, weekly_counts(postings.where("is_expired")), "n_expired")
+    return split.withColumn("n_kept", F.col("job_count") - F.col("n_expired"))
 
 
 def with_losses(gold: DataFrame, before: DataFrame) -> DataFrame:
@@ -118,7 +125,7 @@ def _catch_up(lake: Lake, vocabulary: Vocabulary) -> None:
 
 
 def _rewrite_layers(lake: Lake, kept: Callable[[DataFrame], DataFrame], keeps_order: bool) -> None:
-    """Narrow bronze and silver alike, with no text matched again, and recount gold from weeks and skills alone.
+    """Narrow bronze and silver alike, with no text matched again.
 
     ``keeps_order`` says that ``kept`` does not shuffle, so that a sorted layer need not be sorted again.
     """
@@ -130,7 +137,6 @@ def _rewrite_layers(lake: Lake, kept: Callable[[DataFrame], DataFrame], keeps_or
 
     rewrite(lake.bronze, lake.bronze.latest().basis)
     rewrite(lake.silver, lake.bronze.latest().version)
-    build_gold(lake)
 
 
 def _earlier_versions(lake: Lake) -> list[str]:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skilltide.scratch import estimated_bytes, save_and_reload
+from skilltide.scratch import estimated_bytes, is_auto_broadcast, save_and_reload
 from skilltide.sources.files import StoragePath
 from skilltide.sources.key_order import may_hold, short_page_writer, sorted_writer
 
@@ -56,14 +56,18 @@ class Commit(NamedTuple):
     logic: str | None
     unique_id: str
     is_sorted: bool
+    may_delete: bool
 
 
 class Difference(NamedTuple):
-    """The rows that upserts brought into a table, the rows that those replaced, and the keys that they withdrew."""
+    """The rows that upserts brought into a table, the rows that those replaced, and the keys that they withdrew.
+
+    ``deleted`` is None if none of the upserts was given keys to withdraw.
+    """
 
     added: DataFrame
     removed: DataFrame
-    deleted: DataFrame
+    deleted: DataFrame | None
 
 
 class Table:
@@ -86,16 +90,19 @@ class Table:
         whole, changes = self._parts(version)
         return self._merged(whole, changes, lambda rows: rows)
 
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, version: int | None = None, for_join: bool = False) -> DataFrame:
         """The rows whose key is among those of ``wanted``, which is read twice and so should be stored.
 
         Of a large table only the pages of those keys are read (see :func:`may_hold` for very many keys).
         While Spark can broadcast the keys, no other row is shuffled.
+        With ``for_join`` the caller joins the rows to ``wanted``, and others stay in if dropping them spares nothing.
         """
         whole, changes = self._parts(version)
         keys = wanted.select(*(F.col(name).cast(whole.schema[name].dataType) for name in self.key))
         is_sorted = whole.is_sorted and whole.folder.size() >= SORT_AT_BYTES
         near = may_hold(keys, self.key[0]) if is_sorted else F.lit(True)
+        if for_join and not changes and not is_auto_broadcast(keys):
+            return self.read(version).where(near)
         return self._merged(whole, changes, lambda rows: rows.where(near).join(keys, self.key, "left_semi"))
 
     def is_seen_by(self, derived: Table, logic: str | None = None) -> bool:
@@ -123,9 +130,9 @@ class Table:
             return None
         changes = [commit for commit in later if commit.kind == "changes"]
         if not changes:
-            return Difference(before.limit(0), before.limit(0), before.select(*self.key).limit(0))
+            return Difference(before.limit(0), before.limit(0), None)
         touched = self._scan(changes)
-        deleted = touched.where(_DELETED).select(*self.key)
+        deleted = touched.where(_DELETED).select(*self.key) if any(commit.may_delete for commit in changes) else None
         return Difference(self._standing(touched, changes), self.lookup(touched, last.basis), deleted)
 
     def overwrite(
@@ -214,7 +221,8 @@ class Table:
         writer.parquet(str(folder))
         schema = T.StructType([field for field in rows.schema if field.name != _DELETED])
         facts = {"schema": schema.jsonValue(), "basis": basis, "logic": logic, "id": uuid.uuid4().hex}
-        (folder / _MARKER).create_text(json.dumps({**facts, "sorted": is_sorted}))
+        facts |= {"sorted": is_sorted, "deletes": _DELETED in rows.columns}
+        (folder / _MARKER).create_text(json.dumps(facts))
 
     def _folders(self) -> list[tuple[int, str, str]]:
         matches = map(_FOLDER_NAME.fullmatch, self._root.children())
@@ -227,8 +235,9 @@ class Table:
                 facts = json.loads((folder / _MARKER).read_text())
                 schema = T.StructType.fromJson(facts["schema"])
                 unique_id = facts.get("id") or uuid.uuid5(uuid.NAMESPACE_URL, str(folder)).hex
-                is_sorted = kind == "compacted" or facts.get("sorted", False)
-                yield Commit(version, kind, folder, schema, facts["basis"], facts.get("logic"), unique_id, is_sorted)
+                basis, logic = facts["basis"], facts.get("logic")
+                is_sorted, may_delete = kind == "compacted" or facts.get("sorted", False), facts.get("deletes", True)
+                yield Commit(version, kind, folder, schema, basis, logic, unique_id, is_sorted, may_delete)
 
     def _parts(self, version: int | None) -> tuple[Commit, list[Commit]]:
         changes = []

@@ -10,6 +10,7 @@ import pytest
 
 from skilltide.cli import main
 from skilltide.jobs import layers, merge, retention
+from skilltide.jobs.expired import counted_changes
 from skilltide.jobs.refresh import refresh_from_raw_zone
 from skilltide.operators.dedupe import current_postings
 from skilltide.operators.tagging import enrich
@@ -25,6 +26,7 @@ from tests.support import (
     frame,
     land,
     landed_row,
+    plan_of,
     rows_scanned,
     settings,
     snapshot_key,
@@ -119,6 +121,56 @@ def test_an_older_raw_file_does_not_revive_an_expired_posting(lake):
     assert_same_rows(retention.gold_by_retention(lake), [(None, "rust", 1, 1, 0), (None, "java", 1, 0, 1)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_a_merge_reads_the_stubs_and_it_stores_its_batch_once(spark, lake, broadcast_limit):
+    odd = [landed_row(8, None, "2026-01-10", position="rust"), landed_row(9, "no text", "2026-01-10")]
+    built(lake, [*AGED, *odd] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), written_plans(spark) as plans:
+        retention.expire_postings(lake, NOW)
+        assert tables_scanned(*plans.values()) == ["bronze", "gold", "silver", "silver"]
+
+        plans.clear()
+        merge.merge_bronze(lake, frame(spark, [*LATER, *odd] * 2))
+        assert len(plans) == 2 and tables_scanned(*plans.values()) == ["bronze", "expired"]
+        assert ("LeftSemi" in plans["bronze/00000003-changes"]) == (broadcast_limit != "-1")
+
+        plans.clear()
+        merge.merge_silver(lake, SKILLS)
+        assert tables_scanned(*plans.values()) == ["bronze"]
+
+        gained, lost = counted_changes(lake, lake.silver.unseen_by(lake.gold))
+        assert tables_scanned(*plans.values(), plan_of(gained), plan_of(lost)).count("expired") == 1
+
+        merge.merge_gold(lake)
+        split = retention.gold_by_retention(lake)
+        assert set(tables_scanned(plan_of(split))) == {"gold", "silver"}
+    expected = [(None, "java", 1, 1, 0), (day("2026-01-05"), "rust", 2, 1, 1), (day("2026-01-12"), "java", 1, 0, 1)]
+    assert_same_rows(split, expected)
+
+
+def test_counts_are_split_rightly_after_an_empty_batch_and_while_gold_lags(spark, lake):
+    never_fetched = {**landed_row(8, "no time", position="java"), "fetched_at": None}
+    built(lake, [*AGED, never_fetched, landed_row(9, None, position="java"), landed_row(10, "no text")] * 2)
+    retention.expire_postings(lake, NOW)
+    expected = [(None, "java", 2, 1, 1), (day("2026-01-05"), "rust", 3, 2, 1)]
+    assert merge.merge_layers(lake, frame(spark, []), SKILLS).isEmpty()
+    assert_same_rows(retention.gold_by_retention(lake), expected)
+
+    merge.merge_bronze(lake, frame(spark, [landed_row(11, "not counted yet", position="java")]))
+    merge.merge_silver(lake, SKILLS)
+    assert_same_rows(retention.gold_by_retention(lake), expected)
+
+
+def test_a_revived_posting_that_is_withdrawn_counts_by_its_stub_again(lake):
+    land(lake, {snapshot_key(10): [{"id": "a", "position": "rust"}, {"id": "b", "position": "rust"}]})
+    refresh_from_raw_zone(lake, SKILLS)
+    retention.expire_postings(lake, NOW)
+    for names in ("ab", "b"):
+        land(lake, {snapshot_key(11): [{"id": name, "position": "java"} for name in names]})
+        refresh_from_raw_zone(lake, SKILLS)
+    assert_same_rows(retention.gold_by_retention(lake), [(None, "rust", 1, 1, 0), (None, "java", 1, 0, 1)])
+
+
 def test_an_expiry_that_stops_at_any_table_is_completed_by_the_next(spark):
     def stop_and_restart(table: str) -> None:
         lake = built(DisposableLake(spark), AGED)

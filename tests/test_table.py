@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import random
 import shutil
 
@@ -127,6 +128,20 @@ def test_withdrawn_keys_vanish_until_they_are_added_again(spark, table, tmp_path
         table.compact()
 
 
+def test_withdrawn_keys_are_sought_unless_the_markers_rule_them_out(spark, table, tmp_path):
+    derived = Table(spark, str(tmp_path / "derived"))
+    table.upsert(rows(spark, [1, 2], "first"))
+    derived.overwrite(table.read(), basis=table.latest().version)
+    table.upsert(rows(spark, [2], "second"))
+    assert table.unseen_by(derived).deleted is None
+
+    marker = table.latest().folder / "_COMMIT.json"
+    facts = json.loads(marker.read_text())
+    marker.remove()
+    marker.create_text(json.dumps({name: facts[name] for name in ("schema", "basis")}))
+    assert "FileScan" in plan_of(table.unseen_by(derived).deleted)
+
+
 @pytest.fixture(scope="module")
 def sorted_tables(spark, tmp_path_factory):
     """Tables of even numbers, as keys of either type, by their type and size."""
