Sort the layers once in gold_merge

Symptom: The first merge after a build read, joined and sorted all of bronze and then all of silver, only to get them into key order.
Evidence: On 600,000 landed rows gold_merge read 3,526,559 rows in 25 scans and 35 stages, and shuffled 615 MB, 434 MB of it for those two rewrites. This was measured before the previous commit, whose leaner merge is part of the gain.
Fix: Build bronze in key order and let silver keep it. Lookups in the sorted layers fetch their keys in one scan instead of up to three, and merging silver skips a lookup that it never used. A batch of over half bronze's size still has both layers sorted, and then the early sort is extra work.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 727 -> 610 s, shuffle 6.14 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 2729 -> 2289 s, shuffle 37.46 -> 16.17 GB, spill 0.00 -> 0.00 GB, read 22.39 -> 10.98 GB, longest task 31 -> 39 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 739 -> 630 s, shuffle 6.14 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.82 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -86,7 +86,8 @@ def rebuild(
     """Run the stages in order, from ``start``.
 
     Ask for ``in_key_order`` if a merge or an erasure is to follow. Those would sort bronze and silver one by one,
-    whereas here silver takes its order from bronze.
+    whereas here silver takes its order from bronze. It does not pay before a batch of over half bronze's size,
+    which has both compacted anyway.
     """
     if start not in STAGES:
         raise ValueError(f"Unknown stage {start!r}; choose from {STAGES}.")

@@ -63,7 +63,7 @@ def merge_bronze(lake: Lake, copies: DataFrame) -> DataFrame:
 
 def merge_silver(lake: Lake, vocabulary: Vocabulary = Vocabulary()) -> None:
     """Tag or withdraw the postings that changed in bronze. Silver is rebuilt if another vocabulary made it."""
-    difference = lake.bronze.unseen_by(lake.silver, vocabulary.digest())
+    difference = lake.bronze.unseen_by(lake.silver, vocabulary.digest(), with_removed=False)
     if difference is None:
         build_silver(lake, vocabulary)
         lake.silver.compact_if_due()

@@ -90,7 +90,7 @@ def gold_merge(spark: SparkSession, data_dir: str, cut_off: dt.datetime = views.
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     earlier, batch = views.landed_before_and_after(inputs, cut_off)
     vocabulary = Vocabulary(inputs.skills)
-    layers.rebuild(lake, vocabulary, copies=earlier)
+    layers.rebuild(lake, vocabulary, copies=earlier, in_key_order=True)
     return merge.merge_layers(lake, batch, vocabulary)
 
 

@@ -53,13 +53,15 @@ def may_hold(wanted: DataFrame, name: str) -> Column:
         return rows.select(plain).toArrow()[0].to_pylist()
 
     keys = wanted.select(key).where(key.isNotNull()).distinct()
-    parts = [fetched(keys.limit(MAX_KEYS + 1))]
-    if len(parts[0]) > MAX_KEYS:
-        parts = [fetched(keys.orderBy(order).limit(MAX_KEYS // 2)) for order in (key.asc(), key.desc())]
-    if not parts[0] or any(None in values for values in parts):
-        return F.lit(bool(parts[0]))
+    # Both ends share one scan. Up to MAX_KEYS they overlap, and so are all the keys.
+    half = MAX_KEYS // 2
+    ends = set(fetched(keys.orderBy(key).limit(MAX_KEYS + 1 - half).union(keys.orderBy(key.desc()).limit(half))))
+    if not ends or None in ends:
+        return F.lit(bool(ends))
+    ordered = sorted(ends)
+    parts = [ordered[:half], ordered[-half:]] if len(ordered) > MAX_KEYS else [ordered]
     list_length = max(int(wanted.sparkSession.conf.get(LIST_SETTING)), 1)
-    terms, *highest = (_terms(sorted(values), list_length, MAX_TERMS // len(parts)) for values in parts)
+    terms, *highest = (_terms(values, list_length, MAX_TERMS // len(parts)) for values in parts)
     if highest:
         terms += [_range(max(parts[0]), min(parts[1])), *highest[0]]
     return F.expr(_search_tree(f"`{name}`", terms))

@@ -62,11 +62,11 @@ class Commit(NamedTuple):
 class Difference(NamedTuple):
     """The rows that upserts brought into a table, the rows that those replaced, and the keys that they withdrew.
 
-    ``deleted`` is None if none of the upserts was given keys to withdraw.
+    ``removed`` is None if it was not asked for, and ``deleted`` if none of the upserts was given keys to withdraw.
     """
 
     added: DataFrame
-    removed: DataFrame
+    removed: DataFrame | None
     deleted: DataFrame | None
 
 
@@ -110,13 +110,14 @@ class Table:
         last = derived.latest()
         return last is not None and (last.basis, last.logic) == (self.latest().version, logic)
 
-    def unseen_by(self, derived: Table, logic: str | None = None) -> Difference | None:
+    def unseen_by(self, derived: Table, logic: str | None = None, with_removed: bool = True) -> Difference | None:
         """What has changed here since ``derived`` was written; None if it has to be computed afresh.
 
         That is so after an overwrite, if it was derived by another ``logic``, or once the version
         that it was derived from has been expired.
         A derived table records its ``basis`` in the same commit as its rows. A run that stopped
         between the two tables is therefore made good by the next, and nothing is applied twice.
+        The rows that were replaced take a lookup, which is made only ``with_removed``.
         """
         last = derived.latest()
         if last is None or last.basis is None or last.logic != logic:
@@ -130,10 +131,11 @@ class Table:
             return None
         changes = [commit for commit in later if commit.kind == "changes"]
         if not changes:
-            return Difference(before.limit(0), before.limit(0), None)
+            return Difference(before.limit(0), before.limit(0) if with_removed else None, None)
         touched = self._scan(changes)
         deleted = touched.where(_DELETED).select(*self.key) if any(commit.may_delete for commit in changes) else None
-        return Difference(self._standing(touched, changes), self.lookup(touched, last.basis), deleted)
+        removed = self.lookup(touched, last.basis) if with_removed else None
+        return Difference(self._standing(touched, changes), removed, deleted)
 
     def overwrite(
         self,

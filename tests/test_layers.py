@@ -3,13 +3,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from skilltide import schemas
 from skilltide.jobs import layers, merge, weekly
 from skilltide.operators.dedupe import current_postings
 from skilltide.operators.tagging import enrich
 from skilltide.operators.trends import apply_gold_changes, skill_trends
+from skilltide.plans.layers.queries import gold_merge
+from skilltide.sources import table as table_module
 from skilltide.sources.inputs import Inputs
 from skilltide.vocabulary import Vocabulary
-from tests.support import assert_same_rows, day, frame, landed_row
+from tests.support import assert_same_rows, day, frame, landed_row, utc, write_parquet, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +118,42 @@ def test_gold_catches_up_over_several_merges_and_after_a_rebuild_of_silver(lake,
     layers.build_silver(lake, Vocabulary(("sql",)))
     merge.merge_gold(lake)
     assert_same_rows(lake.gold.read(), skill_trends(enrich(current_postings(landed), Vocabulary(("sql",)))))
+
+
+def test_a_merge_into_large_layers_takes_one_sort_by_id_in_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "SORT_AT_BYTES", 1)
+    earlier = [landed_row(number, str(number), position="vue") for number in range(5_000)]
+    later = [
+        *[landed_row(5_000, "1", "2026-02-02", position="rust")] * 2,
+        landed_row(5_001, "2", "2026-02-02"),
+        landed_row(5_002, None, "2026-02-02", position="rust"),
+        landed_row(5_003, "", "2026-02-02", position="rust"),
+        landed_row(5_004, "3", "2026-01-01", position="rust", landed_at=utc("2026-02-02")),
+    ]
+    write_parquet(tmp_path / "raw_postings.parquet", earlier * 2 + later, schemas.LANDED_POSTING)
+    write_parquet(tmp_path / "known_skills.parquet", [{"term": "rust"}, {"term": "vue"}], schemas.KNOWN_SKILL)
+
+    with written_plans(spark) as plans:
+        changes = gold_merge(spark, str(tmp_path), utc("2026-02-01"))
+    assert_same_rows(
+        changes, [(None, "vue", 4_998, None, 4_998, "new", "update"), (None, "rust", 2, None, 2, "new", "insert")]
+    )
+    assert [folder for folder, plan in plans.items() if "rangepartitioning" in plan] == ["bronze/00000001-snapshot"]
+
+
+@pytest.mark.parametrize("is_earlier", ["record_id % 9 > 0", "true", "false"])
+def test_layers_built_in_key_order_merge_to_the_same_rows(lake, landed, monkeypatch, is_earlier):
+    monkeypatch.setattr(table_module, "SORT_AT_BYTES", 1)
+    layers.rebuild(lake, copies=landed.where(is_earlier), in_key_order=True)
+    merge.merge_layers(lake, landed.where(f"NOT ({is_earlier})"))
+    tagged = enrich(current_postings(landed))
+    assert_same_rows(lake.silver.read(), tagged)
+    assert_same_rows(lake.gold.read(), skill_trends(tagged))
+
+
+def test_silver_is_merged_without_a_lookup_in_bronze(spark, lake, monkeypatch):
+    layers.rebuild(lake, copies=frame(spark, [landed_row(1, "a", position="vue")]))
+    merge.merge_bronze(lake, frame(spark, [landed_row(2, "a", position="rust")]))
+    monkeypatch.setattr(lake.bronze, "lookup", lambda *_: pytest.fail("Bronze was searched."))
+    merge.merge_silver(lake)
+    assert_same_rows(lake.silver.read().select("id", "skills"), [("a", ["rust"])])

@@ -188,6 +188,21 @@ def test_too_many_scattered_keys_get_one_range_since_lists_would_spare_little(sp
     assert " IN" not in plan_of(filtered) and filtered.count() == keys.count()
 
 
+@pytest.mark.parametrize("n_keys", [1, 50, 100, 101, 400])
+def test_a_filter_passes_all_its_keys_and_reads_them_once(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(key_order, "MAX_KEYS", 100)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        n_read.add(1)
+        return (key,)
+
+    keys = [None, *range(n_keys)] * 2
+    near = key_order.may_hold(spark.sparkContext.parallelize(keys, 2).map(counted).toDF("id long"), "id")
+    assert_same_rows(spark.range(-5, 500).where(near), spark.range(n_keys))
+    assert n_read.value == len(keys)
+
+
 def test_a_filtered_lookup_finds_any_text_key(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "SORT_AT_BYTES", 1)
     keys = ["", " ", "it's", "a\\", "${spark.app.name}", "é", "\uffff", "🚀", "\0", "line\n", "x" * 5_000]
